@@ -1,0 +1,4 @@
+-- uses: group_comparisons, group_pairs
+SELECT c.*, absolute_difference, relative_difference
+FROM group_comparisons c
+JOIN group_pairs USING (std_mbd, urbanity, ad)

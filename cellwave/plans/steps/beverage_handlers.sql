@@ -1,0 +1,2 @@
+-- uses: bare_estimates
+SELECT * FROM bare_estimates WHERE bev_hand = 1

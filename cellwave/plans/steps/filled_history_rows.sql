@@ -1,0 +1,4 @@
+-- uses: finite_history
+SELECT * FROM finite_history
+EXCEPT
+SELECT * FROM finite_history WHERE COLUMNS(* EXCLUDE (row_no)) IS NULL

@@ -1,0 +1,2 @@
+-- uses: long_history, extend_catalog
+SELECT h.*, c.measure_family FROM long_history h LEFT JOIN extend_catalog c USING (measure_name)

@@ -1,0 +1,4 @@
+-- uses: finite_history
+SELECT row_no, std_cell AS cellname, measure_name, universe
+FROM finite_history
+UNPIVOT INCLUDE NULLS (universe FOR measure_name IN (COLUMNS('_ue_all$|_w[0-9]+$')))

@@ -1,0 +1,2 @@
+-- uses: flagged_totals
+SELECT cellname, w8910_ue_all FROM flagged_totals

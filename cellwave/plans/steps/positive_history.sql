@@ -1,0 +1,2 @@
+-- uses: long_history
+SELECT * FROM long_history WHERE universe > 0

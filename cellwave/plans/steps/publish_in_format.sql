@@ -1,0 +1,2 @@
+-- uses: dashboard_refresh
+SELECT * FROM dashboard_refresh

@@ -1,0 +1,5 @@
+-- uses: zero_filled_history
+SELECT std_mbd AS std_mbd_contri, urbanity AS urbanity_contri,
+       sum(COLUMNS('(.*_ue_all)')) AS '\1_contri'
+FROM zero_filled_history
+GROUP BY ALL

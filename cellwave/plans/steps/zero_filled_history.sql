@@ -1,0 +1,2 @@
+-- uses: finite_history
+SELECT coalesce(COLUMNS(*), '0') FROM finite_history
