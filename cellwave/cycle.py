@@ -67,6 +67,11 @@ class Cycle:
         """The names of this cycle's measures, one for each family."""
         return [self.measure(family) for family in self.families]
 
+    @property
+    def flags(self) -> list[str]:
+        """The columns of the estimates that mark this cycle's handler families."""
+        return list(dict.fromkeys(family.flag for family in self.handlers if family.flag))
+
     @property
     def total(self) -> str:
         """The name of this cycle's measure of all outlets."""

@@ -18,7 +18,7 @@ from cellwave.cycle import FMCG, Cycle
 from cellwave.errors import InputError
 from cellwave.functions import literal, named, strip_text, text_array
 from cellwave.operators.joins import join_lookup
-from cellwave.operators.reshape import unpivot_metrics
+from cellwave.operators.reshape import stack, unpivot_metrics
 from cellwave.operators.sizing import collect_at_most
 
 log = logging.getLogger(__name__)
@@ -157,7 +157,8 @@ def append_cycle(entries: DataFrame, cycle: Cycle, owners: DataFrame | None = No
     With ``owners``, such as a table of market ids, each of its rows has a catalog of its own.
     """
     if owners is None:
-        owners = entries.sparkSession.range(1).drop("id")
+        sole_owner = entries.sparkSession.range(1, numPartitions=1)
+        return append_cycle(entries.selectExpr("*", "0L AS id"), cycle, sole_owner).drop("id")
     scope = owners.columns
     appended = unpivot_metrics(
         owners,
@@ -169,7 +170,7 @@ def append_cycle(entries: DataFrame, cycle: Cycle, owners: DataFrame | None = No
         ],
     )
     order = Window.partitionBy(*scope).orderBy(F.asc_nulls_first("appended"), "row_no")
-    return entries.unionByName(appended, allowMissingColumns=True).select(
+    return stack(entries, appended).select(
         *scope, "measure_name", "measure_family", F.row_number().over(order).alias("ordinal")
     )
 

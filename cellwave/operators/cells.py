@@ -26,22 +26,17 @@ LIST_CODES = {
     "urbanity": f"coalesce({split_prefix('psu_stratum')}, 'nan')",
     "outlet": "string(outtypenm)",
 }
-CODE_COLUMNS = {f"_{name}": code for name, code in LIST_CODES.items()}
-CELL_NAME = compose_key("geo_label", "urbanity_label", "outlet_label")
+_CODE_COLUMNS = {f"_{name}": code for name, code in LIST_CODES.items()}
+_CELL_NAME = compose_key("geo_label", "urbanity_label", "outlet_label")
 
 
 def label_estimates(estimates: DataFrame, lists: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add the three labels and ``cellname``, which are null where a code is not mapped."""
-    coded = estimates.select("*", *named(CODE_COLUMNS))
-    return label_codes(coded, lists, scope).drop(*CODE_COLUMNS)
-
-
-def label_codes(rows: DataFrame, lists: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Like ``label_estimates``, for rows that already hold the ``CODE_COLUMNS``."""
+    rows = estimates.select("*", *named(_CODE_COLUMNS))
     for name in LIST_CODES:
         labels = _labels(lists, name, scope)
         rows = join_lookup(rows, labels, [*scope, f"_{name}"], match_nulls=True)
-    return rows.selectExpr("*", f"{CELL_NAME} AS cellname")
+    return rows.selectExpr("*", f"{_CELL_NAME} AS cellname").drop(*_CODE_COLUMNS)
 
 
 def sum_by_cell(
@@ -57,7 +52,7 @@ def sum_by_cell(
     per combination of codes, so a district with a third of all rows reaches the join as one row
     for each urbanity and outlet type.
     """
-    rows = estimates.select(*scope, *by, *named(CODE_COLUMNS | terms))
+    rows = estimates.select(*scope, *by, *named(_CODE_COLUMNS | terms))
     lookups = {f"_{name}": _labels(lists, name, scope) for name in LIST_CODES}
     large = [code for code, labels in lookups.items() if not is_small(labels)]
 
@@ -71,7 +66,7 @@ def sum_by_cell(
         rows = sum_by(rows, [name for name in rows.columns if name not in terms], terms)
     for code in large:
         rows = translate(rows, lookups[code], code)
-    rows = rows.selectExpr("*", f"{CELL_NAME} AS cellname")
+    rows = rows.selectExpr("*", f"{_CELL_NAME} AS cellname")
     return sum_by(rows, [*scope, "cellname", *by], terms)
 
 
@@ -84,12 +79,16 @@ def family_term(family: Family, value: str = AMOUNT) -> str:
 
 
 def cycle_totals(
-    estimates: DataFrame, lists: DataFrame, cycle: Cycle, scope: Sequence[str] = ()
+    estimates: DataFrame,
+    lists: DataFrame,
+    cycle: Cycle,
+    by: Sequence[str] = (),
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """One row per cell with all of the cycle's measures, from one pass over the estimates."""
     _require_flags(estimates, cycle.families)
     terms = {cycle.measure(family): family_term(family) for family in cycle.families}
-    return sum_by_cell(estimates, lists, terms, scope=scope)
+    return sum_by_cell(estimates, lists, terms, by, scope)
 
 
 def family_totals(
@@ -112,7 +111,7 @@ def family_totals(
 
 
 def attach_measures(cells: DataFrame, totals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Give each row of ``cells`` the totals of its ``cellname``, in full however often it recurs."""
+    """Give each row the totals of its ``cellname``, in full however often that recurs."""
     return join_lookup(cells, totals, [*scope, "cellname"])
 
 
@@ -121,16 +120,22 @@ def history_cells(history: DataFrame) -> DataFrame:
     return null_non_finite(history).withColumnRenamed("std_cell", "cellname")
 
 
-def add_cycle(history: DataFrame, estimates: DataFrame, lists: DataFrame, cycle: Cycle) -> DataFrame:
+def add_cycle(
+    estimates: DataFrame, history: DataFrame, lists: DataFrame, cycle: Cycle
+) -> DataFrame:
     """The cell summary: every history row, extended by the cycle's totals of its cell.
 
     The history decides which cells exist; a cell found only in the estimates is left out.
     """
+    require_new_cycle(history, cycle)
+    return attach_measures(history_cells(history), cycle_totals(estimates, lists, cycle))
+
+
+def require_new_cycle(history: DataFrame, cycle: Cycle) -> None:
+    """Refuse a cycle that the history already holds, in whatever case it is spelt."""
     new = {measure.lower() for measure in cycle.measures}
-    held = [name for name in history.columns if name.lower() in new]
-    if held:
+    if held := [name for name in history.columns if name.lower() in new]:
         raise InputError(f"the history already holds cycle {cycle.name}: {', '.join(held)}")
-    return attach_measures(history_cells(history), cycle_totals(estimates, lists, cycle))
 
 
 def _labels(lists: DataFrame, name: str, scope: Sequence[str]) -> DataFrame:

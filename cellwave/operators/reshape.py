@@ -1,6 +1,7 @@
-"""Wide-to-long reshaping, and complete grids."""
+"""Stacking, wide-to-long reshaping, and complete grids."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -12,6 +13,11 @@ from cellwave.operators.totals import with_overall
 VALUES_PER_BLOCK = 1_000
 
 
+def stack(*tables: DataFrame) -> DataFrame:
+    """All rows of all ``tables``, matched by column name; a column that one lacks is null there."""
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
+
+
 def unpivot_metrics(
     rows: DataFrame, keep: Sequence[str], fields: str, metrics: Iterable[Sequence[str]]
 ) -> DataFrame:
@@ -47,9 +53,9 @@ def scaffold(rows: DataFrame, values: DataFrame, block_size: int = VALUES_PER_BL
     columns = ", ".join(map(quoted, values.columns))
     packed = (
         with_overall(values, blocks)
-        .selectExpr(f"pmod(xxhash64({columns}), overall.n_blocks) AS _block", f"struct({columns}) v")
+        .selectExpr("*", f"pmod(xxhash64({columns}), overall.n_blocks) AS _block")
         .groupBy("_block")
-        .agg(*named(_values="collect_list(v)"))
+        .agg(*named(_values=f"collect_list(struct({columns}))"))
     )
     requests = with_overall(rows, blocks).selectExpr(
         "*", "explode(sequence(0, overall.n_blocks - 1)) AS _block"

@@ -26,10 +26,9 @@ def running_sums(
     ``x_total``, its sum over the whole group. Terms must not be null. Rows that tie in ``order``
     follow each other in no set order.
     """
-    ranges = materialize(
-        rows.repartitionByRange(*by, *order).selectExpr("*", "spark_partition_id() AS _range"),
-        "ranges",
-    )
+    cut = rows.repartitionByRange(*by, *order)
+    ranges = materialize(cut.select("*", *named(_range="spark_partition_id()", _all="0")), "ranges")
+    by = by or ["_all"]
     piece = [*by, "_range"]
     whole = Window.partitionBy(*piece)
     so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -83,8 +82,11 @@ def _middle(placed: DataFrame, by: Sequence[str], name: str) -> DataFrame:
 
 
 def _split_groups(ranges: DataFrame, terms: Mapping[str, str], by: Sequence[str]) -> DataFrame:
-    """For each piece of a group that spans several ranges: the sums before it, and in all."""
-    group = f"PARTITION BY {', '.join(by)}" if by else ""
+    """For each piece of a group that spans several ranges: the sums before it, and in all.
+
+    These windows see one row for each range of a group, not the group's own rows.
+    """
+    group = f"PARTITION BY {', '.join(by)}"
     earlier = f"{group} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
         ranges.groupBy(*by, "_range")

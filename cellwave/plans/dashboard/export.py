@@ -1,23 +1,26 @@
 """The dashboard's tables as text tabs, with their rows in the order in which it shows them."""
 
 from collections.abc import Iterable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwave.cycle import CURRENT_CYCLE, Cycle
-from cellwave.functions import literal, text_array
+from cellwave.functions import literal, named, text_array
 from cellwave.layout import GROUP
 from cellwave.operators.catalog import Catalog
 from cellwave.operators.compare import SHARE_SUFFIX
+from cellwave.operators.reshape import stack
+from cellwave.parallel import side_by_side
 from cellwave.plans.dashboard.tables import Dashboard
-from cellwave.sinks.csv_tabs import CsvTab
+from cellwave.sinks.csv_tabs import LOCATION, CsvTab, number_lines
 from cellwave.sinks.destination import Destination
 
 _SHARE_GROUP = ("std_mbd_contri", "urbanity_contri")
 
-# The region, urbanity, item and amount by which a record of each tab is listed.
+# The columns by which records are listed, and where each tab has them.
+_LISTING = (*GROUP, "item", "amount")
 _LISTED = {
     "cell_long": (*GROUP, "measure_name", "universe"),
     "wave_deltas": (*GROUP, "ad", "absolute_difference_value"),
@@ -45,9 +48,8 @@ def export_dashboard(dashboard: Dashboard, destination: Destination) -> dict[str
     """Replace the four tabs, each in a folder of its own."""
     tables, order = dashboard.all_tables(), export_order(dashboard.catalog)
     tabs = {name: destination.tab(name) for name in tables}
-    destination.side_by_side(
-        partial(tabs[name].replace, rows.orderBy(order[name])) for name, rows in tables.items()
-    )
+    writes = (partial(tabs[name].replace, tables[name].orderBy(order[name])) for name in tables)
+    side_by_side(destination.spark, writes)
     return tabs
 
 
@@ -57,11 +59,11 @@ def ordered_export(
     """Export the four tables as CSV tabs, and list each record as it reads back, by line."""
     dashboard = Dashboard.from_folder(spark, data_dir, cycle)
     tabs = export_dashboard(dashboard, Destination(spark, destination))
-    return reduce(DataFrame.union, (_list_records(name, tab) for name, tab in tabs.items()))
+    records = stack(*(_list_records(name, tab) for name, tab in tabs.items()))
+    return number_lines(records).select("tab", "line_no", *_LISTING)
 
 
 def _list_records(name: str, tab: CsvTab) -> DataFrame:
-    records = tab.read_numbered()
+    records = tab.read_located()
     shown = (column if column in records.columns else literal(None) for column in _LISTED[name])
-    listing = records.selectExpr(literal(name), "line_no", *shown)
-    return listing.toDF("tab", "line_no", *GROUP, "item", "amount")
+    return records.select(*LOCATION, *named(dict(zip(_LISTING, shown)), tab=literal(name)))

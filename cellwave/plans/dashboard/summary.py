@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwave.cycle import CURRENT_CYCLE, FAMILIES, Cycle, Family
-from cellwave.functions import round_half_even, text_array
+from cellwave.functions import quoted, round_half_even, text_array
 from cellwave.layout import ESTIMATE_KEY, GROUP, measure_columns
 from cellwave.operators.catalog import append_cycle, catalog_entries, load_catalog, pair_measures
 from cellwave.operators.cells import add_cycle, family_totals, label_estimates
-from cellwave.operators.cleaning import conform, null_non_finite
+from cellwave.operators.cleaning import null_non_finite
 from cellwave.plans.ingest.estimates import promote_header
 from cellwave.sinks.destination import Destination
 from cellwave.sources.tables import Tables
@@ -28,8 +28,7 @@ def cell_summary(
 
     With ``audit_to``, a CSV copy in sheet order is also written there for checking by hand.
     """
-    tables = Tables(spark, data_dir)
-    summary = add_cycle(tables.history, tables.estimates, tables.lists, cycle)
+    summary = add_cycle(*Tables(spark, data_dir).cycle_inputs, cycle)
     if audit_to:
         summary = materialize(summary, "cell-summary")
         write_audit_copy(summary, Destination(spark, audit_to))
@@ -45,14 +44,13 @@ def sheet_cell_summary(
     """
     tables = Tables(spark, data_dir)
     estimates = promote_header(spark, data_dir, destination)
-    summary = add_cycle(tables.history, estimates, tables.lists, cycle)
-    return conform(summary, ["row_no", "cellname", *GROUP, *cycle.measures], "double")
+    summary = add_cycle(estimates, tables.history, tables.lists, cycle)
+    return summary.selectExpr("row_no", "cellname", *GROUP, *map(quoted, cycle.measures))
 
 
 def map_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every estimate with its standard labels and cell name, unmapped ones included."""
-    tables = Tables(spark, data_dir)
-    labelled = label_estimates(tables.estimates, tables.lists).selectExpr(
+    labelled = label_estimates(*Tables(spark, data_dir).coded_estimates).selectExpr(
         *ESTIMATE_KEY,
         "governerate",
         "geo_label",
@@ -70,8 +68,7 @@ def handler_totals(
     spark: SparkSession, data_dir: str, families: Sequence[Family] = FAMILIES
 ) -> DataFrame:
     """Each cell's total for any set of families, including cells that the history lacks."""
-    tables = Tables(spark, data_dir)
-    return family_totals(tables.estimates, tables.lists, families)
+    return family_totals(*Tables(spark, data_dir).coded_estimates, families)
 
 
 def extend_catalog(

@@ -35,6 +35,7 @@ class Dashboard:
     history: DataFrame
     summary: DataFrame
     catalog: Catalog
+    is_computed: bool = False
 
     @classmethod
     def prepare(
@@ -44,7 +45,7 @@ class Dashboard:
 
         With ``strict``, a faulty catalog entry is an error instead of a warning.
         """
-        summary = add_cycle(inputs.history, inputs.estimates, inputs.lists, cycle)
+        summary = add_cycle(*inputs, cycle)
         catalog = load_catalog(inputs.lists, measure_columns(inputs.history), cycle, strict)
         return cls(inputs.history, summary, catalog)
 
@@ -55,6 +56,12 @@ class Dashboard:
         """The dashboard of the tables in ``data_dir``."""
         return cls.prepare(Tables(spark, data_dir).cycle_inputs, cycle)
 
+    def computed(self) -> "Dashboard":
+        """This dashboard with its summary worked out, so that nothing rereads the estimates."""
+        if self.is_computed:
+            return self
+        return replace(self, summary=materialize(self.summary, "cell-summary"), is_computed=True)
+
     def group_sums(self) -> DataFrame:
         """The compared measures and the two counts, summed by region and urbanity."""
         return sum_measures(self.summary, GROUP, [*self.catalog.compared, *COUNTS])
@@ -78,7 +85,7 @@ class Dashboard:
 
     def all_tables(self) -> dict[str, DataFrame]:
         """The four tables by name. The estimates are read once, here, for all of them."""
-        computed = replace(self, summary=materialize(self.summary, "cell-summary"))
+        computed = self.computed()
         groups = materialize(computed.group_sums(), "group-sums")
         return {
             "cell_long": computed.positive_values(),

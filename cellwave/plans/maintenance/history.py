@@ -1,17 +1,21 @@
 """The history as a stored long table, which takes a new cycle without a change of schema."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwave.cycle import CURRENT_CYCLE, CURRENT_WAVES, Cycle
 from cellwave.layout import measure_columns
-from cellwave.operators.cells import add_cycle, history_cells
+from cellwave.operators.cells import attach_measures, cycle_totals, history_cells, require_new_cycle
 from cellwave.operators.reshape import unpivot_measures
+from cellwave.operators.totals import sum_by
+from cellwave.parallel import side_by_side
 from cellwave.sinks.destination import Destination
 from cellwave.sinks.tables import KeyedTable
 from cellwave.sources.tables import Tables
+from cellwave.workspace import materialize
 
 _CELL = ("row_no", "cellname")
 
@@ -25,12 +29,13 @@ def open_long_history(destination: Destination, history: DataFrame) -> KeyedTabl
     return table
 
 
-def merge_cycle(table: KeyedTable, summary: DataFrame, cycle: Cycle) -> None:
-    """Upsert the cycle's totals from a cell summary; the rows of other cycles are not rewritten.
+def merge_cycle(table: KeyedTable, history: DataFrame, totals: DataFrame, cycle: Cycle) -> None:
+    """Upsert the cycle's cell ``totals`` for every history row; other cycles are not rewritten.
 
     A total that an earlier merge stored, and that no longer has estimates, is removed.
     """
-    table.upsert(unpivot_measures(summary, _CELL, cycle.measures), remove="universe IS NULL")
+    rows = attach_measures(history.selectExpr("row_no", "std_cell AS cellname"), totals)
+    table.upsert(unpivot_measures(rows, _CELL, cycle.measures), remove="universe IS NULL")
 
 
 def history_roll_forward(
@@ -44,12 +49,19 @@ def history_roll_forward(
 
     A provisional merge takes the cycle's ``waves`` but the last, the final one all estimates. The
     provisional one is left out if the table already holds the cycle, so a rerun never steps back.
+    The estimates are read once for both.
     """
-    tables = Tables(spark, data_dir)
-    final = add_cycle(tables.history, tables.estimates, tables.lists, cycle)
-    table = open_long_history(Destination(spark, destination), tables.history)
-    if table.read().where(F.col("measure_name") == cycle.total).isEmpty():
-        early = tables.estimates.where(F.col("wave").isin(list(waves[:-1])))
-        merge_cycle(table, add_cycle(tables.history, early, tables.lists, cycle), cycle)
-    merge_cycle(table, final, cycle)
+    estimates, history, lists = Tables(spark, data_dir).cycle_inputs
+    require_new_cycle(history, cycle)
+    phased = estimates.withColumn("early", F.col("wave").isin(list(waves[:-1])))
+    table, totals = side_by_side(
+        spark,
+        [
+            partial(open_long_history, Destination(spark, destination), history),
+            partial(materialize, cycle_totals(phased, lists, cycle, by=["early"]), "cell-totals"),
+        ],
+    )
+    is_new = table.read().where(F.col("measure_name") == cycle.total).isEmpty()
+    for part in (totals.where("early"), totals) if is_new else (totals,):
+        merge_cycle(table, history, sum_by(part, ["cellname"], cycle.measures), cycle)
     return table.read()

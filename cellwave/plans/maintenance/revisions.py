@@ -10,6 +10,7 @@ from cellwave.operators.cells import sum_by_cell
 from cellwave.operators.cleaning import null_non_finite
 from cellwave.operators.joins import join_lookup, join_on
 from cellwave.operators.revisions import HAS_KEY, RECENCY, latest_revisions
+from cellwave.parallel import side_by_side
 from cellwave.sinks.destination import Destination
 from cellwave.sources.tables import Tables
 from cellwave.workspace import materialize
@@ -23,7 +24,6 @@ class RevisedEstimates:
     """
 
     def __init__(self, destination: Destination) -> None:
-        self._destination = destination
         self.table = destination.keyed("revised_estimates", ESTIMATE_KEY)
         self.keyless = destination.keyed("keyless_revisions", ["revision_id"])
 
@@ -48,7 +48,8 @@ class RevisedEstimates:
             f"applied IS NULL OR {RECENCY} > applied"
         )
         changes = stored.limit(0).unionByName(newer, allowMissingColumns=True)
-        self._destination.side_by_side(
+        side_by_side(
+            self.table.spark,
             [
                 partial(self.table.upsert, changes.select(stored.columns)),
                 partial(self.keyless.upsert, revisions.where(f"NOT ({HAS_KEY})").distinct()),

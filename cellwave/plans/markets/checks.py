@@ -18,33 +18,32 @@ def find_problems(files: DataFrame, blocks: DataFrame, cycle: Cycle) -> DataFram
     A workbook's columns are only judged if it has both sheets, and its catalog only if it has all
     columns. A file whose path names no market is listed under a null ``market_id``.
     """
-    missing_columns = ", ".join(
-        [missing_headers("summary_header", ATTRIBUTE_HEADERS | COUNT_HEADERS)]
-        + [missing_headers(_list_cells("map_header", name), MAP_HEADERS[name]) for name in MAP_HEADERS]
-    )
+    absent = [missing_headers("summary_header", ATTRIBUTE_HEADERS | COUNT_HEADERS)]
+    for name, headers in MAP_HEADERS.items():
+        absent.append(missing_headers(_list_cells("map_header", name), headers))
     markets = _outline_markets(files, blocks).selectExpr(
-        "*", f"concat({missing_columns}) AS missing_columns"
+        "*", f"if(n_workbooks = 1, concat({', '.join(absent)}), NULL) AS missing_columns"
     )
-    no_detail = "array('')"
-    complete = "missing_columns = array()"
+    no_detail, complete = "array('')", "missing_columns = array()"
     repeated = "filter(measures, (name, i) -> array_position(measures, name) <= i)"
-    checks = {
-        "no_market_id": ("market_id IS NULL", no_detail),
-        "no_estimates": ("NOT has_estimates", no_detail),
-        "no_workbook": ("readable IS NULL", no_detail),
-        "several_workbooks": ("n_workbooks > 1", no_detail),
-        "unreadable_workbook": ("NOT readable", no_detail),
-        "missing_sheet": ("readable", f"array_except({text_array([SUMMARY, MAP])}, sheets)"),
-        "missing_column": ("true", "missing_columns"),
-        "unknown_measure": (complete, "array_except(measures, summary_header)"),
-        "repeated_measure": (complete, repeated),
-        "cycle_present": (complete, f"array_intersect({text_array(cycle.measures)}, summary_header)"),
-    }
+    new_measures = text_array(cycle.measures)
+    checks = [
+        ("no_market_id", "market_id IS NULL", no_detail),
+        ("no_estimates", "NOT has_estimates", no_detail),
+        ("no_workbook", "n_workbooks = 0", no_detail),
+        ("several_workbooks", "n_workbooks > 1", no_detail),
+        ("unreadable_workbook", "NOT readable", no_detail),
+        ("missing_sheet", "readable", f"array_except({text_array([SUMMARY, MAP])}, sheets)"),
+        ("missing_column", f"NOT {complete}", "missing_columns"),
+        ("unknown_measure", complete, "array_except(measures, summary_header)"),
+        ("repeated_measure", complete, repeated),
+        ("cycle_present", complete, f"array_intersect({new_measures}, summary_header)"),
+    ]
     found = unpivot_metrics(
         markets,
         ["market_id"],
         "problem string, details array<string>",
-        [(literal(name), f"if({when}, {details}, NULL)") for name, (when, details) in checks.items()],
+        [(literal(problem), f"if({when}, {details}, NULL)") for problem, when, details in checks],
     ).selectExpr("market_id", "problem", "explode(array_distinct(details)) AS detail")
     bad_files = rejected_files(files).selectExpr("market_id", "'bad_estimate_file'", "file_name")
     return found.union(bad_files.distinct())

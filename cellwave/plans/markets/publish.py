@@ -4,7 +4,6 @@ All markets share four tables keyed by ``market_id``. A folder for each market w
 file for each market and table.
 """
 
-import logging
 from collections.abc import Collection, Mapping
 from functools import partial
 
@@ -15,6 +14,7 @@ from cellwave.cycle import CURRENT_SHEET_CYCLE, Cycle
 from cellwave.functions import named
 from cellwave.layout import ATTRIBUTES, GROUP
 from cellwave.operators.cleaning import drop_empty_columns
+from cellwave.parallel import side_by_side
 from cellwave.plans.markets import tables
 from cellwave.plans.markets.summary import MARKET, Markets
 from cellwave.sinks.destination import Destination, warn_about
@@ -22,8 +22,6 @@ from cellwave.sinks.tables import KeyedTable
 from cellwave.sources.tables import Tables
 from cellwave.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 
 def publish_markets(markets: Markets, destination: Destination) -> dict[str, KeyedTable]:
     """Replace the output of the given markets, and of no others.
@@ -32,7 +30,8 @@ def publish_markets(markets: Markets, destination: Destination) -> dict[str, Key
     finds it sound. Each table changes at once or not at all, so a stopped run is simply repeated.
     """
     cycle, sound = markets.cycle, markets.sound()
-    summary, catalogs = destination.side_by_side(
+    summary, catalogs = side_by_side(
+        destination.spark,
         [
             partial(materialize, markets.summary(), "market-summary"),
             partial(materialize, markets.catalogs(), "market-catalogs"),
@@ -47,12 +46,8 @@ def publish_markets(markets: Markets, destination: Destination) -> dict[str, Key
         "skipped_markets": markets.problems,
     }
     stored = {name: destination.keyed(name, MARKET) for name in outputs}
-
-    def store(name: str) -> None:
-        stored[name].replace_keys(outputs[name], sound)
-        log.info("stored %s in %s", name, stored[name].path)
-
-    destination.side_by_side(partial(store, name) for name in outputs)
+    writes = (partial(stored[name].replace_keys, rows, sound) for name, rows in outputs.items())
+    side_by_side(destination.spark, writes)
     warn_about("skipped_markets", markets.problems, stored["skipped_markets"].path)
     return stored
 
@@ -65,7 +60,8 @@ def read_market_table(destination: Destination, name: str, market_id: int) -> Da
         return drop_empty_columns(rows, ATTRIBUTES)
     if name == "region_table":
         first = rows.select("figures.figure").first()
-        columns = {figure: f"figures[{i}].value" for i, figure in enumerate(first[0] if first else ())}
+        figures = first.figure if first else []
+        columns = {figure: f"figures[{i}].value" for i, figure in enumerate(figures)}
         return rows.select(*GROUP, *named(columns))
     return rows
 
@@ -89,7 +85,8 @@ def market_cell_long(
     """Every sound market's positive cell values, past and current, in long form."""
     markets = Markets.prepare(Tables(spark, data_dir), cycle)
     summary = materialize(markets.summary(), "market-summary")
-    return tables.positive_values(summary, materialize(markets.catalogs(), "market-catalogs"), cycle)
+    catalogs = materialize(markets.catalogs(), "market-catalogs")
+    return tables.positive_values(summary, catalogs, cycle)
 
 
 def market_contributions(

@@ -61,7 +61,7 @@ class Markets:
     def summary(self) -> DataFrame:
         """The history rows of the sound markets, each with its cell's totals of this cycle."""
         lists = map_lists(self.blocks)
-        totals = cycle_totals(file_estimates(self.files), lists, self.cycle, MARKET)
+        totals = cycle_totals(file_estimates(self.files), lists, self.cycle, scope=MARKET)
         rows = attach_measures(summary_rows(self.blocks), totals, MARKET)
         return self._without_skipped(rows)
 

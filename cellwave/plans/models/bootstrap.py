@@ -89,7 +89,8 @@ def _resampler(resamples: int) -> Callable[[_Batches], _Batches]:
             seeds = batch["seed"].to_numpy()
             values = np.stack([np.ones(len(batch)), batch["total"], batch["handled"]])
             types = batch["outlettype"].dictionary_encode("encode").indices.to_numpy()
-            starts = np.union1d(np.flatnonzero(np.diff(types)) + 1, range(0, len(batch), _UNITS_AT_ONCE))
+            new_type = np.flatnonzero(np.diff(types)) + 1
+            starts = np.union1d(new_type, range(0, len(batch), _UNITS_AT_ONCE))
             for start, stop in zip(starts, [*starts[1:], len(batch)]):
                 sums = values[:, start:stop] @ draw(seeds[start:stop])
                 labels = [batch["outlettype"].take([start] * (resamples + 1)), range(resamples + 1)]

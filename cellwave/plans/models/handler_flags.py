@@ -7,7 +7,8 @@ The estimates are read once, into counts per combination of features. The model
    one ridge-penalised Newton step of a logistic regression;
 3. the combination's own rate, weighted against that prediction by how many rows it has.
 
-A rare or unseen combination thus leans on its neighbours, and a common one speaks for itself.
+A rare or unseen combination thus leans on its neighbours, and a common one speaks for itself. Last,
+the chances are rescaled so that they add up to the number of handlers that was observed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,9 +52,20 @@ def learn_beverage_flag(estimates: DataFrame, prior_rows: int = 30, ridge: int =
     predicted = "rate * odds / (rate * odds + (1 - rate))"
     probability = f"(n_handlers + {prior_rows} * ({predicted})) / (n_known + {prior_rows})"
     scored = join_lookup(rated, settings, list(SETTING), match_nulls=True)
-    return scored.select(*counts.columns, *named(probability=probability))
+    return _calibrate(scored.select(*counts.columns, *named(raw=probability)))
 
 
 def handler_flag_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which outlets handle beverages, so that a missing flag need not count as a no."""
     return learn_beverage_flag(Tables(spark, data_dir).estimates)
+
+
+def _calibrate(scored: DataFrame) -> DataFrame:
+    """Scale down the chance of a yes, or of a no, whichever ``raw`` predicts too often."""
+    rates = named(observed=_RATE, expected="try_divide(sum(n_known * raw), sum(n_known))")
+    probability = """CASE WHEN expected > observed THEN raw * observed / expected
+                          WHEN expected < observed
+                          THEN 1 - (1 - raw) * (1 - observed) / (1 - expected)
+                          ELSE raw END"""
+    rows = with_overall(scored, scored.agg(*rates)).select(*scored.columns, "overall.*")
+    return rows.select("*", *named(probability=probability)).drop("raw", "observed", "expected")

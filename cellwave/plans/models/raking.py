@@ -6,10 +6,12 @@ and only the margins, which rest on far more estimates, are taken from the new c
 """
 
 import logging
+from collections import deque
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellwave.cycle import CURRENT_CYCLE, Cycle
 from cellwave.functions import is_positive, named, quoted, text_array
@@ -49,7 +51,7 @@ def rake(
     relative miss of any margin.
     """
     seed, target = quoted(seed), quoted(target)
-    usable = cells.dropna(subset=CELL_LABELS).where(f"{is_positive(seed)} AND {is_positive(target)}")
+    usable = cells.dropna(subset=CELL_LABELS).where(is_positive(seed)).where(is_positive(target))
     rows = materialize(usable.select("*", *named(raked=f"double({seed})", _target=target)), "cells")
     classes = sum_by(rows, CELL_LABELS[1:], ["_target"]).take(max_classes + 1)
     if not classes:
@@ -103,19 +105,13 @@ def _rake_by_matrix(
     )
     regions = materialize(regions, "regions")
 
-    by_urbanity, by_type = np.ones(len(urbanities)), np.ones(len(types))
+    search = _Extrapolation(len(urbanities) + len(types))
     for sweep in range(1, max_sweeps + 1):
+        by_urbanity, by_type = np.split(np.exp(search.guess), [len(urbanities)])
         factors = named(_by_u=_number_array(by_urbanity), _by_o=_number_array(by_type))
         scaled = "aggregate(cells, 0D, (total, c) -> total + c.raked * _by_u[c._u] * _by_o[c._o])"
         fitted = regions.select("*", *factors).selectExpr("*", f"target / {scaled} AS _by_region")
-        reached = np.zeros_like(wanted)
-        for u, o, total in (
-            fitted.selectExpr("_by_region", "inline(cells)")
-            .groupBy("_u", "_o")
-            .agg(*named(total="sum(raked * _by_region)"))
-            .collect()
-        ):
-            reached[u, o] = total
+        reached = _class_totals(fitted, wanted.shape)
         current = reached * np.outer(by_urbanity, by_type)
         gap = max(np.abs(current.sum(axis) / wanted.sum(axis) - 1).max() for axis in (0, 1))
         if gap <= tolerance:
@@ -123,21 +119,58 @@ def _rake_by_matrix(
         for _ in range(_MATRIX_SWEEPS):
             by_urbanity = wanted.sum(1) / (reached @ by_type)
             by_type = wanted.sum(0) / (by_urbanity @ reached)
+        search.advance(np.log(np.concatenate([by_urbanity, by_type])))
 
     raked = join_lookup(indexed, fitted.select("std_mbd", "_by_region"), ["std_mbd"])
     raked = raked.select("*", *factors).withColumn(
-        "raked", *named(raked="raked * _by_region * _by_u[_u] * _by_o[_o]")
+        "raked", F.expr("raked * _by_region * _by_u[_u] * _by_o[_o]")
     )
     return raked.selectExpr(*map(quoted, rows.columns)), sweep, float(gap)
 
 
-def _rake_by_joins(rows: DataFrame, tolerance: float, max_sweeps: int) -> tuple[DataFrame, int, float]:
+def _class_totals(regions: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """The seed's sums by urbanity and outlet type, with only the regions' factors applied."""
+    cells = regions.selectExpr("_by_region", "inline(cells)")
+    sums = cells.groupBy("_u", "_o").agg(*named(total="sum(raked * _by_region)"))
+    totals = np.zeros(shape)
+    for urbanity, outlet_type, total in sums.collect():
+        totals[urbanity, outlet_type] = total
+    return totals
+
+
+class _Extrapolation:
+    """Anderson acceleration (Walker and Ni, 2011), which saves most of the sweeps.
+
+    The next guess is the mix of the last few results whose steps cancel best. If a step comes out
+    longer than the one before, the memory is cleared and the plain result is taken.
+    """
+
+    def __init__(self, size: int, memory: int = 8) -> None:
+        self.guess = np.zeros(size)
+        self._results: deque[np.ndarray] = deque(maxlen=memory)
+        self._steps: deque[np.ndarray] = deque(maxlen=memory)
+
+    def advance(self, result: np.ndarray) -> None:
+        step = result - self.guess
+        if self._steps and np.linalg.norm(step) > np.linalg.norm(self._steps[-1]):
+            self._results.clear()
+            self._steps.clear()
+        self._results.append(result)
+        self._steps.append(step)
+        weights = np.linalg.lstsq(np.diff(self._steps, axis=0).T, step, rcond=1e-10)[0]
+        leap = weights @ np.diff(self._results, axis=0)
+        self.guess = result - leap / max(1, np.abs(leap).max())
+
+
+def _rake_by_joins(
+    rows: DataFrame, tolerance: float, max_sweeps: int
+) -> tuple[DataFrame, int, float]:
     """Rake margin by margin, for any number of labels."""
     ratio = named(_ratio="sum(_target) / sum(raked)")
     for sweep in range(1, max_sweeps + 1):
         for label in CELL_LABELS:
             scaled = join_lookup(rows, rows.groupBy(label).agg(*ratio), [label])
-            scaled = scaled.withColumn("raked", *named(raked="raked * _ratio")).drop("_ratio")
+            scaled = scaled.withColumn("raked", F.expr("raked * _ratio")).drop("_ratio")
             rows = materialize(scaled, "cells")
         gap = max(
             rows.groupBy(label).agg(*ratio).selectExpr("max(abs(1 / _ratio - 1))").first()[0]

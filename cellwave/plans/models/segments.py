@@ -1,6 +1,7 @@
 """Peer groups of regions with a similar mix of outlet types, by k-means."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +12,7 @@ from cellwave.functions import named, quoted, text_array
 from cellwave.layout import past_totals
 from cellwave.operators.cleaning import filter_positive
 from cellwave.operators.sizing import collect_at_most
+from cellwave.operators.totals import sum_by
 from cellwave.sources.tables import Tables
 from cellwave.workspace import materialize
 
@@ -20,7 +22,9 @@ VALUES_PER_TASK = 5_000_000
 _MAX_STARTS = 20
 
 
-def segment_regions(history: DataFrame, measure: str, segments: int = 5, seed: int = 0) -> DataFrame:
+def segment_regions(
+    history: DataFrame, measure: str, segments: int = 5, seed: int = 0
+) -> DataFrame:
     """Each region's ``universe``, ``segment_no`` and ``distance`` from its segment's mean profile.
 
     A profile is the fraction of the region's ``measure`` in each outlet type. Fewer segments are
@@ -31,20 +35,12 @@ def segment_regions(history: DataFrame, measure: str, segments: int = 5, seed: i
         cells.select("oulet_type_name").distinct(), MAX_OUTLET_TYPES, "outlet types"
     )
     types = sorted(row.oulet_type_name for row in found)
-    fractions = f"transform({text_array(types)}, name -> coalesce(mix[name], 0) / universe)"
-    regions = (
-        cells.groupBy("std_mbd", "oulet_type_name")
-        .agg(*named(amount=f"sum({quoted(measure)})"))
-        .groupBy("std_mbd")
-        .agg(
-            *named(
-                universe="sum(amount)",
-                mix="map_from_entries(collect_list(struct(oulet_type_name, amount)))",
-            )
-        )
-        .select("std_mbd", "universe", *named(profile=fractions))
-    )
-    placed = _assign(materialize(regions, "profiles"), len(types), segments, seed)
+    regions = materialize(_profiles(cells, measure, types), "profiles")
+    n_values = regions.count() * len(types)
+    if not n_values:
+        return regions.selectExpr("std_mbd", "universe", "0 AS segment_no", "0D AS distance")
+
+    placed = _assign(regions, math.ceil(n_values / VALUES_PER_TASK), segments, seed)
     means = (
         placed.selectExpr("segment_no", "posexplode(profile) AS (place, fraction)")
         .groupBy("segment_no", "place")
@@ -67,20 +63,30 @@ def region_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_regions(history, past_totals(history)[-1])
 
 
-def _assign(regions: DataFrame, width: int, segments: int, seed: int) -> DataFrame:
+def _profiles(cells: DataFrame, measure: str, types: Sequence[str]) -> DataFrame:
+    amounts = sum_by(cells, ["std_mbd", "oulet_type_name"], [measure])
+    amount = quoted(measure)
+    regions = amounts.groupBy("std_mbd").agg(
+        *named(
+            universe=f"sum({amount})",
+            mix=f"map_from_entries(collect_list(struct(oulet_type_name, {amount})))",
+        )
+    )
+    fractions = f"transform({text_array(types)}, name -> coalesce(mix[name], 0) / universe)"
+    return regions.select("std_mbd", "universe", *named(profile=fractions))
+
+
+def _assign(regions: DataFrame, partitions: int, segments: int, seed: int) -> DataFrame:
     """Add ``segment_no``.
 
     The random start of k-means depends on how the rows are laid out. They are therefore partitioned
     and sorted by content first, which gives the same segments on any cluster.
     """
-    n_regions = regions.count()
-    if n_regions < 2:
-        return regions.selectExpr("*", "0 AS segment_no")
     features = array_to_vector("profile").alias("features")
     profiles = (
         regions.groupBy("profile")
         .count()
-        .repartition(math.ceil(n_regions * width / VALUES_PER_TASK), "profile")
+        .repartition(partitions, "profile")
         .sortWithinPartitions("profile")
         .select(features, "count")
     )
@@ -89,7 +95,9 @@ def _assign(regions: DataFrame, width: int, segments: int, seed: int) -> DataFra
 
 def _fit(profiles: DataFrame, segments: int, seed: int) -> KMeansModel:
     """Fit k-means, starting again in the rare case that a segment ends up empty."""
-    kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment_no", maxIter=100, tol=1e-6)
+    kmeans = KMeans(
+        k=segments, weightCol="count", predictionCol="segment_no", maxIter=100, tol=1e-6
+    )
     for start in range(_MAX_STARTS):
         model = kmeans.setSeed(seed + start).fit(profiles)
         used = sum(size > 0 for size in model.summary.clusterSizes)

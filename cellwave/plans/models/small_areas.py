@@ -1,15 +1,17 @@
 """Steadier totals for thinly sampled cells, after Fay and Herriot (1979).
 
 Each cell has two estimates. The *direct* one is its published total, which is noisy if it rests on
-few sampling units. The *synthetic* one is its previous total, moved as its outlet type moved in the
+few sampling units. The *synthetic* one is its past total, moved as its outlet type moved in the
 whole country and as its region moved beyond that. The result is their mean, weighted by the inverse
-of their relative variances, and kept within two standard errors of the direct estimate so that a
-slip in the history or a real upheaval cannot override the fieldwork.
+of their relative variances. It is kept within three standard errors of the direct estimate, on a
+logarithmic scale, so that the history cannot hide an upheaval that the fieldwork clearly shows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwave.functions import AMOUNT, is_positive, label_or_zero, named, quoted
+from cellwave.functions import finite, is_positive, label_or_zero, named, quoted, round_half_even
 from cellwave.layout import past_totals
 from cellwave.operators.cells import attach_measures, sum_by_cell
 from cellwave.operators.joins import join_lookup
@@ -17,13 +19,16 @@ from cellwave.operators.totals import with_overall
 from cellwave.sources.tables import CycleInputs, Tables
 from cellwave.workspace import materialize
 
-# A region's own movement counts half once it rests on this many sampled units.
-REGION_PRIOR_UNITS = 50
+# A cell's say in how its peers moved grows with its units, and is one half at this many.
+HALF_SAY_UNITS = 10
+# The say of an imagined peer that did not move, which steadies small regions and rare types.
+STANDSTILL_SAY = 1.5
+MAX_RATIO = 4
 # The synthetic estimate is never trusted to be closer than 5%.
 MIN_MODEL_VARIANCE = 0.05**2
-MAX_STD_ERRORS = 2
-
-_COMPARABLE = "previous IS NOT NULL AND direct > 0"
+MAX_STD_ERRORS = 3
+# A past total this many times above or below its neighbours is taken for a slip of the pen.
+SLIP_FACTOR = 3
 
 
 def steady_cells(inputs: CycleInputs) -> DataFrame:
@@ -33,48 +38,34 @@ def steady_cells(inputs: CycleInputs) -> DataFrame:
     past, 'history' alone for a cell without sampled units, or 'none'.
     """
     cells = _with_synthetic(_sampled_cells(inputs))
-    # Misses are capped and weighted by sample size, so that slips and thin cells do not dominate.
+    # Misses are capped and weighted by sample size, so that upheavals and thin cells weigh little.
     excess = "least(pow(direct / synthetic - 1, 2), 1) - least(sampling_variance, 1)"
-    model = cells.where(_COMPARABLE).agg(
+    variance = f"greatest(sum(say * say * ({excess})) / sum(say * say), {MIN_MODEL_VARIANCE}D)"
+    blended = with_overall(cells, cells.where("say > 0").agg(*named(variance=variance))).select(
+        "*",
         *named(
-            variance=f"greatest(sum(n_units * ({excess})) / sum(n_units), {MIN_MODEL_VARIANCE}D)"
-        )
+            basis="""CASE WHEN n_units > 0 AND synthetic IS NOT NULL THEN 'blended'
+                          WHEN n_units > 0 THEN 'fieldwork'
+                          WHEN synthetic IS NOT NULL THEN 'history'
+                          ELSE 'none' END""",
+            weight="overall.variance / (overall.variance + sampling_variance)",
+            blend="weight * direct + (1 - weight) * synthetic",
+            reach=f"exp({MAX_STD_ERRORS} * sqrt(log1p(sampling_variance)))",
+            limited="greatest(0, direct / reach, least(blend, greatest(direct, 1) * reach))",
+        ),
     )
-    reach = f"{MAX_STD_ERRORS} * direct_error"
-    return (
-        with_overall(cells, model)
-        .selectExpr(
-            "*",
-            """CASE WHEN n_units > 0 AND synthetic IS NOT NULL THEN 'blended'
-                    WHEN n_units > 0 THEN 'fieldwork'
-                    WHEN synthetic IS NOT NULL THEN 'history'
-                    ELSE 'none' END AS basis""",
-            "greatest(abs(direct), 1) * sqrt(sampling_variance) AS direct_error",
-            "overall.variance / (overall.variance + sampling_variance) AS weight",
-            "(1 - weight) * (synthetic - direct) AS pull",
-            f"""CASE basis WHEN 'blended'
-                     THEN greatest(direct + greatest(-{reach}, least(pull, {reach})), 0)
-                     WHEN 'fieldwork' THEN greatest(direct, 0)
-                     ELSE synthetic END AS estimate""",
-            f"""CASE WHEN basis = 'history' THEN synthetic * sqrt(overall.variance)
-                     WHEN abs(pull) <= {reach}
-                     THEN greatest(estimate, 1) * sqrt(weight * sampling_variance)
-                     ELSE direct_error END AS std_error""",
-        )
-        .selectExpr(
-            "row_no",
-            "cellname",
-            "basis",
-            "n_units",
-            "direct",
-            "direct_error",
-            "synthetic",
-            "estimate",
-            "std_error",
-            "estimate - least(1.96 * std_error, estimate) AS estimate_low",
-            "estimate + 1.96 * std_error AS estimate_high",
-        )
+    results = named(
+        direct_error="greatest(abs(direct), 1) * sqrt(sampling_variance)",
+        estimate="""CASE basis WHEN 'blended' THEN limited
+                               WHEN 'fieldwork' THEN greatest(direct, 0)
+                               ELSE synthetic END""",
+        std_error="""CASE WHEN basis = 'history' THEN synthetic * sqrt(overall.variance)
+                          ELSE greatest(estimate, 1)
+                               * sqrt(if(limited = blend, weight, 1) * sampling_variance) END""",
+        estimate_low="estimate - least(1.96D * std_error, estimate)",
+        estimate_high="estimate + 1.96D * std_error",
     )
+    return blended.select("row_no", "cellname", "basis", "n_units", "synthetic", "direct", *results)
 
 
 def small_area_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,25 +75,36 @@ def small_area_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sampled_cells(inputs: CycleInputs) -> DataFrame:
     """The history's cells with their previous total, and the count and spread of their units."""
-    units = sum_by_cell(inputs.estimates, inputs.lists, {"total": AMOUNT}, by=["psu"])
+    measured = {"total": round_half_even(finite("universe"))}
+    units = sum_by_cell(inputs.estimates, inputs.lists, measured, by=["psu"])
     samples = units.groupBy("cellname").agg(
         *named(
-            n_units="count(*)",
-            direct="sum(total)",
-            unit_variance="if(avg(total) > 0, var_samp(total) / pow(avg(abs(total)), 2), NULL)",
+            n_units="count(total)",
+            direct="coalesce(sum(total), 0)",
+            unit_variance="try_divide(var_samp(total), pow(avg(abs(total)), 2))",
         )
     )
-    previous = quoted(past_totals(inputs.history)[-1])
     cells = inputs.history.where("std_cell IS NOT NULL").select(
         "row_no",
         *named(
             cellname="std_cell",
             region=label_or_zero("std_mbd"),
             outlet_type=label_or_zero("oulet_type_name"),
-            previous=f"if({is_positive(previous)}, {previous}, NULL)",
+            previous=_baseline(past_totals(inputs.history)),
         ),
     )
-    return materialize(attach_measures(cells, samples).fillna({"n_units": 0}), "sampled-cells")
+    say = f"if(previous > 0 AND direct > 0, n_units / (n_units + {HALF_SAY_UNITS}), 0)"
+    sampled = attach_measures(cells, samples).fillna({"n_units": 0}).select("*", *named(say=say))
+    return materialize(sampled, "sampled-cells")
+
+
+def _baseline(series: Sequence[str]) -> str:
+    """The latest positive one of the last three totals, or their median if that one is a slip."""
+    recent = [f"if({is_positive(total)}, {total}, NULL)" for total in map(quoted, series[:-4:-1])]
+    latest = f"coalesce({', '.join(recent)})"
+    median = f"get(sort_array(array({', '.join(recent)})), 1)"
+    is_slip = f"{' + '.join(recent)} > 0 AND abs(ln({latest} / {median})) > ln({SLIP_FACTOR})"
+    return f"if({is_slip}, {median}, {latest})" if len(recent) == 3 else latest
 
 
 def _with_synthetic(cells: DataFrame) -> DataFrame:
@@ -110,25 +112,22 @@ def _with_synthetic(cells: DataFrame) -> DataFrame:
 
     The spread between units is pooled by outlet type, as a thin cell cannot estimate its own.
     """
+    freedom = "sum(nvl2(unit_variance, n_units - 1, 0))"
+    pooled = f"coalesce(try_divide(sum((n_units - 1) * unit_variance), {freedom}), 1)"
+    by_type = _move_with_peers(cells, "outlet_type", "previous", "by_type", pooled=pooled)
+    by_region = _move_with_peers(by_type, "region", "by_type", "synthetic")
+    return by_region.selectExpr("*", "try_divide(pooled, n_units) AS sampling_variance")
 
-    def comparable_sum(value: str) -> str:
-        return f"sum({value}) FILTER (WHERE {_COMPARABLE})"
 
-    freedom = "sum(nvl2(unit_variance, n_units - 1, 0))"
-    types = cells.groupBy("outlet_type").agg(
-        *named(
-            type_ratio=f"coalesce({comparable_sum('direct')} / {comparable_sum('previous')}, 1)",
-            pooled=f"coalesce(try_divide(sum((n_units - 1) * unit_variance), {freedom}), 1)",
-        )
-    )
-    typed = join_lookup(cells, materialize(types, "types"), ["outlet_type"])
-    trust = f"{comparable_sum('n_units')} / ({comparable_sum('n_units')} + {REGION_PRIOR_UNITS})"
-    moved = f"{comparable_sum('direct')} / {comparable_sum('previous * type_ratio')} - 1"
-    regions = typed.groupBy("region").agg(
-        *named(region_ratio=f"coalesce(1 + {trust} * ({moved}), 1)")
-    )
-    return join_lookup(typed, materialize(regions, "regions"), ["region"]).selectExpr(
-        *cells.columns,
-        "previous * type_ratio * region_ratio AS synthetic",
-        "try_divide(pooled, n_units) AS sampling_variance",
-    )
+def _move_with_peers(
+    cells: DataFrame, peers: str, base: str, moved: str, **also_per_group: str
+) -> DataFrame:
+    """Add ``moved``: ``base`` times the mean ratio of direct estimate to base among the peers.
+
+    A cell's own ratio is left out. Its miss is then a fair measure of the synthetic error.
+    """
+    vote = f"say * least(direct / {base}, {MAX_RATIO})"
+    groups = cells.groupBy(peers).agg(*named(also_per_group, votes=f"sum({vote})", says="sum(say)"))
+    ratio = f"(votes - {vote} + {STANDSTILL_SAY}) / (says - say + {STANDSTILL_SAY})"
+    joined = join_lookup(cells, materialize(groups, peers), [peers])
+    return joined.select("*", *named({moved: f"{base} * {ratio}"})).drop("votes", "says")

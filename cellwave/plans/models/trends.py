@@ -72,24 +72,24 @@ def fit_trends(cells: DataFrame, series: Sequence[str], min_points: int = 3) ->
         terms = (f"nvl2(_y{t}, {term.format(t=t, y=f'_y{t}')}, 0)" for t in times)
         return f"({' + '.join(terms)})"
 
-    spread = total("pow({t} - _mid_t, 2)")
-    squared_errors = total("pow({y} - _mid_y - slope * ({t} - _mid_t), 2)")
-    return (
+    centre = named(_mid_t=f"{total('{t}')} / _n", _mid_y=f"{total('{y}')} / _n")
+    slope = f"{total('({t} - _mid_t) * ({y} - _mid_y)')} / {total('pow({t} - _mid_t, 2)')}"
+    fitted = (
         cells.select("*", *named(values))
-        .select("*", *named(n_points=total("1")))
-        .where(f"n_points >= {max(min_points, 2)}")
-        .select(
-            "*", *named(_mid_t=f"{total('{t}')} / n_points", _mid_y=f"{total('{y}')} / n_points")
-        )
-        .select("*", *named(slope=f"{total('({t} - _mid_t) * ({y} - _mid_y)')} / {spread}"))
-        .select(
-            "*",
-            *named(
-                forecast=f"greatest(_mid_y + slope * ({times.stop} - _mid_t), 0D)",
-                fit_error=f"sqrt({squared_errors} / n_points)",
-            ),
-        )
-        .drop(*values, "_mid_t", "_mid_y")
+        .select("*", *named(_n=total("1")))
+        .where(f"_n >= {max(min_points, 2)}")
+        .select("*", *centre)
+        .select("*", *named(_slope=slope))
+    )
+    forecast = f"greatest(_mid_y + _slope * ({times.stop} - _mid_t), 0D)"
+    fit_error = f"sqrt({total('pow({y} - _mid_y - _slope * ({t} - _mid_t), 2)')} / _n)"
+    # Passing the results through a generator keeps the optimizer from copying these nested sums
+    # into every filter that a caller puts on them, which would take it seconds.
+    return unpivot_metrics(
+        fitted,
+        cells.columns,
+        "n_points int, slope double, forecast double, fit_error double",
+        [("_n", "_slope", forecast, fit_error)],
     )
 
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwave.functions import AMOUNT, is_finite, named
-from cellwave.operators.cells import CODE_COLUMNS, label_codes, sum_by_cell
-from cellwave.operators.joins import join_lookup
+from cellwave.functions import AMOUNT, is_finite, named, split_prefix
+from cellwave.operators.cells import sum_by_cell
+from cellwave.operators.reshape import stack
+from cellwave.operators.totals import sum_by
 from cellwave.sources.tables import Tables
-from cellwave.workspace import materialize
 
 
 def compare_cells(estimates: DataFrame, history: DataFrame, lists: DataFrame) -> DataFrame:
@@ -27,35 +27,30 @@ def reconcile(estimates: DataFrame, history: DataFrame, lists: DataFrame) -> Dat
 
     published = delivered - unmapped + multiplied - unlisted + relisted
 
-    The estimates are first summed per combination of codes, which decides their whole fate.
+    Each step is the difference between two totals along the way. All of them start from the sums
+    per combination of codes, a shuffle that Spark runs once and reuses.
     """
-    combination = ["governerate", *CODE_COLUMNS]
-    delivered = estimates.groupBy("governerate", *named(CODE_COLUMNS)).agg(
-        *named(amount=f"sum({AMOUNT})")
+    delivered = estimates.groupBy(
+        "governerate", "geo_code", "outtypenm", *named(psu_stratum=split_prefix("psu_stratum"))
+    ).agg(*named(delivered=f"sum({AMOUNT})"))
+    once_each = lists.where("entry_label IS NOT NULL").selectExpr(
+        "list_name", "entry_code", "'' AS entry_label"
     )
-    cells = materialize(label_codes(delivered, lists).select(*combination, "amount", "cellname"), "cells")
-    listings = "coalesce(n_history_rows, 0)"
-    fates = (
-        join_lookup(cells, _history_rows(history), ["cellname"])
-        .groupBy(*combination)
-        .agg(
-            *named(
-                amount="max(amount)",
-                n_cells="count(cellname)",
-                n_listed="count(n_history_rows)",
-                n_published=f"sum({listings})",
-            )
-        )
+    mapped = sum_by_cell(delivered, once_each.distinct(), {"mapped": "delivered"}, ["governerate"])
+    formed = sum_by_cell(delivered, lists, {"formed": "delivered"}, ["governerate"])
+    listed = formed.join(_history_rows(history), "cellname", "left").selectExpr(
+        "*", "if(n_history_rows > 0, formed, 0) AS listed", "formed * n_history_rows AS published"
     )
-    return fates.groupBy("governerate").agg(
-        *named(
-            delivered="sum(amount)",
-            unmapped="sum(if(n_cells = 0, amount, 0))",
-            multiplied="sum(amount * greatest(n_cells - 1, 0))",
-            unlisted="sum(amount * (n_cells - n_listed))",
-            relisted="sum(amount * (n_published - n_listed))",
-            published="sum(amount * n_published)",
-        )
+    stages = ["delivered", "mapped", "formed", "listed", "published"]
+    totals = sum_by(stack(delivered, mapped, listed), ["governerate"], stages).fillna(0, stages)
+    return totals.selectExpr(
+        "governerate",
+        "delivered",
+        "delivered - mapped AS unmapped",
+        "formed - mapped AS multiplied",
+        "formed - listed AS unlisted",
+        "published - listed AS relisted",
+        "published",
     )
 
 
@@ -73,20 +68,17 @@ def measure_drift(estimates: DataFrame, lists: DataFrame) -> DataFrame:
 
 def cell_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that estimates form against those the history lists: lost, empty or doubled."""
-    tables = Tables(spark, data_dir)
-    return compare_cells(tables.estimates, tables.history, tables.lists)
+    return compare_cells(*Tables(spark, data_dir).cycle_inputs)
 
 
 def universe_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every outlet between the tool's output and the published total, by province."""
-    tables = Tables(spark, data_dir)
-    return reconcile(tables.estimates, tables.history, tables.lists)
+    return reconcile(*Tables(spark, data_dir).cycle_inputs)
 
 
 def rounding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far rounding each estimate before summing moves each cell's total."""
-    tables = Tables(spark, data_dir)
-    return measure_drift(tables.estimates, tables.lists)
+    return measure_drift(*Tables(spark, data_dir).coded_estimates)
 
 
 def _history_rows(history: DataFrame) -> DataFrame:

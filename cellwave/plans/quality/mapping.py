@@ -66,15 +66,11 @@ def suggest_outlet_codes(estimates: DataFrame, lists: DataFrame, max_edits: int
         .selectExpr("*", "lower(trim(outtypenm)) AS folded_name", "length(folded_name) AS length")
     )
     near = join_lookup(names, codes.selectExpr("*", f"explode({lengths}) AS length"), ["length"])
+    nearest = "min(struct(edits, row_no, entry_code, entry_label)) FILTER (WHERE edits >= 0)"
     return (
         near.selectExpr("*", f"levenshtein(folded_name, folded_code, {max_edits}) AS edits")
         .groupBy("outtypenm", "n_estimates")
-        .agg(
-            *named(
-                is_mapped="bool_or(entry_code <=> outtypenm)",
-                best="min(struct(edits, row_no, entry_code, entry_label)) FILTER (WHERE edits >= 0)",
-            )
-        )
+        .agg(*named(is_mapped="bool_or(entry_code <=> outtypenm)", best=nearest))
         .where("NOT is_mapped")
         .selectExpr(
             "outtypenm",
@@ -88,14 +84,12 @@ def suggest_outlet_codes(estimates: DataFrame, lists: DataFrame, max_edits: int
 
 def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that drop estimates from the dashboard, with the universe each one loses."""
-    tables = Tables(spark, data_dir)
-    return find_unmapped(tables.estimates, tables.lists)
+    return find_unmapped(*Tables(spark, data_dir).coded_estimates)
 
 
 def lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes mapped more than once, with the size of the overcount."""
-    tables = Tables(spark, data_dir)
-    return find_conflicts(tables.estimates, tables.lists)
+    return find_conflicts(*Tables(spark, data_dir).coded_estimates)
 
 
 def code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

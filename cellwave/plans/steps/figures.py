@@ -48,8 +48,8 @@ def country_totals(spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CY
 
 def long_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per history row and past measure, missing values included."""
-    history = Tables(spark, data_dir).history
-    return unpivot_measures(history_cells(history), ["row_no", "cellname"], measure_columns(history))
+    cells = history_cells(Tables(spark, data_dir).history)
+    return unpivot_measures(cells, ["row_no", "cellname"], measure_columns(cells))
 
 
 def history_by_family(spark: SparkSession, data_dir: str) -> DataFrame:

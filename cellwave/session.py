@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Estimates take about ten bytes a row in Parquet, so a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Streams remember every key of a cycle, which is more than an executor's heap should hold.

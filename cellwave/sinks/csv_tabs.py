@@ -2,12 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwave.functions import named, quoted
+from cellwave.functions import named
 from cellwave.sinks.tables import SnapshotTable
 
 # Each file starts with the header and fits on one spreadsheet tab.
 RECORDS_PER_FILE = 1_000_000
 
+LOCATION = {"_file": "_metadata.file_name", "_arrival": "monotonically_increasing_id()"}
+
+# Spark names a file part-<task>-<write>-c<file of that task>.csv.
+_TASK = "int(regexp_extract(_file, '^part-([0-9]+)'))"
+_FILE_OF_TASK = "int(regexp_extract(_file, '([0-9]+)[.]csv'))"
+
 _DIALECT = {
     "header": "true",
     "escape": '"',
@@ -32,32 +38,27 @@ class CsvTab(SnapshotTable):
         options = _DIALECT | {"maxRecordsPerFile": str(records_per_file)}
         super().__init__(spark, path, "csv", options)
 
-    def read_numbered(self) -> DataFrame:
-        """The records with ``line_no``, their place in the whole tab, the header being 1.
-
-        A file is read in order by one task and has a bounded length, so its records are numbered
-        in a window. The lengths of the files before it are then added.
-        """
-        records = self.read()
-        columns = map(quoted, records.columns)
-        # Spark names a file part-<task>-<write>-c<file of that task>.csv.
-        located = records.select(
-            "*",
-            *named(
-                _task="int(regexp_extract(_metadata.file_name, '^part-([0-9]+)-'))",
-                _file="int(regexp_extract(_metadata.file_name, 'c([0-9]+)[.]csv'))",
-            ),
-        )
-        in_order = "ORDER BY _task, _file ROWS UNBOUNDED PRECEDING"
-        offsets = (
-            located.groupBy("_task", "_file")
-            .agg(*named(n="count(*)"))
-            .selectExpr("_task", "_file", f"sum(n) OVER ({in_order}) - n AS _before")
-        )
-        place = "row_number() OVER (PARTITION BY _task, _file ORDER BY _arrival) AS _place"
-        return (
-            located.selectExpr("*", "monotonically_increasing_id() AS _arrival")
-            .selectExpr("*", place)
-            .join(offsets, ["_task", "_file"])
-            .selectExpr("1 + _before + _place AS line_no", *columns)
-        )
+    def read_located(self) -> DataFrame:
+        """The records with the columns in ``LOCATION``, which ``number_lines`` needs."""
+        return self.read().select("*", *named(LOCATION))
+
+
+def number_lines(records: DataFrame) -> DataFrame:
+    """Swap the location of each record for ``line_no``, its place in its ``tab`` after the header.
+
+    A file has a bounded length and is read in order by one task, so its records are numbered in a
+    window. The lengths of the files before it are then added.
+    """
+    in_order = f"PARTITION BY tab ORDER BY {_TASK}, {_FILE_OF_TASK} ROWS UNBOUNDED PRECEDING"
+    offsets = (
+        records.groupBy("tab", "_file")
+        .agg(*named(n="count(*)"))
+        .selectExpr("tab", "_file", f"sum(n) OVER ({in_order}) - n AS _before")
+    )
+    place = "row_number() OVER (PARTITION BY tab, _file ORDER BY _arrival) AS _place"
+    return (
+        records.selectExpr("*", place)
+        .join(offsets, ["tab", "_file"])
+        .selectExpr("*", "1 + _before + _place AS line_no")
+        .drop(*LOCATION, "_before", "_place")
+    )

@@ -1,13 +1,12 @@
 """The folder in which a job keeps its tables."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cellwave.parallel import side_by_side
 from cellwave.sinks.csv_tabs import CsvTab
 from cellwave.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from cellwave.workspace import scratch_folder
@@ -54,7 +53,6 @@ class Destination:
         """Replace the table ``name`` and return what is now stored."""
         table = self.snapshot(name, file_format)
         table.replace(rows)
-        log.info("stored %s in %s", name, table.path)
         return table.read()
 
     def publish(
@@ -62,18 +60,12 @@ class Destination:
     ) -> dict[str, DataFrame]:
         """Replace several tables side by side and return what is now stored."""
         writes = (partial(self.store, name, rows, file_format) for name, rows in tables.items())
-        return dict(zip(tables, self.side_by_side(writes)))
+        return dict(zip(tables, side_by_side(self.spark, writes)))
 
     def report(self, name: str, findings: DataFrame) -> None:
         """Store a full list of rejected inputs, and warn if it is not empty."""
         warn_about(name, self.store(name, findings), self.path(name))
 
-    def side_by_side(self, writes: Iterable[Callable[[], object]]) -> list:
-        """Run independent writes as concurrent Spark jobs; wait for all, then raise any failure."""
-        with ThreadPoolExecutor() as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(job)) for job in writes]
-        return [job.result() for job in running]
-
 
 def warn_about(name: str, findings: DataFrame, path: str) -> None:
     """Log a few of the ``findings``, if there are any, and where all of them are stored."""

@@ -6,6 +6,7 @@ was, a job may read the table it is replacing, and nothing under a caller's path
 A table takes one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -16,8 +17,11 @@ from pyspark.sql.types import StructType
 from cellwave.errors import InputError
 from cellwave.functions import named
 from cellwave.operators.joins import join_lookup
+from cellwave.operators.reshape import stack
 from cellwave.workspace import exists, list_backwards
 
+log = logging.getLogger(__name__)
+
 _FOLDER = re.compile(r"(\d{8})-(full|changes|added)(?:-batch(\d+))?")
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -81,6 +85,7 @@ class _Table:
         path = f"{self.path}/{self._next_number():08d}-{kind}{batch}"
         rows.write.format(self._format).options(**self._options, **_WRITE_MARKER).save(path)
         self._last_written = {path: rows.schema}
+        log.info("stored %s", path)
 
     def _read(self, versions: Sequence[_Version], schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.format(self._format).options(**self._options)
@@ -92,13 +97,16 @@ class AppendTable(_Table):
     """A table that a stream extends batch by batch."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a batch, unless that batch is stored already."""
-        if not self.holds_batch(batch_id):
-            self._write(rows, "added", batch_id)
+        """Add the rows of a batch. A batch that is delivered again replaces its earlier rows.
+
+        It must not be skipped instead: a stream only rebuilds its state by running the batch.
+        """
+        self._write(rows, "added", batch_id)
 
     def read(self) -> DataFrame:
         """All rows appended so far."""
-        return self._read(self._in_force())
+        newest = {version.batch_id: version for version in reversed(self._in_force())}
+        return self._read(sorted(newest.values(), reverse=True))
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one stored batch added."""
@@ -114,17 +122,23 @@ class SnapshotTable(_Table):
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._read(self._in_force())
+        return self._read([self._current()])
 
     def current_folder(self) -> str:
-        """The folder of the latest full version, which any tool can read as plain files."""
-        return self._in_force()[-1].path
+        """The folder with the current rows, which any tool can read as plain files."""
+        return self._current().path
 
     def superseded(self) -> list[str]:
         """The folders that no longer count, for the owner's retention policy to remove."""
         oldest = self._in_force()[-1].number
         return [version.path for version in self._versions() if version.number < oldest]
 
+    def _current(self) -> _Version:
+        newest = self._in_force()[0]
+        if newest.kind != "full":
+            raise InputError(f"{self.path} has been changed in part since its last full version")
+        return newest
+
 
 class KeyedTable(SnapshotTable):
     """A table in which the rows of some keys are replaced without rewriting the others.
@@ -151,7 +165,7 @@ class KeyedTable(SnapshotTable):
         """Upsert ``rows``, and also clear those ``keys`` for which it has no row."""
         cleared = keys.selectExpr(*self.key, "true AS _removed")
         kept = rows.selectExpr("*", "false AS _removed")
-        self._store_changes(kept.unionByName(cleared, allowMissingColumns=True), None)
+        self._store_changes(stack(kept, cleared), None)
 
     def compact(self) -> None:
         """Fold the changes into a full version, which is faster to read."""

@@ -31,8 +31,7 @@ def read_raw_cycle(
     quoted_line_breaks: bool = True,
 ) -> CycleInputs:
     """Read and check the two inputs. Measures keep the spelling that they have in the workbook."""
-    flags = [family.flag for family in cycle.handlers if family.flag]
-    estimates = read_tool_output(spark, csv_path, quoted_line_breaks, flags)
+    estimates = read_tool_output(spark, csv_path, quoted_line_breaks, cycle.flags)
     workbook = read_folder(spark, workbook_path, "*")
     blocks = materialize(read_market_sheets(workbook, layout), "workbook")
     header = _checked_summary_header(blocks, workbook_path, layout)

@@ -1,8 +1,8 @@
 """The input tables of a data folder, opened on first use and checked for required columns."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,8 @@ from cellwave.errors import InputError, require_columns
 from cellwave.functions import literal
 from cellwave.layout import ESTIMATE_COLUMNS, HISTORY_COLUMNS
 from cellwave.operators.cleaning import drop_empty_rows, trim_headers
+from cellwave.operators.reshape import stack
+from cellwave.parallel import side_by_side
 from cellwave.sources.folders import CSV_FILES, WORKBOOK_FILES, read_folder
 from cellwave.workspace import exists
 
@@ -32,8 +34,7 @@ REQUIRED_COLUMNS = {
 _RAW_FILES = {"estimate_files": CSV_FILES, "workbooks": WORKBOOK_FILES}
 
 
-@dataclass(frozen=True)
-class CycleInputs:
+class CycleInputs(NamedTuple):
     """What one country's dashboard is made from, wherever it was read."""
 
     estimates: DataFrame
@@ -53,6 +54,7 @@ class Tables:
         self.spark = spark
         self._folder = folder
         self._locations = dict(locations or {})
+        self._opened: dict[str, DataFrame] = {}
         if unknown := self._locations.keys() - REQUIRED_COLUMNS.keys():
             raise InputError(f"no such input tables: {', '.join(sorted(unknown))}")
 
@@ -69,18 +71,25 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """Open the table ``name``; an error names the required columns that it lacks."""
-        location = self.location(name)
-        if name in _RAW_FILES and not location.endswith(".parquet"):
-            return read_folder(self.spark, location, _RAW_FILES[name])
-        rows = trim_headers(self.spark.read.parquet(location))
-        return require_columns(rows, REQUIRED_COLUMNS[name], name)
+        if name not in self._opened:
+            location = self.location(name)
+            if name in _RAW_FILES and not location.endswith(".parquet"):
+                rows = read_folder(self.spark, location, _RAW_FILES[name])
+            else:
+                rows = trim_headers(self.spark.read.parquet(location))
+            self._opened[name] = require_columns(rows, REQUIRED_COLUMNS[name], name)
+        return self._opened[name]
+
+    def read_all(self, *names: str) -> list[DataFrame]:
+        """Open several tables, listing their files side by side."""
+        return side_by_side(self.spark, (partial(self.read, name) for name in names))
 
-    @cached_property
+    @property
     def estimates(self) -> DataFrame:
         """The estimation tool's output."""
         return self.read("outlet_estimates")
 
-    @cached_property
+    @property
     def history(self) -> DataFrame:
         """The summary sheet: a row per cell and a column per past measure."""
         return self.read("cell_history")
@@ -89,17 +98,24 @@ class Tables:
     def sheet_lists(self) -> DataFrame:
         """The urbanity list, the outlet list and the catalog, stacked as ``list_name`` entries."""
         sheet = self.read("map_sheet")
-        return reduce(DataFrame.union, (_as_list(sheet, *item) for item in _SHEET_LISTS.items()))
+        return stack(*(_as_list(sheet, name, pair) for name, pair in _SHEET_LISTS.items()))
 
     @cached_property
     def lists(self) -> DataFrame:
         """The geography list on top of the ``sheet_lists``."""
         geo = _as_list(self.read("geo_map"), "geo", ("geo_code", "geo_label"))
-        return geo.union(self.sheet_lists)
+        return stack(geo, self.sheet_lists)
+
+    @property
+    def coded_estimates(self) -> tuple[DataFrame, DataFrame]:
+        """The estimates, and the lists that translate their codes."""
+        self.read_all("outlet_estimates", "geo_map", "map_sheet")
+        return self.estimates, self.lists
 
     @property
     def cycle_inputs(self) -> CycleInputs:
         """The estimates, the history and the lists together."""
+        self.read_all("outlet_estimates", "cell_history", "geo_map", "map_sheet")
         return CycleInputs(self.estimates, self.history, self.lists)
 
 

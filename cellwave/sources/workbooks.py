@@ -1,6 +1,6 @@
 """Market workbooks as tables.
 
-Executors unzip the files into *blocks*: up to a thousand rows of one sheet, together with that
+Executors unzip the files into *blocks*: a few dozen rows of one sheet, together with that
 sheet's header. Everything after that is plain Spark. Because each block carries its header, naming
 the columns takes no join, and the blocks of one large sheet can go to different tasks.
 """
@@ -12,6 +12,7 @@ from itertools import batched
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cellwave.functions import literal, named, strip_text, text_array
@@ -22,8 +23,9 @@ from cellwave.sources.grids import header_names, header_positions
 
 cloudpickle.register_pickle_by_value(xlsx)
 
-ROWS_PER_BLOCK = 1_000
-_BLOCKS_PER_BATCH = 64
+# Spark reads thousands of stored blocks at a time, so a block has to stay small.
+ROWS_PER_BLOCK = 64
+_BLOCKS_PER_BATCH = 256
 
 _SHEET_ROW = pa.struct(
     [("row_no", pa.int64()), ("cells", pa.list_(pa.string())), ("numbers", pa.list_(pa.float64()))]
@@ -92,7 +94,7 @@ def read_blocks(
 
     files = spread(workbooks.select("market_id", "file_name", "file_bytes"), "market_id")
     blocks = files.mapInArrow(decode, from_arrow_schema(_BLOCK))
-    return blocks.withColumn("header", *named(header=header_names("header")))
+    return blocks.withColumn("header", F.expr(header_names("header")))
 
 
 def read_market_sheets(workbooks: DataFrame, layout: WorkbookLayout = STANDARD_LAYOUT) -> DataFrame:
@@ -102,7 +104,7 @@ def read_market_sheets(workbooks: DataFrame, layout: WorkbookLayout = STANDARD_L
         return blocks
     cases = " ".join(f"WHEN {literal(a)} THEN {literal(b)}" for a, b in layout.aliases.items())
     renamed = f"transform(header, name -> CASE name {cases} ELSE name END)"
-    return blocks.withColumn("header", *named(header=renamed))
+    return blocks.withColumn("header", F.expr(renamed))
 
 
 def sheet_cells(blocks: DataFrame) -> DataFrame:

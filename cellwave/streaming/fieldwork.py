@@ -34,5 +34,6 @@ def stream_fieldwork_progress(
     output = Destination(spark, destination)
     table = output.keyed(PROGRESS, ["governerate", "week_start"])
     weeks = weekly_progress(read_stream(Tables(spark, data_dir), "outlet_estimates", pace))
-    start_stream(weeks, PROGRESS, lambda rows, _: table.upsert(rows), output, pace).awaitTermination()
+    stream = start_stream(weeks, PROGRESS, lambda rows, _: table.upsert(rows), output, pace)
+    stream.awaitTermination()
     return table.read()

@@ -1,12 +1,14 @@
 """Loading the markets' CSV files as they land, each delivery once."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cellwave.functions import AMOUNT
+from cellwave.operators.reshape import stack
 from cellwave.operators.totals import sum_by
+from cellwave.parallel import side_by_side
 from cellwave.sinks.destination import Destination
 from cellwave.sources.csv_files import file_estimates, rejected_files
 from cellwave.sources.tables import Tables
@@ -32,7 +34,7 @@ class FileIngest:
         digested = files.selectExpr("*", "unhex(sha2(file_bytes, 256)) AS digest")
         deliveries = first_arrivals(digested, ["market_id", "digest"])
         # Every file also passes by as a bare market id, so that repeats are counted.
-        both = deliveries.unionByName(files.select("market_id"), allowMissingColumns=True)
+        both = stack(deliveries, files.select("market_id"))
         return start_stream(both, "file_ingest", self._store_batch, self._destination, pace)
 
     def tally(self) -> DataFrame:
@@ -40,33 +42,30 @@ class FileIngest:
         return sum_by(self._counts.read(), ["market_id"], _TALLY).fillna(0, _TALLY)
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Counting runs the whole batch once, which a replayed batch needs to rebuild its state.
-        batch.persist().count()
         try:
+            # The stateful part of the batch runs once, here, and not for each of the writes.
+            batch.persist().count()
             deliveries = batch.where("digest IS NOT NULL")
-            rejected = rejected_files(deliveries)
-            self._destination.side_by_side(
-                [
-                    partial(self.records.append, file_estimates(deliveries), batch_id),
-                    partial(self.rejected.append, rejected, batch_id),
-                ]
+            writes = (
+                partial(self.records.append, file_estimates(deliveries), batch_id),
+                partial(self.rejected.append, rejected_files(deliveries), batch_id),
             )
-            counts = [
-                batch.selectExpr(
-                    "market_id",
-                    "int(digest IS NULL) AS n_files",
-                    "int(digest IS NOT NULL) AS n_deliveries",
-                ),
-                self.rejected.read_batch(batch_id).selectExpr("market_id", "1 AS n_rejected"),
-                self.records.read_batch(batch_id).selectExpr(
-                    "market_id", "1 AS n_records", f"{AMOUNT} AS universe"
-                ),
-            ]
-            stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
-            self._counts.append(sum_by(stacked, ["market_id"], _TALLY), batch_id)
+            side_by_side(batch.sparkSession, writes)
+            self._counts.append(self._count_batch(batch, batch_id), batch_id)
         finally:
             batch.unpersist()
 
+    def _count_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """What a batch adds to each market's tally, going by what has been stored for it."""
+        files = batch.selectExpr(
+            "market_id", "int(digest IS NULL) AS n_files", "int(digest IS NOT NULL) AS n_deliveries"
+        )
+        rejects = self.rejected.read_batch(batch_id).selectExpr("market_id", "1 AS n_rejected")
+        records = self.records.read_batch(batch_id).selectExpr(
+            "market_id", "1 AS n_records", f"{AMOUNT} AS universe"
+        )
+        return sum_by(stack(files, rejects, records), ["market_id"], _TALLY)
+
 
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, destination: str | None = None, pace: Pace = CATCH_UP

@@ -26,5 +26,6 @@ def stream_revisions(
         f"if(withdrawn, NULL, {finite('universe')}) AS universe",
     )
     winners = latest_revisions(revisions)
-    start_stream(winners, LATEST, lambda rows, _: table.upsert(rows), output, pace).awaitTermination()
+    stream = start_stream(winners, LATEST, lambda rows, _: table.upsert(rows), output, pace)
+    stream.awaitTermination()
     return table.read()

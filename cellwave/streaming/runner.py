@@ -94,7 +94,7 @@ def first_arrivals(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
 
     def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [pa.arange(0, len(batch))])
+            numbered = pa.table(batch.select(keys).append_column("_row", pa.arange(0, len(batch))))
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 

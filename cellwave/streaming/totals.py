@@ -13,6 +13,7 @@ from cellwave.functions import or_zero, percent_difference, quoted
 from cellwave.layout import GROUP, past_totals
 from cellwave.operators.cells import add_cycle, family_term, sum_by_cell
 from cellwave.operators.compare import share_column, share_of_total
+from cellwave.operators.reshape import stack
 from cellwave.operators.totals import sum_by, sum_measures
 from cellwave.sinks.destination import Destination
 from cellwave.sources.tables import CycleInputs, Tables
@@ -41,14 +42,11 @@ def keep_cell_totals(
             return
         cells = sum_by_cell(batch, lists, terms)
         if table.exists():
-            both = cells.selectExpr("*", "1 AS touched").unionByName(
-                table.read(), allowMissingColumns=True
-            )
+            both = stack(cells.selectExpr("*", "1 AS touched"), table.read())
             cells = sum_by(both, ["cellname"], [*terms, "touched"]).where("touched > 0")
         table.upsert(cells.drop("touched"), batch_id=batch_id)
 
-    flags = {family.flag for family in cycle.families if family.flag}
-    needed = estimates.select(*_TOTALLED, *flags)
+    needed = estimates.select(*_TOTALLED, *cycle.flags)
     return start_stream(needed, CELL_TOTALS, add_batch, destination, pace)
 
 
@@ -70,9 +68,9 @@ def keep_overview(
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if table.holds_batch(batch_id):
             return
-        rows = add_cycle(inputs.history, batch, inputs.lists, all_outlets)
+        rows = add_cycle(batch, inputs.history, inputs.lists, all_outlets)
         if table.exists():
-            rows = rows.unionByName(table.read().selectExpr(*GROUP, after), allowMissingColumns=True)
+            rows = stack(rows, table.read().selectExpr(*GROUP, after))
         groups = materialize(sum_measures(rows, GROUP, measures), "group-sums")
         overview = share_of_total(groups, [cycle.total]).selectExpr(
             *GROUP,
@@ -110,6 +108,7 @@ def stream_dashboard(
 ) -> DataFrame:
     """Republish the regional totals, differences and shares while estimates stream in."""
     tables, output = Tables(spark, data_dir), Destination(spark, destination)
-    inputs = CycleInputs(read_stream(tables, "outlet_estimates", pace), tables.history, tables.lists)
+    estimates = read_stream(tables, "outlet_estimates", pace)
+    inputs = CycleInputs(estimates, tables.history, tables.lists)
     keep_overview(inputs, output, cycle, pace).awaitTermination()
     return output.snapshot(OVERVIEW).read()

@@ -20,8 +20,9 @@ GEO = [
     *[("G21", "Unlisted"), ("G22", "Unused"), ("G22", "Ａ")],
 ]
 NUMBERS = [None, nan, inf, -inf, 0.0, -0.0, 0.5, -0.5, 1.5, 2.5, -3.5, 0.25, 7.0, 2500.0, 12000.5]
+OUTLET_NAMES = ["GR", "GR", "KI", "CAFÉ", "CAFE\u0301", " gr", "VAN", "", None]
 FLAGS = [None, nan, inf, 0.0, 0.0, 0.0, 1.0, 1.0, 1.0, 2.0]
-TEXT_NUMBERS = ["", "1", "1.0", " 2.5 ", "+.5", "1e2", "3.", "-7", "1e999", "12,5", "1d", "NaN", "NA"]
+NUMERALS = ["", "1", "1.0", " 2.5 ", "+.5", "1e2", "3.", "-7", "1e999", "12,5", "1d", "NaN", "NA"]
 
 
 def awkward_tables(seed=1):
@@ -68,7 +69,7 @@ def _estimate(chance):
         "geo_code": chance.choice([code for code, _ in GEO[:-2]] + ["G0", "g0", "G0 ", ""]),
         "governerate": chance.choice(["Upland", "Upland", "upland", "", None]),
         "outlettype": chance.choice([1, 1, 2, 3, None]),
-        "outtypenm": chance.choice(["GR", "GR", "KI", "CAFÉ", "CAFE\u0301", " gr", "VAN", "", None]),
+        "outtypenm": chance.choice(OUTLET_NAMES),
         "universe": _number(chance),
         **{f"{kind}_hand": chance.choice(FLAGS) for kind in ("bev", "cig", "food", "drug")},
         "wave": chance.choice([8, 8, 9, 9, 10, 10, 7, None]),
@@ -94,7 +95,7 @@ def _history(chance):
 
 def _text_record(chance, header):
     row = _estimate(chance) | {"remarks": chance.choice(["", 'a, "b"\nc', "4\\b"])}
-    row |= {name: chance.choice(TEXT_NUMBERS) for name in ("universe", "bev_hand", "cig_hand")}
+    row |= {name: chance.choice(NUMERALS) for name in ("universe", "bev_hand", "cig_hand")}
     values = (row.get(name.strip().lower()) for name in header)
     texts = ["" if value is None else _latin_1(str(value)) for value in values]
     return chance.choice([texts] * 8 + [texts[:-3], texts + ["surplus"], [""] * 4, []])
@@ -153,6 +154,6 @@ def _markets(chance):
     deliveries += [(1, sound_file), (4, sound_file), (5, sound_file), (5, b"PSU\n1"), (6, b"")]
     workbooks += [files.workbook(4, sound_workbook[:300]), files.workbook(5, sound_workbook)]
     return {
-        "estimate_files": [files.delivered(number, *file) for number, file in enumerate(deliveries)],
+        "estimate_files": [files.delivered(n, *file) for n, file in enumerate(deliveries)],
         "workbooks": workbooks,
     }

@@ -38,7 +38,7 @@ def _tuples(rows):
 
 
 def _order(row):
-    exact = [repr(value) for value in row if not isinstance(value, int | float)]
+    exact = ["" if isinstance(value, int | float) else repr(value) for value in row]
     return exact, [value for value in row if isinstance(value, int | float)]
 
 

@@ -52,13 +52,14 @@ def map_sheet(
     urbanity=(("U", "Urban"), ("R", "Rural")),
     outlet=(("GR", "Grocery"), ("KI", "Kiosk")),
 ):
-    rows = [MAP_HEADERS.values(), *zip_longest(geo, urbanity, outlet, catalog, fillvalue=[None] * 2)]
-    return [[value for pair in row for value in pair] for row in rows]
+    rows = zip_longest(geo, urbanity, outlet, catalog, fillvalue=(None, None))
+    return [[value for pair in row for value in pair] for row in [MAP_HEADERS.values(), *rows]]
 
 
 def xlsx_bytes(**sheets):
     """A workbook from rows of text, numbers, ``ERROR`` and None."""
-    return xlsx_from_xml({name: "".join(map(_row, enumerate(rows, 1))) for name, rows in sheets.items()})
+    xml = {name: "".join(map(_row, enumerate(rows, 1))) for name, rows in sheets.items()}
+    return xlsx_from_xml(xml)
 
 
 def xlsx_from_xml(sheets, shared_strings=None):
@@ -67,8 +68,8 @@ def xlsx_from_xml(sheets, shared_strings=None):
     for number, (name, rows) in enumerate(sheets.items(), 1):
         part = f"worksheets/tab{number}.xml"
         target = part if number % 2 else f"/xl/{part}"
-        tabs += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="link{number}"/>'
-        links += f'<Relationship Id="link{number}" Type="{LINK_SPACE}/worksheet" Target="{target}"/>'
+        tabs += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>'
+        links += f'<Relationship Id="rId{number}" Type="{LINK_SPACE}/worksheet" Target="{target}"/>'
         parts[part] = f'<worksheet xmlns="{SHEET_SPACE}"><sheetData>{rows}</sheetData></worksheet>'
     if shared_strings is not None:
         links += f'<Relationship Id="texts" Type="{LINK_SPACE}/sharedStrings" Target="texts.xml"/>'

@@ -135,6 +135,6 @@ def mapping(
     blank = (None, None)
     sheet = zip_longest([*urbanity, blank], [*outlet, blank], [*catalog, blank], fillvalue=blank)
     return {
-        "geo_map": numbered({"geo_code": code, "geo_label": label} for code, label in [*geo, blank]),
+        "geo_map": numbered({"geo_code": code, "geo_label": name} for code, name in [*geo, blank]),
         "map_sheet": numbered(dict(zip(_LISTS, sum(pairs, ()))) for pairs in sheet),
     }
