@@ -16,6 +16,7 @@ from cellwave.plans.markets import Markets, publish_markets
 from cellwave.registry import QUERIES
 from cellwave.session import STREAM_SETTINGS, open_session
 from cellwave.sinks.destination import Destination
+from cellwave.sinks.tables import KeyedTable, open_table
 from cellwave.sources.raw_cycle import read_raw_cycle
 from cellwave.sources.tables import Tables
 from cellwave.sources.workbooks import MAP, SUMMARY, WorkbookLayout
@@ -51,7 +52,7 @@ def _refresh(args: argparse.Namespace) -> None:
     if args.audit:
         write_audit_copy(dashboard.summary, destination)
     if args.format == "csv":
-        export_dashboard(dashboard, destination)
+        export_dashboard(dashboard, destination, sheet_headers=True)
     else:
         refresh_dashboard(dashboard, destination, args.format).show(truncate=False)
 
@@ -91,6 +92,16 @@ def _run(args: argparse.Namespace) -> None:
     result.show(truncate=40)
 
 
+def _table(args: argparse.Namespace) -> None:
+    table = open_table(_session("table"), args.path)
+    if args.compact and isinstance(table, KeyedTable):
+        table.compact()
+    table.read().show(truncate=40)
+    for status, folders in (("current", table.folders()), ("superseded", table.superseded())):
+        for folder in folders:
+            print(status, folder)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in QUERIES.items():
         print(f"{name:<27}{inspect.getdoc(query).splitlines()[0]}")
@@ -139,7 +150,12 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="no CSV field holds a line break, so that a large file can be split between tasks",
     )
-    add("--format", choices=["parquet", "orc", "json", "csv"], default="parquet")
+    add(
+        "--format",
+        choices=["parquet", "orc", "json", "csv"],
+        default="parquet",
+        help="csv gives tabs for a spreadsheet, with the dashboard's headers and row order",
+    )
     add("--strict", action="store_true", help="stop at a faulty catalog entry")
     add("--audit", action="store_true", help="also write the cell summary as CSV")
 
@@ -164,6 +180,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--strict", action="store_true", help="stop at a faulty catalog entry")
     add("--pace", metavar="INTERVAL", help="keep a stream running, with a batch every INTERVAL")
 
+    table = commands.add_parser("table", help="show a stored table and the folders that it is in")
+    table.set_defaults(command=_table)
+    table.add_argument("path")
+    table.add_argument("--compact", action="store_true", help="first fold changes into one folder")
+
     commands.add_parser("list", help="list the named queries").set_defaults(command=_list)
     return parser
 

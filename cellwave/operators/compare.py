@@ -12,6 +12,8 @@ from cellwave.functions import named, percent_difference, percent_of, quoted
 from cellwave.operators.catalog import Comparison
 from cellwave.operators.totals import grand_total, with_overall
 
+# What the dashboard calls the growth of the counts, and adds to a measure's name for its share.
+GROWTH_LABEL = "% CBA Growth"
 SHARE_SUFFIX = "_UniContri"
 
 

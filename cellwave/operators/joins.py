@@ -1,5 +1,6 @@
 """Lookup joins that stay balanced when one key holds a large part of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from cellwave.functions import named, quoted
 from cellwave.operators.sizing import is_small
 
-ROWS_PER_SALT = 500_000
-MAX_SALTED_KEYS = 100_000
+MIN_ROWS_PER_SALT = 50_000
+_BUCKETS_PER_PARTITION = 16
 
 
 def join_lookup(
@@ -28,6 +29,8 @@ def join_lookup(
     """
     if is_small(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how, match_nulls=match_nulls)
+    if how in ("semi", "anti"):
+        lookup = lookup.select(*keys).distinct()
     if is_small(rows):
         return join_on(rows, lookup, keys, how, match_nulls=match_nulls)
     return join_salted(rows, lookup, keys, how, match_nulls=match_nulls)
@@ -56,28 +59,30 @@ def join_salted(
     how: str = "left",
     *,
     match_nulls: bool = False,
-    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """A shuffle join that splits each hot key over as many tasks as its rows need.
 
-    Only the lookup rows of hot keys are copied. The broadcast list of hot keys has a fixed
-    maximum length; a key that is not on it is joined unsalted, with the same result. A row's salt
-    is derived from its input partition, so that exact copies are split too and a retried task
-    salts its rows as before.
+    The keys are hashed into a fixed number of buckets, whose rows are counted first. Only buckets
+    far above the average are salted, so the copies cannot even double the lookup. A row's salt
+    comes from its input partition: exact copies are split too, and a retried task salts its rows
+    as before.
     """
+    spark = rows.sparkSession
+    n_buckets = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Hashed as text, an int key finds its bigint counterpart.
-    key_hash = f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)}) AS _key_hash"
-    hot_keys = (
-        rows.groupBy(F.expr(key_hash))
-        .agg(*named(_salts=f"CAST(ceil(count(*) / {rows_per_salt}) AS INT)"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_key_hash")
-        .limit(MAX_SALTED_KEYS)
-    )
+    texts = ", ".join(f"string({quoted(key)})" for key in keys)
+    bucket = named(_bucket=f"pmod(xxhash64({texts}), {n_buckets})")
+    sizes = dict(rows.groupBy(*bucket).count().collect())
+    fair_size = max(MIN_ROWS_PER_SALT, 2 * sum(sizes.values()) / n_buckets)
+    hot = [(b, math.ceil(size / fair_size)) for b, size in sizes.items() if size > fair_size]
+    if not hot:
+        return join_on(rows, lookup, keys, how, match_nulls=match_nulls)
+
+    salts = F.broadcast(spark.createDataFrame(hot, "_bucket bigint, _salts int"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.selectExpr("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return marked.selectExpr("*", f"{salt} AS _salt").drop("_key_hash", "_salts")
+        marked = side.select("*", *bucket).join(salts, "_bucket", "left")
+        return marked.select("*", *named(_salt=salt)).drop("_bucket", "_salts")
 
     return join_on(
         salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cellwave.functions import literal, named, quoted, record
-from cellwave.operators.joins import join_on
+from cellwave.operators.joins import join_lookup, join_on
 from cellwave.operators.totals import with_overall
 
 VALUES_PER_BLOCK = 1_000
@@ -60,7 +60,7 @@ def scaffold(rows: DataFrame, values: DataFrame, block_size: int = VALUES_PER_BL
     requests = with_overall(rows, blocks).selectExpr(
         "*", "explode(sequence(0, overall.n_blocks - 1)) AS _block"
     )
-    joined = join_on(requests, packed, ["_block"], "inner")
+    joined = join_lookup(requests, packed, ["_block"], "inner")
     return joined.selectExpr(*map(quoted, rows.columns), "inline(_values)")
 
 

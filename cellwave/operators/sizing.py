@@ -1,29 +1,34 @@
-"""Size checks that decide whether a table may be broadcast or collected."""
+"""Size checks that decide whether a table is broadcast, spread out or collected."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Row
 
 from cellwave.errors import InputError
 
+_SPLITS_PER_CORE = 2
+_MIN_BYTES_PER_TASK = 64 * 2**10
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's broadcast threshold.
 
-    This runs no job. The estimate is the file size for a scan, and errs far on the large side
-    after a join.
-    """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimate <= settings.autoBroadcastJoinThreshold()
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own size estimate: the file size for a scan, and far too much after a join."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within the session's broadcast threshold. This runs no job."""
+    return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a part of a small table whose rows are costly to process.
+    """Give every core a part of a table whose rows are costly to process.
 
-    A large table has enough splits of its own and is not shuffled.
+    A table that is large enough to have several splits for each core is not shuffled.
     """
-    if not is_small(rows):
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    if size > _SPLITS_PER_CORE * cores * _settings(rows).filesMaxPartitionBytes():
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(min(cores, size // _MIN_BYTES_PER_TASK + 2), *keys)
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -32,3 +37,8 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(found) > limit:
         raise InputError(f"there are more than {limit:,} {what}")
     return found
+
+
+def _settings(rows: DataFrame) -> JavaObject:
+    """The session's settings with sizes such as '10m' already read as bytes."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()

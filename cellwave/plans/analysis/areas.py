@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellwave.functions import AMOUNT, named
 from cellwave.operators.components import EDGES_PER_TASK, connected_components
 from cellwave.operators.joins import join_lookup
+from cellwave.operators.reshape import stack
 from cellwave.sources.tables import Tables
 from cellwave.workspace import materialize
 
@@ -25,7 +26,7 @@ def merge_regions(
     amounts = estimates.groupBy("geo_code").agg(*named(amount=f"sum({AMOUNT})"))
     credited = owners.join(amounts, "geo_code", "left").withColumnRenamed("owner", "geo_label")
     regions = (
-        credited.unionByName(listings.select("geo_label"), allowMissingColumns=True)
+        stack(credited, listings.select("geo_label"))
         .groupBy("geo_label")
         .agg(*named(n_codes="count(geo_code)", amount="coalesce(sum(amount), 0)"))
         .join(components, "geo_label", "left")

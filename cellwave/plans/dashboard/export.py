@@ -13,6 +13,7 @@ from cellwave.operators.catalog import Catalog
 from cellwave.operators.compare import SHARE_SUFFIX
 from cellwave.operators.reshape import stack
 from cellwave.parallel import side_by_side
+from cellwave.plans.dashboard.headers import with_sheet_headers
 from cellwave.plans.dashboard.tables import Dashboard
 from cellwave.sinks.csv_tabs import LOCATION, CsvTab, number_lines
 from cellwave.sinks.destination import Destination
@@ -44,13 +45,22 @@ def export_order(catalog: Catalog) -> dict[str, list[str | Column]]:
     }
 
 
-def export_dashboard(dashboard: Dashboard, destination: Destination) -> dict[str, CsvTab]:
-    """Replace the four tabs, each in a folder of its own."""
+def export_dashboard(
+    dashboard: Dashboard, destination: Destination, sheet_headers: bool = False
+) -> dict[str, CsvTab]:
+    """Replace the four tabs, each in a folder of its own.
+
+    With ``sheet_headers`` they carry the dashboard's headers instead of the tables' column names.
+    """
     tables, order = dashboard.all_tables(), export_order(dashboard.catalog)
-    tabs = {name: destination.tab(name) for name in tables}
-    writes = (partial(tabs[name].replace, tables[name].orderBy(order[name])) for name in tables)
-    side_by_side(destination.spark, writes)
-    return tabs
+
+    def export(name: str) -> CsvTab:
+        tab, rows = destination.tab(name), tables[name].orderBy(order[name])
+        tab.replace(with_sheet_headers(rows, dashboard.catalog) if sheet_headers else rows)
+        return tab
+
+    tabs = side_by_side(destination.spark, (partial(export, name) for name in tables))
+    return dict(zip(tables, tabs))
 
 
 def ordered_export(

@@ -1,6 +1,7 @@
 """The four tables that feed the dashboard."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from cellwave.operators.cleaning import (
 from cellwave.operators.compare import SHARE_SUFFIX, share_column, share_of_total, with_differences
 from cellwave.operators.reshape import unpivot_metrics
 from cellwave.operators.totals import sum_measures
+from cellwave.parallel import side_by_side
 from cellwave.sources.tables import CycleInputs, Tables
 from cellwave.workspace import materialize
 
@@ -45,9 +47,11 @@ class Dashboard:
 
         With ``strict``, a faulty catalog entry is an error instead of a warning.
         """
-        summary = add_cycle(*inputs, cycle)
-        catalog = load_catalog(inputs.lists, measure_columns(inputs.history), cycle, strict)
-        return cls(inputs.history, summary, catalog)
+        steps = (
+            partial(add_cycle, *inputs, cycle),
+            partial(load_catalog, inputs.lists, measure_columns(inputs.history), cycle, strict),
+        )
+        return cls(inputs.history, *side_by_side(inputs.history.sparkSession, steps))
 
     @classmethod
     def from_folder(

@@ -9,6 +9,7 @@ from cellwave.layout import ESTIMATE_COLUMNS, ESTIMATE_KEY, ESTIMATE_NUMBERS
 from cellwave.operators.cells import sum_by_cell
 from cellwave.operators.cleaning import null_non_finite
 from cellwave.operators.joins import join_lookup, join_on
+from cellwave.operators.reshape import stack
 from cellwave.operators.revisions import HAS_KEY, RECENCY, latest_revisions
 from cellwave.parallel import side_by_side
 from cellwave.sinks.destination import Destination
@@ -47,7 +48,7 @@ class RevisedEstimates:
         newer = join_on(latest_revisions(revisions), applied, ESTIMATE_KEY).where(
             f"applied IS NULL OR {RECENCY} > applied"
         )
-        changes = stored.limit(0).unionByName(newer, allowMissingColumns=True)
+        changes = stack(stored.limit(0), newer)
         side_by_side(
             self.table.spark,
             [
@@ -110,7 +111,7 @@ class RevisedTotals:
 
     def _effect(self, revisions: DataFrame) -> DataFrame:
         """Per cell, what the winning revisions add, less the estimates that they replace."""
-        keys = revisions.select(*ESTIMATE_KEY).distinct()
+        keys = revisions.select(*ESTIMATE_KEY)
         replaced = join_lookup(self._estimates, keys, ESTIMATE_KEY, "semi")
         added = latest_revisions(revisions).where("NOT withdrawn").select(*ESTIMATE_COLUMNS)
         signed = added.selectExpr("*", "1 AS sign").union(replaced.selectExpr("*", "-1"))
@@ -136,6 +137,6 @@ def revision_refresh(
 ) -> DataFrame:
     """Bring the stored cell totals up to date after corrections; list the cells that changed."""
     tables = Tables(spark, data_dir)
-    totals = RevisedTotals(Destination(spark, destination), tables.estimates, tables.lists)
+    totals = RevisedTotals(Destination(spark, destination), *tables.coded_estimates)
     totals.start()
     return totals.refresh(tables.read("estimate_revisions"))

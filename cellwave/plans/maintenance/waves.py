@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cellwave.cycle import BEV, FMCG, TOB
 from cellwave.operators.cells import family_term, sum_by_cell
 from cellwave.sinks.destination import Destination
-from cellwave.sinks.tables import KeyedTable
+from cellwave.sinks.tables import KeyedTable, PartitionedTable
 from cellwave.sources.tables import Tables
 
+_COLUMNS = "cellname string, wave int, ue_all double, bev double, tob double"
 _TOTALS = {"ue_all": family_term(FMCG), "bev": family_term(BEV), "tob": family_term(TOB)}
 
 
@@ -41,7 +42,7 @@ def wave_backfill(
     only: Sequence[int | None] | None = None,
 ) -> DataFrame:
     """Store each cell's totals by wave, for all waves or ``only`` some; return the whole table."""
-    tables = Tables(spark, data_dir)
-    table = Destination(spark, destination).keyed("wave_totals", ["wave"])
-    store_wave_totals(table, tables.estimates, tables.lists, only)
+    path = Destination(spark, destination).path("wave_totals")
+    table = PartitionedTable(spark, path, ["wave"], _COLUMNS)
+    store_wave_totals(table, *Tables(spark, data_dir).coded_estimates, only)
     return table.read()

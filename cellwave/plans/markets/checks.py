@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellwave.cycle import CURRENT_SHEET_CYCLE, Cycle
 from cellwave.functions import literal, named, strip_text, text_array
 from cellwave.layout import ATTRIBUTE_HEADERS, COUNT_HEADERS, MAP_HEADERS
-from cellwave.operators.reshape import unpivot_metrics
+from cellwave.operators.reshape import stack, unpivot_metrics
 from cellwave.sources.csv_files import rejected_files
 from cellwave.sources.grids import missing_headers
 from cellwave.sources.tables import Tables
@@ -53,9 +53,8 @@ def market_input_checks(
     spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_SHEET_CYCLE
 ) -> DataFrame:
     """Every market whose files would break the job, and why, before anything is published."""
-    tables = Tables(spark, data_dir)
-    blocks = read_market_sheets(tables.read("workbooks"))
-    return find_problems(tables.read("estimate_files"), blocks, cycle)
+    files, workbooks = Tables(spark, data_dir).read_all("estimate_files", "workbooks")
+    return find_problems(files, read_market_sheets(workbooks), cycle)
 
 
 def _outline_markets(files: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -71,7 +70,8 @@ def _outline_markets(files: DataFrame, blocks: DataFrame) -> DataFrame:
         "sheet_name",
         "header",
         f"if(sheet_name = {literal(MAP)}, {listed}, NULL) AS measures",
-    ).unionByName(files.selectExpr("market_id", "true AS is_file"), allowMissingColumns=True)
+    )
+    parts = stack(parts, files.selectExpr("market_id", "true AS is_file"))
     return parts.groupBy("market_id").agg(
         *named(
             has_estimates="count(is_file) > 0",

@@ -29,24 +29,18 @@ def publish_markets(markets: Markets, destination: Destination) -> dict[str, Key
     A skipped market keeps its last good output and is listed in ``skipped_markets`` until a run
     finds it sound. Each table changes at once or not at all, so a stopped run is simply repeated.
     """
-    cycle, sound = markets.cycle, markets.sound()
-    summary, catalogs = side_by_side(
-        destination.spark,
-        [
-            partial(materialize, markets.summary(), "market-summary"),
-            partial(materialize, markets.catalogs(), "market-catalogs"),
-        ]
-    )
-    sums = tables.group_sums(summary, catalogs, cycle)
+    sound = markets.sound()
+    rows = materialize(markets.measured(), "market-rows")
+    sums = materialize(tables.group_sums(rows, markets.cycle), "market-sums")
     outputs = {
-        "cell_long": tables.positive_values(summary, catalogs, cycle),
+        "cell_long": tables.positive_values(rows),
         "wave_deltas": tables.group_differences(sums),
         "contributions": tables.group_shares(sums),
-        "region_table": tables.group_overview(sums, cycle),
+        "region_table": tables.group_overview(sums),
         "skipped_markets": markets.problems,
     }
     stored = {name: destination.keyed(name, MARKET) for name in outputs}
-    writes = (partial(stored[name].replace_keys, rows, sound) for name, rows in outputs.items())
+    writes = (partial(stored[name].replace_keys, outputs[name], sound) for name in outputs)
     side_by_side(destination.spark, writes)
     warn_about("skipped_markets", markets.problems, stored["skipped_markets"].path)
     return stored
@@ -83,10 +77,8 @@ def market_cell_long(
     spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_SHEET_CYCLE
 ) -> DataFrame:
     """Every sound market's positive cell values, past and current, in long form."""
-    markets = Markets.prepare(Tables(spark, data_dir), cycle)
-    summary = materialize(markets.summary(), "market-summary")
-    catalogs = materialize(markets.catalogs(), "market-catalogs")
-    return tables.positive_values(summary, catalogs, cycle)
+    rows = Markets.prepare(Tables(spark, data_dir), cycle).measured()
+    return tables.positive_values(materialize(rows, "market-rows"))
 
 
 def market_contributions(
@@ -100,12 +92,11 @@ def market_region_figures(
     spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_SHEET_CYCLE
 ) -> DataFrame:
     """All markets' region tables in long form: a row per group and column, in column order."""
-    overview = tables.group_overview(_group_sums(spark, data_dir, cycle), cycle)
+    overview = tables.group_overview(_group_sums(spark, data_dir, cycle))
     cells = overview.selectExpr(*MARKET, *GROUP, "posexplode(figures) AS (position, cell)")
     return cells.selectExpr(*MARKET, *GROUP, "position + 1 AS column_no", "cell.*")
 
 
 def _group_sums(spark: SparkSession, data_dir: str, cycle: Cycle) -> DataFrame:
-    markets = Markets.prepare(Tables(spark, data_dir), cycle)
-    catalogs = materialize(markets.catalogs(), "market-catalogs")
-    return tables.group_sums(markets.summary(), catalogs, cycle)
+    rows = Markets.prepare(Tables(spark, data_dir), cycle).measured()
+    return materialize(tables.group_sums(rows, cycle), "market-sums")

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwave.cycle import CURRENT_SHEET_CYCLE, Cycle
-from cellwave.functions import quoted
-from cellwave.layout import GROUP
+from cellwave.functions import literal, named, quoted, record
+from cellwave.layout import ATTRIBUTES, COUNT_HEADERS, GROUP
 from cellwave.operators.catalog import append_cycle, catalog_entries, pair_measures
 from cellwave.operators.cells import attach_measures, cycle_totals
 from cellwave.operators.joins import join_lookup
@@ -26,11 +26,12 @@ from cellwave.sources.workbooks import (
 from cellwave.workspace import materialize
 
 MARKET = ("market_id",)
+CATALOG_FIELDS = ("ordinal", "measure_name", "measure_family", "next_measure")
 
 
 @dataclass(frozen=True)
 class Markets:
-    """The checked deliveries of many markets. Their workbooks have been decoded, once."""
+    """Checked deliveries: the CSV files, the sound markets' workbook blocks, and the problems."""
 
     files: DataFrame
     blocks: DataFrame
@@ -46,33 +47,55 @@ class Markets:
         layout: WorkbookLayout = STANDARD_LAYOUT,
     ) -> "Markets":
         """Decode and check the deliveries of all markets, or ``only`` of some."""
-        files, workbooks = tables.read("estimate_files"), tables.read("workbooks")
+        files, workbooks = tables.read_all("estimate_files", "workbooks")
         if only is not None:
             chosen = F.col("market_id").isin(list(only))
             files, workbooks = files.where(chosen), workbooks.where(chosen)
         blocks = materialize(read_market_sheets(workbooks, layout), "workbooks")
         problems = materialize(find_problems(files, blocks, cycle), "market-problems")
-        return cls(files, blocks, problems, cycle)
+        skipped = problems.select(*MARKET)
+        sound = join_lookup(blocks, skipped, MARKET, "anti", match_nulls=True)
+        return cls(files, sound, problems, cycle)
 
     def sound(self) -> DataFrame:
         """The ``market_id`` of each market without problems."""
-        return self._without_skipped(self.blocks.where("opens_file").select(*MARKET))
+        return self.blocks.where("opens_file").select(*MARKET)
 
     def summary(self) -> DataFrame:
         """The history rows of the sound markets, each with its cell's totals of this cycle."""
-        lists = map_lists(self.blocks)
-        totals = cycle_totals(file_estimates(self.files), lists, self.cycle, scope=MARKET)
-        rows = attach_measures(summary_rows(self.blocks), totals, MARKET)
-        return self._without_skipped(rows)
+        return self._with_totals(summary_rows(self.blocks))
 
     def catalogs(self) -> DataFrame:
         """Each sound market's catalog with the cycle appended, numbered and paired."""
-        entries = self._without_skipped(catalog_entries(map_lists(self.blocks), MARKET))
+        entries = catalog_entries(map_lists(self.blocks), MARKET)
         return pair_measures(append_cycle(entries, self.cycle, self.sound()), self.cycle, MARKET)
 
-    def _without_skipped(self, rows: DataFrame) -> DataFrame:
-        skipped = self.problems.select(*MARKET)
-        return join_lookup(rows, skipped, MARKET, "anti", match_nulls=True)
+    def measured(self) -> DataFrame:
+        """The summary with both counts, and with ``measures`` in place of the sheet's columns.
+
+        That array has an entry for each measure in the market's catalog, with the row's value of
+        it as ``universe`` and that of the next measure as ``next_universe``.
+        """
+        entry = f"struct({', '.join(CATALOG_FIELDS)})"
+        packed = self.catalogs().groupBy(*MARKET).agg(*named(catalog=f"collect_list({entry})"))
+        rows = self._with_totals(join_lookup(summary_rows(self.blocks), packed, MARKET))
+        current = ", ".join(f"{literal(name)}, {quoted(name)}" for name in self.cycle.measures)
+        measure = record(
+            {name: f"m.{name}" for name in CATALOG_FIELDS}
+            | {"universe": "known[m.measure_name]", "next_universe": "known[m.next_measure]"}
+        )
+        counts = {column: f"amounts[{literal(header)}]" for header, column in COUNT_HEADERS.items()}
+        return rows.selectExpr("*", f"map_concat(amounts, map({current})) AS known").select(
+            *MARKET,
+            "row_no",
+            *ATTRIBUTES,
+            *named(counts, measures=f"transform(catalog, m -> {measure})"),
+        )
+
+    def _with_totals(self, rows: DataFrame) -> DataFrame:
+        lists = map_lists(self.blocks)
+        totals = cycle_totals(file_estimates(self.files), lists, self.cycle, scope=MARKET)
+        return attach_measures(rows, totals, MARKET)
 
 
 def market_cell_summary(

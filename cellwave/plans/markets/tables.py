@@ -1,4 +1,7 @@
-"""The four dashboard tables of all markets, built in long form because their measures differ."""
+"""The four dashboard tables of all markets, built in long form because their measures differ.
+
+They start from ``Markets.measured``: history rows that carry their own market's ``measures``.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -12,135 +15,105 @@ from cellwave.functions import (
     or_zero,
     percent_difference,
     percent_of,
-    quoted,
+    record,
     text_array,
 )
-from cellwave.layout import ATTRIBUTES, COUNT_HEADERS, GROUP
-from cellwave.operators.catalog import (
-    PAIR_LABEL,
-    PERCENT_PAIR_LABEL,
-    comparison_labels,
-    tag_family,
-)
+from cellwave.layout import ATTRIBUTES, COUNT_HEADERS, COUNTS, GROUP
+from cellwave.operators.catalog import PAIR_LABEL, PERCENT_PAIR_LABEL, comparison_labels
 from cellwave.operators.cleaning import filter_positive
-from cellwave.operators.compare import SHARE_SUFFIX
+from cellwave.operators.compare import GROWTH_LABEL, SHARE_SUFFIX
 from cellwave.operators.joins import join_lookup
-from cellwave.operators.reshape import unpivot_metrics
 from cellwave.operators.totals import sum_measures
-from cellwave.plans.markets.summary import MARKET
-from cellwave.workspace import materialize
+from cellwave.plans.markets.summary import CATALOG_FIELDS, MARKET
 
-_GROUP = (*MARKET, *GROUP)
 _ABSOLUTE = "universe - next_universe"
 _RELATIVE = percent_difference("universe", "next_universe")
-_SHARE_LABEL = f"measure_name || {literal(SHARE_SUFFIX)}"
 _SHARE = percent_of("universe", "market_universe")
 _IS_TOTAL = f"measure_family = {literal(FMCG.name)}"
+_SHARE_LABEL = f"if({_IS_TOTAL}, measure_name || {literal(SHARE_SUFFIX)}, NULL)"
 
 
-def long_values(summary: DataFrame, cycle: Cycle) -> DataFrame:
-    """One row per history row and value column, this cycle's measures included."""
-    current = ", ".join(f"{literal(name)}, {quoted(name)}" for name in cycle.measures)
-    values = f"explode(map_concat(amounts, map({current}))) AS (measure_name, universe)"
-    return summary.selectExpr("*", values).drop("amounts", *cycle.measures)
-
-
-def positive_values(summary: DataFrame, catalogs: DataFrame, cycle: Cycle) -> DataFrame:
+def positive_values(rows: DataFrame) -> DataFrame:
     """Every positive value of a catalog measure, with the cell's attributes and the family.
 
     A missing attribute shows as '0', but stays null in a market that never fills it.
     """
-    fills = summary.groupBy(*MARKET).agg(
-        *named({f"_{name}": f"if(count({name}) > 0, '0', NULL)" for name in ATTRIBUTES})
+    counts = rows.groupBy(*MARKET).agg(*named({f"n_{a}": f"count({a})" for a in ATTRIBUTES}))
+    shown = named({a: f"if(n_{a} > 0, {label_or_zero(a)}, NULL)" for a in ATTRIBUTES})
+    values = (
+        join_lookup(rows, counts, MARKET)
+        .select(*MARKET, "row_no", *shown, "measures")
+        .selectExpr("*", "inline(measures)")
     )
-    lookup = catalogs.select(*MARKET, "measure_name", "measure_family", "ordinal")
-    values = tag_family(filter_positive(long_values(summary, cycle), "universe"), lookup, MARKET)
-    return join_lookup(values.where("ordinal IS NOT NULL"), fills, MARKET).selectExpr(
-        *MARKET,
-        "row_no",
-        *(f"coalesce({name}, _{name}) AS {name}" for name in ATTRIBUTES),
-        "measure_name",
-        "universe",
-        f"{label_or_zero('measure_family')} AS measure_family",
+    family = named(measure_family=label_or_zero("measure_family"))
+    return filter_positive(values, "universe").select(
+        *MARKET, "row_no", *ATTRIBUTES, "measure_name", "universe", *family
     )
 
 
-def group_sums(summary: DataFrame, catalogs: DataFrame, cycle: Cycle) -> DataFrame:
-    """Each value column's sum by market, region and urbanity, beside that of the next measure."""
-    sums = sum_measures(long_values(summary, cycle), GROUP, ["universe"], [*MARKET, "measure_name"])
-    series = f"PARTITION BY {', '.join(_GROUP)}, measure_family ORDER BY ordinal"
-    paired = tag_family(sums, catalogs, MARKET).selectExpr(
-        "*", f"lead(universe) OVER ({series}) AS next_universe"
+def group_sums(rows: DataFrame, cycle: Cycle) -> DataFrame:
+    """Per market, group and compared measure: its sum, the next measure's, and both counts."""
+    families = text_array(family.name for family in cycle.families)
+    values = (
+        rows.selectExpr(*MARKET, *GROUP, *COUNTS, "inline(measures)")
+        .selectExpr("*", f"array_position({families}, measure_family) AS family_no")
+        .where("family_no > 0")
     )
-    return materialize(paired, "market-group-sums")
+    summed = ["universe", "next_universe", *COUNTS]
+    return sum_measures(values, GROUP, summed, by=[*MARKET, "family_no", *CATALOG_FIELDS])
 
 
 def group_differences(sums: DataFrame) -> DataFrame:
     """Both differences for each group and comparison; a ratio over zero shows as 0."""
-    return comparison_labels(sums).selectExpr(
-        *_GROUP,
-        "ad",
-        "ad_index",
-        "rd",
-        "rd_index",
-        f"{or_zero(_ABSOLUTE)} AS absolute_difference_value",
-        f"{or_zero(_RELATIVE)} AS relative_difference_value",
+    differences = named(
+        absolute_difference_value=or_zero(_ABSOLUTE), relative_difference_value=or_zero(_RELATIVE)
     )
+    labels = ("ad", "ad_index", "rd", "rd_index")
+    return comparison_labels(sums).select(*MARKET, *GROUP, *labels, *differences)
 
 
 def group_shares(sums: DataFrame) -> DataFrame:
     """Each group's percentage of its own market's outlets in every cycle."""
-    return _with_market_universe(sums.where(_IS_TOTAL)).selectExpr(
-        *MARKET,
-        *(f"{label} AS {label}_contri" for label in GROUP),
-        f"{_SHARE_LABEL} AS variable_contri",
-        f"{finite(_SHARE)} AS value_contri",
-    )
+    columns = dict(zip(GROUP, GROUP), variable=_SHARE_LABEL, value=finite(_SHARE))
+    shares = named({f"{name}_contri": value for name, value in columns.items()})
+    return _with_market_universe(sums.where(_IS_TOTAL)).select(*MARKET, *shares)
 
 
-def group_figures(sums: DataFrame, cycle: Cycle) -> DataFrame:
-    """The cells of each market's wide region table: ``figure``, ``value`` and a sortable ``place``.
+def group_overview(sums: DataFrame) -> DataFrame:
+    """One row per group, whose ``figures`` are the columns of its market's wide table.
 
     The sums come first, then the counts and their growth, the differences, and the shares.
     """
-    families = text_array(family.name for family in cycle.families)
-    previous, current = map(literal, COUNT_HEADERS)
-    previous_count = f"max(if(measure_name = {previous}, universe, NULL))"
-    rows = _with_market_universe(sums).selectExpr(
-        "*",
-        f"array_position({families}, measure_family) AS family_no",
-        f"{previous_count} OVER (PARTITION BY {', '.join(_GROUP)}) AS previous_count",
+    measure = record(
+        {
+            "family_no": "family_no",
+            "ordinal": "ordinal",
+            "total": _figure("measure_name", "universe"),
+            "absolute": _figure(PAIR_LABEL, _ABSOLUTE),
+            "relative": _figure(PERCENT_PAIR_LABEL, _RELATIVE),
+            "share": _figure(_SHARE_LABEL, _SHARE),
+        }
     )
-    paired, growth = "next_measure IS NOT NULL", growth_ratio("universe", "previous_count")
-    sections = [
-        ("family_no > 0", "measure_name", "universe"),
-        (f"measure_name = {previous}", "measure_name", "universe"),
-        (f"measure_name = {current}", "measure_name", "universe"),
-        (f"measure_name = {current}", "'% CBA Growth'", growth),
-        (paired, PAIR_LABEL, _ABSOLUTE),
-        (paired, PERCENT_PAIR_LABEL, _RELATIVE),
-        (_IS_TOTAL, _SHARE_LABEL, _SHARE),
-    ]
-    figures = unpivot_metrics(
-        rows,
-        [*_GROUP, "family_no", "ordinal"],
-        "section int, applies boolean, figure string, value double",
-        [(str(number), *section) for number, section in enumerate(sections)],
+    counts = {name: f"max({name})" for name in COUNTS}
+    groups = (
+        _with_market_universe(sums)
+        .groupBy(*MARKET, *GROUP)
+        .agg(*named(counts, m=f"sort_array(collect_list({measure}))"))
     )
-    return figures.where("applies").selectExpr(
-        *_GROUP,
-        "struct(section, family_no, ordinal) AS place",
-        "figure",
-        f"{finite('value')} AS value",
+    previous, current = COUNTS
+    counted = [_figure(literal(header), column) for header, column in COUNT_HEADERS.items()]
+    counted.append(_figure(literal(GROWTH_LABEL), growth_ratio(current, previous)))
+    figures = f"concat(m.total, array({', '.join(counted)}), m.absolute, m.relative, m.share)"
+    return groups.selectExpr(
+        *MARKET, *GROUP, f"filter({figures}, cell -> cell.figure IS NOT NULL) AS figures"
     )
 
 
-def group_overview(sums: DataFrame, cycle: Cycle) -> DataFrame:
-    """One row per group, whose ``figures`` are its market's columns from left to right."""
-    in_order = "sort_array(collect_list(struct(place, struct(figure, value) AS cell))).cell"
-    return group_figures(sums, cycle).groupBy(*_GROUP).agg(*named(figures=in_order))
+def _figure(label: str, value: str) -> str:
+    return record({"figure": label, "value": finite(value)})
 
 
 def _with_market_universe(sums: DataFrame) -> DataFrame:
-    keys = [*MARKET, "measure_name"]
-    return join_lookup(sums, sums.groupBy(*keys).agg(*named(market_universe="sum(universe)")), keys)
+    keys = [*MARKET, "ordinal"]
+    totals = sums.where(_IS_TOTAL).groupBy(*keys).agg(*named(market_universe="sum(universe)"))
+    return join_lookup(sums, totals, keys)

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellwave.errors import InputError
@@ -56,6 +57,16 @@ class _Table:
         stored = (version.batch_id for version in self._complete() if version.batch_id is not None)
         return next(stored, -1) >= batch_id
 
+    def folders(self) -> list[str]:
+        """The folders that make up the table now, newest first."""
+        return [version.path for version in self._in_force()]
+
+    def superseded(self) -> list[str]:
+        """The folders that no longer count, for the owner's retention policy to remove."""
+        current = set(self._in_force())
+        newest = max(current)
+        return [v.path for v in self._versions() if v < newest and v not in current]
+
     def _versions(self) -> Iterator[_Version]:
         """All version folders, newest first."""
         for name in list_backwards(self.spark, self.path):
@@ -80,10 +91,12 @@ class _Table:
     def _next_number(self) -> int:
         return next((version.number for version in self._versions()), 0) + 1
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
+    def _write(
+        self, rows: DataFrame, kind: str, batch_id: int | None, folders: list[str] | None = None
+    ) -> None:
         batch = "" if batch_id is None else f"-batch{batch_id}"
         path = f"{self.path}/{self._next_number():08d}-{kind}{batch}"
-        rows.write.format(self._format).options(**self._options, **_WRITE_MARKER).save(path)
+        rows.write.save(path, self._format, partitionBy=folders, **self._options, **_WRITE_MARKER)
         self._last_written = {path: rows.schema}
         log.info("stored %s", path)
 
@@ -105,13 +118,16 @@ class AppendTable(_Table):
 
     def read(self) -> DataFrame:
         """All rows appended so far."""
-        newest = {version.batch_id: version for version in reversed(self._in_force())}
-        return self._read(sorted(newest.values(), reverse=True))
+        return self._read(self._in_force())
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one stored batch added."""
         return self._read([next(v for v in self._complete() if v.batch_id == batch_id)])
 
+    def _in_force(self) -> list[_Version]:
+        last_attempts = {version.batch_id: version for version in reversed(super()._in_force())}
+        return sorted(last_attempts.values(), reverse=True)
+
 
 class SnapshotTable(_Table):
     """A table that is replaced as a whole."""
@@ -128,11 +144,6 @@ class SnapshotTable(_Table):
         """The folder with the current rows, which any tool can read as plain files."""
         return self._current().path
 
-    def superseded(self) -> list[str]:
-        """The folders that no longer count, for the owner's retention policy to remove."""
-        oldest = self._in_force()[-1].number
-        return [version.path for version in self._versions() if version.number < oldest]
-
     def _current(self) -> _Version:
         newest = self._in_force()[0]
         if newest.kind != "full":
@@ -188,7 +199,39 @@ class KeyedTable(SnapshotTable):
         if not self.exists():
             self.replace(changes.where("NOT _removed").drop("_removed"), batch_id)
             return
-        numbered = changes.selectExpr("*", f"{self._next_number()} AS _version")
-        self._write(numbered, "changes", batch_id)
+        version = F.lit(self._next_number()).alias("_version", metadata={"key": self.key})
+        self._write(changes.select("*", version), "changes", batch_id)
         if len(self._in_force()) > self._max_changes:
             self.compact()
+
+
+class PartitionedTable(KeyedTable):
+    """A keyed table with few keys, whose full versions have a folder for each of them.
+
+    Folder names carry no types, so its columns are declared.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], columns: str) -> None:
+        super().__init__(spark, path, key)
+        self._columns = StructType.fromDDL(columns)
+
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make ``rows`` the table's only content."""
+        self._write(rows, "full", batch_id, folders=self.key)
+
+    def _read(self, versions: Sequence[_Version], schema: StructType | None = None) -> DataFrame:
+        if versions[0].kind != "full":
+            return super()._read(versions, schema)
+        return super()._read(versions, self._columns).select(self._columns.names)
+
+
+def open_table(spark: SparkSession, path: str) -> AppendTable | SnapshotTable:
+    """Any stored Parquet table, for a reader who does not know how it is kept."""
+    table = SnapshotTable(spark, path)
+    newest = table._in_force()[0]
+    if newest.kind == "added":
+        return AppendTable(spark, path)
+    if newest.kind == "changes":
+        key = spark.read.parquet(newest.path).schema["_version"].metadata["key"]
+        return KeyedTable(spark, path, key)
+    return table

@@ -7,14 +7,18 @@ import io
 import math
 import posixpath
 import re
+import string
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import product
 from typing import IO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-MAX_COLUMNS = 16_384
+# The position of each column: A to Z, then AA to ZZ, then AAA to ZZZ.
+_LETTERS = ["".join(name) for n in (1, 2, 3) for name in product(string.ascii_uppercase, repeat=n)]
+_COLUMNS = {letters: position for position, letters in enumerate(_LETTERS)}
 
 # What a cut-off, encrypted or otherwise broken file raises on the way.
 UNREADABLE = (
@@ -67,15 +71,14 @@ def _rows(part: IO[bytes], shared: list[str]) -> Iterator[SheetRow]:
     row_no = 0
     for row in _stream(part, "row"):
         row_no = int(row.get("r", row_no + 1))
-        namespace = row.tag.removesuffix("row")
+        value_tag, inline_tag = (row.tag.removesuffix("row") + tag for tag in ("v", "is"))
         texts, numbers, column = {}, {}, -1
-        for cell in row.iterfind(namespace + "c"):
+        for cell in row:
             address = cell.get("r")
-            column = _column_index(address) if address else column + 1
-            kind = cell.get("t", "n")
-            text = cell.findtext(namespace + "v")
+            column = _COLUMNS[address.rstrip(string.digits)] if address else column + 1
+            kind, text = cell.get("t", "n"), cell.findtext(value_tag)
             if kind == "inlineStr":
-                text = "".join(map(_plain_text, cell.findall(namespace + "is")))
+                text = "".join(map(_plain_text, cell.findall(inline_tag)))
             elif kind == "s" and text:
                 text = shared[int(text)]
             elif kind == "n" and text and math.isfinite(number := float(text)):
@@ -87,15 +90,6 @@ def _rows(part: IO[bytes], shared: list[str]) -> Iterator[SheetRow]:
             yield row_no, list(map(texts.get, columns)), list(map(numbers.get, columns))
 
 
-def _column_index(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + int(letter, 36) - 9
-    if not 0 < number <= MAX_COLUMNS:
-        raise ValueError(f"no such cell: {address}")
-    return number - 1
-
-
 def _plain_text(item: Element) -> str:
     """A text with its styled runs joined and its phonetic guides left out."""
     namespace = item.tag[: item.tag.index("}") + 1]

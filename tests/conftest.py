@@ -46,8 +46,9 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Make the jobs take the paths of large data: no broadcasts, and many partitions."""
+def as_if_large(spark, monkeypatch):
+    """Make the jobs take the paths of large data: no broadcasts, many partitions, hot keys."""
+    monkeypatch.setattr("cellwave.operators.joins.MIN_ROWS_PER_SALT", 20)
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),

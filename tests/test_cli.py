@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from cellwave import cli
@@ -38,6 +40,16 @@ def test_refresh_from_a_csv_file_and_a_workbook(cellwave, raw, destination):
     assert cellwave("refresh", "--cycle", "W10", *inputs, "--format", "csv", "--audit") == 0
     assert_same_rows(destination.tab("wave_deltas").read(), [(*DELTA, "6.0", "25.0")])
     assert destination.tab("cell_summary_audit").read().first().Food_W10 == "24.0"
+    headers = {
+        "cell_long": "CELLNAME,STD_MBD,Urbanity,Oulet_Type_Name,CHAIN,Columns,Universe,Index",
+        "wave_deltas": "STD_MBD,Urbanity,AD,AD_index,RD,RD_index,"
+        "Absolute Difference value,Relative Difference value",
+        "contributions": "STD_MBD_contri,Urbanity_contri,variable_contri,value_contri",
+        "region_table": "STD_MBD,Urbanity,W9_UE_all,W10_UE_all,Bev_W10,Food_W10,CBA_PREV_COUNTS,"
+        "CBA_CURR_YR,% CBA Growth,W9_UE_all vs W10_UE_all,% W9_UE_all vs W10_UE_all,"
+        "W9_UE_all_UniContri,W10_UE_all_UniContri",
+    }
+    assert {name: ",".join(destination.tab(name).read().columns) for name in headers} == headers
 
 
 def test_refresh_from_stored_tables(cellwave, sample_dir, destination, capsys):
@@ -63,6 +75,16 @@ def test_run_passes_options_on(cellwave, sample_dir, destination):
     assert_same_rows(waves, [(9,), (None,)])
 
 
+def test_a_compacted_table_reads_as_plain_files(spark, cellwave, sample_dir, destination, capsys):
+    cellwave("run", "wave_backfill", "--data", sample_dir)
+    cellwave("run", "wave_backfill", "--data", sample_dir, "--only", 9)
+    assert cli.main(["table", destination.path("wave_totals"), "--compact"]) == 0
+
+    (folder,) = re.findall("^current (.+)$", capsys.readouterr().out, re.MULTILINE)
+    stored = spark.read.parquet(folder).select("cellname", "wave", "ue_all", "bev", "tob")
+    assert_matches_sql(stored, "wave_backfill", sample_dir)
+
+
 def test_faults_end_in_a_message_and_status_2(cellwave, raw, sample_dir, capsys):
     refresh = ("refresh", "--cycle", "W10", "--csv", raw[0])
     commands = {

@@ -86,14 +86,14 @@ def test_salting_does_not_change_a_join(spark, skewed, as_if_large, how, match_n
     entries = [("hot", 1), ("hot", 2), (None, 3), ("a", 4), ("unused", 5)]
     lookup = spark.createDataFrame(entries, "label string, found int")
     assert_same_rows(
-        join_salted(skewed, lookup, ["label"], how, match_nulls=match_nulls, rows_per_salt=70),
+        join_salted(skewed, lookup, ["label"], how, match_nulls=match_nulls),
         join_on(skewed, lookup, ["label"], how, match_nulls=match_nulls),
     )
 
 
 def test_salting_spreads_exact_copies_over_tasks(spark, as_if_large):
     copies = spark.range(8000, numPartitions=40).selectExpr("int(id < 0) AS key")
-    joined = join_salted(copies, spark.range(3).toDF("key"), ["key"], "inner", rows_per_salt=100)
+    joined = join_salted(copies, spark.range(3).toDF("key"), ["key"], "inner")
     tasks = joined.groupBy(*named(task="spark_partition_id()")).count()
     sizes = [size for _, size in tasks.collect()]
     assert sum(sizes) == 8000 and max(sizes) < 8000 / 3

@@ -4,7 +4,7 @@ import pytest
 
 from cellwave import InputError
 from cellwave.sinks.csv_tabs import CsvTab, number_lines
-from cellwave.sinks.tables import KeyedTable
+from cellwave.sinks.tables import KeyedTable, open_table
 from tests.support.compare import assert_same_rows
 
 
@@ -46,7 +46,7 @@ def test_upserts_replace_whole_keys_and_leave_the_others(spark, destination, as_
     table.replace_keys(rows(spark, (3, "back")), rows(spark, (1, None), (3, None), (4, None)))
 
     expected = [(2, "b"), (3, "back"), (None, "y"), (None, "z")]
-    assert_same_rows(destination.keyed("t", ["key"]).read(), expected)
+    assert_same_rows(open_table(spark, table.path).read(), expected)
     with pytest.raises(InputError, match="changed in part"):
         destination.snapshot("t").read()
     table.compact()
@@ -64,7 +64,9 @@ def test_changes_are_folded_in_without_forgetting_the_last_batch(spark, tmp_path
 def test_a_batch_is_appended_once(spark, destination):
     for batch_id in (0, 1, 1):
         destination.appended("t").append(rows(spark, (batch_id, "a")), batch_id)
-    assert_same_rows(destination.appended("t").read(), [(0, "a"), (1, "a")])
+    table = open_table(spark, destination.path("t"))
+    assert_same_rows(table.read(), [(0, "a"), (1, "a")])
+    assert [Path(folder).name for folder in table.superseded()] == ["00000002-added-batch1"]
 
 
 def test_a_tab_keeps_its_order_across_many_files(spark, tmp_path, as_if_large):
