@@ -77,6 +77,7 @@ def _run(args: argparse.Namespace) -> None:
         "only": args.only,
         "sheet": args.sheet,
         "strict": args.strict or None,
+        "restart": args.restart or None,
         "pace": Pace(args.pace) if args.pace else None,
     }
     options = {name: value for name, value in given.items() if value is not None}
@@ -178,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--only", type=_number_or_null, nargs="+", help="replace just these waves or markets")
     add("--sheet", help="read just this tab")
     add("--strict", action="store_true", help="stop at a faulty catalog entry")
+    add("--restart", action="store_true", help="store the unrevised estimates or totals anew")
     add("--pace", metavar="INTERVAL", help="keep a stream running, with a batch every INTERVAL")
 
     table = commands.add_parser("table", help="show a stored table and the folders that it is in")

@@ -91,19 +91,14 @@ def cycle_totals(
     return sum_by_cell(estimates, lists, terms, by, scope)
 
 
-def family_totals(
-    estimates: DataFrame, lists: DataFrame, families: Sequence[Family], weight: str = "1"
-) -> DataFrame:
-    """One row per cell and family that has estimates, with their count and their universe.
-
-    Each estimate counts ``weight`` times, so a weight of -1 takes it out of a total.
-    """
+def family_totals(estimates: DataFrame, lists: DataFrame, families: Sequence[Family]) -> DataFrame:
+    """One row per cell and family that has estimates, with their count and their universe."""
     _require_flags(estimates, families)
     terms, metrics = {}, []
     for position, family in enumerate(families):
         count, total = f"count_{position}", f"total_{position}"
-        terms[count] = family_term(family, weight)
-        terms[total] = family_term(family, f"{weight} * {AMOUNT}")
+        terms[count] = family_term(family, "1")
+        terms[total] = family_term(family)
         metrics.append((literal(family.name), count, total))
     fields = "measure_family string, n_estimates bigint, universe double"
     totals = sum_by_cell(estimates, lists, terms)

@@ -4,7 +4,7 @@ from cellwave.plans.analysis.areas import linked_regions
 from cellwave.plans.analysis.breakdowns import channel_coverage, drilldown_cube, handler_penetration
 from cellwave.plans.analysis.change import growth_decomposition, like_for_like_change
 from cellwave.plans.analysis.rankings import cell_concentration, largest_movers, share_shift
-from cellwave.plans.analysis.sampling import backcheck_sample, sampling_errors
+from cellwave.plans.analysis.sampling import backcheck_sample, change_significance, sampling_errors
 from cellwave.plans.analysis.sketches import approx_psu_coverage, approx_universe_quantiles
 
 __all__ = [
@@ -12,6 +12,7 @@ __all__ = [
     "approx_universe_quantiles",
     "backcheck_sample",
     "cell_concentration",
+    "change_significance",
     "channel_coverage",
     "drilldown_cube",
     "growth_decomposition",

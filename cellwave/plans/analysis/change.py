@@ -43,23 +43,28 @@ def decompose_growth(summary: DataFrame, cycle: Cycle) -> DataFrame:
     )
 
 
-def compare_panels(estimates: DataFrame, waves: Sequence[int] = CURRENT_WAVES) -> DataFrame:
-    """Per district and pair of consecutive ``waves``: the units kept, left and joined."""
+def unit_pairs(estimates: DataFrame, waves: Sequence[int]) -> DataFrame:
+    """Each unit's ``earlier`` and ``later`` total in consecutive ``waves``, null if not visited."""
     in_wave = {wave: f"sum(if(wave = {wave:d}, {AMOUNT}, NULL))" for wave in waves}
     units = (
         estimates.where(f"psu IS NOT NULL AND wave IN ({', '.join(map(str, in_wave))})")
         .groupBy("geo_code", "psu")
         .agg(*named({f"wave {wave}": total for wave, total in in_wave.items()}))
     )
-    pairs = unpivot_metrics(
+    return unpivot_metrics(
         units,
         ["geo_code"],
         "from_wave int, earlier double, later double",
         [(str(a), f"`wave {a}`", f"`wave {b}`") for a, b in pairwise(waves)],
     )
+
+
+def compare_panels(estimates: DataFrame, waves: Sequence[int] = CURRENT_WAVES) -> DataFrame:
+    """Per district and pair of consecutive ``waves``: the units kept, left and joined."""
     kept, left, joined = "earlier + later IS NOT NULL", "later IS NULL", "earlier IS NULL"
     return (
-        pairs.where("coalesce(earlier, later) IS NOT NULL")
+        unit_pairs(estimates, waves)
+        .where("coalesce(earlier, later) IS NOT NULL")
         .groupBy("geo_code", "from_wave")
         .agg(
             *named(

@@ -1,9 +1,13 @@
 """The precision of the sample, and the choice of units to count again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cellwave.cycle import CURRENT_WAVES
 from cellwave.functions import AMOUNT, named, percent_of
 from cellwave.operators.running import running_sums
+from cellwave.plans.analysis.change import unit_pairs
 from cellwave.sources.tables import Tables
 
 
@@ -35,6 +39,26 @@ def district_errors(estimates: DataFrame) -> DataFrame:
     return districts.select("*", *named(error_pct=relative))
 
 
+def judge_changes(estimates: DataFrame, waves: Sequence[int] = CURRENT_WAVES) -> DataFrame:
+    """Per district and pair of ``waves``: the change in its revisited units, against their noise.
+
+    The change is the later total minus the earlier. Its error comes from the spread of the units'
+    own changes, in which whatever is constant about a unit cancels. It is called clear if it rests
+    on ten units or more and exceeds two standard errors.
+    """
+    kept = unit_pairs(estimates, waves).where("earlier + later IS NOT NULL")
+    districts = kept.groupBy("geo_code", "from_wave").agg(
+        *named(
+            n_kept="count(*)",
+            kept_before="sum(earlier)",
+            change="sum(later - earlier)",
+            std_error="sqrt(count(*) * var_samp(later - earlier))",
+        )
+    )
+    is_clear = "n_kept >= 10 AND abs(change) > 2 * std_error + 1e-6"
+    return districts.select("*", *named(is_clear=is_clear))
+
+
 def pick_units(estimates: DataFrame, interval: int = 5_000, start: int = 2_500) -> DataFrame:
     """A systematic sample of units with chances in proportion to their universe.
 
@@ -63,6 +87,13 @@ def sampling_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return district_errors(Tables(spark, data_dir).estimates)
 
 
+def change_significance(
+    spark: SparkSession, data_dir: str, waves: Sequence[int] = CURRENT_WAVES
+) -> DataFrame:
+    """Which districts changed between waves by more than the noise of their revisited units."""
+    return judge_changes(Tables(spark, data_dir).estimates, waves)
+
+
 def backcheck_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling units for a field recount, spread through each province by size."""
     return pick_units(Tables(spark, data_dir).estimates)

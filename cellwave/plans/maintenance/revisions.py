@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwave.functions import AMOUNT
+from cellwave.functions import AMOUNT, named
 from cellwave.layout import ESTIMATE_COLUMNS, ESTIMATE_KEY, ESTIMATE_NUMBERS
 from cellwave.operators.cells import sum_by_cell
 from cellwave.operators.cleaning import null_non_finite
@@ -29,15 +29,14 @@ class RevisedEstimates:
         self.keyless = destination.keyed("keyless_revisions", ["revision_id"])
 
     def start(self, estimates: DataFrame) -> None:
-        """Store the estimates as delivered, unless an earlier run has done so."""
-        if not self.table.exists():
-            unrevised = estimates.selectExpr(
-                "*",
-                "CAST(NULL AS BIGINT) AS revision_id",
-                "CAST(NULL AS TIMESTAMP_NTZ) AS revised_at",
-                "false AS withdrawn",
-            )
-            self.table.replace(unrevised)
+        """Store the estimates as delivered, in place of whatever the table held."""
+        unrevised = estimates.selectExpr(
+            "*",
+            "CAST(NULL AS BIGINT) AS revision_id",
+            "CAST(NULL AS TIMESTAMP_NTZ) AS revised_at",
+            "false AS withdrawn",
+        )
+        self.table.replace(unrevised)
 
     def merge(self, revisions: DataFrame) -> None:
         """Write the revisions that are newer than the stored ones; set keyless ones aside."""
@@ -75,13 +74,11 @@ class RevisedTotals:
         self._lists = lists
 
     def start(self) -> None:
-        """Store the totals as delivered, unless an earlier run has done so."""
-        if not self.table.exists():
-            terms = {"n_delivered": "1", "delivered": AMOUNT}
-            totals = sum_by_cell(self._estimates, self._lists, terms)
-            self.table.replace(
-                totals.selectExpr("*", "n_delivered AS n_estimates", "delivered AS universe")
-            )
+        """Store the totals as delivered, in place of whatever the table held."""
+        terms = {"n_delivered": "1", "delivered": AMOUNT}
+        totals = sum_by_cell(self._estimates, self._lists, terms)
+        current = named(n_estimates="n_delivered", universe="delivered")
+        self.table.replace(totals.select("*", *current))
 
     def refresh(self, revisions: DataFrame) -> DataFrame:
         """Bring the totals in line with all ``revisions`` so far; return the cells that moved."""
@@ -119,12 +116,16 @@ class RevisedTotals:
 
 
 def revision_upsert(
-    spark: SparkSession, data_dir: str, destination: str | None = None
+    spark: SparkSession, data_dir: str, destination: str | None = None, restart: bool = False
 ) -> DataFrame:
-    """Apply corrections, additions and withdrawals to the stored estimates, and return them."""
+    """Apply corrections, additions and withdrawals to the stored estimates, and return them.
+
+    The delivered estimates are stored on the first run. If they have changed since, ``restart``.
+    """
     tables = Tables(spark, data_dir)
     stored = RevisedEstimates(Destination(spark, destination))
-    stored.start(tables.estimates)
+    if restart or not stored.table.exists():
+        stored.start(tables.estimates)
     stored.merge(tables.read("estimate_revisions"))
     codes = ("geo_code", "psu_stratum", "outtypenm")
     return null_non_finite(
@@ -133,10 +134,15 @@ def revision_upsert(
 
 
 def revision_refresh(
-    spark: SparkSession, data_dir: str, destination: str | None = None
+    spark: SparkSession, data_dir: str, destination: str | None = None, restart: bool = False
 ) -> DataFrame:
-    """Bring the stored cell totals up to date after corrections; list the cells that changed."""
+    """Bring the stored cell totals up to date after corrections; list the cells that changed.
+
+    The totals as delivered are stored on the first run. If the estimates or the lists have changed
+    since, ``restart``.
+    """
     tables = Tables(spark, data_dir)
     totals = RevisedTotals(Destination(spark, destination), *tables.coded_estimates)
-    totals.start()
+    if restart or not totals.table.exists():
+        totals.start()
     return totals.refresh(tables.read("estimate_revisions"))

@@ -2,6 +2,9 @@
 
 Every market has its own codes, history columns and catalog. All of that is data here, keyed by
 ``market_id``, so one plan serves any number of markets and no market's rows depend on another's.
+
+A sheet holds about a million rows at most. That bounds every join key of a market's history, so
+those joins need no salting.
 """
 
 from cellwave.plans.markets.checks import market_input_checks

@@ -10,8 +10,8 @@ from cellwave.cycle import CURRENT_SHEET_CYCLE, Cycle
 from cellwave.functions import literal, named, quoted, record
 from cellwave.layout import ATTRIBUTES, COUNT_HEADERS, GROUP
 from cellwave.operators.catalog import append_cycle, catalog_entries, pair_measures
-from cellwave.operators.cells import attach_measures, cycle_totals
-from cellwave.operators.joins import join_lookup
+from cellwave.operators.cells import cycle_totals
+from cellwave.operators.joins import join_on
 from cellwave.plans.markets.checks import find_problems
 from cellwave.sinks.destination import Destination
 from cellwave.sources.csv_files import file_estimates
@@ -31,7 +31,7 @@ CATALOG_FIELDS = ("ordinal", "measure_name", "measure_family", "next_measure")
 
 @dataclass(frozen=True)
 class Markets:
-    """Checked deliveries: the CSV files, the sound markets' workbook blocks, and the problems."""
+    """The deliveries of many markets: their CSV files, decoded workbooks and problems."""
 
     files: DataFrame
     blocks: DataFrame
@@ -53,22 +53,21 @@ class Markets:
             files, workbooks = files.where(chosen), workbooks.where(chosen)
         blocks = materialize(read_market_sheets(workbooks, layout), "workbooks")
         problems = materialize(find_problems(files, blocks, cycle), "market-problems")
-        skipped = problems.select(*MARKET)
-        sound = join_lookup(blocks, skipped, MARKET, "anti", match_nulls=True)
-        return cls(files, sound, problems, cycle)
+        return cls(files, blocks, problems, cycle)
 
     def sound(self) -> DataFrame:
         """The ``market_id`` of each market without problems."""
-        return self.blocks.where("opens_file").select(*MARKET)
+        return self._without_skipped(self._with_workbook())
 
     def summary(self) -> DataFrame:
         """The history rows of the sound markets, each with its cell's totals of this cycle."""
-        return self._with_totals(summary_rows(self.blocks))
+        return self._without_skipped(self._updated_rows())
 
     def catalogs(self) -> DataFrame:
         """Each sound market's catalog with the cycle appended, numbered and paired."""
         entries = catalog_entries(map_lists(self.blocks), MARKET)
-        return pair_measures(append_cycle(entries, self.cycle, self.sound()), self.cycle, MARKET)
+        extended = append_cycle(entries, self.cycle, self._with_workbook())
+        return self._without_skipped(pair_measures(extended, self.cycle, MARKET))
 
     def measured(self) -> DataFrame:
         """The summary with both counts, and with ``measures`` in place of the sheet's columns.
@@ -78,7 +77,7 @@ class Markets:
         """
         entry = f"struct({', '.join(CATALOG_FIELDS)})"
         packed = self.catalogs().groupBy(*MARKET).agg(*named(catalog=f"collect_list({entry})"))
-        rows = self._with_totals(join_lookup(summary_rows(self.blocks), packed, MARKET))
+        rows = join_on(self._updated_rows(), packed, MARKET, "inner")
         current = ", ".join(f"{literal(name)}, {quoted(name)}" for name in self.cycle.measures)
         measure = record(
             {name: f"m.{name}" for name in CATALOG_FIELDS}
@@ -92,10 +91,16 @@ class Markets:
             *named(counts, measures=f"transform(catalog, m -> {measure})"),
         )
 
-    def _with_totals(self, rows: DataFrame) -> DataFrame:
+    def _updated_rows(self) -> DataFrame:
         lists = map_lists(self.blocks)
         totals = cycle_totals(file_estimates(self.files), lists, self.cycle, scope=MARKET)
-        return attach_measures(rows, totals, MARKET)
+        return join_on(summary_rows(self.blocks), totals, [*MARKET, "cellname"])
+
+    def _with_workbook(self) -> DataFrame:
+        return self.blocks.where("opens_file").select(*MARKET)
+
+    def _without_skipped(self, rows: DataFrame) -> DataFrame:
+        return join_on(rows.where("market_id IS NOT NULL"), self.problems, MARKET, "anti")
 
 
 def market_cell_summary(

@@ -22,7 +22,7 @@ from cellwave.layout import ATTRIBUTES, COUNT_HEADERS, COUNTS, GROUP
 from cellwave.operators.catalog import PAIR_LABEL, PERCENT_PAIR_LABEL, comparison_labels
 from cellwave.operators.cleaning import filter_positive
 from cellwave.operators.compare import GROWTH_LABEL, SHARE_SUFFIX
-from cellwave.operators.joins import join_lookup
+from cellwave.operators.joins import join_on
 from cellwave.operators.totals import sum_measures
 from cellwave.plans.markets.summary import CATALOG_FIELDS, MARKET
 
@@ -41,7 +41,7 @@ def positive_values(rows: DataFrame) -> DataFrame:
     counts = rows.groupBy(*MARKET).agg(*named({f"n_{a}": f"count({a})" for a in ATTRIBUTES}))
     shown = named({a: f"if(n_{a} > 0, {label_or_zero(a)}, NULL)" for a in ATTRIBUTES})
     values = (
-        join_lookup(rows, counts, MARKET)
+        join_on(rows, counts, MARKET)
         .select(*MARKET, "row_no", *shown, "measures")
         .selectExpr("*", "inline(measures)")
     )
@@ -116,4 +116,4 @@ def _figure(label: str, value: str) -> str:
 def _with_market_universe(sums: DataFrame) -> DataFrame:
     keys = [*MARKET, "ordinal"]
     totals = sums.where(_IS_TOTAL).groupBy(*keys).agg(*named(market_universe="sum(universe)"))
-    return join_lookup(sums, totals, keys)
+    return join_on(sums, totals, keys)

@@ -1,6 +1,7 @@
 """Statistical models that fill, steady and group the estimates. All of them are repeatable."""
 
 from cellwave.plans.models.bootstrap import bootstrap_handler_share
+from cellwave.plans.models.completion import completed_cell_totals
 from cellwave.plans.models.handler_flags import handler_flag_model
 from cellwave.plans.models.imputation import universe_imputation
 from cellwave.plans.models.raking import rake_cells
@@ -10,6 +11,7 @@ from cellwave.plans.models.trends import forecast_surprises, history_gap_fill, n
 
 __all__ = [
     "bootstrap_handler_share",
+    "completed_cell_totals",
     "forecast_surprises",
     "handler_flag_model",
     "history_gap_fill",

@@ -1,7 +1,6 @@
 """The single steps of the dashboard job, each runnable on its own over the whole tables.
 
-When a published figure looks wrong, these show what one stage makes of the data. They call the same
-operators as the job itself.
+When a published figure looks wrong, these show what one stage makes of the data.
 """
 
 from cellwave.plans.steps import columns, figures, outputs, values

@@ -53,9 +53,8 @@ class _Table:
         return any(self._complete())
 
     def holds_batch(self, batch_id: int) -> bool:
-        """Whether a stream's batch has been stored, so that its replay must be skipped."""
-        stored = (version.batch_id for version in self._complete() if version.batch_id is not None)
-        return next(stored, -1) >= batch_id
+        """Whether this is the batch stored last, which a restarted stream may deliver again."""
+        return self._last_batch() == batch_id
 
     def folders(self) -> list[str]:
         """The folders that make up the table now, newest first."""
@@ -88,12 +87,17 @@ class _Table:
             raise InputError(f"no table has been stored at {self.path}")
         return versions
 
+    def _last_batch(self) -> int | None:
+        return next((version.batch_id for version in self._complete()), None)
+
     def _next_number(self) -> int:
         return next((version.number for version in self._versions()), 0) + 1
 
     def _write(
         self, rows: DataFrame, kind: str, batch_id: int | None, folders: list[str] | None = None
     ) -> None:
+        if batch_id is not None and batch_id < (self._last_batch() or 0):
+            raise InputError(f"{self.path} is ahead of its stream, whose progress has been lost")
         batch = "" if batch_id is None else f"-batch{batch_id}"
         path = f"{self.path}/{self._next_number():08d}-{kind}{batch}"
         rows.write.save(path, self._format, partitionBy=folders, **self._options, **_WRITE_MARKER)
@@ -180,7 +184,7 @@ class KeyedTable(SnapshotTable):
 
     def compact(self) -> None:
         """Fold the changes into a full version, which is faster to read."""
-        self.replace(self.read())
+        self.replace(self.read(), self._last_batch())
 
     def read(self) -> DataFrame:
         """The table's current rows."""

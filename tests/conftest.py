@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,12 +10,19 @@ from tests.support.awkward import awkward_tables
 from tests.support.session import setting
 from tests.support.tables import write_tables
 
+# The tests run many tiny jobs, for which the JVM's optimising compiler never pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "2g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
@@ -59,3 +67,22 @@ def as_if_large(spark, monkeypatch):
 @pytest.fixture
 def destination(spark, tmp_path):
     return Destination(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def check_query(request, name):
+    """Apply a check to the query ``name``, for a test that is parametrized by it.
+
+    Tiny jobs mostly wait, so the first case runs the check for all selected names side by side.
+    Each case then reports its own outcome.
+    """
+
+    def run(check):
+        if OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(6) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[OUTCOME] = pool.submit(check, case.callspec.params["name"])
+        request.node.stash[OUTCOME].result()
+
+    return run

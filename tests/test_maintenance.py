@@ -82,3 +82,9 @@ def test_a_newer_revision_takes_back_the_effect_of_an_older_one(spark, tmp_path,
         [("North Urban Grocery", 0, 8), ("South Urban Grocery", 7, 0)],
     )
     assert_same_rows(totals.read(), [("North Urban Grocery", 1, 8)])
+
+
+def test_a_restart_takes_in_estimates_that_arrived_later(spark, tmp_path, destination):
+    maintenance.revision_upsert(spark, country(tmp_path / "a", estimate()), destination.folder)
+    later = country(tmp_path / "b", estimate(), estimate(psu=2))
+    assert maintenance.revision_upsert(spark, later, destination.folder, restart=True).count() == 2

@@ -49,13 +49,13 @@ def differences(deltas):
 
 
 @raw_file_queries
-def test_on_sample_data(spark, larger_sample_dir, name):
-    assert_matches_brute_force(spark, name, larger_sample_dir)
+def test_on_sample_data(spark, larger_sample_dir, check_query):
+    check_query(lambda name: assert_matches_brute_force(spark, name, larger_sample_dir))
 
 
 @raw_file_queries
-def test_on_awkward_data_with_the_plans_of_large_data(spark, awkward_dir, as_if_large, name):
-    assert_matches_brute_force(spark, name, awkward_dir)
+def test_on_awkward_data_with_the_plans_of_large_data(spark, awkward_dir, as_if_large, check_query):
+    check_query(lambda name: assert_matches_brute_force(spark, name, awkward_dir))
 
 
 def test_each_problem_is_found_but_not_those_that_follow_from_it(spark, tmp_path):

@@ -167,6 +167,26 @@ def test_imputation_covers_every_pair_and_ignores_the_waves_own_values(spark, aw
     assert_same_rows(predict_wave(altered, 10).drop("observed"), result.drop("observed"))
 
 
+def test_completed_totals_apply_both_models_row_by_row(spark, awkward_dir):
+    connection = database(awkward_dir)
+    connection.register("flags", models.handler_flag_model(spark, awkward_dir).toArrow())
+    connection.register("sizes", models.universe_imputation(spark, awkward_dir).toArrow())
+    expected = connection.execute(
+        f"""SELECT cellname, count(*), count(predicted), count(probability), sum(amount),
+                   sum(coalesce(predicted, amount)), sum(if(bev_hand = 1, amount, 0)),
+                   sum(coalesce(predicted, amount) * coalesce(probability, bev_hand))
+            FROM ({sql_for("labelled_estimates")}) e
+            LEFT JOIN sizes s ON s.psu = e.psu AND s.outlettype = e.outlettype
+                 AND wave = 10 AND isfinite(universe) IS NOT TRUE
+            LEFT JOIN flags f ON f.outlettype IS NOT DISTINCT FROM e.outlettype
+                 AND f.urbanity_code IS NOT DISTINCT FROM string_split(psu_stratum, '-')[1]
+                 AND sells_tobacco = ((cig_hand = 1) IS TRUE)
+                 AND sells_food = ((food_hand = 1) IS TRUE) AND (bev_hand IN (0, 1)) IS NOT TRUE
+            WHERE cellname IS NOT NULL GROUP BY cellname"""
+    )
+    assert_same_rows(models.completed_cell_totals(spark, awkward_dir), expected.fetchall())
+
+
 def test_each_region_is_nearest_to_its_own_segment(spark, data_dir):
     mix = select(
         data_dir,

@@ -9,11 +9,15 @@ from tests.support.compare import assert_matches_sql
 stated_queries = pytest.mark.parametrize("name", [name for name in QUERIES if sql_for(name)])
 
 
+def against_sql(spark, data_dir):
+    return lambda name: assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+
 @stated_queries
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
+def test_on_sample_data(spark, sample_dir, check_query):
+    check_query(against_sql(spark, sample_dir))
 
 
 @stated_queries
-def test_on_awkward_data_with_the_plans_of_large_data(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+def test_on_awkward_data_with_the_plans_of_large_data(spark, awkward_dir, as_if_large, check_query):
+    check_query(against_sql(spark, awkward_dir))

@@ -28,10 +28,13 @@ def estimate_scans(plan):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_a_query_runs_on_empty_tables_without_products_or_row_wise_python(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    result.collect()
+def test_a_query_runs_on_empty_tables_without_products_or_row_udfs(spark, empty_dir, check_query):
+    def check(name):
+        result = QUERIES[name](spark, empty_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        result.collect()
+
+    check_query(check)
 
 
 def test_the_summary_reads_six_columns_of_the_estimates_once(spark, sample_dir):

@@ -69,6 +69,13 @@ def test_a_batch_is_appended_once(spark, destination):
     assert [Path(folder).name for folder in table.superseded()] == ["00000002-added-batch1"]
 
 
+def test_a_stream_that_lost_its_progress_is_refused(spark, destination):
+    table = destination.appended("t")
+    table.append(rows(spark, (1, "a")), batch_id=5)
+    with pytest.raises(InputError, match="ahead of its stream"):
+        table.append(rows(spark, (1, "a")), batch_id=0)
+
+
 def test_a_tab_keeps_its_order_across_many_files(spark, tmp_path, as_if_large):
     tab = CsvTab(spark, str(tmp_path), records_per_file=7)
     tab.replace(spark.range(300).selectExpr("299 - id AS n", "'a\r\nb' AS text").orderBy("n"))
