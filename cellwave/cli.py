@@ -4,9 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
-
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Sequence
 
 from cellwave.cycle import FAMILIES, Cycle
 from cellwave.errors import InputError
@@ -14,7 +12,7 @@ from cellwave.plans.dashboard import Dashboard, export_dashboard, refresh_dashbo
 from cellwave.plans.dashboard.summary import write_audit_copy
 from cellwave.plans.markets import Markets, publish_markets
 from cellwave.registry import QUERIES
-from cellwave.session import STREAM_SETTINGS, open_session
+from cellwave.session import open_session
 from cellwave.sinks.destination import Destination
 from cellwave.sinks.tables import KeyedTable, open_table
 from cellwave.sources.raw_cycle import read_raw_cycle
@@ -41,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _refresh(args: argparse.Namespace) -> None:
     if bool(args.csv) != bool(args.workbook) or (args.csv and (args.data or args.input)):
         raise InputError("give either --csv and --workbook, or stored tables by --data or --input")
-    spark, cycle = _session("refresh"), _cycle(args)
+    spark, cycle = open_session("refresh"), _cycle(args)
     if args.csv:
         line_breaks = not args.single_line_records
         inputs = read_raw_cycle(spark, args.csv, args.workbook, cycle, _layout(args), line_breaks)
@@ -58,7 +56,7 @@ def _refresh(args: argparse.Namespace) -> None:
 
 
 def _markets(args: argparse.Namespace) -> None:
-    spark = _session("markets")
+    spark = open_session("markets")
     tables = Tables(spark, None, {"estimate_files": args.files, "workbooks": args.workbooks})
     markets = Markets.prepare(tables, _cycle(args), args.only, _layout(args))
     publish_markets(markets, Destination(spark, args.out))
@@ -83,7 +81,7 @@ def _run(args: argparse.Namespace) -> None:
     options = {name: value for name, value in given.items() if value is not None}
     if unknown := [f"--{name}" for name in options if name not in takes]:
         raise InputError(f"{args.query} does not take {', '.join(unknown)}")
-    spark = _session(args.query)
+    spark = open_session(args.query)
     if "destination" in takes:
         result = query(spark, args.data, destination=args.out, **options)
     else:
@@ -94,7 +92,7 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _table(args: argparse.Namespace) -> None:
-    table = open_table(_session("table"), args.path)
+    table = open_table(open_session("table"), args.path)
     if args.compact and isinstance(table, KeyedTable):
         table.compact()
     table.read().show(truncate=40)
@@ -108,10 +106,6 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:<27}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _session(job: str) -> SparkSession:
-    return open_session(f"cellwave {job}", STREAM_SETTINGS if job.startswith("stream_") else None)
-
-
 def _cycle(args: argparse.Namespace) -> Cycle:
     if args.handlers is None:
         return Cycle(args.cycle)
@@ -137,15 +131,29 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cellwave", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    refresh = commands.add_parser("refresh", help="publish one country's four dashboard tables")
-    refresh.set_defaults(command=_refresh)
-    _add_job_options(refresh, required=True)
-    _add_workbook_options(refresh)
-    add = refresh.add_argument
+    def command(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(command=run)
+        return subparser
+
+    _add_refresh_options(command("refresh", _refresh, "publish one country's four tables"))
+    _add_market_options(command("markets", _markets, "publish many markets' tables from raw files"))
+    _add_run_options(command("run", _run, "run a named query and show its first rows"))
+    table = command("table", _table, "show a stored Parquet table and the folders that hold it")
+    table.add_argument("path")
+    table.add_argument("--compact", action="store_true", help="first fold changes into one folder")
+    command("list", _list, "list the named queries")
+    return parser
+
+
+def _add_refresh_options(parser: argparse.ArgumentParser) -> None:
+    _add_job_options(parser, required=True)
+    add = parser.add_argument
     add("--data", help="folder of the stored input tables")
     add("--input", type=_pair, nargs="+", default=[], metavar="TABLE=PATH", help="tables elsewhere")
     add("--csv", help="the estimation tool's output, instead of stored tables")
     add("--workbook", help="the workbook with the history and the mapping, to go with --csv")
+    _add_workbook_options(parser)
     add(
         "--single-line-records",
         action="store_true",
@@ -160,21 +168,21 @@ def _parser() -> argparse.ArgumentParser:
     add("--strict", action="store_true", help="stop at a faulty catalog entry")
     add("--audit", action="store_true", help="also write the cell summary as CSV")
 
-    markets = commands.add_parser("markets", help="publish many markets' tables from raw files")
-    markets.set_defaults(command=_markets)
-    _add_job_options(markets, required=True)
-    _add_workbook_options(markets)
-    add = markets.add_argument
+
+def _add_market_options(parser: argparse.ArgumentParser) -> None:
+    _add_job_options(parser, required=True)
+    add = parser.add_argument
     add("--files", required=True, help="folder of CSV files with market_<id> in their paths")
     add("--workbooks", required=True, help="folder of XLSX files with market_<id> in their paths")
+    _add_workbook_options(parser)
     add("--only", type=int, nargs="+", metavar="ID", help="replace just these markets")
 
-    run = commands.add_parser("run", help="run a named query and show its first rows")
-    run.set_defaults(command=_run)
-    _add_job_options(run, required=False)
-    add = run.add_argument
+
+def _add_run_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
     add("query")
     add("--data", required=True, help="folder of the stored input tables")
+    _add_job_options(parser, required=False)
     add("--waves", type=int, nargs="+", help="the cycle's fieldwork waves, oldest first")
     add("--only", type=_number_or_null, nargs="+", help="replace just these waves or markets")
     add("--sheet", help="read just this tab")
@@ -182,14 +190,6 @@ def _parser() -> argparse.ArgumentParser:
     add("--restart", action="store_true", help="store the unrevised estimates or totals anew")
     add("--pace", metavar="INTERVAL", help="keep a stream running, with a batch every INTERVAL")
 
-    table = commands.add_parser("table", help="show a stored table and the folders that it is in")
-    table.set_defaults(command=_table)
-    table.add_argument("path")
-    table.add_argument("--compact", action="store_true", help="first fold changes into one folder")
-
-    commands.add_parser("list", help="list the named queries").set_defaults(command=_list)
-    return parser
-
 
 def _add_job_options(parser: argparse.ArgumentParser, required: bool) -> None:
     add = parser.add_argument

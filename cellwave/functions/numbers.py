@@ -33,9 +33,13 @@ def round_half_even(value: str) -> str:
 def parse_number(text: str) -> str:
     """The finite decimal number that ``text`` spells, else null.
 
-    A plain cast would also accept ``1d``, ``0x1p3`` and ``Infinity``.
+    A plain cast would also accept ``1d``, ``0x1p3`` and ``Infinity``. Most numbers in a file are
+    flags, which are spared the pattern and the cast.
     """
-    return f"if({text} RLIKE {literal(_DECIMAL)}, {finite(f'try_cast({text} AS DOUBLE)')}, NULL)"
+    number = finite(f"try_cast({text} AS DOUBLE)")
+    return f"""CASE WHEN {text} IN ('1', '1.0') THEN 1D
+                    WHEN {text} IN ('0', '0.0') THEN 0D
+                    WHEN {text} RLIKE {literal(_DECIMAL)} THEN {number} END"""
 
 
 def growth_ratio(value: str, base: str) -> str:

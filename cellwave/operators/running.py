@@ -1,4 +1,4 @@
-"""Running sums, ranks and exact medians over groups of any size.
+"""Running sums and ranks over groups of any size.
 
 A plain window sorts each group in a single task. Here the rows are cut into ranges of about equal
 size instead, each range is summed on its own, and what precedes it is added afterwards.
@@ -58,29 +58,6 @@ def rank_descending(rows: DataFrame, value: str, by: Sequence[str] = ()) -> Data
     return join_lookup(rows, ranks, [*by, value], match_nulls=True)
 
 
-def median_and_mad(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Per group: ``n_values``, their exact ``median``, and ``mad``, the median deviation from it.
-
-    ``rows`` is read once, into a count per distinct value.
-    """
-    counts = rows.groupBy(*by, *named(_value=value)).agg(*named(_count="count(*)"))
-    placed = running_sums(counts, ["_value"], {"place": "_count"}, by)
-    medians = materialize(_middle(placed, by, "median"), "medians")
-    deviations = join_lookup(placed, medians, by, "inner", match_nulls=True).selectExpr(
-        *by, "median", "abs(_value - median) AS _value", "_count"
-    )
-    placed = running_sums(deviations, ["_value"], {"place": "_count"}, by)
-    return _middle(placed, [*by, "median"], "mad")
-
-
-def _middle(placed: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    lower = "min(_value) FILTER (WHERE 2 * place >= place_total)"
-    upper = "min(_value) FILTER (WHERE 2 * place > place_total)"
-    return placed.groupBy(*by).agg(
-        *named({"n_values": "sum(_count)", name: f"{lower} / 2 + {upper} / 2"})
-    )
-
-
 def _split_groups(ranges: DataFrame, terms: Mapping[str, str], by: Sequence[str]) -> DataFrame:
     """For each piece of a group that spans several ranges: the sums before it, and in all.
 

@@ -29,34 +29,7 @@ def predict_wave(estimates: DataFrame, wave: int) -> DataFrame:
 
     The values of that wave never enter a prediction.
     """
-    usable, in_wave = f"universe >= 0 AND {is_finite('universe')}", f"wave <=> {wave:d}"
-    learn = f"{usable} AND NOT {in_wave}"
-    pairs = estimates.groupBy("psu", "outlettype").agg(
-        *named(
-            district="min(xxhash64(geo_code))",
-            n=f"count_if({learn})",
-            logs=f"sum(if({learn}, log1p(universe), 0))",
-            wanted=f"bool_or({in_wave})",
-            observed=f"avg(universe) FILTER (WHERE {usable} AND {in_wave})",
-        )
-    )
-    pairs = materialize(pairs, "unit-types")
-
-    mean = "try_divide(sum(logs), sum(n))"
-    types = with_overall(
-        pairs.groupBy("outlettype").agg(*named(mean=mean)), pairs.agg(*named(mean=mean))
-    ).selectExpr("outlettype", "coalesce(mean, overall.mean, 0) AS type_level")
-    typed = join_lookup(pairs, materialize(types, "types"), ["outlettype"], match_nulls=True)
-
-    districts = typed.groupBy("district").agg(
-        *named(district_effect=f"sum(logs - n * type_level) / (sum(n) + {DISTRICT_PRIOR_ROWS})")
-    )
-    placed = join_lookup(
-        typed.where("psu IS NOT NULL AND outlettype IS NOT NULL"),
-        materialize(districts, "districts"),
-        ["district"],
-    ).selectExpr("*", "type_level + district_effect AS level")
-
+    placed = _with_level(_unit_types(estimates, wave))
     # A unit has one row for each outlet type here, so its window is small.
     left_over, n = (f"sum({term}) OVER (PARTITION BY psu)" for term in ("logs - n * level", "n"))
     own_effect = f"(logs - n * unit_level) / (n + {OWN_PRIOR_ROWS}D)"
@@ -77,3 +50,34 @@ def universe_imputation(
 ) -> DataFrame:
     """Predictions for the newest wave, to fill missing values that would otherwise count as 0."""
     return predict_wave(Tables(spark, data_dir).estimates, waves[-1])
+
+
+def _unit_types(estimates: DataFrame, wave: int) -> DataFrame:
+    """One row per unit and outlet type, with the ``n`` values to learn from and their ``logs``."""
+    usable, in_wave = f"universe >= 0 AND {is_finite('universe')}", f"wave <=> {wave:d}"
+    learn = f"{usable} AND NOT {in_wave}"
+    pairs = estimates.groupBy("psu", "outlettype").agg(
+        *named(
+            district="min(xxhash64(geo_code))",
+            n=f"count_if({learn})",
+            logs=f"sum(if({learn}, log1p(universe), 0))",
+            wanted=f"bool_or({in_wave})",
+            observed=f"avg(universe) FILTER (WHERE {usable} AND {in_wave})",
+        )
+    )
+    return materialize(pairs, "unit-types")
+
+
+def _with_level(pairs: DataFrame) -> DataFrame:
+    """The pairs with a full key, and the ``level`` that their outlet type and district suggest."""
+    mean = named(mean="try_divide(sum(logs), sum(n))")
+    types = with_overall(pairs.groupBy("outlettype").agg(*mean), pairs.agg(*mean)).selectExpr(
+        "outlettype", "coalesce(mean, overall.mean, 0) AS type_level"
+    )
+    typed = join_lookup(pairs, materialize(types, "types"), ["outlettype"], match_nulls=True)
+    districts = typed.groupBy("district").agg(
+        *named(district_effect=f"sum(logs - n * type_level) / (sum(n) + {DISTRICT_PRIOR_ROWS})")
+    )
+    keyed = typed.where("psu IS NOT NULL AND outlettype IS NOT NULL")
+    placed = join_lookup(keyed, materialize(districts, "districts"), ["district"])
+    return placed.selectExpr("*", "type_level + district_effect AS level")

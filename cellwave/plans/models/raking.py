@@ -98,12 +98,7 @@ def _rake_by_matrix(
         f"int(array_position({text_array(urbanities)}, urbanity)) - 1 AS _u",
         f"int(array_position({text_array(types)}, oulet_type_name)) - 1 AS _o",
     )
-    regions = (
-        sum_by(indexed, ["std_mbd", "_u", "_o"], ["raked", "_target"])
-        .groupBy("std_mbd")
-        .agg(*named(target="sum(_target)", cells="collect_list(struct(_u, _o, raked))"))
-    )
-    regions = materialize(regions, "regions")
+    regions = _pack_regions(indexed)
 
     search = _Extrapolation(len(urbanities) + len(types))
     for sweep in range(1, max_sweeps + 1):
@@ -128,6 +123,12 @@ def _rake_by_matrix(
     return raked.selectExpr(*map(quoted, rows.columns)), sweep, float(gap)
 
 
+def _pack_regions(indexed: DataFrame) -> DataFrame:
+    classes = sum_by(indexed, ["std_mbd", "_u", "_o"], ["raked", "_target"])
+    packed = named(target="sum(_target)", cells="collect_list(struct(_u, _o, raked))")
+    return materialize(classes.groupBy("std_mbd").agg(*packed), "regions")
+
+
 def _class_totals(regions: DataFrame, shape: tuple[int, int]) -> np.ndarray:
     """The seed's sums by urbanity and outlet type, with only the regions' factors applied."""
     cells = regions.selectExpr("_by_region", "inline(cells)")

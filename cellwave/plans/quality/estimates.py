@@ -8,8 +8,8 @@ from cellwave.cycle import CURRENT_WAVES
 from cellwave.functions import AMOUNT, finite, is_finite, literal, named, split_prefix
 from cellwave.layout import ESTIMATE_KEY
 from cellwave.operators.joins import join_lookup
+from cellwave.operators.medians import median_and_mad
 from cellwave.operators.revisions import HAS_KEY
-from cellwave.operators.running import median_and_mad
 from cellwave.sinks.destination import Destination
 from cellwave.sources.tables import Tables
 from cellwave.workspace import materialize

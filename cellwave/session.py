@@ -4,21 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
+_AT_START = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+# What the jobs run best with, unless the cluster or spark-submit says otherwise.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where each partition of a lookup proves this small, the estimates need not be sorted for it.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Estimates take about ten bytes a row in Parquet, so a few megabytes are worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
-# Streams remember every key of a cycle, which is more than an executor's heap should hold.
-STREAM_SETTINGS = {
+    # Streams remember every key of a cycle, which is more than an executor's heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,4 +24,10 @@ STREAM_SETTINGS = {
 
 def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; master, memory and partition counts are left to the cluster."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(f"cellwave {name}")
+    spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for setting, value in DEFAULTS.items():
+        if not given.contains(setting):
+            spark.conf.set(setting, value)
+    return spark

@@ -23,7 +23,8 @@ def header_names(cells: str) -> str:
 
 def header_positions(header: str, wanted: Iterable[str]) -> str:
     """The index in ``header`` of each wanted name, -1 if it is absent."""
-    return f"transform({text_array(wanted)}, name -> int(array_position({header}, name)) - 1)"
+    positions = (f"int(array_position({header}, {literal(name)})) - 1" for name in wanted)
+    return f"array({', '.join(positions)})"
 
 
 def missing_headers(header: str, wanted: Iterable[str]) -> str:

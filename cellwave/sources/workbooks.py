@@ -2,7 +2,7 @@
 
 Executors unzip the files into *blocks*: a few dozen rows of one sheet, together with that
 sheet's header. Everything after that is plain Spark. Because each block carries its header, naming
-the columns takes no join, and the blocks of one large sheet can go to different tasks.
+the columns takes no join.
 """
 
 from collections.abc import Iterator, Mapping
@@ -56,11 +56,7 @@ STANDARD_LAYOUT = WorkbookLayout()
 SUMMARY, MAP = STANDARD_LAYOUT.summary_sheet, STANDARD_LAYOUT.map_sheet
 
 
-def read_blocks(
-    workbooks: DataFrame,
-    sheets: Mapping[str, str] | None = None,
-    rows_per_block: int = ROWS_PER_BLOCK,
-) -> DataFrame:
+def read_blocks(workbooks: DataFrame, sheets: Mapping[str, str] | None = None) -> DataFrame:
     """Decode each ``file_bytes`` into blocks; ``sheets`` picks tabs and says what to call them.
 
     An empty sheet gives one block without rows. A file that is unreadable or has none of the
@@ -80,7 +76,7 @@ def read_blocks(
             yield source
         for name, rows in found.items():
             header = next((cells for row_no, cells, _ in rows if row_no == 1), [])
-            for part in batched(rows, rows_per_block) if rows else [()]:
+            for part in batched(rows, ROWS_PER_BLOCK) if rows else [()]:
                 yield source | {"sheet_name": name, "header": header, "rows": list(part)}
                 source["opens_file"] = False
 

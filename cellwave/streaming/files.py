@@ -12,7 +12,14 @@ from cellwave.parallel import side_by_side
 from cellwave.sinks.destination import Destination
 from cellwave.sources.csv_files import file_estimates, rejected_files
 from cellwave.sources.tables import Tables
-from cellwave.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, start_stream
+from cellwave.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    first_arrivals,
+    held,
+    read_stream,
+    start_stream,
+)
 
 _TALLY = ("n_files", "n_deliveries", "n_rejected", "n_records", "universe")
 
@@ -42,9 +49,7 @@ class FileIngest:
         return sum_by(self._counts.read(), ["market_id"], _TALLY).fillna(0, _TALLY)
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        try:
-            # The stateful part of the batch runs once, here, and not for each of the writes.
-            batch.persist().count()
+        with held(batch):
             deliveries = batch.where("digest IS NOT NULL")
             writes = (
                 partial(self.records.append, file_estimates(deliveries), batch_id),
@@ -52,8 +57,6 @@ class FileIngest:
             )
             side_by_side(batch.sparkSession, writes)
             self._counts.append(self._count_batch(batch, batch_id), batch_id)
-        finally:
-            batch.unpersist()
 
     def _count_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """What a batch adds to each market's tally, going by what has been stored for it."""

@@ -1,6 +1,7 @@
 """Reading the input tables as streams, and running a stream batch by batch."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -84,6 +85,16 @@ def start_stream(
     )
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for several uses within a batch, and leave nothing behind."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def first_arrivals(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The rows of a stream whose ``identity`` has not been seen before, however long ago.
 

@@ -13,12 +13,12 @@ from cellwave.functions import or_zero, percent_difference, quoted
 from cellwave.layout import GROUP, past_totals
 from cellwave.operators.cells import add_cycle, family_term, sum_by_cell
 from cellwave.operators.compare import share_column, share_of_total
+from cellwave.operators.joins import join_lookup
 from cellwave.operators.reshape import stack
 from cellwave.operators.totals import sum_by, sum_measures
 from cellwave.sinks.destination import Destination
 from cellwave.sources.tables import CycleInputs, Tables
-from cellwave.streaming.runner import CATCH_UP, Pace, read_stream, start_stream
-from cellwave.workspace import materialize
+from cellwave.streaming.runner import CATCH_UP, Pace, held, read_stream, start_stream
 
 CELL_TOTALS = "live_cell_totals"
 OVERVIEW = "live_overview"
@@ -41,10 +41,12 @@ def keep_cell_totals(
         if table.holds_batch(batch_id):
             return
         cells = sum_by_cell(batch, lists, terms)
-        if table.exists():
-            both = stack(cells.selectExpr("*", "1 AS touched"), table.read())
-            cells = sum_by(both, ["cellname"], [*terms, "touched"]).where("touched > 0")
-        table.upsert(cells.drop("touched"), batch_id=batch_id)
+        if not table.exists():
+            table.replace(cells, batch_id)
+            return
+        with held(cells):
+            before = join_lookup(table.read(), cells.select("cellname"), ["cellname"], "semi")
+            table.upsert(sum_by(stack(cells, before), ["cellname"], terms), batch_id=batch_id)
 
     needed = estimates.select(*_TOTALLED, *cycle.flags)
     return start_stream(needed, CELL_TOTALS, add_batch, destination, pace)
@@ -62,7 +64,6 @@ def keep_overview(
     """
     table = destination.snapshot(OVERVIEW)
     measures = past_totals(inputs.history)[-1], cycle.total
-    before, after = map(quoted, measures)
     all_outlets = Cycle(cycle.name, handlers=())
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
@@ -70,17 +71,9 @@ def keep_overview(
             return
         rows = add_cycle(batch, inputs.history, inputs.lists, all_outlets)
         if table.exists():
-            rows = stack(rows, table.read().selectExpr(*GROUP, after))
-        groups = materialize(sum_measures(rows, GROUP, measures), "group-sums")
-        overview = share_of_total(groups, [cycle.total]).selectExpr(
-            *GROUP,
-            before,
-            after,
-            f"{before} - {after} AS absolute_difference",
-            f"{or_zero(percent_difference(before, after))} AS relative_difference",
-            f"{quoted(share_column(cycle.total))} AS share_pct",
-        )
-        table.replace(overview, batch_id)
+            rows = stack(rows, table.read().selectExpr(*GROUP, quoted(cycle.total)))
+        with held(sum_measures(rows, GROUP, measures)) as groups:
+            table.replace(_compare_groups(groups, *measures), batch_id)
 
     return start_stream(inputs.estimates.select(*_TOTALLED), OVERVIEW, add_batch, destination, pace)
 
@@ -112,3 +105,15 @@ def stream_dashboard(
     inputs = CycleInputs(estimates, tables.history, tables.lists)
     keep_overview(inputs, output, cycle, pace).awaitTermination()
     return output.snapshot(OVERVIEW).read()
+
+
+def _compare_groups(groups: DataFrame, previous: str, current: str) -> DataFrame:
+    before, after = quoted(previous), quoted(current)
+    return share_of_total(groups, [current]).selectExpr(
+        *GROUP,
+        before,
+        after,
+        f"{before} - {after} AS absolute_difference",
+        f"{or_zero(percent_difference(before, after))} AS relative_difference",
+        f"{quoted(share_column(current))} AS share_pct",
+    )

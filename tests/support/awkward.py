@@ -128,7 +128,8 @@ def _sheet_rows(chance):
 def _markets(chance):
     catalogs = [
         [("W9_UE_all", "FMCG"), (None, "BEV"), (" W10_UE_all", "FMCG"), ("Bev_W10\t", "BEV")],
-        [("Tob.1 `x`", "TOB"), ("Food_W1", "FOOD"), ("Odd", None), ("odd", "FMCG")],
+        [("Tob.1 `x`", "TOB"), ("Food_W1", "FOOD"), ("Odd", None), ("odd", "FMCG")]
+        + [("CHAIN", "FMCG"), ("CBA_CURR_YR", "FMCG")],
         [],
     ]
     regions = [region.replace("\r", "") for region in REGIONS]

@@ -6,6 +6,7 @@ import math
 import re
 import zipfile
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import pairwise, product
 from xml.dom import minidom
 
@@ -21,6 +22,7 @@ class Number(str):
     """The stored text of a numeric cell."""
 
 
+@cache
 def csv_records(content):
     """A file's records by header, or None if it lacks one."""
     rows = [row for row in csv.reader(io.StringIO(content.decode("latin-1"), newline="")) if row]
@@ -36,6 +38,7 @@ def csv_records(content):
     return records
 
 
+@cache
 def workbook_sheets(content):
     """A workbook's cells by tab and row number, or None if it is no archive."""
     if not zipfile.is_zipfile(io.BytesIO(content)):

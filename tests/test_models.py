@@ -89,6 +89,7 @@ def test_bootstrap_errors_agree_with_the_linearised_ones(spark, larger_sample_di
 
     assert list(both.n_units) == list(both.n)
     np.testing.assert_allclose(both.bev_share, both.share)
+    assert list(both.std_error.isna()) == list(both.n < 100)
     large = both[both.n >= 100]
     np.testing.assert_allclose(large.std_error, large.error, rtol=0.2)
     assert large.bev_share.between(large.share_low, large.share_high).all()
@@ -124,6 +125,13 @@ def test_the_flag_model_covers_every_combination_and_is_calibrated(spark, data_d
     expected_handlers = (rows.probability * rows.n_known).sum()
     assert abs(expected_handlers - rows.n_handlers.sum()) < 0.01 * rows.n_known.sum()
 
+    def squared_error(p):
+        return (rows.n_handlers * (1 - p) ** 2 + (rows.n_known - rows.n_handlers) * p**2).sum()
+
+    types = rows.groupby("outlettype", dropna=False)
+    own_rate = types.n_handlers.transform("sum") / types.n_known.transform("sum")
+    assert squared_error(rows.probability) < squared_error(own_rate)
+
 
 def test_the_flag_model_beats_type_rates_on_a_held_out_wave(spark, larger_sample_dir):
     estimates = Tables(spark, larger_sample_dir).estimates.selectExpr("*", "bev_hand AS truth")
@@ -198,7 +206,8 @@ def test_each_region_is_nearest_to_its_own_segment(spark, data_dir):
     profiles = mix.div(mix.sum(axis=1), axis=0)
     means = profiles.groupby(regions.segment_no).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - means.to_numpy(), axis=2)
-    assert list(regions.index) == list(mix.index) and list(means.index) == [0, 1, 2, 3, 4]
+    assert list(regions.index) == list(mix.index)
+    assert list(means.index) == list(range(min(5, len(profiles.drop_duplicates()))))
     np.testing.assert_allclose(regions.universe, mix.sum(axis=1))
     np.testing.assert_allclose(regions.distance, distances.min(axis=1), atol=1e-9)
 

@@ -9,8 +9,9 @@ from cellwave.functions import literal, named, round_half_even, strip_text
 from cellwave.operators.cleaning import drop_empty_columns, fill_blank, fill_zero
 from cellwave.operators.components import connected_components
 from cellwave.operators.joins import join_on, join_salted
+from cellwave.operators.medians import median_and_mad
 from cellwave.operators.reshape import scaffold
-from cellwave.operators.running import median_and_mad, rank_descending, running_sums
+from cellwave.operators.running import rank_descending, running_sums
 from cellwave.operators.sizing import collect_at_most
 from cellwave.plans.analysis.areas import merge_regions
 from cellwave.plans.steps.columns import filled_history_columns
@@ -117,7 +118,10 @@ def test_ties_share_a_rank(skewed, skewed_values, as_if_large):
     assert_same_rows(rank_descending(skewed, "value", ["label"]).select("n", "rank"), expected)
 
 
-def test_medians_are_exact(spark, skewed_values, as_if_large):
+@pytest.mark.parametrize("large", [False, True])
+def test_medians_are_exact(spark, skewed_values, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     values = skewed_values + [("one", 0, 4.0), ("two", 0, 1.0), ("two", 0, 4.0)]
     expected = []
     for label in {row[0] for row in values}:

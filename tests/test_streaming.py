@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from cellwave.registry import QUERIES
-from cellwave.session import STREAM_SETTINGS
+from cellwave.session import DEFAULTS
 from cellwave.sources.tables import Tables
 from cellwave.streaming import Pace, stream_distinct_estimates, stream_file_ingest
 from cellwave.streaming.files import FileIngest
@@ -116,7 +116,7 @@ def test_ingest_watches_a_folder_of_csv_files(spark, tmp_path, destination):
 
 def test_state_can_be_kept_in_rocksdb(spark, awkward_dir):
     provider = "spark.sql.streaming.stateStore.providerClass"
-    with setting(spark, provider, STREAM_SETTINGS[provider]):
+    with setting(spark, provider, DEFAULTS[provider]):
         result = stream_distinct_estimates(spark, awkward_dir)
     assert_matches_sql(result, "stream_distinct_estimates", awkward_dir)
 

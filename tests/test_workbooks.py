@@ -1,5 +1,3 @@
-import pytest
-
 from cellwave.plans.ingest import scan_workbooks
 from cellwave.sources import xlsx
 from cellwave.sources.workbooks import map_lists, read_blocks, sheet_cells, unreadable_workbooks
