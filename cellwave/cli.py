@@ -10,6 +10,7 @@ from cellwave.cycle import FAMILIES, Cycle
 from cellwave.errors import InputError
 from cellwave.plans.dashboard import Dashboard, export_dashboard, refresh_dashboard
 from cellwave.plans.dashboard.summary import write_audit_copy
+from cellwave.plans.ingest.estimates import inputs_from_sheets
 from cellwave.plans.markets import Markets, publish_markets
 from cellwave.registry import QUERIES
 from cellwave.session import open_session
@@ -37,16 +38,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _refresh(args: argparse.Namespace) -> None:
-    if bool(args.csv) != bool(args.workbook) or (args.csv and (args.data or args.input)):
+    stored = args.data or args.input or args.online_sheets
+    if bool(args.csv) != bool(args.workbook) or (args.csv and stored):
         raise InputError("give either --csv and --workbook, or stored tables by --data or --input")
     spark, cycle = open_session("refresh"), _cycle(args)
+    tables, destination = Tables(spark, args.data, dict(args.input)), Destination(spark, args.out)
     if args.csv:
         line_breaks = not args.single_line_records
         inputs = read_raw_cycle(spark, args.csv, args.workbook, cycle, _layout(args), line_breaks)
+    elif args.online_sheets:
+        inputs = inputs_from_sheets(tables, destination)
     else:
-        inputs = Tables(spark, args.data, dict(args.input)).cycle_inputs
+        inputs = tables.cycle_inputs
     dashboard = Dashboard.prepare(inputs, cycle, args.strict).computed()
-    destination = Destination(spark, args.out)
     if args.audit:
         write_audit_copy(dashboard.summary, destination)
     if args.format == "csv":
@@ -59,7 +63,7 @@ def _markets(args: argparse.Namespace) -> None:
     spark = open_session("markets")
     tables = Tables(spark, None, {"estimate_files": args.files, "workbooks": args.workbooks})
     markets = Markets.prepare(tables, _cycle(args), args.only, _layout(args))
-    publish_markets(markets, Destination(spark, args.out))
+    publish_markets(markets, Destination(spark, args.out), compact=args.only is None)
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -151,6 +155,7 @@ def _add_refresh_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
     add("--data", help="folder of the stored input tables")
     add("--input", type=_pair, nargs="+", default=[], metavar="TABLE=PATH", help="tables elsewhere")
+    add("--online-sheets", action="store_true", help="take the estimates from the table sheet_rows")
     add("--csv", help="the estimation tool's output, instead of stored tables")
     add("--workbook", help="the workbook with the history and the mapping, to go with --csv")
     _add_workbook_options(parser)

@@ -10,7 +10,7 @@ from cellwave.layout import ESTIMATE_KEY, GROUP, measure_columns
 from cellwave.operators.catalog import append_cycle, catalog_entries, load_catalog, pair_measures
 from cellwave.operators.cells import add_cycle, family_totals, label_estimates
 from cellwave.operators.cleaning import null_non_finite
-from cellwave.plans.ingest.estimates import promote_header
+from cellwave.plans.ingest.estimates import inputs_from_sheets
 from cellwave.sinks.destination import Destination
 from cellwave.sources.tables import Tables
 from cellwave.workspace import materialize
@@ -42,9 +42,8 @@ def sheet_cell_summary(
 
     Sheets that are rejected or hold no data are listed in the destination's ``unused_sheets``.
     """
-    tables = Tables(spark, data_dir)
-    estimates = promote_header(spark, data_dir, destination)
-    summary = add_cycle(estimates, tables.history, tables.lists, cycle)
+    inputs = inputs_from_sheets(Tables(spark, data_dir), Destination(spark, destination))
+    summary = add_cycle(*inputs, cycle)
     return summary.selectExpr("row_no", "cellname", *GROUP, *map(quoted, cycle.measures))
 
 

@@ -20,45 +20,44 @@ from cellwave.workspace import materialize
 class RevisedEstimates:
     """The stored estimates of a cycle, into which revisions are merged as they are released.
 
-    A revised row remembers its revision, and a withdrawal stays as a hidden row. An older revision
-    therefore never displaces a newer one, in whatever portions and order they are merged.
+    A second table remembers the revision that stands for each key, withdrawals included. An older
+    revision therefore never displaces a newer one, in whatever portions and order they are merged.
     """
 
     def __init__(self, destination: Destination) -> None:
         self.table = destination.keyed("revised_estimates", ESTIMATE_KEY)
         self.keyless = destination.keyed("keyless_revisions", ["revision_id"])
+        self._applied = destination.keyed("applied_revisions", ESTIMATE_KEY)
 
     def start(self, estimates: DataFrame) -> None:
         """Store the estimates as delivered, in place of whatever the table held."""
-        unrevised = estimates.selectExpr(
-            "*",
-            "CAST(NULL AS BIGINT) AS revision_id",
-            "CAST(NULL AS TIMESTAMP_NTZ) AS revised_at",
-            "false AS withdrawn",
-        )
-        self.table.replace(unrevised)
+        if self._applied.exists():
+            self._applied.replace(self._applied.without_rows())
+        self.table.replace(estimates.selectExpr("*", "CAST(NULL AS BIGINT) AS revision_id"))
 
     def merge(self, revisions: DataFrame) -> None:
-        """Write the revisions that are newer than the stored ones; set keyless ones aside."""
-        stored = self.table.read()
-        applied = stored.where("revision_id IS NOT NULL").selectExpr(
-            *ESTIMATE_KEY, f"{RECENCY} AS applied"
-        )
-        newer = join_on(latest_revisions(revisions), applied, ESTIMATE_KEY).where(
-            f"applied IS NULL OR {RECENCY} > applied"
-        )
-        changes = stack(stored.limit(0), newer)
-        side_by_side(
-            self.table.spark,
-            [
-                partial(self.table.upsert, changes.select(stored.columns)),
-                partial(self.keyless.upsert, revisions.where(f"NOT ({HAS_KEY})").distinct()),
-            ]
+        """Write the revisions that are newer than the applied ones; set keyless ones aside.
+
+        Revisions are marked as applied last, so a merge that stopped is done again in full.
+        """
+        newer = latest_revisions(revisions)
+        if self._applied.exists():
+            applied = self._applied.read().selectExpr(*ESTIMATE_KEY, f"{RECENCY} AS applied")
+            compared = join_on(newer, applied, ESTIMATE_KEY)
+            newer = compared.where(f"applied IS NULL OR {RECENCY} > applied")
+        newer = materialize(newer, "new-revisions")
+        shape = self.table.without_rows()
+        kept = stack(shape, newer.where("NOT withdrawn")).select(shape.columns)
+        writes = (
+            partial(self.table.replace_keys, kept, newer.where("withdrawn")),
+            partial(self.keyless.upsert, revisions.where(f"NOT ({HAS_KEY})").distinct()),
         )
+        side_by_side(self.table.spark, writes)
+        self._applied.upsert(newer.select(*ESTIMATE_KEY, "revised_at", "revision_id"))
 
     def read(self) -> DataFrame:
         """The estimates as they stand; ``revision_id`` is null on untouched rows."""
-        return self.table.read().where("NOT withdrawn").drop("withdrawn")
+        return self.table.read()
 
 
 class RevisedTotals:

@@ -23,11 +23,14 @@ from cellwave.sources.tables import Tables
 from cellwave.workspace import materialize
 
 
-def publish_markets(markets: Markets, destination: Destination) -> dict[str, KeyedTable]:
+def publish_markets(
+    markets: Markets, destination: Destination, compact: bool = True
+) -> dict[str, KeyedTable]:
     """Replace the output of the given markets, and of no others.
 
     A skipped market keeps its last good output and is listed in ``skipped_markets`` until a run
     finds it sound. Each table changes at once or not at all, so a stopped run is simply repeated.
+    For a rerun of a few markets, turn ``compact`` off to spare the others' rows being rewritten.
     """
     sound = markets.sound()
     rows = materialize(markets.measured(), "market-rows")
@@ -42,6 +45,8 @@ def publish_markets(markets: Markets, destination: Destination) -> dict[str, Key
     stored = {name: destination.keyed(name, MARKET) for name in outputs}
     writes = (partial(stored[name].replace_keys, outputs[name], sound) for name in outputs)
     side_by_side(destination.spark, writes)
+    if compact:
+        side_by_side(destination.spark, (table.compact for table in stored.values()))
     warn_about("skipped_markets", markets.problems, stored["skipped_markets"].path)
     return stored
 
@@ -68,9 +73,13 @@ def market_dashboards(
     locations: Mapping[str, str] | None = None,
     only: Collection[int] | None = None,
 ) -> DataFrame:
-    """Run the whole job for all markets, or ``only`` for some; return the stored differences."""
+    """Run the whole job for all markets, or ``only`` for some; return the stored differences.
+
+    ``locations`` may point ``estimate_files`` and ``workbooks`` at plain folders of files.
+    """
     markets = Markets.prepare(Tables(spark, data_dir, locations), cycle, only)
-    return publish_markets(markets, Destination(spark, destination))["wave_deltas"].read()
+    stored = publish_markets(markets, Destination(spark, destination), compact=only is None)
+    return stored["wave_deltas"].read()
 
 
 def market_cell_long(

@@ -111,7 +111,8 @@ def market_cell_summary(
 ) -> DataFrame:
     """Every sound market's history rows with this cycle's totals, each by its own codes.
 
-    The other markets are listed with their problems in the destination's ``skipped_markets``.
+    The files come from the tables or the plain folders ``estimate_files`` and ``workbooks``. The
+    other markets are listed with their problems in the destination's ``skipped_markets``.
     """
     markets = Markets.prepare(Tables(spark, data_dir), cycle)
     Destination(spark, destination).report("skipped_markets", markets.problems)

@@ -183,8 +183,13 @@ class KeyedTable(SnapshotTable):
         self._store_changes(stack(kept, cleared), None)
 
     def compact(self) -> None:
-        """Fold the changes into a full version, which is faster to read."""
-        self.replace(self.read(), self._last_batch())
+        """Fold the changes, if there are any, into a full version, which is faster to read."""
+        if len(self._in_force()) > 1:
+            self.replace(self.read(), self._last_batch())
+
+    def without_rows(self) -> DataFrame:
+        """An empty table with this one's columns."""
+        return self._read(self._in_force()[-1:]).limit(0)
 
     def read(self) -> DataFrame:
         """The table's current rows."""

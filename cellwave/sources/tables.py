@@ -12,6 +12,7 @@ from cellwave.layout import ESTIMATE_COLUMNS, HISTORY_COLUMNS
 from cellwave.operators.cleaning import drop_empty_rows, trim_headers
 from cellwave.operators.reshape import stack
 from cellwave.parallel import side_by_side
+from cellwave.sinks.tables import SnapshotTable, open_table
 from cellwave.sources.folders import CSV_FILES, WORKBOOK_FILES, read_folder
 from cellwave.workspace import exists
 
@@ -45,6 +46,7 @@ class CycleInputs(NamedTuple):
 class Tables:
     """The tables ``<name>.parquet`` of a folder; ``locations`` points single tables elsewhere.
 
+    Such a location may be a table that another job keeps, like the revised estimates.
     ``estimate_files`` and ``workbooks`` may also be plain folders of CSV and XLSX files.
     """
 
@@ -75,6 +77,8 @@ class Tables:
             location = self.location(name)
             if name in _RAW_FILES and not location.endswith(".parquet"):
                 rows = read_folder(self.spark, location, _RAW_FILES[name])
+            elif name in self._locations and SnapshotTable(self.spark, location).exists():
+                rows = open_table(self.spark, location).read()
             else:
                 rows = trim_headers(self.spark.read.parquet(location))
             self._opened[name] = require_columns(rows, REQUIRED_COLUMNS[name], name)

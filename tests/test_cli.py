@@ -4,8 +4,10 @@ import pytest
 
 from cellwave import cli
 from cellwave.layout import ESTIMATE_HEADERS
+from cellwave.plain_sql import sql_for
 from tests.support import files
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, database
+from tests.support.tables import cell, estimate, mapping, numbered, revision, write_tables
 
 
 @pytest.fixture
@@ -58,6 +60,27 @@ def test_refresh_from_stored_tables(cellwave, sample_dir, destination, capsys):
     assert "region_table" in capsys.readouterr().out
 
 
+def test_refresh_from_online_sheets(cellwave, sample_dir, destination):
+    assert cellwave("refresh", "--cycle", "w8910", "--data", sample_dir, "--online-sheets") == 0
+    expected = database(sample_dir).sql(sql_for("sheet_cell_summary")).sum("w8910_ue_all")
+    published = destination.snapshot("region_table").read().selectExpr("sum(w8910_ue_all)")
+    assert_same_rows(published, expected.fetchall())
+
+
+def test_refresh_from_revised_estimates(cellwave, tmp_path, destination):
+    data_dir = write_tables(
+        tmp_path / "data",
+        outlet_estimates=[estimate(psu=psu, universe=psu) for psu in (1, 20, 300)],
+        estimate_revisions=[revision(1, 1, universe=5), revision(2, 1, psu=20, withdrawn=True)],
+        cell_history=numbered([cell()]),
+        **mapping(),
+    )
+    revised = f"outlet_estimates={destination.path('revised_estimates')}"
+    assert cellwave("run", "revision_upsert", "--data", data_dir) == 0
+    assert cellwave("refresh", "--cycle", "w8910", "--data", data_dir, "--input", revised) == 0
+    assert destination.snapshot("region_table").read().first().w8910_ue_all == 305
+
+
 def test_markets_from_folders(cellwave, raw, destination):
     inputs = ("--files", raw[0].parent, "--workbooks", raw[1].parent, *OWN_NAMES)
     assert cellwave("markets", "--cycle", "W10", *inputs) == 0

@@ -60,6 +60,7 @@ def test_files_are_read_from_a_folder_and_rejects_are_listed(spark, tmp_path, de
     folder.mkdir(parents=True)
     (folder / "wave 8.CSV").write_bytes(csv_bytes([csv_record(2.5, outlet="CAFÉ")]))
     (folder / "market_9_wave_8.csv").write_bytes(csv_bytes([], ESTIMATE_HEADERS[2:]))
+    (folder / "empty.csv").write_bytes(b"")
     (folder / "notes.txt").write_bytes(csv_bytes([csv_record(1)]))
 
     rows = scan_csv(spark, str(tmp_path), destination.folder)

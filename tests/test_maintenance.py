@@ -1,8 +1,11 @@
 from pathlib import Path
 
+import pytest
+
 from cellwave.plans import maintenance
 from cellwave.plans.dashboard import handler_totals
 from cellwave.plans.maintenance.revisions import RevisedEstimates, RevisedTotals
+from cellwave.sinks.tables import KeyedTable
 from cellwave.sources.tables import Tables
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.tables import cell, estimate, frame, mapping, numbered, revision, write_tables
@@ -84,7 +87,21 @@ def test_a_newer_revision_takes_back_the_effect_of_an_older_one(spark, tmp_path,
     assert_same_rows(totals.read(), [("North Urban Grocery", 1, 8)])
 
 
-def test_a_restart_takes_in_estimates_that_arrived_later(spark, tmp_path, destination):
-    maintenance.revision_upsert(spark, country(tmp_path / "a", estimate()), destination.folder)
-    later = country(tmp_path / "b", estimate(), estimate(psu=2))
-    assert maintenance.revision_upsert(spark, later, destination.folder, restart=True).count() == 2
+def test_a_restart_takes_in_later_estimates_and_revises_them_again(spark, tmp_path, destination):
+    revisions = [revision(1, day=1, universe=5)]
+    for units in ([1], [1, 2]):
+        estimates = [estimate(psu=psu) for psu in units]
+        folder = write_tables(tmp_path, outlet_estimates=estimates, estimate_revisions=revisions)
+        stored = maintenance.revision_upsert(spark, folder, destination.folder, restart=True)
+    assert_same_rows(stored.select("psu", "universe"), [(1, 5), (2, 10)])
+
+
+def test_a_stopped_merge_is_completed_by_the_next(spark, awkward_dir, destination, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(KeyedTable, "upsert", stop)
+        maintenance.revision_upsert(spark, awkward_dir, destination.folder)
+    result = maintenance.revision_upsert(spark, awkward_dir, destination.folder)
+    assert_matches_sql(result, "revision_upsert", awkward_dir)

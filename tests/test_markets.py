@@ -134,6 +134,7 @@ def test_a_stopped_run_is_completed_by_the_next(spark, tmp_path, destination, mo
     deltas = market_dashboards(spark, str(tmp_path), destination.folder)
 
     assert_same_rows(differences(deltas), [(1, 10)])
+    assert_same_rows(destination.snapshot("wave_deltas").read(), deltas)
     (wide,) = read_market_table(destination, "region_table", 1).collect()
     assert list(wide.asDict().items()) == [
         ("std_mbd", "North"),

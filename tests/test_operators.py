@@ -100,6 +100,15 @@ def test_salting_spreads_exact_copies_over_tasks(spark, as_if_large):
     assert sum(sizes) == 8000 and max(sizes) < 8000 / 3
 
 
+def test_rows_are_salted_as_before_once_shuffle_output_is_lost(spark, skewed, as_if_large):
+    lookup = spark.createDataFrame([("hot", 1)], "label string, found int")
+    tasks = join_salted(skewed.repartition("n"), lookup, ["label"]).select("n").rdd.glom()
+    before = list(map(sorted, tasks.collect()))
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert list(map(sorted, tasks.collect())) == before
+
+
 @pytest.mark.parametrize("by", [["label"], []])
 def test_running_sums_continue_across_ranges(skewed, skewed_values, as_if_large, by):
     expected = []
