@@ -54,6 +54,8 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _label_small_graph(edges: DataFrame) -> DataFrame:
+    """Finish in one task. The caller has counted the edges, so that task's size is bounded."""
+
     def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parent = {}
 

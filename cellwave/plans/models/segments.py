@@ -49,6 +49,7 @@ def segment_regions(
         .agg(*named(mean="sort_array(collect_list(struct(place, fraction))).fraction"))
     )
     squares = "zip_with(profile, mean, (own, typical) -> pow(own - typical, 2))"
+    # There is one mean for each segment, so the broadcast does not grow with the regions.
     return placed.join(F.broadcast(means), "segment_no").selectExpr(
         "std_mbd",
         "universe",

@@ -23,6 +23,7 @@ from cellwave.workspace import materialize
 HALF_SAY_UNITS = 10
 # The say of an imagined peer that did not move, which steadies small regions and rare types.
 STANDSTILL_SAY = 1.5
+# No peer counts as having grown by more than this factor.
 MAX_RATIO = 4
 # The synthetic estimate is never trusted to be closer than 5%.
 MIN_MODEL_VARIANCE = 0.05**2

@@ -33,6 +33,7 @@ def reconcile(estimates: DataFrame, history: DataFrame, lists: DataFrame) -> Dat
     delivered = estimates.groupBy(
         "governerate", "geo_code", "outtypenm", *named(psu_stratum=split_prefix("psu_stratum"))
     ).agg(*named(delivered=f"sum({AMOUNT})"))
+    # Under these lists every mapped estimate forms exactly one cell.
     once_each = lists.where("entry_label IS NOT NULL").selectExpr(
         "list_name", "entry_code", "'' AS entry_label"
     )

@@ -32,27 +32,37 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})"?+(.*+)'
+# A line as far as the next line feed outside quotes, without telling its fields apart.
+_LINE = rf'(?:[^"\n]++|(?<![^,\r\n])"{_INSIDE_QUOTES}"?+|")*+\n?+'
 
+LINES_PER_CHUNK = 5_000
+
+_FILE = ("file_id", "market_id")
 _TEXT = f"decode(file_bytes, '{ENCODING}')"
 
 
-def file_estimates(files: DataFrame, keep: Sequence[str] = ("file_id", "market_id")) -> DataFrame:
-    """One typed row per record of each ``file_bytes`` that has all the estimate headers."""
-    accepted = locate_estimate_columns(_with_header(spread(files, "file_id")))
-    records = accepted.selectExpr(
-        *keep,
-        "positions",
-        f"posexplode(regexp_extract_all({_TEXT}, {literal(_RECORD)}, 0)) AS (place, record)",
+def file_estimates(files: DataFrame) -> DataFrame:
+    """One typed row per record of each ``file_bytes`` that has all the estimate headers.
+
+    A file is first cut into chunks of whole records, which is cheap. The chunks are then spread, so
+    that one very large file is parsed by many tasks.
+    """
+    chunk = rf"(?=[^\r\n])(?:{_LINE}){{1,{LINES_PER_CHUNK}}}+"
+    chunks = locate_estimate_columns(_with_header(files)).selectExpr(
+        *_FILE, "positions", f"{_matches(_TEXT, chunk)} AS (chunk_no, chunk)"
+    )
+    rows = (
+        spread(chunks, "file_id", "chunk_no")
+        .selectExpr("*", f"{_matches('chunk', _RECORD)} AS (record_no, record)")
+        .where("chunk_no + record_no > 0")
+        .select(*_FILE, "positions", *named(cells=_fields("record")))
     )
-    rows = records.where("place > 0").select(*keep, "positions", *named(cells=_fields("record")))
-    return pick_estimates(rows, keep, NULL_TOKENS)
+    return pick_estimates(rows, _FILE, NULL_TOKENS)
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """The files that lack an estimate header, with the reason."""
-    checked = _with_header(files).select(
-        "file_id", "market_id", "file_name", *named(reason=header_fault("header"))
-    )
+    checked = _with_header(files).select(*_FILE, "file_name", *named(reason=header_fault("header")))
     return checked.where("reason IS NOT NULL")
 
 
@@ -82,10 +92,16 @@ def read_tool_output(
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    first = files.selectExpr("*", f"regexp_extract({_TEXT}, {literal(_RECORD)}, 0) AS _first")
+    # The generator keeps the optimizer from decoding the file anew for each use of its header.
+    record = f"explode(array(regexp_extract({_TEXT}, {literal(_RECORD)}, 0)))"
+    first = files.select("*", *named(_first=record))
     return first.select(*files.columns, *named(header=header_names(_fields("_first"))))
 
 
+def _matches(text: str, pattern: str) -> str:
+    return f"posexplode(regexp_extract_all({text}, {literal(pattern)}, 0))"
+
+
 def _fields(record: str) -> str:
     """The fields of a record. Most records have no quotes and are simply split."""
     inside, after = (f"regexp_extract(field, {literal(_QUOTED_FIELD)}, {n})" for n in (1, 2))

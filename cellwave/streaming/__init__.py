@@ -1,8 +1,8 @@
 """Tables that are kept current while a cycle's deliveries stream in.
 
-Each job comes as a function that starts a streaming query, and as a named query that works through
-everything that has arrived, stops, and returns the stored result. Progress is kept in the
-destination, so the next start resumes there without losing or doubling a row.
+Each named query works through everything that has arrived, stops, and returns the stored result;
+given a ``Pace`` with an interval, it keeps running instead. Progress is kept in the destination, so
+the next start resumes there without losing or doubling a row.
 
 Deliveries may be weeks late and still have to count, so no job sets a watermark. State is bounded
 by the cycle instead: each cycle gets a destination of its own.

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cellwave.sinks.destination import Destination
 from cellwave.sources.folders import BINARY_FILE_SCHEMA, CSV_FILES, describe_files, folder_options
 from cellwave.sources.tables import Tables
+from cellwave.workspace import is_file
 
 _ESTIMATE = (
     "psu bigint, psu_stratum string, geo_code string, governerate string, outlettype int, "
@@ -59,9 +60,11 @@ def read_stream(tables: Tables, name: str, pace: Pace = CATCH_UP) -> DataFrame:
     if name == "estimate_files" and not location.endswith(".parquet"):
         options = folder_options(CSV_FILES)
         return describe_files(reader.load(location, "binaryFile", BINARY_FILE_SCHEMA, **options))
-    # Spark only streams from a single file if it is given as a pattern, which suits a folder too.
-    parent, slash, last = location.rpartition("/")
-    return reader.schema(SCHEMAS[name]).parquet(f"{parent}{slash}{{{last}}}")
+    if is_file(spark, location):
+        # Spark only streams from a single file if it is given as a pattern.
+        parent, slash, file_name = location.rpartition("/")
+        location = f"{parent}{slash}{{{file_name}}}"
+    return reader.schema(SCHEMAS[name]).parquet(location)
 
 
 def start_stream(

@@ -73,7 +73,7 @@ def keep_overview(
         if table.exists():
             rows = stack(rows, table.read().selectExpr(*GROUP, quoted(cycle.total)))
         with held(sum_measures(rows, GROUP, measures)) as groups:
-            table.replace(_compare_groups(groups, *measures), batch_id)
+            table.replace(_compare_groups(groups, *measures).hint("rebalance"), batch_id)
 
     return start_stream(inputs.estimates.select(*_TOTALLED), OVERVIEW, add_batch, destination, pace)
 

@@ -34,10 +34,12 @@ def test_all_files_read_as_a_plain_csv_reader_reads_them(spark, request, data):
 
 
 # The bodies are deliberately malformed: stray quotes, open quotes and mixed line ends.
+@pytest.mark.parametrize("lines_per_chunk", [1, 3, 5000])
 @settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.text(',,""\r\n\\ é1.', max_size=60), min_size=60, max_size=60))
-def test_any_text_below_the_header_is_cut_like_a_plain_csv_reader_cuts_it(spark, bodies):
-    header = csv_bytes([])
+def test_any_text_is_cut_as_a_plain_csv_reader_cuts_it(spark, monkeypatch, lines_per_chunk, bodies):
+    monkeypatch.setattr("cellwave.sources.csv_files.LINES_PER_CHUNK", lines_per_chunk)
+    header = b"\r\n\n" + csv_bytes([])
     files = [delivered(n, 1, header + body.encode("latin-1")) for n, body in enumerate(bodies)]
     assert_same_rows(file_estimates(frame(spark, "estimate_files", files)), expected_rows(files))
 

@@ -114,6 +114,13 @@ def test_ingest_watches_a_folder_of_csv_files(spark, tmp_path, destination):
     assert_same_rows(tally, [(1, 2, 1, 0, 2, 4), (2, 1, 1, 0, 2, 4)])
 
 
+def test_a_stream_reads_a_table_that_is_partitioned_by_wave(spark, sample_dir, tmp_path):
+    estimates = Tables(spark, sample_dir).estimates
+    estimates.write.partitionBy("wave").parquet(str(tmp_path / "outlet_estimates.parquet"))
+    result = stream_distinct_estimates(spark, str(tmp_path))
+    assert_matches_sql(result, "stream_distinct_estimates", sample_dir)
+
+
 def test_state_can_be_kept_in_rocksdb(spark, awkward_dir):
     provider = "spark.sql.streaming.stateStore.providerClass"
     with setting(spark, provider, DEFAULTS[provider]):
