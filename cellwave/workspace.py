@@ -8,17 +8,43 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, now, and return a table that reads the result."""
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            file_system, path = _locate(table.sparkSession, folder)
+            file_system.delete(path, True)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each job's shuffle files as it ends, for steps that store their results."""
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -58,7 +84,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @functools.lru_cache(maxsize=16)
 def _run_folder(spark: SparkSession, shared: str) -> str:
-    """Create a folder of this run's own, the only thing that the library ever removes."""
+    """Create a folder of this run's own. The library never removes anything outside it."""
     folder = f"{shared}/cellwave-{uuid.uuid4().hex}"
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
