@@ -79,11 +79,13 @@ def align_chain(
 ) -> Iterator[Match]:
     """The passages along a chain that have the ``similarity`` and at least ``matched`` words right.
 
-    The gaps are aligned first. A part of the chain that needs too many edits is split at its
-    worst gaps; any other is extended at both ends.
+    Matches that came from a clash of seed hashes are dropped, and the gaps are aligned. A part of
+    the chain that needs too many edits is split at its worst gaps; any other is extended at both
+    ends.
     """
+    chain = [m for m in chain if text(m.start, m.end) == source(m.source_start, m.source_end)]
     gaps = [_gap_edits(left, right, text, source) for left, right in pairwise(chain)]
-    parts = [(0, len(chain) - 1)]
+    parts = [(0, len(chain) - 1)] if chain else []
     while parts:
         low, high = parts.pop()
         first, last, inner = chain[low], chain[high], gaps[low:high]

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellwave.functions import literal
 from cellwave.llm.bpe import encode_texts
+from cellwave.llm.embeddings import embedding_groups
+from cellwave.llm.license_catalog import standard_catalog
+from cellwave.llm.licenses import scan_licenses
 from cellwave.llm.mixing import Level, Mixture, draw_mixture, lookup
 from cellwave.llm.passages import report_passages
+from cellwave.llm.quality_model import Training, fit_quality_model, score_quality
 from cellwave.llm.quality_rules import judge_documents
 from cellwave.llm.rows import read_table
 from cellwave.llm.simhash import simhash_groups
+from cellwave.llm.templates import extract_main_text
 from cellwave.llm.vocabulary import Vocabulary, load_vocabulary
 
 # The domain of each curated source. Any other source counts as web text.
@@ -39,11 +44,31 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash_groups(read_table(spark, data_dir, "documents"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, by a model that saw no label of the held-out fifth."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = "crc32(string(doc_id)) % 5 <=> 0"
+    model = fit_quality_model(docs, labels.where(f"NOT ({held_out})"), Training(("n_chars",)))
+    return score_quality(docs, model).selectExpr(
+        "doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.3D) AS predicted"
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of close neighbours and its group of near duplicates."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws that bring domains, languages and sources to their target weights."""
     return draw_mixture(read_table(spark, data_dir, "documents"), TRAINING_MIXTURE)
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's article, without the template of its host."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the decoded text."""
     docs = read_table(spark, data_dir, "documents")
@@ -64,3 +89,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the rules calibrated for its language keep it."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return judge_documents(docs, labels)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's canonical digest, and the known licences that it is or that it carries."""
+    return scan_licenses(read_table(spark, data_dir, "documents"), standard_catalog(spark))
