@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
@@ -47,14 +48,15 @@ class Layout:
         page = parse_page(source)
         self.elements, self.blocks = page.elements, page.blocks
         self.labels, self.roles, self.containers, self.articles = ["body"], [1], [0], [0]
-        marked, siblings = [False], Counter()
+        marked, self.siblings = [False], Counter()
         for number, element in enumerate(self.elements[1:], start=1):
             parent, tag, _ = element
             label, is_furniture = _describe(element, in_article=self.articles[parent] > 0)
             # Paragraphs share one role, but containers that look alike are told apart by order.
-            siblings[parent, label] += tag in CONTAINERS
+            self.siblings[parent, label] += tag in CONTAINERS
+            step = f"<{label} {self.siblings[parent, label]}"
             self.labels.append(label)
-            self.roles.append(_token(f"<{label} {siblings[parent, label]}", self.roles[parent]))
+            self.roles.append(_token(step, self.roles[parent]))
             self.containers.append(number if tag in CONTAINERS else self.containers[parent])
             self.articles.append(number if tag in ("article", "main") else self.articles[parent])
             marked.append(is_furniture)
@@ -113,33 +115,34 @@ class Layout:
         return [text for at, text, _ in blocks if inside[at]]
 
     def _extent(self, slot: int, headlines: list[int]) -> list[bool]:
-        """The slot, the further parts of its article, and the way up to its headline."""
-        above = self._ancestors(slot)
-        if self.elements[self.articles[slot]].tag == "article":
-            top = self.articles[slot]
-        else:
-            top = next(at for at in above if not self._is_part(at))
-        inside = self._below([at == top for at in range(len(self.elements))])
-        earlier = [at for at in headlines if at < top]
-        if not earlier or any(inside[at] for at in headlines):
-            return inside
-        around = set(self._ancestors(earlier[-1]))
-        level = next(level for level, at in enumerate(above) if at in around)
-        shared, body = above[level], self.labels[above[level - 1]]
-        parts = [
-            at in (top, earlier[-1])
-            or (0 < parent == shared and (tag not in CONTAINERS or self.labels[at] == body))
-            for at, (parent, tag, _) in enumerate(self.elements)
-        ]
-        return self._below(parts)
+        """The slot with its further parts, and the prose on the way up to its headline."""
+        numbers = range(len(self.elements))
+        is_article = self.elements[self.articles[slot]].tag == "article"
+        above = self._ancestors(self.articles[slot] if is_article else slot)
+        level = next(level for level, at in enumerate(above) if not self._is_part(at))
+        within = self._below([at == above[level] for at in numbers])
+        chosen = {above[0]}
+        earlier = [at for at in headlines if at < above[0]]
+        if earlier and not any(within[at] for at in headlines if at > above[0]):
+            chosen.add(earlier[-1])
+            around = set(self._ancestors(earlier[-1]))
+            level = max(level, next(level for level, at in enumerate(above) if at in around))
+        # Each element on the way, with the label of the child that leads to the slot.
+        way = {outer: self.labels[inner] for inner, outer in pairwise(above[: level + 1])}
+        for at, (parent, tag, _) in enumerate(self.elements):
+            if at and parent in way and at not in way:
+                beside = parent > 0 and tag not in CONTAINERS
+                alike = self.labels[at] == way[parent] and self._has_name(at)
+                if beside or alike:
+                    chosen.add(at)
+        return self._below([at in chosen for at in numbers])
 
     def _is_part(self, at: int) -> bool:
         """Whether an element is a piece of a larger text: one of several with the same name."""
-        parent, tag, _ = self.elements[at]
-        if at == 0 or self.labels[at] == tag != "section":
-            return False
-        alike = zip(self.elements, self.labels)
-        return sum(one.parent == parent and label == self.labels[at] for one, label in alike) > 1
+        return self._has_name(at) and self.siblings[self.elements[at].parent, self.labels[at]] > 1
+
+    def _has_name(self, at: int) -> bool:
+        return self.labels[at] != self.elements[at].tag or self.labels[at] == "section"
 
     def _is_menu(self, at: int, template: Template) -> bool:
         if self.roles[at] in template.menus:

@@ -173,12 +173,20 @@ def _nest_classes(tokens: dict[int, dict]) -> dict[int, int | None]:
     members = defaultdict(list)
     for token in tokens.values():
         members[token["class_id"]].append(token)
+
+    def is_topmost(token: dict) -> bool:
+        above = tokens.get(token["parent"])
+        while above and above["class_id"] != token["class_id"]:
+            above = tokens.get(above["parent"])
+        return above is None
+
     around, valid = {}, set()
     for class_id, own in members.items():
-        parents = {tokens[token["parent"]]["class_id"] for token in own if token["parent"]}
-        around[class_id] = min(parents - {class_id}, default=None)
+        tops = [token for token in own if token["parent"] and is_topmost(token)]
+        holders = {tokens[token["parent"]]["class_id"] for token in tops}
+        around[class_id] = min(holders, default=None)
         has_markup = any(token["kind"] != "text" for token in own)
-        if own[0]["ordered"] and has_markup and len(parents - {class_id}) <= 1:
+        if own[0]["ordered"] and has_markup and len(holders) <= 1:
             valid.add(class_id)
     return {class_id: around[class_id] if around[class_id] in valid else None for class_id in valid}
 
