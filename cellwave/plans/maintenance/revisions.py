@@ -1,10 +1,11 @@
 """Carrying corrections, additions and withdrawals into stored estimates and stored totals."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwave.functions import AMOUNT, named
+from cellwave.functions import AMOUNT, literal, named
 from cellwave.layout import ESTIMATE_COLUMNS, ESTIMATE_KEY, ESTIMATE_NUMBERS
 from cellwave.operators.cells import sum_by_cell
 from cellwave.operators.cleaning import null_non_finite
@@ -13,6 +14,7 @@ from cellwave.operators.reshape import stack
 from cellwave.operators.revisions import HAS_KEY, RECENCY, latest_revisions
 from cellwave.parallel import side_by_side
 from cellwave.sinks.destination import Destination
+from cellwave.sinks.tables import KeyedTable, SnapshotTable
 from cellwave.sources.tables import Tables
 from cellwave.workspace import materialize
 
@@ -119,12 +121,12 @@ def revision_upsert(
 ) -> DataFrame:
     """Apply corrections, additions and withdrawals to the stored estimates, and return them.
 
-    The delivered estimates are stored on the first run. If they have changed since, ``restart``.
+    The delivered estimates are stored anew whenever their files have changed, or on ``restart``.
     """
-    tables = Tables(spark, data_dir)
-    stored = RevisedEstimates(Destination(spark, destination))
-    if restart or not stored.table.exists():
-        stored.start(tables.estimates)
+    tables, output = Tables(spark, data_dir), Destination(spark, destination)
+    stored = RevisedEstimates(output)
+    start = partial(stored.start, tables.estimates)
+    _start_if_stale(start, stored.table, tables.fingerprint("outlet_estimates"), restart)
     stored.merge(tables.read("estimate_revisions"))
     codes = ("geo_code", "psu_stratum", "outtypenm")
     return null_non_finite(
@@ -137,11 +139,23 @@ def revision_refresh(
 ) -> DataFrame:
     """Bring the stored cell totals up to date after corrections; list the cells that changed.
 
-    The totals as delivered are stored on the first run. If the estimates or the lists have changed
-    since, ``restart``.
+    The totals as delivered are stored anew whenever the files of the estimates or the lists have
+    changed, or on ``restart``.
     """
     tables = Tables(spark, data_dir)
     totals = RevisedTotals(Destination(spark, destination), *tables.coded_estimates)
-    if restart or not totals.table.exists():
-        totals.start()
+    fingerprint = tables.fingerprint("outlet_estimates", "geo_map", "map_sheet")
+    _start_if_stale(totals.start, totals.table, fingerprint, restart)
     return totals.refresh(tables.read("estimate_revisions"))
+
+
+def _start_if_stale(
+    start: Callable[[], None], table: KeyedTable, fingerprint: str, restart: bool
+) -> None:
+    """The fingerprint is stored last, so a start that stopped half way is made again."""
+    basis = SnapshotTable(table.spark, f"{table.path}/_inputs")
+    is_current = table.exists() and basis.exists() and basis.read().first()[0] == fingerprint
+    if restart or not is_current:
+        start()
+        one_row = table.spark.range(1, numPartitions=1)
+        basis.replace(one_row.select(*named(fingerprint=literal(fingerprint))))

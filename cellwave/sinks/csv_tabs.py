@@ -1,9 +1,10 @@
 """Text tabs for spreadsheets: UTF-8 CSV files whose names give the order of their rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellwave.functions import named
-from cellwave.sinks.tables import SnapshotTable
+from cellwave.sinks.published import PublishedTable
 
 # Each file starts with the header and fits on one spreadsheet tab.
 RECORDS_PER_FILE = 1_000_000
@@ -25,7 +26,7 @@ _DIALECT = {
 }
 
 
-class CsvTab(SnapshotTable):
+class CsvTab(PublishedTable):
     """A table stored as text: untrimmed, unrounded, with null as an empty field.
 
     Sort the rows before ``replace`` to give the tab an order. Spark then writes consecutive ranges
@@ -46,19 +47,17 @@ class CsvTab(SnapshotTable):
 def number_lines(records: DataFrame) -> DataFrame:
     """Swap the location of each record for ``line_no``, its place in its ``tab`` after the header.
 
-    A file has a bounded length and is read in order by one task, so its records are numbered in a
-    window. The lengths of the files before it are then added.
+    A file is read in order by one task, so its records arrive under consecutive numbers. Only an
+    offset for each file is shuffled and broadcast, which is less than Spark's own list of them.
     """
     in_order = f"PARTITION BY tab ORDER BY {_TASK}, {_FILE_OF_TASK} ROWS UNBOUNDED PRECEDING"
     offsets = (
         records.groupBy("tab", "_file")
-        .agg(*named(n="count(*)"))
-        .selectExpr("tab", "_file", f"sum(n) OVER ({in_order}) - n AS _before")
+        .agg(*named(n="count(*)", first="min(_arrival)"))
+        .selectExpr("tab", "_file", f"sum(n) OVER ({in_order}) - n - first AS _offset")
     )
-    place = "row_number() OVER (PARTITION BY tab, _file ORDER BY _arrival) AS _place"
     return (
-        records.selectExpr("*", place)
-        .join(offsets, ["tab", "_file"])
-        .selectExpr("*", "1 + _before + _place AS line_no")
-        .drop(*LOCATION, "_before", "_place")
+        records.join(F.broadcast(offsets), ["tab", "_file"])
+        .selectExpr("*", "2 + _offset + _arrival AS line_no")
+        .drop(*LOCATION, "_offset")
     )

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellwave.parallel import side_by_side
 from cellwave.sinks.csv_tabs import CsvTab
-from cellwave.sinks.tables import AppendTable, KeyedTable, SnapshotTable
+from cellwave.sinks.published import PublishedTable
+from cellwave.sinks.tables import AppendTable, KeyedTable
 from cellwave.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -31,11 +32,11 @@ class Destination:
         """Where ``name`` is kept."""
         return f"{self.folder}/{name}"
 
-    def snapshot(self, name: str, file_format: str = "parquet") -> SnapshotTable:
-        """The table ``name``, which is replaced as a whole."""
+    def snapshot(self, name: str, file_format: str = "parquet") -> PublishedTable:
+        """The table ``name``, which is replaced as a whole at a fixed address."""
         if file_format == "csv":
             return self.tab(name)
-        return SnapshotTable(self.spark, self.path(name), file_format)
+        return PublishedTable(self.spark, self.path(name), file_format)
 
     def tab(self, name: str) -> CsvTab:
         """The CSV tab ``name``."""

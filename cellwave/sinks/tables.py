@@ -7,8 +7,10 @@ A table takes one writer at a time.
 """
 
 import logging
+import operator
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,20 +21,30 @@ from cellwave.errors import InputError
 from cellwave.functions import named
 from cellwave.operators.joins import join_lookup
 from cellwave.operators.reshape import stack
-from cellwave.workspace import exists, list_backwards
+from cellwave.operators.sizing import is_small
+from cellwave.workspace import exists, list_backwards, materialize
 
 log = logging.getLogger(__name__)
 
-_FOLDER = re.compile(r"(\d{8})-(full|changes|added)(?:-batch(\d+))?")
+BATCHES_PER_MERGE = 16
+
+_FOLDER = re.compile(r"(\d{8})-(full|changes|added|since\d+)(?:-batch(\d+))?")
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-class _Version(NamedTuple):
+class Version(NamedTuple):
+    """One numbered folder of a table."""
+
     number: int
     kind: str
     batch_id: int | None
     path: str
 
+    @property
+    def first_batch(self) -> int | None:
+        """The earliest batch of a stream that the folder holds."""
+        return int(self.kind.removeprefix("since")) if "since" in self.kind else self.batch_id
+
 
 class _Table:
     def __init__(
@@ -43,7 +55,7 @@ class _Table:
         options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
-        self.path = path
+        self.path = self._versions_folder = path
         self._format = file_format
         self._options = dict(options or {})
         self._last_written: dict[str, StructType] = {}
@@ -66,17 +78,20 @@ class _Table:
         newest = max(current)
         return [v.path for v in self._versions() if v < newest and v not in current]
 
-    def _versions(self) -> Iterator[_Version]:
+    def _versions(self) -> Iterator[Version]:
         """All version folders, newest first."""
-        for name in list_backwards(self.spark, self.path):
-            if match := _FOLDER.fullmatch(name):
-                batch_id = int(match[3]) if match[3] else None
-                yield _Version(int(match[1]), match[2], batch_id, f"{self.path}/{name}")
+        for name in list_backwards(self.spark, self._versions_folder):
+            yield from self._version_named(name, f"{self._versions_folder}/{name}")
 
-    def _complete(self) -> Iterator[_Version]:
+    @staticmethod
+    def _version_named(name: str, path: str) -> Iterator[Version]:
+        if match := _FOLDER.fullmatch(name):
+            yield Version(int(match[1]), match[2], int(match[3]) if match[3] else None, path)
+
+    def _complete(self) -> Iterator[Version]:
         return (v for v in self._versions() if exists(self.spark, f"{v.path}/_SUCCESS"))
 
-    def _in_force(self) -> list[_Version]:
+    def _in_force(self) -> list[Version]:
         """The complete versions back to the latest full one, newest first."""
         versions = []
         for version in self._complete():
@@ -99,25 +114,30 @@ class _Table:
         if batch_id is not None and batch_id < (self._last_batch() or 0):
             raise InputError(f"{self.path} is ahead of its stream, whose progress has been lost")
         batch = "" if batch_id is None else f"-batch{batch_id}"
-        path = f"{self.path}/{self._next_number():08d}-{kind}{batch}"
+        path = f"{self._versions_folder}/{self._next_number():08d}-{kind}{batch}"
         rows.write.save(path, self._format, partitionBy=folders, **self._options, **_WRITE_MARKER)
         self._last_written = {path: rows.schema}
         log.info("stored %s", path)
 
-    def _read(self, versions: Sequence[_Version], schema: StructType | None = None) -> DataFrame:
+    def _read(self, versions: Sequence[Version], schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.format(self._format).options(**self._options)
         schema = schema or self._last_written.get(versions[0].path)
         return reader.load([version.path for version in versions], schema=schema)
 
 
 class AppendTable(_Table):
-    """A table that a stream extends batch by batch."""
+    """A table that a stream extends batch by batch.
+
+    Every 16 batches are merged into one folder, every 16 such folders again, and so on. A reader
+    thus opens few folders, and a row is rewritten only a few times.
+    """
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch. A batch that is delivered again replaces its earlier rows.
 
         It must not be skipped instead: a stream only rebuilds its state by running the batch.
         """
+        self._merge_before(batch_id)
         self._write(rows, "added", batch_id)
 
     def read(self) -> DataFrame:
@@ -128,9 +148,24 @@ class AppendTable(_Table):
         """The rows that one stored batch added."""
         return self._read([next(v for v in self._complete() if v.batch_id == batch_id)])
 
-    def _in_force(self) -> list[_Version]:
-        last_attempts = {version.batch_id: version for version in reversed(super()._in_force())}
-        return sorted(last_attempts.values(), reverse=True)
+    def _in_force(self) -> list[Version]:
+        versions = []
+        for version in self._versions():
+            covered = versions and version.batch_id >= versions[-1].first_batch
+            if not covered and exists(self.spark, f"{version.path}/_SUCCESS"):
+                versions.append(version)
+                if version.first_batch == 0:
+                    break
+        return versions or super()._in_force()
+
+    def _merge_before(self, batch_id: int) -> None:
+        """Only batches that cannot be delivered again are merged."""
+        span = 1
+        while batch_id and batch_id % (span * BATCHES_PER_MERGE) == 0:
+            span *= BATCHES_PER_MERGE
+        if span > 1 and self._last_batch() == batch_id - 1:
+            recent = [v for v in self._in_force() if v.batch_id >= batch_id - span]
+            self._write(self._read(recent), f"since{recent[-1].first_batch}", batch_id - 1)
 
 
 class SnapshotTable(_Table):
@@ -148,7 +183,7 @@ class SnapshotTable(_Table):
         """The folder with the current rows, which any tool can read as plain files."""
         return self._current().path
 
-    def _current(self) -> _Version:
+    def _current(self) -> Version:
         newest = self._in_force()[0]
         if newest.kind != "full":
             raise InputError(f"{self.path} has been changed in part since its last full version")
@@ -199,11 +234,17 @@ class KeyedTable(SnapshotTable):
         changes = self._read(changed)
         base = self._read([full], changes.drop("_version", "_removed").schema)
         newest = changes.groupBy(*self.key).agg(*named(_version="max(_version)"))
-        untouched = join_lookup(base, newest.drop("_version"), self.key, "anti", match_nulls=True)
+        if not is_small(newest):
+            # Many changed rows may have few keys, and then the unchanged rows need no shuffle.
+            newest = materialize(newest, "changed-keys")
+        untouched = self._without_keys(base, newest.drop("_version"))
         if len(changed) > 1:
             changes = join_lookup(changes, newest, newest.columns, "semi", match_nulls=True)
         return untouched.unionByName(changes.where("NOT _removed").drop("_version", "_removed"))
 
+    def _without_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return join_lookup(rows, keys, self.key, "anti", match_nulls=True)
+
     def _store_changes(self, changes: DataFrame, batch_id: int | None) -> None:
         if not self.exists():
             self.replace(changes.where("NOT _removed").drop("_removed"), batch_id)
@@ -228,19 +269,14 @@ class PartitionedTable(KeyedTable):
         """Make ``rows`` the table's only content."""
         self._write(rows, "full", batch_id, folders=self.key)
 
-    def _read(self, versions: Sequence[_Version], schema: StructType | None = None) -> DataFrame:
+    def _without_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The keys are no more than the folders, so a filter can prune those of changed ones."""
+        for key in keys.collect():
+            same = (F.col(name).eqNullSafe(value) for name, value in zip(self.key, key))
+            rows = rows.where(~reduce(operator.and_, same))
+        return rows
+
+    def _read(self, versions: Sequence[Version], schema: StructType | None = None) -> DataFrame:
         if versions[0].kind != "full":
             return super()._read(versions, schema)
         return super()._read(versions, self._columns).select(self._columns.names)
-
-
-def open_table(spark: SparkSession, path: str) -> AppendTable | SnapshotTable:
-    """Any stored Parquet table, for a reader who does not know how it is kept."""
-    table = SnapshotTable(spark, path)
-    newest = table._in_force()[0]
-    if newest.kind == "added":
-        return AppendTable(spark, path)
-    if newest.kind == "changes":
-        key = spark.read.parquet(newest.path).schema["_version"].metadata["key"]
-        return KeyedTable(spark, path, key)
-    return table

@@ -12,7 +12,7 @@ from cellwave.layout import ESTIMATE_COLUMNS, HISTORY_COLUMNS
 from cellwave.operators.cleaning import drop_empty_rows, trim_headers
 from cellwave.operators.reshape import stack
 from cellwave.parallel import side_by_side
-from cellwave.sinks.tables import SnapshotTable, open_table
+from cellwave.sinks.published import PublishedTable, open_table
 from cellwave.sources.folders import CSV_FILES, WORKBOOK_FILES, read_folder
 from cellwave.workspace import exists
 
@@ -77,7 +77,7 @@ class Tables:
             location = self.location(name)
             if name in _RAW_FILES and not location.endswith(".parquet"):
                 rows = read_folder(self.spark, location, _RAW_FILES[name])
-            elif name in self._locations and SnapshotTable(self.spark, location).exists():
+            elif name in self._locations and PublishedTable(self.spark, location).exists():
                 rows = open_table(self.spark, location).read()
             else:
                 rows = trim_headers(self.spark.read.parquet(location))
@@ -88,6 +88,13 @@ class Tables:
         """Open several tables, listing their files side by side."""
         return side_by_side(self.spark, (partial(self.read, name) for name in names))
 
+    def fingerprint(self, *names: str) -> str:
+        """A digest of the names, sizes and times of the tables' files, none of which is read."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([self.location(name) for name in names])
+        digest = "CAST(xxhash64(path, length, modificationTime) AS DECIMAL(28))"
+        return files.selectExpr(f"concat_ws(':', count(*), sum({digest}))").first()[0]
+
     @property
     def estimates(self) -> DataFrame:
         """The estimation tool's output."""

@@ -32,8 +32,7 @@ def release(*tables: DataFrame) -> None:
     """Free results of ``materialize`` that nothing will read again. Other tables are left alone."""
     for table in tables:
         if folder := _folders.pop(table, None):
-            file_system, path = _locate(table.sparkSession, folder)
-            file_system.delete(path, True)
+            remove_own_folder(table.sparkSession, folder)
 
 
 @contextmanager
@@ -52,9 +51,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
-def list_backwards(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in ``folder`` in descending order; none if the folder does not exist."""
-    file_system, pattern = _locate(spark, f"{folder}/*")
+def list_backwards(spark: SparkSession, folder: str, names: str = "*") -> Iterator[str]:
+    """The matching ``names`` in ``folder`` in descending order; none if it does not exist."""
+    file_system, pattern = _locate(spark, f"{folder}/{names}")
     in_order = file_system.globStatus(pattern)
     return (entry.getPath().getName() for entry in reversed(in_order))
 
@@ -71,6 +70,26 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file."""
+    file_system, path = _locate(spark, location)
+    file_system.create(path, False).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new, unused path."""
+    file_system, path = _locate(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(_locate(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder, which the caller must have created in this run."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -84,7 +103,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @functools.lru_cache(maxsize=16)
 def _run_folder(spark: SparkSession, shared: str) -> str:
-    """Create a folder of this run's own. The library never removes anything outside it."""
+    """Create a folder of this run's own, which is removed when the run ends."""
     folder = f"{shared}/cellwave-{uuid.uuid4().hex}"
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)

@@ -8,6 +8,7 @@ from cellwave.plans.maintenance.revisions import RevisedEstimates, RevisedTotals
 from cellwave.sinks.tables import KeyedTable
 from cellwave.sources.tables import Tables
 from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.session import plan_of
 from tests.support.tables import cell, estimate, frame, mapping, numbered, revision, write_tables
 
 
@@ -37,6 +38,8 @@ def test_a_backfill_replaces_only_the_chosen_waves(spark, tmp_path, destination)
     maintenance.wave_backfill(spark, first, destination.folder)
     stored = maintenance.wave_backfill(spark, second, destination.folder, only=[9, 10, None])
     assert_same_rows(stored.select("wave", "ue_all"), [(8, 1), (9, 2), (None, 2)])
+    assert "Exchange" not in plan_of(stored)
+    assert "PartitionFilters: [NOT (wave" in plan_of(stored).replace("isnotnull", "NOT ")
 
 
 def test_revisions_may_be_merged_in_any_order_and_twice(spark, awkward_dir, destination):
@@ -87,13 +90,18 @@ def test_a_newer_revision_takes_back_the_effect_of_an_older_one(spark, tmp_path,
     assert_same_rows(totals.read(), [("North Urban Grocery", 1, 8)])
 
 
-def test_a_restart_takes_in_later_estimates_and_revises_them_again(spark, tmp_path, destination):
+def test_later_estimates_are_taken_in_and_revised_again(spark, tmp_path, destination):
     revisions = [revision(1, day=1, universe=5)]
     for units in ([1], [1, 2]):
         estimates = [estimate(psu=psu) for psu in units]
-        folder = write_tables(tmp_path, outlet_estimates=estimates, estimate_revisions=revisions)
-        stored = maintenance.revision_upsert(spark, folder, destination.folder, restart=True)
+        tables = mapping() | {"outlet_estimates": estimates, "estimate_revisions": revisions}
+        folder = write_tables(tmp_path, **tables)
+        stored = maintenance.revision_upsert(spark, folder, destination.folder)
+        moved = maintenance.revision_refresh(spark, folder, destination.folder)
     assert_same_rows(stored.select("psu", "universe"), [(1, 5), (2, 10)])
+    assert_same_rows(moved, [("North Urban Grocery", 20, 15)])
+    totals = RevisedTotals(destination, *Tables(spark, folder).coded_estimates)
+    assert_same_rows(totals.read(), [("North Urban Grocery", 2, 15)])
 
 
 def test_a_stopped_merge_is_completed_by_the_next(spark, awkward_dir, destination, monkeypatch):

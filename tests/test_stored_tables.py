@@ -1,10 +1,13 @@
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from cellwave import InputError
+from cellwave.sinks import published
 from cellwave.sinks.csv_tabs import CsvTab, number_lines
-from cellwave.sinks.tables import KeyedTable, open_table
+from cellwave.sinks.published import open_table
+from cellwave.sinks.tables import KeyedTable, SnapshotTable
 from tests.support.compare import assert_same_rows
 
 
@@ -20,7 +23,7 @@ def test_a_table_is_replaced_as_a_whole(spark, destination, file_format):
 
 
 def test_an_unfinished_write_does_not_count(spark, destination):
-    table = destination.snapshot("t")
+    table = SnapshotTable(spark, destination.path("t"))
     table.replace(rows(spark, (1, "a")))
     first = table.current_folder()
     unfinished = Path(table.path) / "00000002-full"
@@ -34,6 +37,59 @@ def test_an_unfinished_write_does_not_count(spark, destination):
     assert Path(first).exists()
 
 
+def keys_at(address):
+    """What a reader without the library finds at an address, however deep it looks."""
+    return duckdb.read_parquet(f"{address}/**/*.parquet").select("key").fetchall()
+
+
+def test_an_address_holds_only_the_newest_rows_and_spares_the_files_of_others(spark, destination):
+    table = destination.snapshot("t")
+    table.replace(rows(spark, (1, "a"), (2, "b")))
+    table.replace(table.read().where("key = 2"))
+    assert keys_at(table.path) == [(2,)]
+    notes = Path(table.path) / "notes.txt"
+    notes.write_text("mine")
+    table.replace(rows(spark, (3, "c")))
+
+    assert keys_at(table.path) == [(3,)] and notes.read_text() == "mine"
+    assert [sorted(keys_at(folder)) for folder in table.earlier()] == [[(2,)], [(1,), (2,)]]
+
+
+def test_an_address_that_another_program_filled_is_refused(spark, destination):
+    rows(spark, (1, "a")).write.parquet(destination.path("t"))
+    with pytest.raises(InputError, match="another program"):
+        destination.store("t", rows(spark, (2, "b")))
+    assert keys_at(destination.path("t")) == [(1,)]
+
+
+def test_a_stop_between_the_two_moves_is_repaired(spark, destination, monkeypatch):
+    table, move = destination.snapshot("t"), published.move
+    table.replace(rows(spark, (1, "a")), batch_id=0)
+
+    def stop_before_arrival(session, source, target):
+        if target == table.path:
+            raise OSError("stopped")
+        move(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(published, "move", stop_before_arrival)
+        table.replace(rows(spark, (2, "b")), batch_id=1)
+    assert destination.snapshot("t").holds_batch(1) and keys_at(table.path) == [(2,)]
+
+
+def test_only_what_this_run_wrote_is_removed_on_expiry(spark, destination, monkeypatch):
+    table = destination.snapshot("t")
+    table.replace(rows(spark, (0, "from an earlier run")))
+    monkeypatch.setattr(published, "_written_in_this_run", set())
+    for key in (1, 2, 3, 4):
+        table.replace(rows(spark, (key, "a")))
+    kept, annotated, plain, oldest = table.earlier()
+    (Path(annotated) / "notes.txt").write_text("mine")
+
+    assert table.expire(keep=1) == [annotated, oldest]
+    assert table.earlier() == [kept, annotated, oldest] and not Path(plain).exists()
+
+
 def test_reading_what_was_never_stored_is_a_clear_error(destination):
     with pytest.raises(InputError, match="no table has been stored"):
         destination.snapshot("t").read()
@@ -69,6 +125,16 @@ def test_a_batch_is_appended_once(spark, destination):
     assert [Path(folder).name for folder in table.superseded()] == ["00000002-added-batch1"]
 
 
+def test_appended_batches_are_merged_in_tiers(spark, destination, monkeypatch):
+    monkeypatch.setattr("cellwave.sinks.tables.BATCHES_PER_MERGE", 2)
+    for batch_id in (0, 1, 1, 2, 2, 3, 4, 4, 5, 6):
+        destination.appended("t").append(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    table = open_table(spark, destination.path("t"))
+    assert_same_rows(table.read(), [(batch_id,) for batch_id in range(7)])
+    kinds = [Path(folder).name.partition("-")[2] for folder in table.folders()]
+    assert kinds == ["added-batch6", "since4-batch5", "since0-batch3"]
+
+
 def test_a_stream_that_lost_its_progress_is_refused(spark, destination):
     table = destination.appended("t")
     table.append(rows(spark, (1, "a")), batch_id=5)
