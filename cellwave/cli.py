@@ -8,15 +8,16 @@ from collections.abc import Callable, Sequence
 
 from cellwave.cycle import FAMILIES, Cycle
 from cellwave.errors import InputError
-from cellwave.plans.dashboard import Dashboard, export_dashboard, refresh_dashboard
+from cellwave.plans.dashboard import CountryFile, Dashboard, export_dashboard, refresh_dashboard
 from cellwave.plans.dashboard.summary import write_audit_copy
 from cellwave.plans.ingest.estimates import inputs_from_sheets
 from cellwave.plans.markets import Markets, publish_markets
 from cellwave.registry import QUERIES
 from cellwave.session import open_session
 from cellwave.sinks.destination import Destination
-from cellwave.sinks.tables import KeyedTable, open_table
-from cellwave.sources.raw_cycle import read_raw_cycle
+from cellwave.sinks.published import open_table
+from cellwave.sinks.tables import KeyedTable
+from cellwave.sources.raw_cycle import read_cycle_workbook
 from cellwave.sources.tables import Tables
 from cellwave.sources.workbooks import MAP, SUMMARY, WorkbookLayout
 from cellwave.streaming import Pace
@@ -41,13 +42,16 @@ def _refresh(args: argparse.Namespace) -> None:
     stored = args.data or args.input or args.online_sheets
     if bool(args.csv) != bool(args.workbook) or (args.csv and stored):
         raise InputError("give either --csv and --workbook, or stored tables by --data or --input")
+    if (args.urbanity_header or args.digits_by_value) and not args.csv:
+        raise InputError("--urbanity-header and --digits-by-value go with --csv")
     spark, cycle = open_session("refresh"), _cycle(args)
     tables, destination = Tables(spark, args.data, dict(args.input)), Destination(spark, args.out)
     if args.csv:
         line_breaks = not args.single_line_records
-        inputs = read_raw_cycle(spark, args.csv, args.workbook, cycle, _layout(args), line_breaks)
+        file = CountryFile(args.csv, args.urbanity_header, args.digits_by_value, line_breaks)
+        inputs = file.inputs(*read_cycle_workbook(spark, args.workbook, _layout(args)), cycle)
     elif args.online_sheets:
-        inputs = inputs_from_sheets(tables, destination)
+        inputs = inputs_from_sheets(tables, destination, cycle)
     else:
         inputs = tables.cycle_inputs
     dashboard = Dashboard.prepare(inputs, cycle, args.strict).computed()
@@ -63,7 +67,7 @@ def _markets(args: argparse.Namespace) -> None:
     spark = open_session("markets")
     tables = Tables(spark, None, {"estimate_files": args.files, "workbooks": args.workbooks})
     markets = Markets.prepare(tables, _cycle(args), args.only, _layout(args))
-    publish_markets(markets, Destination(spark, args.out), compact=args.only is None)
+    publish_markets(markets, Destination(spark, args.out), args.keep_last_good)
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -78,6 +82,7 @@ def _run(args: argparse.Namespace) -> None:
         "waves": args.waves,
         "only": args.only,
         "sheet": args.sheet,
+        "keep": args.keep,
         "strict": args.strict or None,
         "restart": args.restart or None,
         "pace": Pace(args.pace) if args.pace else None,
@@ -162,8 +167,10 @@ def _add_refresh_options(parser: argparse.ArgumentParser) -> None:
     add(
         "--single-line-records",
         action="store_true",
-        help="no CSV field holds a line break, so that a large file can be split between tasks",
+        help="no CSV field holds a line break, which spares a pass over the file",
     )
+    add("--urbanity-header", help="CSV column with the urbanity code; default: cut the stratum")
+    add("--digits-by-value", action="store_true", help="let the code 007 match the number 7")
     add(
         "--format",
         choices=["parquet", "orc", "json", "csv"],
@@ -181,6 +188,7 @@ def _add_market_options(parser: argparse.ArgumentParser) -> None:
     add("--workbooks", required=True, help="folder of XLSX files with market_<id> in their paths")
     _add_workbook_options(parser)
     add("--only", type=int, nargs="+", metavar="ID", help="replace just these markets")
+    add("--keep-last-good", action="store_true", help="leave skipped markets their earlier rows")
 
 
 def _add_run_options(parser: argparse.ArgumentParser) -> None:
@@ -191,6 +199,7 @@ def _add_run_options(parser: argparse.ArgumentParser) -> None:
     add("--waves", type=int, nargs="+", help="the cycle's fieldwork waves, oldest first")
     add("--only", type=_number_or_null, nargs="+", help="replace just these waves or markets")
     add("--sheet", help="read just this tab")
+    add("--keep", type=int, help="the number of earlier publications to keep")
     add("--strict", action="store_true", help="stop at a faulty catalog entry")
     add("--restart", action="store_true", help="store the unrevised estimates or totals anew")
     add("--pace", metavar="INTERVAL", help="keep a stream running, with a batch every INTERVAL")

@@ -24,6 +24,10 @@ ESTIMATE_HEADERS = (
 )
 ESTIMATE_COLUMNS = tuple(header.lower() for header in ESTIMATE_HEADERS)
 ESTIMATE_NUMBERS = ("universe", "bev_hand", "cig_hand")
+ESTIMATE_FIELDS = dict(zip(ESTIMATE_COLUMNS, ESTIMATE_HEADERS))
+# Estimates that have this column carry their urbanity code in it, and need no stratum.
+GIVEN_URBANITY = "given_urbanity"
+ESTIMATE_TEXTS = {*ESTIMATE_COLUMNS, GIVEN_URBANITY} - set(ESTIMATE_NUMBERS)
 ESTIMATE_KEY = ("psu", "wave", "outlettype")
 
 # Headers of the summary sheet that describe a cell, and their columns in the history table.
@@ -64,6 +68,15 @@ CELL_LABELS = ("std_mbd", "urbanity", "oulet_type_name")
 GROUP = ("std_mbd", "urbanity")
 
 
+def estimate_fields(cycle: Cycle, urbanity_header: str | None = None) -> dict[str, str]:
+    """The columns that ``cycle`` needs of raw estimates, each with its header."""
+    fields = ESTIMATE_FIELDS | {flag: flag.upper() for flag in cycle.flags}
+    if urbanity_header:
+        del fields["psu_stratum"]
+        fields[GIVEN_URBANITY] = urbanity_header
+    return fields
+
+
 def numeric_columns(rows: DataFrame) -> list[str]:
     """The names of the numeric columns of ``rows``."""
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]

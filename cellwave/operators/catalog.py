@@ -19,12 +19,10 @@ from cellwave.errors import InputError
 from cellwave.functions import literal, named, strip_text, text_array
 from cellwave.operators.joins import join_lookup
 from cellwave.operators.reshape import stack, unpivot_metrics
-from cellwave.operators.sizing import collect_at_most
 
 log = logging.getLogger(__name__)
 
-# A catalog names columns of one sheet, and no sheet has more columns than this.
-MAX_MEASURES = 16_384
+_UNKNOWN_NAMES_SHOWN = 20
 
 PAIR_LABEL = "measure_name || ' vs ' || next_measure"
 PERCENT_PAIR_LABEL = f"'% ' || {PAIR_LABEL}"
@@ -130,9 +128,12 @@ def load_catalog(
     """Screen the catalog list against the history's measure ``columns``, and add the cycle.
 
     Unknown names, repeats and names of the cycle itself are logged and left out. With ``strict``
-    they raise an error instead.
+    they raise an error instead. Of the unknown names, however many, only the first are fetched.
     """
-    entries = collect_at_most(catalog_entries(lists), MAX_MEASURES, "names in the catalog")
+    known = [*columns, *cycle.measures]
+    listed, room = catalog_entries(lists), len(known) + _UNKNOWN_NAMES_SHOWN
+    is_unknown = F.expr(f"NOT array_contains({text_array(known)}, measure_name)")
+    entries = listed.orderBy(is_unknown, "row_no").take(room)
     past, problems = [], []
     for name, family, _, n_listings in sorted(entries, key=lambda entry: entry.row_no):
         if name in cycle.measures:
@@ -143,6 +144,8 @@ def load_catalog(
             past.append(Measure(name, family))
         if n_listings > 1:
             problems.append(f"{name!r} is listed {n_listings} times")
+    if len(entries) == room and (n_further := listed.count() - room):
+        problems.append(f"{n_further:,} further names are not measures of the history")
     if problems:
         message = "the measure catalog is faulty: " + "; ".join(problems)
         if strict:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cellwave.cycle import Cycle, Family
 from cellwave.errors import InputError, require_columns
 from cellwave.functions import AMOUNT, compose_key, literal, named, quoted, split_prefix
+from cellwave.layout import GIVEN_URBANITY
 from cellwave.operators.cleaning import null_non_finite
 from cellwave.operators.joins import join_lookup, join_on
 from cellwave.operators.reshape import unpivot_metrics
@@ -26,17 +27,17 @@ LIST_CODES = {
     "urbanity": f"coalesce({split_prefix('psu_stratum')}, 'nan')",
     "outlet": "string(outtypenm)",
 }
-_CODE_COLUMNS = {f"_{name}": code for name, code in LIST_CODES.items()}
 _CELL_NAME = compose_key("geo_label", "urbanity_label", "outlet_label")
 
 
 def label_estimates(estimates: DataFrame, lists: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add the three labels and ``cellname``, which are null where a code is not mapped."""
-    rows = estimates.select("*", *named(_CODE_COLUMNS))
+    codes = _code_columns(estimates)
+    rows = estimates.select("*", *named(codes))
     for name in LIST_CODES:
         labels = _labels(lists, name, scope)
         rows = join_lookup(rows, labels, [*scope, f"_{name}"], match_nulls=True)
-    return rows.selectExpr("*", f"{_CELL_NAME} AS cellname").drop(*_CODE_COLUMNS)
+    return rows.selectExpr("*", f"{_CELL_NAME} AS cellname").drop(*codes)
 
 
 def sum_by_cell(
@@ -45,24 +46,27 @@ def sum_by_cell(
     terms: Mapping[str, str],
     by: Sequence[str] = (),
     scope: Sequence[str] = (),
+    sum_first: bool = True,
 ) -> DataFrame:
     """Sum each expression in ``terms`` per cell and ``by``; unmapped estimates drop out.
 
     Small lists are broadcast to the scan. Before a large list is joined, the estimates are summed
     per combination of codes, so a district with a third of all rows reaches the join as one row
-    for each urbanity and outlet type.
+    for each urbanity and outlet type. Turn ``sum_first`` off for a stream, or if ``by`` has so many
+    values that little would be summed; hot codes are then salted instead.
     """
-    rows = estimates.select(*scope, *by, *named(_CODE_COLUMNS | terms))
+    rows = estimates.select(*scope, *by, *named(_code_columns(estimates) | terms))
     lookups = {f"_{name}": _labels(lists, name, scope) for name in LIST_CODES}
     large = [code for code, labels in lookups.items() if not is_small(labels)]
 
     def translate(rows: DataFrame, labels: DataFrame, code: str) -> DataFrame:
-        return join_on(rows, labels, [*scope, code], "inner", match_nulls=True).drop(code)
+        join = join_on if sum_first else join_lookup
+        return join(rows, labels, [*scope, code], "inner", match_nulls=True).drop(code)
 
     for code, labels in lookups.items():
         if code not in large:
             rows = translate(rows, F.broadcast(labels), code)
-    if large:
+    if large and sum_first:
         rows = sum_by(rows, [name for name in rows.columns if name not in terms], terms)
     for code in large:
         rows = translate(rows, lookups[code], code)
@@ -133,6 +137,25 @@ def require_new_cycle(history: DataFrame, cycle: Cycle) -> None:
         raise InputError(f"the history already holds cycle {cycle.name}: {', '.join(held)}")
 
 
+def match_digits_by_value(estimates: DataFrame, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables without the leading zeros of all-digit codes, so that 007 matches 7."""
+
+    def by_value(code: str) -> str:
+        return rf"regexp_replace({code}, '^0+(?=[0-9]++\\z)', '')"
+
+    geo, urbanity, outlet = (F.expr(by_value(code)) for code in _code_columns(estimates).values())
+    entry_code = F.expr(f"if(list_name = 'catalog', entry_code, {by_value('entry_code')})")
+    return (
+        estimates.withColumns({"geo_code": geo, GIVEN_URBANITY: urbanity, "outtypenm": outlet}),
+        lists.withColumn("entry_code", entry_code),
+    )
+
+
+def _code_columns(estimates: DataFrame) -> dict[str, str]:
+    given = {"urbanity": f"string({GIVEN_URBANITY})"} if GIVEN_URBANITY in estimates.columns else {}
+    return {f"_{name}": code for name, code in (LIST_CODES | given).items()}
+
+
 def _labels(lists: DataFrame, name: str, scope: Sequence[str]) -> DataFrame:
     entries = lists.where(f"list_name = {literal(name)} AND entry_label IS NOT NULL")
     return entries.selectExpr(*scope, f"entry_code AS _{name}", f"entry_label AS {name}_label")

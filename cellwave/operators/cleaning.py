@@ -71,8 +71,12 @@ def fill_zero(rows: DataFrame) -> DataFrame:
 
 
 def fill_blank(rows: DataFrame) -> DataFrame:
-    """Turn every column into text, in which a missing value is empty."""
-    rows = null_non_finite(rows)
+    """Turn every column into text, with numbers as plain decimals and missing values empty."""
+    floats = {name for name, kind in rows.dtypes if kind in ("double", "float")}
+    all_digits = "'0.' || repeat('#', 340)"
+    rows = _rewrite(
+        null_non_finite(rows), floats, lambda x: f"format_number(double(string({x})), {all_digits})"
+    )
     return _rewrite(rows, rows.columns, lambda column: f"coalesce(string({column}), '')")
 
 

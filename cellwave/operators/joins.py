@@ -10,6 +10,7 @@ from cellwave.functions import named, quoted
 from cellwave.operators.sizing import is_small
 
 MIN_ROWS_PER_SALT = 50_000
+SALTS_OF_A_STREAM = 32
 _BUCKETS_PER_PARTITION = 16
 
 
@@ -26,11 +27,16 @@ def join_lookup(
     The lookup is broadcast if it is small. Otherwise both sides are shuffled, and hot keys are
     salted unless ``rows`` is too small to have any. Finding them takes a pass over the key
     columns, so ``rows`` should be cheap to read twice. ``how`` is left, inner, semi or anti.
+    A stream cannot be counted beforehand, so all its keys are salted alike.
     """
     if is_small(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how, match_nulls=match_nulls)
     if how in ("semi", "anti"):
         lookup = lookup.select(*keys).distinct()
+    if rows.isStreaming:
+        rows = rows.select("*", *named(_salt=f"spark_partition_id() % {SALTS_OF_A_STREAM}"))
+        lookup = lookup.select("*", *named(_salt=f"explode(sequence(0, {SALTS_OF_A_STREAM - 1}))"))
+        return join_on(rows, lookup, [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")
     if is_small(rows):
         return join_on(rows, lookup, keys, how, match_nulls=match_nulls)
     return join_salted(rows, lookup, keys, how, match_nulls=match_nulls)

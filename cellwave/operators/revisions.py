@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from cellwave.functions import named, quoted
 from cellwave.layout import ESTIMATE_KEY
+from cellwave.operators.joins import join_lookup
+from cellwave.operators.reshape import stack
 
 HAS_KEY = " AND ".join(f"{column} IS NOT NULL" for column in ESTIMATE_KEY)
 RECENCY = "struct(revised_at, revision_id)"
@@ -24,3 +26,10 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
         .agg(*named(winner=f"max_by(struct({values}), {RECENCY})"))
         .selectExpr(*ESTIMATE_KEY, "winner.*")
     )
+
+
+def apply_revisions(estimates: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The estimates as the winning revisions leave them, without storing anything."""
+    untouched = join_lookup(estimates, revisions.select(*ESTIMATE_KEY), ESTIMATE_KEY, "anti")
+    added = latest_revisions(revisions).where("NOT withdrawn")
+    return stack(untouched, added).select(estimates.columns)

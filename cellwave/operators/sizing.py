@@ -19,16 +19,22 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a part of a table whose rows are costly to process.
+def has_many_splits(rows: DataFrame) -> bool:
+    """Whether a table is large enough to have several splits for each core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    split_bytes = _settings(rows).filesMaxPartitionBytes()
+    return estimated_bytes(rows) > _SPLITS_PER_CORE * cores * split_bytes
+
 
-    A table that is large enough to have several splits for each core is not shuffled.
-    """
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a part of a table whose rows are costly to process."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
-    if size > _SPLITS_PER_CORE * cores * _settings(rows).filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(min(cores, size // _MIN_BYTES_PER_TASK + 2), *keys)
+    return rows.repartition(min(cores, estimated_bytes(rows) // _MIN_BYTES_PER_TASK + 2), *keys)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a table out, unless its splits already keep all cores busy."""
+    return rows if has_many_splits(rows) else deal_out(rows, *keys)
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

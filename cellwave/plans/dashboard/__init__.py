@@ -1,5 +1,10 @@
 """One country's dashboard: the cell summary, the four tables, and their publication."""
 
+from cellwave.plans.dashboard.country_file import (
+    CountryFile,
+    refresh_from_file,
+    refresh_from_file_and_workbook,
+)
 from cellwave.plans.dashboard.details import cell_deltas, comparison_grid
 from cellwave.plans.dashboard.export import export_dashboard, ordered_export
 from cellwave.plans.dashboard.refresh import (
@@ -10,6 +15,7 @@ from cellwave.plans.dashboard.refresh import (
     region_table,
     wave_deltas,
 )
+from cellwave.plans.dashboard.restatement import dashboard_restatement
 from cellwave.plans.dashboard.summary import (
     cell_summary,
     extend_catalog,
@@ -20,6 +26,7 @@ from cellwave.plans.dashboard.summary import (
 from cellwave.plans.dashboard.tables import Dashboard
 
 __all__ = [
+    "CountryFile",
     "Dashboard",
     "cell_deltas",
     "cell_long",
@@ -27,12 +34,15 @@ __all__ = [
     "comparison_grid",
     "contributions",
     "dashboard_refresh",
+    "dashboard_restatement",
     "export_dashboard",
     "extend_catalog",
     "handler_totals",
     "map_codes",
     "ordered_export",
     "refresh_dashboard",
+    "refresh_from_file",
+    "refresh_from_file_and_workbook",
     "region_table",
     "sheet_cell_summary",
     "wave_deltas",

@@ -42,7 +42,7 @@ def sheet_cell_summary(
 
     Sheets that are rejected or hold no data are listed in the destination's ``unused_sheets``.
     """
-    inputs = inputs_from_sheets(Tables(spark, data_dir), Destination(spark, destination))
+    inputs = inputs_from_sheets(Tables(spark, data_dir), Destination(spark, destination), cycle)
     summary = add_cycle(*inputs, cycle)
     return summary.selectExpr("row_no", "cellname", *GROUP, *map(quoted, cycle.measures))
 

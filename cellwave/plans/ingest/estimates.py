@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellwave.cycle import CURRENT_CYCLE, Cycle
+from cellwave.layout import estimate_fields
 from cellwave.sinks.destination import Destination
 from cellwave.sources.csv_files import file_estimates, rejected_files
 from cellwave.sources.grids import sheet_estimates, unused_sheets
@@ -25,15 +27,15 @@ def promote_header(spark: SparkSession, data_dir: str, destination: str | None =
     Sheets that are rejected or hold no data are listed in the destination's ``unused_sheets``.
     """
     sheet_rows = Tables(spark, data_dir).read("sheet_rows")
-    return _load_sheets(sheet_rows, Destination(spark, destination))
+    return _load_sheets(sheet_rows, Destination(spark, destination), CURRENT_CYCLE)
 
 
-def inputs_from_sheets(tables: Tables, destination: Destination) -> CycleInputs:
+def inputs_from_sheets(tables: Tables, destination: Destination, cycle: Cycle) -> CycleInputs:
     """A country's inputs with the estimates of its online sheets, listing the unused ones."""
     sheet_rows, *_ = tables.read_all("sheet_rows", "cell_history", "geo_map", "map_sheet")
-    return CycleInputs(_load_sheets(sheet_rows, destination), tables.history, tables.lists)
+    return CycleInputs(_load_sheets(sheet_rows, destination, cycle), tables.history, tables.lists)
 
 
-def _load_sheets(sheet_rows: DataFrame, destination: Destination) -> DataFrame:
-    destination.report("unused_sheets", unused_sheets(sheet_rows))
-    return sheet_estimates(sheet_rows)
+def _load_sheets(sheet_rows: DataFrame, destination: Destination, cycle: Cycle) -> DataFrame:
+    destination.report("unused_sheets", unused_sheets(sheet_rows, estimate_fields(cycle)))
+    return sheet_estimates(sheet_rows, estimate_fields(cycle))

@@ -8,6 +8,7 @@ those joins need no salting.
 """
 
 from cellwave.plans.markets.checks import market_input_checks
+from cellwave.plans.markets.consolidation import market_consolidation
 from cellwave.plans.markets.publish import (
     market_cell_long,
     market_contributions,
@@ -22,6 +23,7 @@ __all__ = [
     "Markets",
     "market_cell_long",
     "market_cell_summary",
+    "market_consolidation",
     "market_contributions",
     "market_dashboards",
     "market_input_checks",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellwave.cycle import CURRENT_SHEET_CYCLE, Cycle
 from cellwave.functions import literal, named, strip_text, text_array
-from cellwave.layout import ATTRIBUTE_HEADERS, COUNT_HEADERS, MAP_HEADERS
+from cellwave.layout import ATTRIBUTE_HEADERS, COUNT_HEADERS, MAP_HEADERS, estimate_fields
 from cellwave.operators.reshape import stack, unpivot_metrics
 from cellwave.sources.csv_files import rejected_files
 from cellwave.sources.grids import missing_headers
@@ -45,7 +45,8 @@ def find_problems(files: DataFrame, blocks: DataFrame, cycle: Cycle) -> DataFram
         "problem string, details array<string>",
         [(literal(problem), f"if({when}, {details}, NULL)") for problem, when, details in checks],
     ).selectExpr("market_id", "problem", "explode(array_distinct(details)) AS detail")
-    bad_files = rejected_files(files).selectExpr("market_id", "'bad_estimate_file'", "file_name")
+    rejected = rejected_files(files, estimate_fields(cycle))
+    bad_files = rejected.selectExpr("market_id", "'bad_estimate_file'", "file_name")
     return found.union(bad_files.distinct())
 
 

@@ -24,15 +24,14 @@ from cellwave.workspace import materialize
 
 
 def publish_markets(
-    markets: Markets, destination: Destination, compact: bool = True
+    markets: Markets, destination: Destination, keep_last_good: bool = False
 ) -> dict[str, KeyedTable]:
-    """Replace the output of the given markets, and of no others.
+    """Give the markets the output of a fresh run: all tables anew, or the chosen markets' rows.
 
-    A skipped market keeps its last good output and is listed in ``skipped_markets`` until a run
-    finds it sound. Each table changes at once or not at all, so a stopped run is simply repeated.
-    For a rerun of a few markets, turn ``compact`` off to spare the others' rows being rewritten.
+    A skipped market is listed in ``skipped_markets``. Like one that has delivered nothing, it
+    loses its earlier rows, unless ``keep_last_good`` is set. Each table changes at once or not at
+    all, so a stopped run is simply repeated.
     """
-    sound = markets.sound()
     rows = materialize(markets.measured(), "market-rows")
     sums = materialize(tables.group_sums(rows, markets.cycle), "market-sums")
     outputs = {
@@ -43,10 +42,18 @@ def publish_markets(
         "skipped_markets": markets.problems,
     }
     stored = {name: destination.keyed(name, MARKET) for name in outputs}
-    writes = (partial(stored[name].replace_keys, outputs[name], sound) for name in outputs)
-    side_by_side(destination.spark, writes)
-    if compact:
-        side_by_side(destination.spark, (table.compact for table in stored.values()))
+    renewed = markets.sound()
+    if markets.only is not None and not keep_last_good:
+        chosen = [(market_id,) for market_id in markets.only]
+        renewed = destination.spark.createDataFrame(chosen, "market_id bigint")
+
+    def store(name: str) -> None:
+        if markets.only is None and not keep_last_good:
+            stored[name].replace(outputs[name])
+        else:
+            stored[name].replace_keys(outputs[name], renewed)
+
+    side_by_side(destination.spark, (partial(store, name) for name in outputs))
     warn_about("skipped_markets", markets.problems, stored["skipped_markets"].path)
     return stored
 
@@ -72,13 +79,14 @@ def market_dashboards(
     cycle: Cycle = CURRENT_SHEET_CYCLE,
     locations: Mapping[str, str] | None = None,
     only: Collection[int] | None = None,
+    keep_last_good: bool = False,
 ) -> DataFrame:
     """Run the whole job for all markets, or ``only`` for some; return the stored differences.
 
     ``locations`` may point ``estimate_files`` and ``workbooks`` at plain folders of files.
     """
     markets = Markets.prepare(Tables(spark, data_dir, locations), cycle, only)
-    stored = publish_markets(markets, Destination(spark, destination), compact=only is None)
+    stored = publish_markets(markets, Destination(spark, destination), keep_last_good)
     return stored["wave_deltas"].read()
 
 

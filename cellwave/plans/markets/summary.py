@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from cellwave.cycle import CURRENT_SHEET_CYCLE, Cycle
 from cellwave.functions import literal, named, quoted, record
-from cellwave.layout import ATTRIBUTES, COUNT_HEADERS, GROUP
+from cellwave.layout import ATTRIBUTES, COUNT_HEADERS, GROUP, estimate_fields
 from cellwave.operators.catalog import append_cycle, catalog_entries, pair_measures
 from cellwave.operators.cells import cycle_totals
 from cellwave.operators.joins import join_on
 from cellwave.plans.markets.checks import find_problems
-from cellwave.sinks.destination import Destination
+from cellwave.sinks.destination import Destination, warn_about
 from cellwave.sources.csv_files import file_estimates
 from cellwave.sources.tables import Tables
 from cellwave.sources.workbooks import (
@@ -37,6 +37,7 @@ class Markets:
     blocks: DataFrame
     problems: DataFrame
     cycle: Cycle
+    only: Collection[int] | None
 
     @classmethod
     def prepare(
@@ -53,12 +54,18 @@ class Markets:
             files, workbooks = files.where(chosen), workbooks.where(chosen)
         blocks = materialize(read_market_sheets(workbooks, layout), "workbooks")
         problems = materialize(find_problems(files, blocks, cycle), "market-problems")
-        return cls(files, blocks, problems, cycle)
+        return cls(files, blocks, problems, cycle, only)
 
     def sound(self) -> DataFrame:
         """The ``market_id`` of each market without problems."""
         return self._without_skipped(self._with_workbook())
 
+    def report_skipped(self, destination: Destination) -> None:
+        """Store the problems as ``skipped_markets``, and warn if there are any."""
+        table = destination.keyed("skipped_markets", MARKET)
+        table.replace(self.problems)
+        warn_about("skipped_markets", self.problems, table.path)
+
     def summary(self) -> DataFrame:
         """The history rows of the sound markets, each with its cell's totals of this cycle."""
         return self._without_skipped(self._updated_rows())
@@ -92,8 +99,8 @@ class Markets:
         )
 
     def _updated_rows(self) -> DataFrame:
-        lists = map_lists(self.blocks)
-        totals = cycle_totals(file_estimates(self.files), lists, self.cycle, scope=MARKET)
+        estimates = file_estimates(self._without_skipped(self.files), estimate_fields(self.cycle))
+        totals = cycle_totals(estimates, map_lists(self.blocks), self.cycle, scope=MARKET)
         return join_on(summary_rows(self.blocks), totals, [*MARKET, "cellname"])
 
     def _with_workbook(self) -> DataFrame:
@@ -115,6 +122,6 @@ def market_cell_summary(
     other markets are listed with their problems in the destination's ``skipped_markets``.
     """
     markets = Markets.prepare(Tables(spark, data_dir), cycle)
-    Destination(spark, destination).report("skipped_markets", markets.problems)
+    markets.report_skipped(Destination(spark, destination))
     totals = (f"{quoted(name)} AS {quoted(name.lower())}" for name in cycle.measures)
     return markets.summary().selectExpr(*MARKET, "row_no", "cellname", *GROUP, *totals)

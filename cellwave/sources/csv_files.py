@@ -2,24 +2,24 @@
 
 Markets deliver many modest files, each with its own column order. Those are held as bytes in a
 table and cut into records by Spark's own text functions. A single large output, whose files share
-one header, goes through Spark's CSV reader, which splits a file over many tasks.
+one header, is read in splits by many tasks (see ``records``).
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwave.errors import InputError
-from cellwave.functions import literal, named
-from cellwave.layout import ESTIMATE_HEADERS
-from cellwave.operators.sizing import spread
+from cellwave.functions import literal, named, text_array
+from cellwave.layout import ESTIMATE_FIELDS
+from cellwave.operators.sizing import deal_out, has_many_splits
 from cellwave.sources.grids import (
     header_fault,
     header_names,
     locate_estimate_columns,
     pick_estimates,
-    type_estimates,
 )
+from cellwave.sources.records import INSIDE_QUOTES, read_records
 
 ENCODING = "ISO-8859-1"
 
@@ -28,67 +28,78 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan")
 
 # A field may open with a quoted part, in which commas and line breaks are plain text. Every
 # quantifier is possessive, so matching takes linear time and no stack on fields of any length.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})"?+(.*+)'
+_FIELD = rf'(?:"{INSIDE_QUOTES}"?+)?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
+_NOT_BLANK = r"(?!\r?\n|\z)"
+_RECORD = rf"{_NOT_BLANK}{_FIELD}(?:,{_FIELD})*+"
+_QUOTED_FIELD = rf'(?s)^"({INSIDE_QUOTES})"?+(.*+)'
 # A line as far as the next line feed outside quotes, without telling its fields apart.
-_LINE = rf'(?:[^"\n]++|(?<![^,\r\n])"{_INSIDE_QUOTES}"?+|")*+\n?+'
+_LINE = rf'(?:[^"\n]++|(?<![^,\n])"{INSIDE_QUOTES}"?+|")*+\n?+'
 
 LINES_PER_CHUNK = 5_000
+LARGE_FILE_BYTES = 2**18
 
 _FILE = ("file_id", "market_id")
 _TEXT = f"decode(file_bytes, '{ENCODING}')"
 
 
-def file_estimates(files: DataFrame) -> DataFrame:
-    """One typed row per record of each ``file_bytes`` that has all the estimate headers.
+def file_estimates(files: DataFrame, columns: Mapping[str, str] = ESTIMATE_FIELDS) -> DataFrame:
+    """One typed row per record of each ``file_bytes`` that has the headers of the ``columns``.
 
-    A file is first cut into chunks of whole records, which is cheap. The chunks are then spread, so
-    that one very large file is parsed by many tasks.
+    A file is first cut into chunks of whole records, which is cheap. The chunks of large files are
+    always dealt out, so that many tasks parse them. Those of small files are only if their table
+    has too few splits to keep the cores busy.
     """
-    chunk = rf"(?=[^\r\n])(?:{_LINE}){{1,{LINES_PER_CHUNK}}}+"
-    chunks = locate_estimate_columns(_with_header(files)).selectExpr(
-        *_FILE, "positions", f"{_matches(_TEXT, chunk)} AS (chunk_no, chunk)"
-    )
+    if has_many_splits(files):
+        is_large = f"length(file_bytes) > {LARGE_FILE_BYTES}"
+        tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = _chunks(files.where(is_large), columns).repartition(tasks, "file_id", "chunk_no")
+        chunks = _chunks(files.where(f"NOT {is_large}"), columns).union(dealt)
+    else:
+        chunks = deal_out(_chunks(files, columns), "file_id", "chunk_no")
     rows = (
-        spread(chunks, "file_id", "chunk_no")
-        .selectExpr("*", f"{_matches('chunk', _RECORD)} AS (record_no, record)")
+        chunks.selectExpr("*", f"{_matches('chunk', _RECORD)} AS (record_no, record)")
         .where("chunk_no + record_no > 0")
         .select(*_FILE, "positions", *named(cells=_fields("record")))
     )
-    return pick_estimates(rows, _FILE, NULL_TOKENS)
+    return pick_estimates(rows, _FILE, columns, NULL_TOKENS)
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
-    """The files that lack an estimate header, with the reason."""
-    checked = _with_header(files).select(*_FILE, "file_name", *named(reason=header_fault("header")))
-    return checked.where("reason IS NOT NULL")
+def rejected_files(files: DataFrame, columns: Mapping[str, str] = ESTIMATE_FIELDS) -> DataFrame:
+    """The files that lack the header of one of the ``columns``, with the reason."""
+    reason = named(reason=header_fault("header", columns))
+    return _with_header(files).select(*_FILE, "file_name", *reason).where("reason IS NOT NULL")
 
 
 def read_tool_output(
-    spark: SparkSession, path: str, quoted_line_breaks: bool = True, flags: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    quoted_line_breaks: bool = True,
+    columns: Mapping[str, str] = ESTIMATE_FIELDS,
 ) -> DataFrame:
-    """Typed estimates from one CSV file, or from a folder of files with the same header.
+    """Typed estimates from one CSV file of any size, or a folder of files with the same header.
 
-    A file that may hold ``quoted_line_breaks`` has to be read by one task. Turn that off for very
-    large files without any. ``flags`` names further handler columns to read, such as food_hand.
+    Looking for ``quoted_line_breaks`` costs a further pass, which a file without any can spare.
     """
-    texts = spark.read.csv(
-        path,
-        header=True,
-        encoding=ENCODING,
-        escape='"',
-        multiLine=quoted_line_breaks,
-        enforceSchema=False,
-    )
-    header = [name.strip() for name in texts.columns]
-    wanted = list(dict.fromkeys([*ESTIMATE_HEADERS, *map(str.upper, flags)]))
-    if missing := [name for name in wanted if name not in header]:
+    first = spark.read.csv(path, encoding=ENCODING, escape='"', multiLine=True).first() or ()
+    header = [(name or "").strip() for name in first]
+    if missing := [name for name in columns.values() if name not in header]:
         raise InputError(f"{path} lacks required columns: {', '.join(missing)}")
-    numbered = texts.toDF(*(f"_{position}" for position in range(len(header))))
-    fields = numbered.select(*named({name.lower(): f"_{header.index(name)}" for name in wanted}))
-    return type_estimates(fields, (), NULL_TOKENS, flags)
+    differs = f"raise_error({literal(f'the files in {path} have different headers')})"
+    skip = f"if({header_names(_fields('record'))} = {text_array(header)}, false, {differs})"
+    positions = ", ".join(str(header.index(name)) for name in columns.values())
+    rows = (
+        read_records(spark, path, ENCODING, quoted_line_breaks)
+        .where(f"if(opens_file, {skip}, true)")
+        .select(*named(cells=_fields("record"), positions=f"array({positions})"))
+    )
+    return pick_estimates(rows, (), columns, NULL_TOKENS)
+
+
+def _chunks(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    chunk = rf"{_NOT_BLANK}(?:{_LINE}){{1,{LINES_PER_CHUNK}}}+"
+    return locate_estimate_columns(_with_header(files), columns).selectExpr(
+        *_FILE, "positions", f"{_matches(_TEXT, chunk)} AS (chunk_no, chunk)"
+    )
 
 
 def _with_header(files: DataFrame) -> DataFrame:

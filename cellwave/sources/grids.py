@@ -5,12 +5,12 @@ its own, so its columns are located once per grid and then picked by position. H
 of outer white space, case matters, and the leftmost of repeated headers wins.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from cellwave.functions import literal, named, parse_number, strip_text, text_array
-from cellwave.layout import ESTIMATE_COLUMNS, ESTIMATE_HEADERS, ESTIMATE_NUMBERS
+from cellwave.layout import ESTIMATE_FIELDS, ESTIMATE_TEXTS
 from cellwave.operators.joins import join_lookup
 
 _HOLDS_DATA = "row_no > 1 AND concat_ws('', cells) <> ''"
@@ -32,52 +32,46 @@ def missing_headers(header: str, wanted: Iterable[str]) -> str:
     return f"array_except({text_array(wanted)}, {header})"
 
 
-def header_fault(header: str) -> str:
-    """Why estimates cannot be read under ``header``, or null if they can."""
-    names = f"array_join({missing_headers(header, ESTIMATE_HEADERS)}, ', ')"
+def header_fault(header: str, columns: Mapping[str, str] = ESTIMATE_FIELDS) -> str:
+    """Why the ``columns`` cannot be read under ``header``, or null if they can."""
+    names = f"array_join({missing_headers(header, columns.values())}, ', ')"
     return f"concat('missing headers: ', nullif({names}, ''))"
 
 
-def locate_estimate_columns(grids: DataFrame) -> DataFrame:
-    """Swap each grid's ``header`` for the ``positions`` of the estimate columns.
+def locate_estimate_columns(grids: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Swap each grid's ``header`` for the ``positions`` of the ``columns``, given with headers.
 
     A grid that lacks one of them is dropped.
     """
-    positions = header_positions("header", ESTIMATE_HEADERS)
-    complete = grids.where(f"size({missing_headers('header', ESTIMATE_HEADERS)}) = 0")
+    positions = header_positions("header", columns.values())
+    complete = grids.where(f"size({missing_headers('header', columns.values())}) = 0")
     return complete.selectExpr("*", f"{positions} AS positions").drop("header")
 
 
 def pick_estimates(
-    rows: DataFrame, keep: Sequence[str], null_tokens: Sequence[str] = ("",)
+    rows: DataFrame, keep: Sequence[str], columns: Iterable[str], null_tokens: Sequence[str] = ("",)
 ) -> DataFrame:
     """Typed estimates from rows with ``cells`` and ``positions``; a short row ends in nulls."""
-    fields = {name: f"get(cells, positions[{i}])" for i, name in enumerate(ESTIMATE_COLUMNS)}
-    return type_estimates(rows.select(*keep, *named(fields)), keep, null_tokens)
-
-
-def type_estimates(
-    texts: DataFrame, keep: Sequence[str], null_tokens: Sequence[str], flags: Sequence[str] = ()
-) -> DataFrame:
-    """Blank the ``null_tokens``, and parse the numbers along with any further ``flags``."""
+    texts = {name: f"get(cells, positions[{i}])" for i, name in enumerate(columns)}
     tokens = ", ".join(map(literal, null_tokens))
-    fields = {name: f"if({name} IN ({tokens}), NULL, {name})" for name in ESTIMATE_COLUMNS}
-    fields |= {name: parse_number(name) for name in (*ESTIMATE_NUMBERS, *flags)}
-    return texts.select(*keep, *named(fields))
+    fields = {name: parse_number(name) for name in texts}
+    fields |= {n: f"if({n} IN ({tokens}), NULL, {n})" for n in texts if n in ESTIMATE_TEXTS}
+    return rows.select(*keep, *named(texts)).select(*keep, *named(fields))
 
 
-def sheet_estimates(sheet_rows: DataFrame) -> DataFrame:
-    """The estimates in all online sheets whose first row holds the estimate headers."""
+def sheet_estimates(
+    sheet_rows: DataFrame, columns: Mapping[str, str] = ESTIMATE_FIELDS
+) -> DataFrame:
+    """The estimates in all online sheets whose first row holds the headers of the ``columns``."""
     headers = sheet_rows.where("row_no = 1").select(
         "sheet_id", *named(header=header_names("cells"))
     )
-    rows = join_lookup(
-        sheet_rows.where(_HOLDS_DATA), locate_estimate_columns(headers), ["sheet_id"], "inner"
-    )
-    return pick_estimates(rows, ["sheet_id", "row_no"])
+    located = locate_estimate_columns(headers, columns)
+    rows = join_lookup(sheet_rows.where(_HOLDS_DATA), located, ["sheet_id"], "inner")
+    return pick_estimates(rows, ["sheet_id", "row_no"], columns)
 
 
-def unused_sheets(sheet_rows: DataFrame) -> DataFrame:
+def unused_sheets(sheet_rows: DataFrame, columns: Mapping[str, str] = ESTIMATE_FIELDS) -> DataFrame:
     """The sheets that give no estimates, with ``status`` 'rejected' or 'empty' and the reason."""
     header = f"if(row_no = 1, {header_names('cells')}, NULL) AS header"
     sheets = (
@@ -87,7 +81,7 @@ def unused_sheets(sheet_rows: DataFrame) -> DataFrame:
             *named(
                 has_header="bool_or(row_no = 1)",
                 has_data=f"bool_or({_HOLDS_DATA})",
-                fault=f"max({header_fault('header')})",
+                fault=f"max({header_fault('header', columns)})",
             )
         )
     )

@@ -1,15 +1,12 @@
-"""One country's inputs straight from the tool's CSV output and its summary workbook."""
+"""One country's history and mapping, straight from its summary workbook."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwave.cycle import Cycle
 from cellwave.errors import InputError
 from cellwave.functions import literal, named
 from cellwave.layout import ATTRIBUTE_HEADERS, ATTRIBUTES, COUNT_HEADERS, MAP_HEADERS
 from cellwave.operators.sizing import collect_at_most
-from cellwave.sources.csv_files import read_tool_output
 from cellwave.sources.folders import read_folder
-from cellwave.sources.tables import CycleInputs
 from cellwave.sources.workbooks import (
     MAP,
     STANDARD_LAYOUT,
@@ -22,16 +19,10 @@ from cellwave.sources.workbooks import (
 from cellwave.workspace import materialize
 
 
-def read_raw_cycle(
-    spark: SparkSession,
-    csv_path: str,
-    workbook_path: str,
-    cycle: Cycle,
-    layout: WorkbookLayout = STANDARD_LAYOUT,
-    quoted_line_breaks: bool = True,
-) -> CycleInputs:
-    """Read and check the two inputs. Measures keep the spelling that they have in the workbook."""
-    estimates = read_tool_output(spark, csv_path, quoted_line_breaks, cycle.flags)
+def read_cycle_workbook(
+    spark: SparkSession, workbook_path: str, layout: WorkbookLayout = STANDARD_LAYOUT
+) -> tuple[DataFrame, DataFrame]:
+    """Read and check the history and the lists. Measures keep the workbook's spelling."""
     workbook = read_folder(spark, workbook_path, "*")
     blocks = materialize(read_market_sheets(workbook, layout), "workbook")
     header = _checked_summary_header(blocks, workbook_path, layout)
@@ -41,11 +32,7 @@ def read_raw_cycle(
         if name and name not in ATTRIBUTE_HEADERS
     }
     history = summary_rows(blocks).select("row_no", *ATTRIBUTES, *named(amounts))
-    return CycleInputs(
-        estimates,
-        history.withColumnRenamed("cellname", "std_cell"),
-        map_lists(blocks).drop("market_id"),
-    )
+    return history.withColumnRenamed("cellname", "std_cell"), map_lists(blocks).drop("market_id")
 
 
 def _checked_summary_header(blocks: DataFrame, path: str, layout: WorkbookLayout) -> list[str]:

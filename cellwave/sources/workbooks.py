@@ -67,7 +67,7 @@ def read_blocks(workbooks: DataFrame, sheets: Mapping[str, str] | None = None) -
     def blocks_of(market_id: int, file_name: str, content: bytes) -> Iterator[dict]:
         source = {"market_id": market_id, "file_name": file_name, "opens_file": True}
         try:
-            found = xlsx.read_sheets(content)
+            found = xlsx.read_sheets(content, sheets)
         except xlsx.UNREADABLE as error:
             found, source["error"] = {}, f"{type(error).__name__}: {error}"
         if sheets is not None:

@@ -10,11 +10,12 @@ import re
 import string
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from itertools import product
 from typing import IO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
+from xml.parsers import expat
 
 # The position of each column: A to Z, then AA to ZZ, then AAA to ZZZ.
 _LETTERS = ["".join(name) for n in (1, 2, 3) for name in product(string.ascii_uppercase, repeat=n)]
@@ -25,6 +26,7 @@ UNREADABLE = (
     zipfile.BadZipFile,
     zlib.error,
     ElementTree.ParseError,
+    expat.ExpatError,
     EOFError,
     LookupError,
     OSError,
@@ -39,8 +41,11 @@ SheetRow = tuple[int, list[str | None], list[float | None]]
 _ESCAPED = re.compile(r"_x(00[01][0-9A-F]|005F)_", re.IGNORECASE)
 
 
-def read_sheets(content: bytes) -> dict[str, list[SheetRow]]:
-    """The rows that hold a value, by tab name. Raises one of ``UNREADABLE`` for a broken file."""
+def read_sheets(content: bytes, wanted: Container[str] | None = None) -> dict[str, list[SheetRow]]:
+    """The rows that hold a value, by tab name. Raises one of ``UNREADABLE`` for a broken file.
+
+    A tab that is not ``wanted`` gets no rows. It is only checked for being complete.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         parts, shared = {}, []
         for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
@@ -52,7 +57,11 @@ def read_sheets(content: bytes) -> dict[str, list[SheetRow]]:
         for tab in _stream(archive.open("xl/workbook.xml"), "sheet"):
             attributes = {key.rpartition("}")[2]: value for key, value in tab.items()}
             part = archive.open(parts[attributes["id"]])
-            sheets[attributes["name"]] = list(_rows(part, shared))
+            if wanted is None or attributes["name"] in wanted:
+                sheets[attributes["name"]] = list(_rows(part, shared))
+            else:
+                expat.ParserCreate().ParseFile(part)
+                sheets[attributes["name"]] = []
     if not sheets:
         raise ValueError("the workbook has no sheets")
     return sheets

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from cellwave.sinks.destination import Destination
 from tests.support.awkward import awkward_tables
-from tests.support.session import setting
+from tests.support.session import assert_scalable, setting
 from tests.support.tables import write_tables
 
 # The tests run many tiny jobs, for which the JVM's optimising compiler never pays off.
@@ -38,14 +38,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -64,6 +70,20 @@ def as_if_large(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of all tables that are written meanwhile, each checked by ``assert_scalable``."""
+    frame, plans = type(spark.range(0)), []
+    writer = frame.write.fget
+
+    def checked_writer(rows):
+        plans.append(assert_scalable(rows))
+        return writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(checked_writer))
+    return plans
+
+
 @pytest.fixture
 def destination(spark, tmp_path):
     return Destination(spark, str(tmp_path / "output"))

@@ -25,7 +25,13 @@ class Number(str):
 @cache
 def csv_records(content):
     """A file's records by header, or None if it lacks one."""
-    rows = [row for row in csv.reader(io.StringIO(content.decode("latin-1"), newline="")) if row]
+    # Python's reader would end a record at a lone carriage return, so that is hidden from it.
+    text = re.sub("\r(?!\n)", "\N{SYMBOL FOR CARRIAGE RETURN}", content.decode("latin-1"))
+    rows = [
+        [field.replace("\N{SYMBOL FOR CARRIAGE RETURN}", "\r") for field in row]
+        for row in csv.reader(io.StringIO(text, newline=""))
+        if row
+    ]
     header = [name.strip() for name in rows[0]] if rows else []
     if not set(ESTIMATE_HEADERS) <= set(header):
         return None
@@ -222,6 +228,20 @@ class Market:
             yield from ((*group, number, *figure) for number, figure in enumerate(figures, 1))
 
 
+def consolidated(data_dir):
+    """The rows of ``market_consolidation``."""
+    rows = defaultdict(lambda: defaultdict(lambda: [0, 0]))
+    for market_id, market in sorted(markets_in(data_dir).items()):
+        for (_, attributes, values), pair in product(market.updated_history(), market.pairs()):
+            sums = rows[attributes[2] or "0", attributes[3] or "0", *pair][market_id]
+            sums[:] = [total + (values.get(name) or 0) for total, name in zip(sums, pair[1:])]
+    for key, markets in rows.items():
+        before, after = map(sum, zip(*markets.values()))
+        moves = {market_id: round(abs(a - b), 6) for market_id, (a, b) in markets.items()}
+        top = max(moves, key=moves.get)
+        yield *key, len(markets), before, after, _change(before, after, 100) or 0, top
+
+
 def _at(cells, position):
     return cells[position] if position < len(cells) else None
 

@@ -1,3 +1,4 @@
+import re
 from contextlib import contextmanager
 
 
@@ -13,3 +14,10 @@ def setting(spark, name, value):
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(frame):
+    """Return the plan of ``frame``, which must hold no product and no row-by-row Python."""
+    plan = plan_of(frame)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    return plan

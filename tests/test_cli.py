@@ -1,10 +1,12 @@
 import re
+from pathlib import Path
 
 import pytest
 
 from cellwave import cli
 from cellwave.layout import ESTIMATE_HEADERS
 from cellwave.plain_sql import sql_for
+from cellwave.plans.markets import read_market_table
 from tests.support import files
 from tests.support.compare import assert_matches_sql, assert_same_rows, database
 from tests.support.tables import cell, estimate, mapping, numbered, revision, write_tables
@@ -83,8 +85,29 @@ def test_refresh_from_revised_estimates(cellwave, tmp_path, destination):
 
 def test_markets_from_folders(cellwave, raw, destination):
     inputs = ("--files", raw[0].parent, "--workbooks", raw[1].parent, *OWN_NAMES)
-    assert cellwave("markets", "--cycle", "W10", *inputs) == 0
-    assert_same_rows(destination.snapshot("wave_deltas").read(), [(1, *DELTA, 6, 25)])
+    assert cellwave("markets", "--cycle", "W10", *inputs, "--handlers", "FOOD") == 0
+    assert_same_rows(read_market_table(destination, "wave_deltas", 1), [(*DELTA, 6, 25)])
+    assert read_market_table(destination, "region_table", 1).first().Food_W10 == 24
+
+
+def test_online_sheets_may_hold_further_handler_flags(cellwave, tmp_path, destination):
+    grid = [[*ESTIMATE_HEADERS, "FOOD_HAND"], *([*files.csv_record(n), n % 2] for n in (3, 4))]
+    rows = [{"sheet_id": 1, "row_no": n, "cells": [*map(str, c)]} for n, c in enumerate(grid, 1)]
+    data_dir = write_tables(tmp_path, sheet_rows=rows, cell_history=numbered([cell()]), **mapping())
+    inputs = ("--data", data_dir, "--online-sheets", "--handlers", "FOOD")
+    assert cellwave("refresh", "--cycle", "w8910", *inputs) == 0
+    assert destination.snapshot("region_table").read().first().food_w8910 == 3
+
+
+def test_a_file_may_carry_its_urbanity_and_padded_numbers(cellwave, raw, destination):
+    header = [name.replace("PSU_STRATUM", "Area") for name in ESTIMATE_HEADERS]
+    records = [files.csv_record(size, "00101", area) for size, area in ((24, "U"), (5, "U-1"))]
+    raw[0].write_bytes(files.csv_bytes(records, header))
+    command = ("refresh", "--cycle", "W10", "--csv", raw[0], "--workbook", raw[1], *OWN_NAMES)
+    assert cellwave(*command) == 2 and not Path(destination.folder).exists()
+    for by_value, total in (((), 0), (("--digits-by-value",), 24)):
+        assert cellwave(*command, "--urbanity-header", "Area", *by_value) == 0
+        assert destination.snapshot("region_table").read().first().W10_UE_all == total
 
 
 def test_run_stores_the_result_of_any_query(cellwave, sample_dir, destination):
@@ -94,7 +117,7 @@ def test_run_stores_the_result_of_any_query(cellwave, sample_dir, destination):
 
 def test_run_passes_options_on(cellwave, sample_dir, destination):
     assert cellwave("run", "wave_backfill", "--data", sample_dir, "--only", 9, "null") == 0
-    waves = destination.snapshot("wave_totals").read().select("wave").distinct()
+    waves = destination.keyed("wave_totals", ["wave"]).read().select("wave").distinct()
     assert_same_rows(waves, [(9,), (None,)])
 
 

@@ -1,11 +1,16 @@
+import random
+from collections import Counter
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from cellwave import InputError
 from cellwave.layout import ESTIMATE_HEADERS
+from cellwave.operators.sizing import has_many_splits
 from cellwave.plans.ingest import promote_header, rejected_inputs, scan_csv
 from cellwave.sources.csv_files import file_estimates, read_tool_output
+from cellwave.workspace import materialize
 from tests.support.brute_force import csv_records
 from tests.support.compare import assert_same_rows
 from tests.support.files import csv_bytes, csv_record, delivered
@@ -92,6 +97,46 @@ def test_an_output_without_quoted_line_breaks_is_split_between_tasks(spark, tmp_
         assert_same_rows(rows.select("outtypenm", "universe"), expected)
 
 
+@pytest.mark.parametrize("split_bytes", [97, 1500])
+def test_a_large_output_is_split_although_it_has_quoted_line_breaks(spark, tmp_path, split_bytes):
+    # The records are deliberately awkward, and the noise between them is malformed.
+    chance = random.Random(split_bytes)
+    strata = ["U-1", 'said "soon",\r\n\n"', '5" shelf', "1,U,G1,x,1,GR,9,1,1,8\n" * 30, "\n"]
+    content = b"\n" + csv_bytes([csv_record(n, stratum=chance.choice(strata)) for n in range(40)])
+    content += "".join(chance.choices(',,""\r\n\né1', k=2500)).encode("latin-1") + b"end"
+    (tmp_path / "output.csv").write_bytes(content)
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", str(split_bytes)),
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"),
+    ):
+        rows = read_tool_output(spark, str(tmp_path / "output.csv"))
+        assert rows.rdd.getNumPartitions() > 5
+        assert_same_rows(rows, [record.values() for record in csv_records(content)])
+
+
+def test_a_folder_of_outputs_with_different_headers_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(csv_bytes([csv_record(1)]))
+    (tmp_path / "b.csv").write_bytes(csv_bytes([csv_record(1)], ESTIMATE_HEADERS[::-1]))
+    with pytest.raises(Exception, match="different headers"):
+        read_tool_output(spark, str(tmp_path)).collect()
+
+
+def test_a_large_file_is_parsed_by_many_tasks_also_in_a_large_table(spark, as_if_large):
+    sizes = {1: 40_000, 2: 3}
+    files = [delivered(n, 1, csv_bytes([csv_record(1)] * size)) for n, size in sizes.items()]
+    table = materialize(frame(spark, "estimate_files", files).coalesce(1), "files")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        assert has_many_splits(table)
+        tasks = file_estimates(table).selectExpr("file_id", "spark_partition_id()").collect()
+    assert Counter(file_id for file_id, _ in tasks) == sizes
+    assert len({task for file_id, task in tasks if file_id == 1}) > 3
+
+
+def test_a_lone_carriage_return_is_plain_text(spark):
+    (row,) = parse(spark, csv_bytes([]) + b"1,U\r1,G1,Upland,1,GR,7,1,0,8\r\n")
+    assert (row.psu_stratum, row.universe, row.wave) == ("U\r1", 7, "8")
+
+
 def test_an_output_that_lacks_a_column_is_refused(spark, tmp_path):
     (tmp_path / "output.csv").write_bytes(csv_bytes([], ESTIMATE_HEADERS[:-1]))
     with pytest.raises(InputError, match="lacks required columns: WAVE"):

@@ -6,10 +6,12 @@ from pathlib import Path
 import pytest
 
 from cellwave import FOOD, Cycle, Family, InputError
+from cellwave.plain_sql import sql_for
 from cellwave.plans import dashboard
 from cellwave.sinks.tables import SnapshotTable
-from tests.support.compare import assert_same_rows
-from tests.support.tables import cell, estimate, mapping, numbered, write_tables
+from tests.support import files
+from tests.support.compare import assert_same_rows, database
+from tests.support.tables import cell, estimate, mapping, numbered, revision, write_tables
 
 W3 = Cycle("W3")
 TABLES = ("cell_long", "wave_deltas", "contributions", "region_table")
@@ -184,6 +186,82 @@ def test_a_faulty_catalog_is_reported_and_in_strict_mode_refused(spark, tmp_path
     assert not (tmp_path / "output").exists()
 
 
+def test_any_number_of_unknown_catalog_names_is_left_out(spark, tmp_path, caplog):
+    junk = [(f"junk {n}", "FMCG") for n in range(20_000)]
+    data_dir = write_example(tmp_path, [*junk, *CATALOG.items()])
+    assert_same_rows(dashboard.dashboard_refresh(spark, data_dir, cycle=W3), RECEIPT)
+    assert "'junk 0' is not" in caplog.text and "19,977 further names" in caplog.text
+
+
+def test_a_restatement_lists_the_figures_that_a_correction_moved(spark, tmp_path, destination):
+    history = numbered([cell(w678_ue_all=8), cell("South", w678_ue_all=8)])
+    data_dir = write_tables(
+        tmp_path / "data",
+        outlet_estimates=[estimate(bev_hand=1), estimate(psu=2, geo_code="G2")],
+        estimate_revisions=[revision(1, day=1, cig_hand=1)],
+        cell_history=history,
+        **mapping(catalog=[("w678_ue_all", "FMCG")]),
+    )
+    expected = [
+        ("cell_long", 2, "bev_w8910", "universe", "removed", 10, None),
+        ("cell_long", 2, "tob_w8910", "universe", "added", None, 10),
+        ("region_table", None, None, "bev_w8910", "changed", 10, 0),
+        ("region_table", None, None, "tob_w8910", "changed", 0, 10),
+    ]
+    for keep in (0, 1):
+        changes = dashboard.dashboard_restatement(spark, data_dir, destination.folder, keep=keep)
+        assert_same_rows(changes.drop("std_mbd", "urbanity"), expected)
+        assert [len(destination.snapshot(name).earlier()) for name in TABLES] == [keep] * 4
+    current = spark.read.parquet(destination.path("region_table"))
+    assert_same_rows(current.select("std_mbd", "tob_w8910"), [("North", 10), ("South", 0)])
+
+
+def figures_by_sql(connection):
+    rows = {
+        "cell_long": "row_no, std_mbd, urbanity, measure_name",
+        "wave_deltas": "NULL, std_mbd, urbanity, ad",
+        "contributions": "NULL, std_mbd_contri, urbanity_contri, variable_contri",
+        "region_table": "NULL, std_mbd, urbanity, NULL",
+    }
+    figures = {}
+    for name, row in rows.items():
+        table = connection.sql(sql_for(name))
+        columns = [column for column, kind in zip(table.columns, table.types) if kind == "DOUBLE"]
+        for values in table.select(", ".join([row, *columns])).fetchall():
+            figures |= {(name, *values[:4], c): value for c, value in zip(columns, values[4:])}
+    return figures
+
+
+def test_a_restatement_equals_the_difference_of_two_plain_runs(spark, awkward_dir, as_if_large):
+    connection = database(awkward_dir)
+    before = figures_by_sql(connection)
+    connection.execute(f"CREATE TABLE revised AS {sql_for('revision_upsert')}")
+    connection.execute("CREATE OR REPLACE VIEW outlet_estimates AS FROM revised")
+    after = figures_by_sql(connection)
+    expected = [(*key, "added", None, after[key]) for key in after.keys() - before.keys()]
+    expected += [(*key, "removed", before[key], None) for key in before.keys() - after.keys()]
+    for key in before.keys() & after.keys():
+        if before[key] != (after[key] and pytest.approx(after[key], rel=1e-9)):
+            expected.append((*key, "changed", before[key], after[key]))
+    assert expected
+    assert_same_rows(dashboard.dashboard_restatement(spark, awkward_dir), expected)
+
+
+def test_one_file_and_one_workbook_give_the_four_tabs(spark, tmp_path, destination):
+    summary = files.summary_sheet(["W2_UE_all"], [["North", "Urban", "Grocery", 30, 10, 12]])
+    lists = files.map_sheet([("W2_UE_all", "FMCG")], geo=[(7, "North")])
+    (tmp_path / "book.xlsx").write_bytes(files.xlsx_bytes(Summary=summary, MAP=lists))
+    records = [files.csv_record(12.5, geo, "U-1\n2") for geo in ("007", "7", "7.0", " 7")]
+    (tmp_path / "all.csv").write_bytes(files.csv_bytes(records))
+    file = dashboard.CountryFile(str(tmp_path / "all.csv"), digits_by_value=True)
+    workbook = str(tmp_path / "book.xlsx")
+
+    receipt = dashboard.refresh_from_file_and_workbook(file, workbook, destination, W3)
+
+    totals = [(3, 78), (1, 6), (2, 200), (1, 24)]
+    assert_same_rows(receipt, [(tab, "North", *sums) for tab, sums in zip(TABLES, totals)])
+
+
 def test_without_past_measures_there_is_nothing_to_compare(spark, tmp_path, destination):
     data_dir = write_example(tmp_path, catalog=[])
     assert dashboard.wave_deltas(spark, data_dir, cycle=W3).isEmpty()

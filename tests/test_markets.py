@@ -1,10 +1,13 @@
+from pathlib import Path
+
 import pytest
 
 from cellwave.plans.markets import market_dashboards, market_input_checks, read_market_table
 from cellwave.registry import QUERIES
+from cellwave.sinks.published import open_table
 from cellwave.sinks.tables import KeyedTable
 from tests.support import files
-from tests.support.brute_force import markets_in
+from tests.support.brute_force import consolidated, markets_in
 from tests.support.compare import assert_same_rows
 from tests.support.tables import write_tables
 
@@ -27,6 +30,7 @@ raw_file_queries = pytest.mark.parametrize(
 SUMMARY = files.summary_sheet(["W1_UE_all"], [["North", "Urban", "Grocery", 30, 10, 12]])
 MAP = files.map_sheet([("W1_UE_all", "FMCG")])
 SOUND = files.xlsx_bytes(Summary=SUMMARY, MAP=MAP)
+pytestmark = pytest.mark.usefixtures("stored_plans")
 
 
 def assert_matches_brute_force(spark, name, data_dir):
@@ -38,7 +42,7 @@ def assert_matches_brute_force(spark, name, data_dir):
 
 def deliver(folder, market_id, universe, content=SOUND):
     for name in ("estimate_files", "workbooks"):
-        (folder / name).mkdir(exist_ok=True)
+        (folder / name).mkdir(parents=True, exist_ok=True)
     estimates = files.csv_bytes([files.csv_record(universe)])
     (folder / "estimate_files" / f"market_{market_id}_wave_8.csv").write_bytes(estimates)
     (folder / "workbooks" / f"market_{market_id} summary.xlsx").write_bytes(content)
@@ -101,7 +105,8 @@ def test_a_second_workbook_and_a_file_of_no_market_are_problems(spark, tmp_path)
     )
 
 
-def test_a_rerun_replaces_only_the_chosen_markets(spark, tmp_path, destination):
+@pytest.mark.parametrize("keep_last_good", [False, True])
+def test_a_rerun_replaces_only_the_chosen_markets(spark, tmp_path, destination, keep_last_good):
     for market_id in (1, 2, 3, 4):
         deliver(tmp_path, market_id, 10)
     deliver(tmp_path, 5, 10, b"cut off")
@@ -112,29 +117,52 @@ def test_a_rerun_replaces_only_the_chosen_markets(spark, tmp_path, destination):
     deliver(tmp_path, 3, 13, files.xlsx_bytes(Summary=SUMMARY, MAP=files.map_sheet([])))
     deliver(tmp_path, 4, 14, b"cut off")
     deliver(tmp_path, 5, 15)
-    deltas = market_dashboards(spark, str(tmp_path), destination.folder, only=[2, 3, 4, 5])
+    deltas = market_dashboards(
+        spark, str(tmp_path), destination.folder, only=[2, 3, 4, 5], keep_last_good=keep_last_good
+    )
 
-    assert_same_rows(differences(deltas), [(1, 20), (2, 18), (4, 20), (5, 15)])
+    assert_same_rows(differences(deltas), [(1, 20), (2, 18), (5, 15), *[(4, 20)] * keep_last_good])
     skipped = destination.keyed("skipped_markets", ["market_id"]).read()
     assert_same_rows(skipped, [(4, "unreadable_workbook", "")])
 
 
+def test_a_full_rerun_equals_a_fresh_run_and_writes_each_table_once(spark, tmp_path, destination):
+    before, after = tmp_path / "before", tmp_path / "after"
+    for market_id in (1, 2, 3):
+        deliver(before, market_id, 10)
+    deliver(after, 1, 11)
+    deliver(after, 2, 12, b"cut off")
+    market_dashboards(spark, str(before), destination.folder)
+
+    deltas = market_dashboards(spark, str(after), destination.folder)
+
+    assert_same_rows(differences(deltas), [(1, 19)])
+    versions = {folder.name for folder in Path(destination.folder).glob("*/*")}
+    assert versions == {"00000001-full", "00000002-full"}
+
+
+@pytest.mark.parametrize("data", ["larger_sample_dir", "awkward_dir"])
+def test_a_comparison_is_pooled_over_the_markets_that_make_it(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    assert_same_rows(QUERIES["market_consolidation"](spark, data_dir), consolidated(data_dir))
+
+
 def test_a_stopped_run_is_completed_by_the_next(spark, tmp_path, destination, monkeypatch):
     deliver(tmp_path, 1, 20)
-    replace_keys = KeyedTable.replace_keys
+    replace = KeyedTable.replace
 
     def stop_at_region_table(table, *args):
         if table.path.endswith("region_table"):
             raise OSError("stopped")
-        replace_keys(table, *args)
+        replace(table, *args)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(KeyedTable, "replace_keys", stop_at_region_table)
+        patch.setattr(KeyedTable, "replace", stop_at_region_table)
         market_dashboards(spark, str(tmp_path), destination.folder)
     deltas = market_dashboards(spark, str(tmp_path), destination.folder)
 
     assert_same_rows(differences(deltas), [(1, 10)])
-    assert_same_rows(destination.snapshot("wave_deltas").read(), deltas)
+    assert_same_rows(open_table(spark, destination.path("wave_deltas")).read(), deltas)
     (wide,) = read_market_table(destination, "region_table", 1).collect()
     assert list(wide.asDict().items()) == [
         ("std_mbd", "North"),

@@ -63,6 +63,12 @@ def test_fills_keep_types_and_treat_non_finite_numbers_as_missing(spark):
     assert drop_empty_columns(rows).columns == ["a.b", "x", "n"]
 
 
+def test_numbers_are_shown_as_plain_decimals(spark):
+    numbers = spark.sql("SELECT 12345678D, 5e-4, -1e21, 0.1F, 0.1D + 0.2D")
+    expected = ("12345678", "0.0005", "-1" + "0" * 21, "0.1", "0.30000000000000004")
+    assert_same_rows(fill_blank(numbers), [expected])
+
+
 def test_the_history_as_text_parses_back_to_the_history(spark, awkward_dir):
     history = finite_history(spark, awkward_dir)
     readers = [str if kind == "string" else float for _, kind in history.dtypes]
