@@ -5,23 +5,31 @@ from pyspark.sql import DataFrame, SparkSession
 from cellwave.functions import AMOUNT, named
 from cellwave.sinks.destination import Destination
 from cellwave.sources.tables import Tables
-from cellwave.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, start_stream
+from cellwave.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    first_arrivals,
+    read_stream,
+    start_stream,
+    stored_so_far,
+    with_sightings,
+)
 
 DISTINCT = "distinct_estimates"
 
 
-def new_estimates(estimates: DataFrame) -> DataFrame:
-    """The estimates that differ from every earlier one in more than ``received_at``.
+def estimate_digest(estimates: DataFrame) -> str:
+    """A SHA-256 digest of all that makes an estimate, which is every column but ``received_at``.
 
-    The stream's state compares bytes, so zeros and NaNs are first given one form each. It holds a
-    SHA-256 digest in place of the remarks, which can be long.
+    Each value is preceded by its length, and both zeros are written alike.
     """
-    numbers = [name for name, kind in estimates.dtypes if kind == "double"]
-    uniform = {name: f"nanvl({name} + 0D, double('NaN'))" for name in numbers}
-    columns = {name: name for name in estimates.columns} | uniform
-    rows = estimates.select(*named(columns, _remarks="unhex(sha2(remarks, 256))"))
-    identity = [name for name in rows.columns if name not in ("received_at", "remarks")]
-    return first_arrivals(rows, identity).drop("_remarks")
+    texts = (
+        f"string({name} + 0D)" if kind == "double" else f"string({name})"
+        for name, kind in sorted(estimates.dtypes)
+        if name != "received_at"
+    )
+    fields = ", ".join(f"coalesce(octet_length({text}) || ':' || {text}, '-')" for text in texts)
+    return f"unhex(sha2(concat({fields}), 256))"
 
 
 def stream_distinct_estimates(
@@ -31,6 +39,11 @@ def stream_distinct_estimates(
     output = Destination(spark, destination)
     table = output.appended(DISTINCT)
     estimates = read_stream(Tables(spark, data_dir), "outlet_estimates", pace)
-    start_stream(new_estimates(estimates), DISTINCT, table.append, output, pace).awaitTermination()
-    visits = table.read().groupBy("psu", "wave")
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        table.append(first_arrivals(batch).where("is_new").select(estimates.columns), batch_id)
+
+    sighted = with_sightings(estimates, estimate_digest(estimates))
+    start_stream(sighted, DISTINCT, append_new, output, pace).awaitTermination()
+    visits = stored_so_far(table, estimates.schema).groupBy("psu", "wave")
     return visits.agg(*named(n_estimates="count(*)", universe=f"sum({AMOUNT})"))

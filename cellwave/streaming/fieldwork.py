@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellwave.functions import AMOUNT, named
 from cellwave.sinks.destination import Destination
 from cellwave.sources.tables import Tables
-from cellwave.streaming.runner import CATCH_UP, Pace, read_stream, start_stream
+from cellwave.streaming.runner import CATCH_UP, Pace, read_stream, start_stream, stored_so_far
 
 PROGRESS = "fieldwork_progress"
 
@@ -36,4 +36,4 @@ def stream_fieldwork_progress(
     weeks = weekly_progress(read_stream(Tables(spark, data_dir), "outlet_estimates", pace))
     stream = start_stream(weeks, PROGRESS, lambda rows, _: table.upsert(rows), output, pace)
     stream.awaitTermination()
-    return table.read()
+    return stored_so_far(table, weeks.schema)

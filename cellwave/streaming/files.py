@@ -19,6 +19,8 @@ from cellwave.streaming.runner import (
     held,
     read_stream,
     start_stream,
+    stored_so_far,
+    with_sightings,
 )
 
 _TALLY = ("n_files", "n_deliveries", "n_rejected", "n_records", "universe")
@@ -38,31 +40,28 @@ class FileIngest:
 
     def start(self, files: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start loading a stream of ``files``. Its state holds one digest for each delivery."""
-        digested = files.selectExpr("*", "unhex(sha2(file_bytes, 256)) AS digest")
-        deliveries = first_arrivals(digested, ["market_id", "digest"])
-        # Every file also passes by as a bare market id, so that repeats are counted.
-        both = stack(deliveries, files.select("market_id"))
-        return start_stream(both, "file_ingest", self._store_batch, self._destination, pace)
+        sighted = with_sightings(files, "struct(market_id, unhex(sha2(file_bytes, 256)) AS bytes)")
+        return start_stream(sighted, "file_ingest", self._store_batch, self._destination, pace)
 
     def tally(self) -> DataFrame:
         """One row per market with its files, deliveries, rejects, records and universe."""
-        return sum_by(self._counts.read(), ["market_id"], _TALLY).fillna(0, _TALLY)
+        whole = "".join(f"{name} bigint, " for name in ("market_id", *_TALLY[:-1]))
+        counts = stored_so_far(self._counts, f"{whole}universe double")
+        return sum_by(counts, ["market_id"], _TALLY).fillna(0, _TALLY)
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with held(batch):
-            deliveries = batch.where("digest IS NOT NULL")
+        with held(first_arrivals(batch)) as files:
+            deliveries = files.where("is_new")
             writes = (
                 partial(self.records.append, file_estimates(deliveries), batch_id),
                 partial(self.rejected.append, rejected_files(deliveries), batch_id),
             )
             side_by_side(batch.sparkSession, writes)
-            self._counts.append(self._count_batch(batch, batch_id), batch_id)
+            self._counts.append(self._count_batch(files, batch_id), batch_id)
 
     def _count_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """What a batch adds to each market's tally, going by what has been stored for it."""
-        files = batch.selectExpr(
-            "market_id", "int(digest IS NULL) AS n_files", "int(digest IS NOT NULL) AS n_deliveries"
-        )
+        files = batch.selectExpr("market_id", "n_copies AS n_files", "int(is_new) AS n_deliveries")
         rejects = self.rejected.read_batch(batch_id).selectExpr("market_id", "1 AS n_rejected")
         records = self.records.read_batch(batch_id).selectExpr(
             "market_id", "1 AS n_records", f"{AMOUNT} AS universe"

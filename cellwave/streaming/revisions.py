@@ -7,7 +7,7 @@ from cellwave.layout import ESTIMATE_KEY
 from cellwave.operators.revisions import latest_revisions
 from cellwave.sinks.destination import Destination
 from cellwave.sources.tables import Tables
-from cellwave.streaming.runner import CATCH_UP, Pace, read_stream, start_stream
+from cellwave.streaming.runner import CATCH_UP, Pace, read_stream, start_stream, stored_so_far
 
 LATEST = "latest_revisions"
 
@@ -28,4 +28,4 @@ def stream_revisions(
     winners = latest_revisions(revisions)
     stream = start_stream(winners, LATEST, lambda rows, _: table.upsert(rows), output, pace)
     stream.awaitTermination()
-    return table.read()
+    return stored_so_far(table, winners.schema)

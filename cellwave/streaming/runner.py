@@ -1,14 +1,17 @@
 """Reading the input tables as streams, and running a stream batch by batch."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from cellwave.functions import named
+from cellwave.operators.reshape import stack
 from cellwave.sinks.destination import Destination
+from cellwave.sinks.tables import AppendTable, SnapshotTable
 from cellwave.sources.folders import BINARY_FILE_SCHEMA, CSV_FILES, describe_files, folder_options
 from cellwave.sources.tables import Tables
 from cellwave.workspace import is_file
@@ -98,18 +101,23 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def first_arrivals(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The rows of a stream whose ``identity`` has not been seen before, however long ago.
+def stored_so_far(table: AppendTable | SnapshotTable, schema: StructType | str) -> DataFrame:
+    """The rows of a stream's table, of which there are none until the first file has landed."""
+    return table.read() if table.exists() else table.spark.createDataFrame([], schema).limit(0)
 
-    Spark's streaming deduplication sends every copy of a row to the same task. Each task therefore
-    first drops the copies among the rows that it has in hand, so a flood of them is not shuffled.
+
+def with_sightings(rows: DataFrame, digest: str) -> DataFrame:
+    """A stream of each ``row``, and beside it of how often its ``digest`` has been seen in all.
+
+    The state holds only digests and counts. Spark's own streaming deduplication would send every
+    copy of a row to one task; here and in ``first_arrivals`` each task first merges its copies.
     """
-    keys = list(identity)
+    digested = rows.select(*named(digest=digest, row="struct(*)"))
+    return stack(digested, digested.groupBy("digest").agg(*named(n_seen="count(*)")))
 
-    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys).append_column("_row", pa.arange(0, len(batch))))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return rows.mapInArrow(drop_local_copies, rows.schema).dropDuplicates(keys)
+def first_arrivals(batch: DataFrame) -> DataFrame:
+    """Each distinct row in a batch of ``with_sightings``, with its ``n_copies`` and ``is_new``."""
+    sums = named(row="first(row, true)", n_copies="count(row)", n_seen="max(n_seen)")
+    distinct = batch.groupBy("digest").agg(*sums)
+    return distinct.selectExpr("row.*", "n_copies", "n_copies = n_seen AS is_new")

@@ -1,24 +1,25 @@
 """Cell totals and the regional overview, kept current while estimates stream in.
 
-Sums can be added up batch by batch. Each batch is therefore totalled by the same operator as a
-whole cycle, with its care for hot districts and large lists, and then added to the stored table.
-The table records which batch it holds, so a batch that is delivered again is not added twice.
+A batch costs what it brings. The cell totals are a streaming aggregate, of which a batch stores
+only the cells that it touches. The overview adds each batch to its own few rows, and records which
+batch it holds, so that one which is delivered again is not added twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cellwave.cycle import CURRENT_CYCLE, Cycle
-from cellwave.functions import or_zero, percent_difference, quoted
+from cellwave.functions import AMOUNT, named, or_zero, percent_difference, quoted
 from cellwave.layout import GROUP, past_totals
-from cellwave.operators.cells import add_cycle, family_term, sum_by_cell
+from cellwave.operators.cells import family_term, history_cells, require_new_cycle, sum_by_cell
 from cellwave.operators.compare import share_column, share_of_total
 from cellwave.operators.joins import join_lookup
 from cellwave.operators.reshape import stack
-from cellwave.operators.totals import sum_by, sum_measures
+from cellwave.operators.totals import sum_measures
 from cellwave.sinks.destination import Destination
 from cellwave.sources.tables import CycleInputs, Tables
-from cellwave.streaming.runner import CATCH_UP, Pace, held, read_stream, start_stream
+from cellwave.streaming.runner import CATCH_UP, Pace, held, read_stream, start_stream, stored_so_far
+from cellwave.workspace import materialize
 
 CELL_TOTALS = "live_cell_totals"
 OVERVIEW = "live_overview"
@@ -36,20 +37,8 @@ def keep_cell_totals(
     """Start a stream that upserts the cells which each batch of ``estimates`` touches."""
     table = destination.keyed(CELL_TOTALS, ["cellname"])
     terms = {"n_estimates": "1"} | {cycle.measure(f): family_term(f) for f in cycle.families}
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.holds_batch(batch_id):
-            return
-        cells = sum_by_cell(batch, lists, terms)
-        if not table.exists():
-            table.replace(cells, batch_id)
-            return
-        with held(cells):
-            before = join_lookup(table.read(), cells.select("cellname"), ["cellname"], "semi")
-            table.upsert(sum_by(stack(cells, before), ["cellname"], terms), batch_id=batch_id)
-
-    needed = estimates.select(*_TOTALLED, *cycle.flags)
-    return start_stream(needed, CELL_TOTALS, add_batch, destination, pace)
+    cells = sum_by_cell(estimates, lists, terms, sum_first=False)
+    return start_stream(cells, CELL_TOTALS, lambda rows, _: table.upsert(rows), destination, pace)
 
 
 def keep_overview(
@@ -60,21 +49,27 @@ def keep_overview(
 ) -> StreamingQuery:
     """Start a stream that republishes each group's totals, differences and share.
 
+    The history is read once, at the start, when the table is first published without estimates.
     Any new estimate moves all shares, so the table is replaced as a whole.
     """
+    require_new_cycle(inputs.history, cycle)
     table = destination.snapshot(OVERVIEW)
-    measures = past_totals(inputs.history)[-1], cycle.total
-    all_outlets = Cycle(cycle.name, handlers=())
+    measures = previous, current = past_totals(inputs.history)[-1], cycle.total
+    listed = history_cells(inputs.history).selectExpr("cellname", *GROUP, quoted(previous))
+    listed = materialize(listed, "listed-cells")
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.holds_batch(batch_id):
-            return
-        rows = add_cycle(batch, inputs.history, inputs.lists, all_outlets)
-        if table.exists():
-            rows = stack(rows, table.read().selectExpr(*GROUP, quoted(cycle.total)))
+    def publish(rows: DataFrame, batch_id: int | None) -> None:
         with held(sum_measures(rows, GROUP, measures)) as groups:
             table.replace(_compare_groups(groups, *measures).hint("rebalance"), batch_id)
 
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        if not table.holds_batch(batch_id):
+            with held(sum_by_cell(batch, inputs.lists, {current: AMOUNT})) as cells:
+                touched = join_lookup(listed.drop(previous), cells, ["cellname"], "inner")
+                publish(stack(touched, table.read()), batch_id)
+
+    if not table.exists():
+        publish(listed.select("*", *named({current: "0D"})), None)
     return start_stream(inputs.estimates.select(*_TOTALLED), OVERVIEW, add_batch, destination, pace)
 
 
@@ -89,7 +84,9 @@ def stream_cell_totals(
     tables, output = Tables(spark, data_dir), Destination(spark, destination)
     estimates = read_stream(tables, "outlet_estimates", pace)
     keep_cell_totals(estimates, tables.lists, output, cycle, pace).awaitTermination()
-    return output.keyed(CELL_TOTALS, ["cellname"]).read()
+    totals = "".join(f", {quoted(name)} double" for name in cycle.measures)
+    table = output.keyed(CELL_TOTALS, ["cellname"])
+    return stored_so_far(table, f"cellname string, n_estimates bigint{totals}")
 
 
 def stream_dashboard(

@@ -13,16 +13,18 @@ from cellwave.registry import QUERIES
 from cellwave.session import DEFAULTS
 from cellwave.sources.tables import Tables
 from cellwave.streaming import Pace, stream_distinct_estimates, stream_file_ingest
+from cellwave.streaming.distinct import estimate_digest
 from cellwave.streaming.files import FileIngest
-from cellwave.streaming.runner import read_stream
+from cellwave.streaming.runner import SCHEMAS, first_arrivals, read_stream, with_sightings
 from cellwave.streaming.totals import CELL_TOTALS, keep_cell_totals
 from tests.support.brute_force import csv_records
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.files import csv_bytes, csv_record
-from tests.support.session import setting
+from tests.support.session import plan_of, setting
 from tests.support.tables import arrow_table, read_table
 
 FILE_BY_FILE = Pace(max_files=1)
+pytestmark = pytest.mark.usefixtures("stored_plans")
 
 
 @pytest.fixture
@@ -96,6 +98,45 @@ def test_ingest_neither_loses_nor_doubles_a_delivery(run_with_mishaps, awkward_d
     assert_same_rows(ingest.rejected.read().select("market_id"), [(5,), (6,)])
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+def test_a_stream_runs_before_any_file_has_landed(spark, sample_dir, tmp_path, check_query):
+    for table in Path(sample_dir).iterdir():
+        if table.stem in SCHEMAS:
+            (tmp_path / table.name).mkdir()
+        else:
+            (tmp_path / table.name).symlink_to(table)
+
+    def check(name):
+        early, later = (QUERIES[name](spark, folder) for folder in (str(tmp_path), sample_dir))
+        assert early.dtypes == later.dtypes
+        if name == "stream_dashboard":
+            expected = later.selectExpr(*later.columns[:3], "0D", "w678_ue_all", "0D", "NULL")
+            assert_same_rows(early, expected)
+        else:
+            assert early.collect() == []
+
+    check_query(check)
+
+
+def test_copies_are_merged_in_the_jvm_before_they_are_shuffled(spark, sample_dir):
+    estimates = Tables(spark, sample_dir).estimates
+    sighted = with_sightings(estimates, estimate_digest(estimates))
+    plan = plan_of(first_arrivals(sighted))
+    assert "Arrow" not in plan
+    assert all("partial_" in below.splitlines()[1] for below in plan.split("Exchange")[1:])
+
+
+@pytest.mark.parametrize(
+    ("name", "unread"), [("stream_cell_totals", "FileScan"), ("stream_dashboard", "cell_history")]
+)
+def test_a_batch_reads_neither_the_history_nor_all_stored_cells(
+    run_with_mishaps, stored_plans, name, unread
+):
+    run_with_mishaps(QUERIES[name], "outlet_estimates")
+    of_batches = [plan for plan in stored_plans if "ExistingRDD" in plan]
+    assert len(of_batches) >= 3 and not any(unread in plan for plan in of_batches)
+
+
 def test_ingest_on_sample_data(spark, larger_sample_dir):
     tally = stream_file_ingest(spark, larger_sample_dir)
     assert_same_rows(tally, expected_tally(larger_sample_dir))
