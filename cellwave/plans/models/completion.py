@@ -1,17 +1,15 @@
 """Cell totals in which the models stand in for missing values and missing beverage flags."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwave.cycle import CURRENT_WAVES
 from cellwave.functions import AMOUNT, finite, named
-from cellwave.layout import ESTIMATE_KEY
-from cellwave.operators.cells import sum_by_cell
+from cellwave.layout import GIVEN_URBANITY
+from cellwave.operators.cells import LIST_CODES, sum_by_cell
 from cellwave.operators.joins import join_lookup
 from cellwave.operators.reshape import stack
-from cellwave.plans.models.handler_flags import SETTING, learn_beverage_flag
-from cellwave.plans.models.imputation import predict_wave
+from cellwave.operators.totals import sum_by
+from cellwave.plans.models.handler_flags import FLAG_COUNTS, SETTING, learn_from_counts
+from cellwave.plans.models.imputation import evidence, predict_pairs
 from cellwave.sources.tables import Tables
 from cellwave.workspace import materialize
 
@@ -19,36 +17,48 @@ _LACKS_VALUE = f"{finite('universe')} IS NULL"
 _LACKS_FLAG = "(bev_hand IN (0, 1)) IS NOT TRUE"
 
 
-def complete_totals(estimates: DataFrame, lists: DataFrame, wave: int) -> DataFrame:
+def complete_totals(estimates: DataFrame, lists: DataFrame) -> DataFrame:
     """Each cell's totals of all outlets and of beverage handlers, as published and as completed.
 
-    A missing universe in ``wave`` is replaced by its prediction. An estimate whose beverage flag is
-    neither 0 nor 1 counts with its chance of being 1. Only these few rows meet the models' tables.
+    A missing universe, in whichever wave, is predicted from all known ones. Only if its estimate
+    names no unit or no outlet type does it count among ``n_unfilled_values``. An estimate whose
+    beverage flag is neither 0 nor 1 counts with its chance of being 1.
+
+    The estimates are read twice: once for both models, and once to be summed by what those need.
     """
-    has_gap = f"({_LACKS_VALUE} OR {_LACKS_FLAG})"
-    features = ["outlettype", *SETTING]
-    chances = learn_beverage_flag(estimates).select(*features, "probability")
-    values = predict_wave(estimates, wave).selectExpr("*", f"{wave:d} AS wave").drop("observed")
-    gaps = materialize(estimates.where(has_gap).select("*", *named(SETTING)), "gaps")
-    gaps = join_lookup(gaps, materialize(chances, "chances"), features, match_nulls=True)
-    gaps = join_lookup(gaps, values, ESTIMATE_KEY)
-
-    is_filled = f"({_LACKS_VALUE} AND predicted IS NOT NULL)"
-    completed = f"if({is_filled}, predicted, {AMOUNT})"
+    pair, features = ["psu", "outlettype"], ["outlettype", *SETTING]
+    rows = estimates.select("*", *named(SETTING))
+    both = rows.groupingSets([pair, features], "psu", *features)
+    learnt = both.agg(*named(evidence() | FLAG_COUNTS, is_pair="grouping(psu) = 0"))
+    learnt = materialize(learnt, "evidence")
+    values = predict_pairs(learnt.where("is_pair").select(*pair, *evidence()))
+    chances = learn_from_counts(learnt.where("NOT is_pair").select(*features, *FLAG_COUNTS))
+
+    kind = {
+        GIVEN_URBANITY: LIST_CODES["urbanity"],
+        "psu": f"if({_LACKS_VALUE}, psu, NULL)",
+        "lacks_value": _LACKS_VALUE,
+        "flag": f"if({_LACKS_FLAG}, NULL, bev_hand)",
+    }
+    sums = rows.groupBy("geo_code", "outtypenm", *features, *named(kind))
+    sums = materialize(sums.agg(*named(n="count(*)", amount=f"sum({AMOUNT})")), "sums")
+    gaps = join_lookup(sums.where("lacks_value"), values.select(*pair, "predicted"), pair)
+    chances = materialize(chances.select(*features, "probability"), "chances")
+    sums = stack(sums.where("NOT lacks_value"), gaps)
+    completed = "coalesce(n * predicted, amount)"
     terms = {
-        "n_estimates": "1",
-        "n_filled_values": f"int({is_filled})",
-        "n_filled_flags": f"int({_LACKS_FLAG})",
-        "universe": AMOUNT,
+        "n_estimates": "n",
+        "n_filled_values": "nvl2(predicted, n, 0)",
+        "n_unfilled_values": "if(lacks_value AND predicted IS NULL, n, 0)",
+        "n_filled_flags": "nvl2(flag, 0, n)",
+        "universe": "amount",
         "completed_universe": completed,
-        "bev_universe": f"if(bev_hand = 1, {AMOUNT}, 0)",
-        "completed_bev_universe": f"{completed} * if({_LACKS_FLAG}, probability, bev_hand)",
+        "bev_universe": "if(flag = 1, amount, 0)",
+        "completed_bev_universe": f"{completed} * coalesce(flag, probability)",
     }
-    return sum_by_cell(stack(estimates.where(f"NOT {has_gap}"), gaps), lists, terms)
+    return sum_by_cell(join_lookup(sums, chances, features, match_nulls=True), lists, terms)
 
 
-def completed_cell_totals(
-    spark: SparkSession, data_dir: str, waves: Sequence[int] = CURRENT_WAVES
-) -> DataFrame:
+def completed_cell_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cell loses because missing values count as 0 and missing flags as a no."""
-    return complete_totals(*Tables(spark, data_dir).coded_estimates, waves[-1])
+    return complete_totals(*Tables(spark, data_dir).coded_estimates)

@@ -25,21 +25,26 @@ SETTING = {
     "sells_food": "food_hand <=> 1",
 }
 
+FLAG_COUNTS = {
+    "n_known": "count_if(bev_hand IN (0, 1))",
+    "n_handlers": "count_if(bev_hand = 1)",
+    "n_unknown": "count(*) - count_if(bev_hand IN (0, 1))",
+}
+
 _RATE = "try_divide(sum(n_handlers), sum(n_known))"
 
 
-def learn_beverage_flag(estimates: DataFrame, prior_rows: int = 30, ridge: int = 4) -> DataFrame:
-    """One row per combination of features, with its counts and the learnt ``probability``.
+def learn_beverage_flag(estimates: DataFrame) -> DataFrame:
+    """One row per combination of features, with its counts and the learnt ``probability``."""
+    combinations = estimates.groupBy("outlettype", *named(SETTING))
+    return learn_from_counts(combinations.agg(*named(FLAG_COUNTS)))
+
+
+def learn_from_counts(counts: DataFrame, prior_rows: int = 30, ridge: int = 4) -> DataFrame:
+    """Add ``probability`` to the ``FLAG_COUNTS`` of each outlet type and setting.
 
     The prediction for a combination weighs as much as ``prior_rows`` of its own rows.
     """
-    counts = estimates.groupBy("outlettype", *named(SETTING)).agg(
-        *named(
-            n_known="count_if(bev_hand IN (0, 1))",
-            n_handlers="count_if(bev_hand = 1)",
-            n_unknown="count(*) - count_if(bev_hand IN (0, 1))",
-        )
-    )
     counts = materialize(counts, "flag-counts")
     types = counts.groupBy("outlettype").agg(*named(type_rate=_RATE))
     rated = with_overall(

@@ -23,25 +23,37 @@ DISTRICT_PRIOR_ROWS = 50
 UNIT_PRIOR_ROWS = 2
 OWN_PRIOR_ROWS = 0.4
 
+_USABLE = f"universe >= 0 AND {is_finite('universe')}"
+
 
 def predict_wave(estimates: DataFrame, wave: int) -> DataFrame:
     """The ``observed`` and the ``predicted`` universe of each unit and outlet type in ``wave``.
 
     The values of that wave never enter a prediction.
     """
-    placed = _with_level(_unit_types(estimates, wave))
+    predicted = predict_pairs(_unit_types(estimates, wave)).where("wanted")
+    return predicted.select("psu", "outlettype", "observed", "predicted")
+
+
+def evidence(condition: str = "true") -> dict[str, str]:
+    """Aggregates of estimates: their ``district``, and ``n`` usable values with their ``logs``."""
+    learn = f"{_USABLE} AND {condition}"
+    return {
+        "district": "min(xxhash64(geo_code))",
+        "n": f"count_if({learn})",
+        "logs": f"sum(if({learn}, log1p(universe), 0))",
+    }
+
+
+def predict_pairs(pairs: DataFrame) -> DataFrame:
+    """Add ``predicted`` to the stored ``evidence`` of each unit and outlet type with a full key."""
     # A unit has one row for each outlet type here, so its window is small.
     left_over, n = (f"sum({term}) OVER (PARTITION BY psu)" for term in ("logs - n * level", "n"))
     own_effect = f"(logs - n * unit_level) / (n + {OWN_PRIOR_ROWS}D)"
     return (
-        placed.selectExpr("*", f"level + {left_over} / ({n} + {UNIT_PRIOR_ROWS}) AS unit_level")
-        .where("wanted")
-        .selectExpr(
-            "psu",
-            "outlettype",
-            "observed",
-            f"expm1(greatest(0D, least(unit_level + {own_effect}, 700))) AS predicted",
-        )
+        _with_level(pairs)
+        .selectExpr("*", f"level + {left_over} / ({n} + {UNIT_PRIOR_ROWS}) AS unit_level")
+        .selectExpr("*", f"expm1(greatest(0D, least(unit_level + {own_effect}, 700))) AS predicted")
     )
 
 
@@ -54,15 +66,12 @@ def universe_imputation(
 
 def _unit_types(estimates: DataFrame, wave: int) -> DataFrame:
     """One row per unit and outlet type, with the ``n`` values to learn from and their ``logs``."""
-    usable, in_wave = f"universe >= 0 AND {is_finite('universe')}", f"wave <=> {wave:d}"
-    learn = f"{usable} AND NOT {in_wave}"
+    in_wave = f"wave <=> {wave:d}"
     pairs = estimates.groupBy("psu", "outlettype").agg(
         *named(
-            district="min(xxhash64(geo_code))",
-            n=f"count_if({learn})",
-            logs=f"sum(if({learn}, log1p(universe), 0))",
+            evidence(f"NOT {in_wave}"),
             wanted=f"bool_or({in_wave})",
-            observed=f"avg(universe) FILTER (WHERE {usable} AND {in_wave})",
+            observed=f"avg(universe) FILTER (WHERE {_USABLE} AND {in_wave})",
         )
     )
     return materialize(pairs, "unit-types")

@@ -3,29 +3,34 @@
 The previous cycle's cells are scaled by one factor for each region, urbanity and outlet type until
 they add up to the current totals along all three. Each cell keeps its old place in the structure,
 and only the margins, which rest on far more estimates, are taken from the new cycle.
+
+A region's factor follows from the others, so only those are iterated, as logarithms in a table.
+Anderson acceleration (Walker and Ni, 2011) saves most of the sweeps: the next guess is the mix of
+the last results whose steps cancel best. Only the products of those steps leave the cluster.
 """
 
 import logging
-from collections import deque
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellwave.cycle import CURRENT_CYCLE, Cycle
-from cellwave.functions import is_positive, named, quoted, text_array
+from cellwave.errors import InputError
+from cellwave.functions import is_positive, named, quoted
 from cellwave.layout import CELL_LABELS, previous_total
 from cellwave.operators.joins import join_lookup
+from cellwave.operators.reshape import stack
 from cellwave.operators.totals import sum_by
 from cellwave.plans.dashboard.summary import cell_summary
-from cellwave.workspace import materialize
+from cellwave.workspace import materialize, release
 
 log = logging.getLogger(__name__)
 
-# Up to this many combinations of urbanity and outlet type are fitted as a small matrix.
-MAX_CLASSES = 2_000
-_MATRIX_SWEEPS = 200
+_AXES = CELL_LABELS[1:]
+_REMEMBERED_SWEEPS = 20
+# No factor leaps further than this from the plain result, on the logarithmic scale.
+_MAX_LEAP = 2
 
 
 class Raking(NamedTuple):
@@ -38,12 +43,7 @@ class Raking(NamedTuple):
 
 
 def rake(
-    cells: DataFrame,
-    seed: str,
-    target: str,
-    tolerance: float = 1e-8,
-    max_sweeps: int = 300,
-    max_classes: int = MAX_CLASSES,
+    cells: DataFrame, seed: str, target: str, tolerance: float = 1e-8, max_sweeps: int = 300
 ) -> Raking:
     """Add ``raked``: the ``seed`` measure, scaled to the margins of the ``target`` measure.
 
@@ -53,134 +53,99 @@ def rake(
     seed, target = quoted(seed), quoted(target)
     usable = cells.dropna(subset=CELL_LABELS).where(is_positive(seed)).where(is_positive(target))
     rows = materialize(usable.select("*", *named(raked=f"double({seed})", _target=target)), "cells")
-    classes = sum_by(rows, CELL_LABELS[1:], ["_target"]).take(max_classes + 1)
-    if not classes:
-        sweeps, gap = 0, 0.0
-    elif len(classes) <= max_classes:
-        rows, sweeps, gap = _rake_by_matrix(rows, classes, tolerance, max_sweeps)
-    else:
-        rows, sweeps, gap = _rake_by_joins(rows, tolerance, max_sweeps)
-    return Raking(rows.drop("_target"), gap <= tolerance, sweeps, gap)
+    distinct = materialize(sum_by(rows, CELL_LABELS, ["raked", "_target"]), "distinct-cells")
+    guesses = stored = None
+    for sweep in range(1, max_sweeps + 1):
+        swept = materialize(_sweep(_fit_regions(distinct, guesses), guesses), "factors")
+        gap, products = _progress(swept)
+        if gap <= tolerance or sweep == max_sweeps:
+            break
+        if stored:
+            release(stored)
+        guesses, stored = _extrapolate(swept, products), swept
+    scales = _fit_regions(distinct, guesses).select(*CELL_LABELS, "_scale")
+    scaled = join_lookup(rows, scales, CELL_LABELS)
+    raked = scaled.selectExpr(*map(quoted, cells.columns), "raked * _scale AS raked")
+    return Raking(raked, gap <= tolerance, sweep, gap)
 
 
 def rake_cells(spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE) -> DataFrame:
     """The previous cycle's cells scaled to this cycle's region, urbanity and outlet type totals.
 
-    Whether the totals were met is logged.
+    That the totals were met is logged. If they were not, an error says how far off they are.
     """
     summary = cell_summary(spark, data_dir, cycle)
     measures = previous_total(summary, cycle), cycle.total
     result = rake(summary.selectExpr("row_no", *CELL_LABELS, *map(quoted, measures)), *measures)
-    log.log(
-        logging.INFO if result.met else logging.WARNING,
-        "raking %s the totals after %d sweeps; the largest relative gap is %.1e",
-        "met" if result.met else "did not meet",
-        result.sweeps,
-        result.gap,
-    )
+    outcome = f"after {result.sweeps} sweeps; the largest relative gap is {result.gap:.1e}"
+    if not result.met:
+        raise InputError(f"raking did not meet the totals {outcome}")
+    log.info("raking met the totals %s", outcome)
     return result.cells
 
 
-def _rake_by_matrix(
-    rows: DataFrame, classes: list[tuple[str, str, float]], tolerance: float, max_sweeps: int
-) -> tuple[DataFrame, int, float]:
-    """Rake with one scan per sweep, in which nothing but the class totals is shuffled.
+def _fit_regions(cells: DataFrame, guesses: DataFrame | None) -> DataFrame:
+    """Add the ``_scale`` of each cell: the guessed factors, and the one that fits its region.
 
-    Given the other factors, a region's own follows from its cells alone. So each region is packed
-    into one row, with an entry per class at most, and only the other factors are iterated.
+    A region has one row here for each urbanity and outlet type, so its window is small.
     """
-    urbanities, types = (sorted({row[axis] for row in classes}) for axis in (0, 1))
-    wanted = np.zeros((len(urbanities), len(types)))
-    for urbanity, outlet_type, total in classes:
-        wanted[urbanities.index(urbanity), types.index(outlet_type)] = total
-    indexed = rows.selectExpr(
-        "*",
-        f"int(array_position({text_array(urbanities)}, urbanity)) - 1 AS _u",
-        f"int(array_position({text_array(types)}, oulet_type_name)) - 1 AS _o",
+    factor = "1D"
+    if guesses:
+        for number, axis in enumerate(_AXES):
+            own = guesses.where(f"axis = {number}")
+            lookup = own.selectExpr(f"label AS {axis}", f"guess AS _guess_{number}")
+            cells = join_lookup(cells, lookup, [axis], "inner")
+        factor = "exp(_guess_0 + _guess_1)"
+    wanted, reached = (
+        f"sum({amount}) OVER (PARTITION BY std_mbd)" for amount in ("_target", f"raked * {factor}")
     )
-    regions = _pack_regions(indexed)
-
-    search = _Extrapolation(len(urbanities) + len(types))
-    for sweep in range(1, max_sweeps + 1):
-        by_urbanity, by_type = np.split(np.exp(search.guess), [len(urbanities)])
-        factors = named(_by_u=_number_array(by_urbanity), _by_o=_number_array(by_type))
-        scaled = "aggregate(cells, 0D, (total, c) -> total + c.raked * _by_u[c._u] * _by_o[c._o])"
-        fitted = regions.select("*", *factors).selectExpr("*", f"target / {scaled} AS _by_region")
-        reached = _class_totals(fitted, wanted.shape)
-        current = reached * np.outer(by_urbanity, by_type)
-        gap = max(np.abs(current.sum(axis) / wanted.sum(axis) - 1).max() for axis in (0, 1))
-        if gap <= tolerance:
-            break
-        for _ in range(_MATRIX_SWEEPS):
-            by_urbanity = wanted.sum(1) / (reached @ by_type)
-            by_type = wanted.sum(0) / (by_urbanity @ reached)
-        search.advance(np.log(np.concatenate([by_urbanity, by_type])))
-
-    raked = join_lookup(indexed, fitted.select("std_mbd", "_by_region"), ["std_mbd"])
-    raked = raked.select("*", *factors).withColumn(
-        "raked", F.expr("raked * _by_region * _by_u[_u] * _by_o[_o]")
+    return cells.select("*", *named(_scale=f"{factor} * {wanted} / {reached}"))
+
+
+def _sweep(fitted: DataFrame, guesses: DataFrame | None) -> DataFrame:
+    """Fit the urbanities and then the outlet types; remember each one's step and result."""
+    sums = named(wanted="sum(_target)", reached="sum(raked * _scale)")
+    in_urbanity = "OVER (PARTITION BY urbanity)"
+    midway = f"reached * sum(wanted) {in_urbanity} / sum(reached) {in_urbanity}"
+    by_axis = "stack(2, 0, urbanity, reached, 1, oulet_type_name, midway) AS (axis, label, before)"
+    classes = fitted.groupBy(*_AXES).agg(*sums).select("*", *named(midway=midway))
+    nothing = "CAST(NULL AS ARRAY<DOUBLE>)"
+    shares = classes.selectExpr("wanted", "reached", by_axis).select(
+        "*", *named(guess="0D", steps=nothing, results=nothing)
     )
-    return raked.selectExpr(*map(quoted, rows.columns)), sweep, float(gap)
-
-
-def _pack_regions(indexed: DataFrame) -> DataFrame:
-    classes = sum_by(indexed, ["std_mbd", "_u", "_o"], ["raked", "_target"])
-    packed = named(target="sum(_target)", cells="collect_list(struct(_u, _o, raked))")
-    return materialize(classes.groupBy("std_mbd").agg(*packed), "regions")
-
+    step = "ln(sum(wanted) / sum(before))"
 
-def _class_totals(regions: DataFrame, shape: tuple[int, int]) -> np.ndarray:
-    """The seed's sums by urbanity and outlet type, with only the regions' factors applied."""
-    cells = regions.selectExpr("_by_region", "inline(cells)")
-    sums = cells.groupBy("_u", "_o").agg(*named(total="sum(raked * _by_region)"))
-    totals = np.zeros(shape)
-    for urbanity, outlet_type, total in sums.collect():
-        totals[urbanity, outlet_type] = total
-    return totals
+    def remembered(newest: str, earlier: str) -> str:
+        all_so_far = f"array({newest}) || coalesce(max({earlier}), array())"
+        return f"slice({all_so_far}, 1, {_REMEMBERED_SWEEPS})"
 
-
-class _Extrapolation:
-    """Anderson acceleration (Walker and Ni, 2011), which saves most of the sweeps.
-
-    The next guess is the mix of the last few results whose steps cancel best. If a step comes out
-    longer than the one before, the memory is cleared and the plain result is taken.
-    """
-
-    def __init__(self, size: int, memory: int = 8) -> None:
-        self.guess = np.zeros(size)
-        self._results: deque[np.ndarray] = deque(maxlen=memory)
-        self._steps: deque[np.ndarray] = deque(maxlen=memory)
-
-    def advance(self, result: np.ndarray) -> None:
-        step = result - self.guess
-        if self._steps and np.linalg.norm(step) > np.linalg.norm(self._steps[-1]):
-            self._results.clear()
-            self._steps.clear()
-        self._results.append(result)
-        self._steps.append(step)
-        weights = np.linalg.lstsq(np.diff(self._steps, axis=0).T, step, rcond=1e-10)[0]
-        leap = weights @ np.diff(self._results, axis=0)
-        self.guess = result - leap / max(1, np.abs(leap).max())
-
-
-def _rake_by_joins(
-    rows: DataFrame, tolerance: float, max_sweeps: int
-) -> tuple[DataFrame, int, float]:
-    """Rake margin by margin, for any number of labels."""
-    ratio = named(_ratio="sum(_target) / sum(raked)")
-    for sweep in range(1, max_sweeps + 1):
-        for label in CELL_LABELS:
-            scaled = join_lookup(rows, rows.groupBy(label).agg(*ratio), [label])
-            scaled = scaled.withColumn("raked", F.expr("raked * _ratio")).drop("_ratio")
-            rows = materialize(scaled, "cells")
-        gap = max(
-            rows.groupBy(label).agg(*ratio).selectExpr("max(abs(1 / _ratio - 1))").first()[0]
-            for label in CELL_LABELS[:-1]
-        )
-        if gap <= tolerance:
-            break
-    return rows, sweep, gap
-
-
-def _number_array(numbers: np.ndarray) -> str:
-    return f"array({', '.join(f'{number:.17e}' for number in numbers)})"
+    outcome = named(
+        weight="sum(wanted)",
+        gap="abs(sum(reached) / sum(wanted) - 1)",
+        steps=remembered(step, "steps"),
+        results=remembered(f"sum(guess) + {step}", "results"),
+    )
+    return (stack(shares, guesses) if guesses else shares).groupBy("axis", "label").agg(*outcome)
+
+
+def _progress(factors: DataFrame) -> tuple[float, np.ndarray]:
+    """The gap, and the weighted products of the newest step and its differences from the others."""
+    terms = "transform(steps, (step, age) -> steps[0] - if(age = 0, 0, step))"
+    products = "flatten(transform(terms, a -> transform(terms, b -> weight * a * b)))"
+    entries = factors.select("*", *named(terms=terms)).selectExpr("gap", f"posexplode({products})")
+    sums = sorted(entries.groupBy("pos").agg(*named(total="sum(col)", gap="max(gap)")).collect())
+    size = round(len(sums) ** 0.5)
+    return sums[0].gap if sums else 0.0, np.reshape([row.total for row in sums], (size, size))
+
+
+def _extrapolate(factors: DataFrame, products: np.ndarray) -> DataFrame:
+    """Add the next ``guess``. If the step has doubled in length, the memory is cleared instead."""
+    mix = []
+    if len(products) > 1 and products[0, 0] <= 4 * ([1, -1] @ products[:2, :2] @ [1, -1]):
+        lengths = np.sqrt(products.diagonal()[1:]) + np.finfo(float).eps
+        scaled = products[1:, 1:] / np.outer(lengths, lengths)
+        mix = np.linalg.lstsq(scaled, products[1:, 0] / lengths, rcond=1e-14)[0] / lengths
+    parts = (f"{part:.17e} * (results[0] - results[{age}])" for age, part in enumerate(mix, 1))
+    leap = f"greatest(-{_MAX_LEAP}, least({' + '.join(parts) or 0}, {_MAX_LEAP}))"
+    memory = {name: f"slice({name}, 1, {len(mix) + 1})" for name in ("steps", "results")}
+    return factors.select("axis", "label", *named(memory, guess=f"results[0] - {leap}"))

@@ -1,24 +1,25 @@
-"""Peer groups of regions with a similar mix of outlet types, by k-means."""
+"""Peer groups of regions with a similar mix of outlet types, by k-means.
+
+Outlet types are typed by hand, so there may be any number of them. Profiles are therefore sparse.
+"""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cellwave.functions import named, quoted, text_array
+from cellwave.functions import named, quoted, record
 from cellwave.layout import past_totals
 from cellwave.operators.cleaning import filter_positive
-from cellwave.operators.sizing import collect_at_most
-from cellwave.operators.totals import sum_by
+from cellwave.operators.joins import join_lookup
+from cellwave.operators.running import running_sums
 from cellwave.sources.tables import Tables
 from cellwave.workspace import materialize
 
-# A profile is a dense vector with a place for each outlet type.
-MAX_OUTLET_TYPES = 20_000
-VALUES_PER_TASK = 5_000_000
+VALUES_PER_TASK = 500_000
 _MAX_STARTS = 20
 
 
@@ -31,31 +32,15 @@ def segment_regions(
     used only if there are fewer distinct profiles.
     """
     cells = filter_positive(history.dropna(subset=["std_mbd", "oulet_type_name"]), measure)
-    found = collect_at_most(
-        cells.select("oulet_type_name").distinct(), MAX_OUTLET_TYPES, "outlet types"
-    )
-    types = sorted(row.oulet_type_name for row in found)
-    regions = materialize(_profiles(cells, measure, types), "profiles")
-    n_values = regions.count() * len(types)
-    if not n_values:
+    amounts = cells.groupBy("std_mbd", "oulet_type_name")
+    amounts = materialize(amounts.agg(*named(amount=f"sum({quoted(measure)})")), "amounts")
+    types = amounts.select("oulet_type_name").distinct()
+    places = materialize(running_sums(types, types.columns, {"place": "1"}), "outlet-types")
+    regions = materialize(_profiles(join_lookup(amounts, places, types.columns)), "profiles")
+    if not (n_values := amounts.count()):
         return regions.selectExpr("std_mbd", "universe", "0 AS segment_no", "0D AS distance")
-
     placed = _assign(regions, math.ceil(n_values / VALUES_PER_TASK), segments, seed)
-    means = (
-        placed.selectExpr("segment_no", "posexplode(profile) AS (place, fraction)")
-        .groupBy("segment_no", "place")
-        .agg(*named(fraction="avg(fraction)"))
-        .groupBy("segment_no")
-        .agg(*named(mean="sort_array(collect_list(struct(place, fraction))).fraction"))
-    )
-    squares = "zip_with(profile, mean, (own, typical) -> pow(own - typical, 2))"
-    # There is one mean for each segment, so the broadcast does not grow with the regions.
-    return placed.join(F.broadcast(means), "segment_no").selectExpr(
-        "std_mbd",
-        "universe",
-        "segment_no",
-        f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
-    )
+    return _with_distances(materialize(placed, "segments"))
 
 
 def region_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,17 +49,36 @@ def region_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_regions(history, past_totals(history)[-1])
 
 
-def _profiles(cells: DataFrame, measure: str, types: Sequence[str]) -> DataFrame:
-    amounts = sum_by(cells, ["std_mbd", "oulet_type_name"], [measure])
-    amount = quoted(measure)
+def _profiles(amounts: DataFrame) -> DataFrame:
+    """Each region's ``profile``, in the layout of a sparse vector."""
     regions = amounts.groupBy("std_mbd").agg(
         *named(
-            universe=f"sum({amount})",
-            mix=f"map_from_entries(collect_list(struct(oulet_type_name, {amount})))",
+            universe="sum(amount)",
+            n_types="int(max(place_total))",
+            mix="sort_array(collect_list(struct(int(place - 1) AS place, amount)))",
         )
     )
-    fractions = f"transform({text_array(types)}, name -> coalesce(mix[name], 0) / universe)"
-    return regions.select("std_mbd", "universe", *named(profile=fractions))
+    fractions = "transform(mix.amount, amount -> amount / universe)"
+    profile = record({"type": "0", "size": "n_types", "indices": "mix.place", "values": fractions})
+    return regions.select("std_mbd", "universe", *named(profile=profile))
+
+
+def _with_distances(placed: DataFrame) -> DataFrame:
+    """A type that a region lacks adds the square of its mean, which needs no row of its own."""
+    entries = placed.selectExpr(
+        "*", "inline(arrays_zip(profile.indices, profile.values)) AS (place, fraction)"
+    ).drop("profile")
+    sums = entries.groupBy("segment_no", "place").agg(*named(total="sum(fraction)"))
+    means = sums.join(placed.groupBy("segment_no").count(), "segment_no")
+    means = materialize(means.selectExpr("segment_no", "place", "total / count AS mean"), "means")
+    whole = means.groupBy("segment_no").agg(*named(n_types="count(*)", squares="sum(mean * mean)"))
+    own = named(n_own="count(*)", apart="sum(pow(fraction - mean, 2))", met="sum(mean * mean)")
+    region = ("std_mbd", "universe", "segment_no")
+    regions = join_lookup(entries, means, ["segment_no", "place"]).groupBy(*region).agg(*own)
+    lacking = "if(n_own = n_types, 0, greatest(squares - met, 0))"
+    # There is one row for each segment, so the broadcast does not grow with the regions.
+    joined = regions.join(F.broadcast(whole), "segment_no")
+    return joined.select(*region, *named(distance=f"sqrt(apart + {lacking})"))
 
 
 def _assign(regions: DataFrame, partitions: int, segments: int, seed: int) -> DataFrame:
@@ -83,7 +87,10 @@ def _assign(regions: DataFrame, partitions: int, segments: int, seed: int) -> Da
     The random start of k-means depends on how the rows are laid out. They are therefore partitioned
     and sorted by content first, which gives the same segments on any cluster.
     """
-    features = array_to_vector("profile").alias("features")
+    # Reading JSON is the one way to make a sparse vector without leaving the JVM.
+    as_json = F.to_json(F.struct("profile"))
+    features = F.from_json(as_json, StructType().add("profile", VectorUDT()))["profile"]
+    features = features.alias("features")
     profiles = (
         regions.groupBy("profile")
         .count()

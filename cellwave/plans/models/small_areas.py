@@ -77,7 +77,7 @@ def small_area_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sampled_cells(inputs: CycleInputs) -> DataFrame:
     """The history's cells with their previous total, and the count and spread of their units."""
     measured = {"total": round_half_even(finite("universe"))}
-    units = sum_by_cell(inputs.estimates, inputs.lists, measured, by=["psu"])
+    units = sum_by_cell(inputs.estimates, inputs.lists, measured, by=["psu"], sum_first=False)
     samples = units.groupBy("cellname").agg(
         *named(
             n_units="count(total)",
@@ -100,12 +100,12 @@ def _sampled_cells(inputs: CycleInputs) -> DataFrame:
 
 
 def _baseline(series: Sequence[str]) -> str:
-    """The latest positive one of the last three totals, or their median if that one is a slip."""
-    recent = [f"if({is_positive(total)}, {total}, NULL)" for total in map(quoted, series[:-4:-1])]
-    latest = f"coalesce({', '.join(recent)})"
-    median = f"get(sort_array(array({', '.join(recent)})), 1)"
-    is_slip = f"{' + '.join(recent)} > 0 AND abs(ln({latest} / {median})) > ln({SLIP_FACTOR})"
-    return f"if({is_slip}, {median}, {latest})" if len(recent) == 3 else latest
+    """The latest positive total, or if that is a slip, the median of the last three such."""
+    totals = (f"if({is_positive(total)}, {total}, NULL)" for total in map(quoted, series[::-1]))
+    recent = f"slice(array_compact(array({', '.join(totals)})), 1, 3)"
+    latest, median = "get(recent, 0)", "get(sort_array(recent), 1)"
+    is_slip = f"size(recent) = 3 AND abs(ln({latest} / {median})) > ln({SLIP_FACTOR})"
+    return f"transform(array({recent}), recent -> if({is_slip}, {median}, {latest}))[0]"
 
 
 def _with_synthetic(cells: DataFrame) -> DataFrame:

@@ -1,18 +1,17 @@
 """Each cell's series of past totals: its holes filled, and its trend carried forward.
 
-A series lies within one history row, so none of this needs a shuffle.
+A series lies within one history row, so fitting it needs no shuffle.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwave.cycle import CURRENT_CYCLE, Cycle
-from cellwave.functions import is_finite, is_positive, literal, named, or_zero, quoted
+from cellwave.functions import AMOUNT, is_finite, is_positive, literal, named, quoted
 from cellwave.layout import past_totals
+from cellwave.operators.cells import attach_measures, history_cells, sum_by_cell
 from cellwave.operators.reshape import unpivot_metrics
-from cellwave.plans.dashboard.summary import cell_summary
-from cellwave.sources.tables import Tables
+from cellwave.sources.tables import CycleInputs, Tables
 
 _CELL = ("row_no", "cellname")
 
@@ -58,8 +57,9 @@ def fill_gaps(cells: DataFrame, series: Sequence[str]) -> DataFrame:
 def fit_trends(cells: DataFrame, series: Sequence[str], min_points: int = 3) -> DataFrame:
     """Add the least-squares line through each cell's positive values, and its next value.
 
-    The new columns are ``n_points``, ``slope``, ``forecast`` and ``fit_error``. Cells with fewer
-    than ``min_points`` values are left out.
+    The new columns are ``n_points``, ``slope``, ``forecast``, ``fit_error`` and ``leverage``, the
+    forecast's variance as a multiple of a point's. Cells with fewer than ``min_points`` values are
+    left out.
     """
     times = range(1, len(series) + 1)
     values = {
@@ -83,30 +83,55 @@ def fit_trends(cells: DataFrame, series: Sequence[str], min_points: int = 3) ->
     )
     forecast = f"greatest(_mid_y + _slope * ({times.stop} - _mid_t), 0D)"
     fit_error = f"sqrt({total('pow({y} - _mid_y - _slope * ({t} - _mid_t), 2)')} / _n)"
+    leverage = f"1 / _n + pow({times.stop} - _mid_t, 2) / {total('pow({t} - _mid_t, 2)')}"
     # Passing the results through a generator keeps the optimizer from copying these nested sums
     # into every filter that a caller puts on them, which would take it seconds.
     return unpivot_metrics(
         fitted,
         cells.columns,
-        "n_points int, slope double, forecast double, fit_error double",
-        [("_n", "_slope", forecast, fit_error)],
+        "n_points int, slope double, forecast double, fit_error double, leverage double",
+        [("_n", "_slope", forecast, fit_error, leverage)],
     )
 
 
 def find_surprises(
-    summary: DataFrame, cycle: Cycle, fit_errors: float = 4, min_share: float = 0.25
+    inputs: CycleInputs, std_errors: float = 3, min_share: float = 0.25
 ) -> DataFrame:
-    """The cells whose new total is far from their own trend.
+    """The cells whose new total lies outside the prediction interval of their own trend.
 
-    The miss must exceed ``fit_errors`` times the trend's error, ``min_share`` of the forecast, and
-    one outlet. The last two keep a smooth or tiny series from flagging ordinary noise.
+    A total varies by the scatter around its trend or by its sampling error, whichever is larger:
+    three to five points are too few to rely on the former. The latter is what the cell's units
+    imply for a total as large as forecast. A miss must also exceed ``min_share`` of the forecast,
+    and one outlet. The ``finding`` is 'above_trend' or 'below_trend', or else 'no_estimates' for
+    a cell that should have outlets but was not sampled, which says nothing about its trend.
     """
-    fitted = fit_trends(summary, past_totals(summary.drop(cycle.total)))
-    allowed = f"greatest({fit_errors}D * fit_error, {min_share}D * forecast, 1)"
+    terms = {"total": AMOUNT}
+    units = sum_by_cell(inputs.estimates, inputs.lists, terms, by=["psu"], sum_first=False)
+    samples = units.groupBy("cellname").agg(
+        *named(
+            n_units="count(*)",
+            universe="sum(total)",
+            noise="coalesce(try_divide(sum(total * total), pow(sum(abs(total)), 2)), 1)",
+        )
+    )
+    cells = attach_measures(history_cells(inputs.history), samples)
+    fitted = fit_trends(cells.fillna(0, ["n_units", "universe"]), past_totals(inputs.history))
+    variance = "greatest(pow(fit_error, 2) * n_points / (n_points - 2), pow(forecast, 2) * noise)"
+    interval = f"{std_errors}D * sqrt((1 + leverage) * {variance})"
     judged = fitted.select(
-        *_CELL, "forecast", *named(universe=or_zero(quoted(cycle.total)), allowed_miss=allowed)
+        *_CELL,
+        "forecast",
+        "universe",
+        "n_units",
+        *named(
+            allowed_miss=f"if(n_units > 0, greatest({interval}, {min_share}D * forecast, 1), NULL)",
+            finding="""CASE WHEN n_units = 0 AND forecast > 1 + 1e-6 THEN 'no_estimates'
+                            WHEN universe - forecast > allowed_miss + 1e-6 THEN 'above_trend'
+                            WHEN forecast - universe > allowed_miss + 1e-6 THEN 'below_trend'
+                       END""",
+        ),
     )
-    return judged.where("abs(universe - forecast) > allowed_miss + 1e-6")
+    return judged.where("finding IS NOT NULL")
 
 
 def history_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +147,6 @@ def next_cycle_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.select(*_CELL, "n_points", "slope", "forecast", "fit_error")
 
 
-def forecast_surprises(
-    spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE
-) -> DataFrame:
+def forecast_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells whose new total breaks with their trend, to be looked at before publishing."""
-    return find_surprises(cell_summary(spark, data_dir, cycle), cycle)
+    return find_surprises(Tables(spark, data_dir).cycle_inputs)

@@ -7,19 +7,22 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cellwave.functions import named
 from cellwave.layout import CELL_LABELS
 from cellwave.plain_sql import sql_for
 from cellwave.plans import models
+from cellwave.plans.analysis.sampling import judge_changes
 from cellwave.plans.models.bootstrap import resample_shares
 from cellwave.plans.models.handler_flags import SETTING, learn_beverage_flag
-from cellwave.plans.models.imputation import predict_wave
+from cellwave.plans.models.imputation import evidence, predict_pairs, predict_wave
 from cellwave.plans.models.raking import rake
 from cellwave.plans.models.segments import segment_regions
 from cellwave.sources.tables import Tables
 from tests.support.compare import assert_same_rows, database
-from tests.support.tables import cell, estimate, frame, mapping, numbered, write_tables
+from tests.support.tables import CATALOG, cell, estimate, frame, mapping, numbered, write_tables
 
 CELLS = "std_mbd string, urbanity string, oulet_type_name string, old double, new double"
+pytestmark = pytest.mark.usefixtures("stored_plans")
 
 
 @pytest.fixture(params=["larger_sample_dir", "awkward_dir"])
@@ -51,10 +54,21 @@ def test_raking_equals_plain_proportional_fitting(spark, data_dir, caplog):
     assert "raking met the totals" in caplog.text
 
 
-def test_raking_by_joins_gives_the_same_cells(spark):
+def test_raking_meets_the_totals_of_a_long_chain_among_thousands_of_classes(spark):
+    chain = [(f"r{n // 2}", f"u{(n + 1) // 2}", "x", 1.0, 1.0 + n % 3) for n in range(21)]
+    rare = [("r0", "u0", f"type {n}", 1.0 + n % 7, 2.0 + n % 5) for n in range(2100)]
+    result = rake(spark.createDataFrame(chain + rare, CELLS), "old", "new")
+    cells = result.cells.toPandas()
+    assert result.met
+    for label in CELL_LABELS:
+        sums = cells.groupby(label)[["raked", "new"]].sum()
+        np.testing.assert_allclose(sums.raked, sums.new, rtol=1e-7)
+
+
+def test_raking_without_broadcasts_gives_the_same_cells(spark, as_if_large):
     labels = product("ab", "uv", "xyz")
     rows = spark.createDataFrame([(*c, 10.0 + n % 5, 9.0 + n) for n, c in enumerate(labels)], CELLS)
-    result = rake(rows, "old", "new", max_classes=2)
+    result = rake(rows, "old", "new")
     cells = result.cells.toPandas()
     assert result.met
     np.testing.assert_allclose(cells.raked, rake_plainly(cells, "old", "new"), rtol=1e-6)
@@ -178,14 +192,17 @@ def test_imputation_covers_every_pair_and_ignores_the_waves_own_values(spark, aw
 def test_completed_totals_apply_both_models_row_by_row(spark, awkward_dir):
     connection = database(awkward_dir)
     connection.register("flags", models.handler_flag_model(spark, awkward_dir).toArrow())
-    connection.register("sizes", models.universe_imputation(spark, awkward_dir).toArrow())
+    pairs = Tables(spark, awkward_dir).estimates.groupBy("psu", "outlettype")
+    connection.register("sizes", predict_pairs(pairs.agg(*named(evidence()))).toArrow())
     expected = connection.execute(
-        f"""SELECT cellname, count(*), count(predicted), count(probability), sum(amount),
+        f"""SELECT cellname, count(*), count(predicted),
+                   count(*) FILTER (isfinite(universe) IS NOT TRUE) - count(predicted),
+                   count(probability), sum(amount),
                    sum(coalesce(predicted, amount)), sum(if(bev_hand = 1, amount, 0)),
                    sum(coalesce(predicted, amount) * coalesce(probability, bev_hand))
             FROM ({sql_for("labelled_estimates")}) e
             LEFT JOIN sizes s ON s.psu = e.psu AND s.outlettype = e.outlettype
-                 AND wave = 10 AND isfinite(universe) IS NOT TRUE
+                 AND isfinite(universe) IS NOT TRUE
             LEFT JOIN flags f ON f.outlettype IS NOT DISTINCT FROM e.outlettype
                  AND f.urbanity_code IS NOT DISTINCT FROM string_split(psu_stratum, '-')[1]
                  AND sells_tobacco = ((cig_hand = 1) IS TRUE)
@@ -195,6 +212,65 @@ def test_completed_totals_apply_both_models_row_by_row(spark, awkward_dir):
     assert_same_rows(models.completed_cell_totals(spark, awkward_dir), expected.fetchall())
 
 
+def test_gaps_are_filled_in_every_wave(spark, tmp_path):
+    known = [estimate(psu=psu, wave=wave, universe=9) for psu in (1, 2) for wave in (8, 10)]
+    gaps = [estimate(wave=8, universe=None), estimate(psu=3, wave=9, universe=math.nan)]
+    rows = [*known, *gaps, estimate(psu=None, universe=None)]
+    folder = write_tables(tmp_path, outlet_estimates=rows, **mapping())
+    expected = [("North Urban Grocery", 7, 2, 1, 0, 36, 54, 0, 0)]
+    assert_same_rows(models.completed_cell_totals(spark, folder), expected)
+
+
+def test_planted_breaks_are_surprises_and_sampling_noise_is_not(spark, tmp_path):
+    chance = np.random.default_rng(3)
+    series = [name for name, family in CATALOG if family == "FMCG"]
+    breaks = {f"R{n}": 3 if n % 2 else 0.15 for n in range(20)}
+    regions, history, estimates = [f"R{n}" for n in range(500)], [], []
+    for region in regions:
+        trend = chance.uniform(2000, 9000) * (1 + chance.normal(0, 0.03) * np.arange(6))
+        history.append(cell(region, **dict(zip(series, trend * chance.lognormal(0, 0.05, 6)))))
+        usual = 100 if region in breaks else chance.choice([2, 5, 30])
+        for psu, noise in enumerate(chance.gamma(4, 1 / 4, chance.poisson(usual))):
+            size = trend[-1] * breaks.get(region, 1) * noise / usual
+            estimates.append(estimate(psu=psu, geo_code=region, universe=size))
+    tables = {"outlet_estimates": estimates, "cell_history": numbered(history)}
+    folder = write_tables(tmp_path, **tables, **mapping(geo=zip(regions, regions)))
+
+    rows = models.forecast_surprises(spark, folder).collect()
+
+    found = {row.cellname.split()[0]: row.finding for row in rows}
+    for region, factor in breaks.items():
+        assert found.pop(region) == ("above_trend" if factor > 1 else "below_trend")
+    unsampled = set(regions) - {row["geo_code"] for row in estimates}
+    assert {found.pop(region) for region in unsampled} == {"no_estimates"}
+    assert len(found) <= 0.05 * len(regions)
+
+
+def test_planted_changes_are_clear_and_few_unchanged_districts_are(spark):
+    chance, rows = np.random.default_rng(4), []
+    for psu in range(600 * 25):
+        district, level = psu % 600, chance.lognormal(5, 0.5)
+        for wave, growth in ((8, 1), (9, 1.5 if district < 40 else 1)):
+            size = level * growth * chance.lognormal(0, 0.15)
+            rows.append(estimate(psu=psu, geo_code=str(district), wave=wave, universe=size))
+    judged = judge_changes(frame(spark, "outlet_estimates", rows), (8, 9)).collect()
+    clear = [int(row.geo_code) for row in judged if row.is_clear]
+    assert sum(district < 40 for district in clear) == 40
+    assert 0.02 < sum(district >= 40 for district in clear) / 560 < 0.075
+
+
+def test_regions_are_segmented_among_any_number_of_outlet_types(spark):
+    history = spark.range(25_000).selectExpr(
+        "string(id % 50) AS std_mbd",
+        "stack(2, 'rare ' || id, 1D, 'main ' || id % 5, 9D) AS (oulet_type_name, total)",
+    )
+    rows = segment_regions(history, "total").collect()
+    assert len({(int(row.std_mbd) % 5, row.segment_no) for row in rows}) == 5
+    assert len({row.segment_no for row in rows}) == 5
+    expected = math.sqrt(500 * 0.9**2 + 4500 * 0.1**2) / 5000
+    assert [row.distance for row in rows] == pytest.approx([expected] * 50)
+
+
 def test_each_region_is_nearest_to_its_own_segment(spark, data_dir):
     mix = select(
         data_dir,
