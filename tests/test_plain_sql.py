@@ -5,15 +5,21 @@ import pytest
 from cellwave.plain_sql import sql_for
 from cellwave.registry import QUERIES
 from tests.support.compare import assert_matches_sql
+from tests.support.session import assert_scalable
 
 stated_queries = pytest.mark.parametrize("name", [name for name in QUERIES if sql_for(name)])
+pytestmark = pytest.mark.usefixtures("stored_plans")
 
 
 def against_sql(spark, data_dir):
-    return lambda name: assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+    def check(name):
+        result = QUERIES[name](spark, data_dir)
+        assert_scalable(result)
+        assert_matches_sql(result, name, data_dir)
+
+    return check
 
 
-@stated_queries
 def test_on_sample_data(spark, sample_dir, check_query):
     check_query(against_sql(spark, sample_dir))
 

@@ -1,16 +1,22 @@
 """Properties of the plans that decide whether a job holds up on a large cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from cellwave.operators import cells, joins
 from cellwave.plans.dashboard import cell_summary
+from cellwave.plans.models.small_areas import steady_cells
 from cellwave.plans.quality import universe_reconciliation
 from cellwave.registry import QUERIES
-from cellwave.workspace import materialize, scratch_folder
-from tests.support.session import plan_of
-from tests.support.tables import write_tables
+from cellwave.sources.tables import Tables
+from cellwave.workspace import materialize, release, scratch_folder
+from tests.support.session import assert_scalable, plan_of
+from tests.support.tables import estimate, frame, mapping, write_tables
+
+pytestmark = pytest.mark.usefixtures("stored_plans")
 
 
 @pytest.fixture(scope="module")
@@ -31,12 +37,49 @@ def estimate_scans(plan):
 def test_a_query_runs_on_empty_tables_without_products_or_row_udfs(spark, empty_dir, check_query):
     def check(name):
         result = QUERIES[name](spark, empty_dir)
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        assert_scalable(result)
         result.collect()
 
     check_query(check)
 
 
+def test_the_plan_check_sees_what_is_only_stored(spark):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "product")
+
+
+def test_the_completed_totals_read_the_estimates_twice(spark, sample_dir, stored_plans):
+    result = QUERIES["completed_cell_totals"](spark, sample_dir)
+    lines = "\n".join([*stored_plans, plan_of(result)]).splitlines()
+    assert sum("FileScan" in line and "outlet_estimates" in line for line in lines) == 2
+
+
+def test_the_units_of_a_hot_district_meet_a_large_list_in_several_tasks(
+    spark, tmp_path, as_if_large, monkeypatch
+):
+    tasks = []
+
+    def observed_join(*args, **options):
+        joined = joins.join_lookup(*args, **options)
+        tasks.append(joined.selectExpr("spark_partition_id()").distinct().count())
+        return joined
+
+    monkeypatch.setattr(cells, "join_lookup", observed_join)
+    estimates = frame(spark, "outlet_estimates", [estimate(psu=psu) for psu in range(2000)])
+    inputs = Tables(spark, write_tables(tmp_path, **mapping())).cycle_inputs
+    steady_cells(inputs._replace(estimates=materialize(estimates.repartition(8), "hot")))
+    assert tasks[0] > 2
+
+
+def test_a_released_table_is_removed_but_no_other(spark, tmp_path):
+    own = materialize(spark.range(3), "numbers")
+    own.write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    folder = Path(own.inputFiles()[0].removeprefix("file:")).parent
+    release(own, given)
+    assert not folder.exists() and given.count() == 3
+
+
 def test_the_summary_reads_six_columns_of_the_estimates_once(spark, sample_dir):
     (scan,) = estimate_scans(final_plan(cell_summary(spark, sample_dir)))
     columns = re.findall(r"(\w+)#", scan.partition("]")[0])
