@@ -23,8 +23,9 @@ WORDS, BYTES = (
 def awkward_texts():
     chance = random.Random(4)
     pieces = [
-        *"  \n\t\r\xa0\x85\x1c 　aAsS'1½!.éİẞΣς̣́中😀\x00",
-        *("'ll", "'RE", "ΟΔΟΣ", "слово", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "the"),
+        *"  \n\t\r\xa0\x85\x1c 　aAsS'1½!.éİẞΣς̣́中😀\x00",
+        *("'ll", "'RE", "the", "ΟΔΟΣ", "слово"),
+        *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
     ]
     latin = [f"a{chr(c)}b {chr(c)}  {chr(c)}{chr(c)}'s" for c in range(0x250)]
     anywhere = [chr(c) for c in chance.sample(range(0xE000, 0x20000), 3000)]

@@ -42,9 +42,9 @@ def test_a_shortage_goes_to_siblings_before_it_goes_to_ancestors(spark, total, e
 
 def test_each_leaf_takes_the_shortest_prefix_of_its_epochs(spark, as_if_large, monkeypatch):
     chance = random.Random(2)
-    sources = ["a1"] * 8 + ["a2", "b1", "b2", None]
+    languages, sources = ["en", "de", None], ["a1"] * 8 + ["a2", "b1", "b2", None]
     rows = [
-        (at, "w " * chance.randint(1, 90), chance.choice(["en", "de", None]), chance.choice(sources))
+        (at, "w " * chance.randint(1, 90), chance.choice(languages), chance.choice(sources))
         for at in range(600)
     ]
     docs = documents(spark, rows)

@@ -84,7 +84,7 @@ def test_new_text_between_two_repeats_stays(report):
     assert (rows[4].text, rows[4].n_removed_words) == (prose(4, 25), 120)
 
 
-def test_every_repeat_of_fifty_words_is_found_and_all_finds_are_real(spark, sample_dir, as_if_large):
+def test_every_long_repeat_is_found_and_all_finds_are_real(spark, sample_dir, as_if_large):
     chance, lines = random.Random(3), [prose(f"line {at}", 13 + at) for at in range(4)]
     # The lines come first on their own, so no short seed leads to a document with the whole repeat.
     mosaics = lines + ["\n".join(chance.choices(lines, k=6)) for _ in range(40)]

@@ -33,8 +33,8 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     logits, _ = model.logits(Features(np.array([0, 1, 12]), columns, values))
     for logit, entries in zip(logits, (slice(0, 1), slice(1, 12))):
         row = list(zip(columns[entries], values[entries]))
-        pairs = sum(factors[:, i] @ factors[:, j] * x * y for (i, x), (j, y) in combinations(row, 2))
-        assert logit == pytest.approx(0.3 + sum(weights[i] * x for i, x in row) + pairs)
+        pairs = [factors[:, i] @ factors[:, j] * x * y for (i, x), (j, y) in combinations(row, 2)]
+        assert logit == pytest.approx(0.3 + sum(weights[i] * x for i, x in row) + sum(pairs))
 
 
 def test_held_out_labels_are_predicted(spark, larger_sample_dir, scores):

@@ -75,7 +75,8 @@ def test_odd_rows_and_hosts_of_copies(spark):
     ]
     result = extract_main_text(with_clashing_columns(pages(spark, odd + copies))).collect()
     expected = {at: f"{BODY}\n\nSeen {at}" for at in range(10, 30)}
-    assert {row.page_id: row.text for row in result} == {0: "", 1: "", None: long, 2: "x"} | expected
+    expected |= {0: "", 1: "", None: long, 2: "x"}
+    assert {row.page_id: row.text for row in result} == expected
     assert len(result) == len(odd + copies)
 
 
