@@ -1,4 +1,4 @@
--- uses: group_totals, absolute_differences, relative_differences, contributions
+-- uses: sum_measures, adjacent_diff, adjacent_pct_diff, contributions
 WITH shares AS (
     PIVOT (SELECT std_mbd_contri AS std_mbd, urbanity_contri AS urbanity,
                   lower(variable_contri) AS figure, value_contri
@@ -8,7 +8,7 @@ WITH shares AS (
     USING max(value_contri)
 )
 SELECT *
-FROM (SELECT *, cba_curr_yr / nullif(cba_prev_counts, 0) - 1 AS cba_growth FROM group_totals)
-LEFT JOIN absolute_differences USING (std_mbd, urbanity)
-LEFT JOIN relative_differences USING (std_mbd, urbanity)
+FROM (SELECT *, cba_curr_yr / nullif(cba_prev_counts, 0) - 1 AS cba_growth FROM sum_measures)
+LEFT JOIN adjacent_diff USING (std_mbd, urbanity)
+LEFT JOIN adjacent_pct_diff USING (std_mbd, urbanity)
 LEFT JOIN shares USING (std_mbd, urbanity)

@@ -7,7 +7,6 @@ from cellwave.layout import GIVEN_URBANITY
 from cellwave.operators.cells import LIST_CODES, sum_by_cell
 from cellwave.operators.joins import join_lookup
 from cellwave.operators.reshape import stack
-from cellwave.operators.totals import sum_by
 from cellwave.plans.models.handler_flags import FLAG_COUNTS, SETTING, learn_from_counts
 from cellwave.plans.models.imputation import evidence, predict_pairs
 from cellwave.sources.tables import Tables

@@ -1,4 +1,4 @@
--- uses: group_comparisons, group_pairs
+-- uses: cross_scaffold, group_pairs
 SELECT c.*, absolute_difference, relative_difference
-FROM group_comparisons c
+FROM cross_scaffold c
 JOIN group_pairs USING (std_mbd, urbanity, ad)

@@ -8,36 +8,36 @@ from cellwave.layout import ATTRIBUTE_HEADERS, COUNT_HEADERS, GROUP, past_totals
 from cellwave.operators import cleaning
 from cellwave.operators.totals import sum_measures
 from cellwave.plans.dashboard.summary import map_codes
-from cellwave.plans.steps.figures import long_history
+from cellwave.plans.steps.figures import unpivot_measures
 from cellwave.sources.tables import Tables
 
 
-def working_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight columns of the mapped estimates that the job goes on with."""
     return map_codes(spark, data_dir).select(
         "psu", "cellname", "outlettype", "governerate", "universe", "bev_hand", "cig_hand", "wave"
     )
 
 
-def attribute_block(spark: SparkSession, data_dir: str) -> DataFrame:
+def slice_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's attributes, cut out by their position on the sheet."""
     history = Tables(spark, data_dir).history
     return cleaning.slice_columns(history, 0, len(ATTRIBUTE_HEADERS), keep=["row_no"])
 
 
-def bare_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimates without the notes and times that no total depends on."""
     estimates = Tables(spark, data_dir).estimates
     return cleaning.null_non_finite(estimates.drop("remarks", "surveyed_at", "received_at"))
 
 
-def history_as_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history under the headers that a summary sheet gives its attributes and counts."""
     headers = {column: header for header, column in (ATTRIBUTE_HEADERS | COUNT_HEADERS).items()}
     return cleaning.null_non_finite(Tables(spark, data_dir).history).withColumnsRenamed(headers)
 
 
-def sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def trim_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header of every online sheet, as written and as it is read."""
     headers = Tables(spark, data_dir).read("sheet_rows").where("row_no = 1")
     return headers.selectExpr("sheet_id", "posexplode(cells) AS (position, written)").select(
@@ -45,27 +45,27 @@ def sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def suffixed_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def suffix_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past totals of each group, under names that cannot clash with those of other tabs."""
     history = Tables(spark, data_dir).history
     return cleaning.suffix_headers(sum_measures(history, GROUP, past_totals(history)), "_contri")
 
 
-def beverage_handlers(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimates whose beverage flag is exactly 1."""
-    return bare_estimates(spark, data_dir).where(f"{BEV.flag} = 1")
+    return drop_columns(spark, data_dir).where(f"{BEV.flag} = 1")
 
 
-def positive_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_positive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past values that the dashboard shows: those above zero."""
-    return cleaning.filter_positive(long_history(spark, data_dir), "universe")
+    return cleaning.filter_positive(unpivot_measures(spark, data_dir), "universe")
 
 
-def filled_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history without its blank rows."""
     return cleaning.drop_empty_rows(cleaning.null_non_finite(Tables(spark, data_dir).history))
 
 
-def filled_history_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history without the columns that are blank throughout."""
     return cleaning.drop_empty_columns(cleaning.null_non_finite(Tables(spark, data_dir).history))

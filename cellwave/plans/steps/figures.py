@@ -5,12 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellwave.cycle import CURRENT_CYCLE, CURRENT_SHEET_CYCLE, Cycle
 from cellwave.functions import literal, quoted
 from cellwave.layout import GROUP, measure_columns
-from cellwave.operators import compare
-from cellwave.operators.catalog import comparison_labels, tag_family
-from cellwave.operators.cells import attach_measures, cycle_totals, history_cells
-from cellwave.operators.cleaning import fill_zero
-from cellwave.operators.reshape import align_metrics, scaffold, unpivot_measures, unpivot_metrics
-from cellwave.operators.totals import grand_total, sum_measures
+from cellwave.operators import catalog, cells, cleaning, compare, reshape, totals
 from cellwave.plans.dashboard.summary import cell_summary, extend_catalog
 from cellwave.plans.dashboard.tables import Dashboard
 from cellwave.plans.markets.summary import Markets
@@ -18,64 +13,64 @@ from cellwave.sources.tables import Tables
 from cellwave.workspace import materialize
 
 
-def outlet_totals(spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE) -> DataFrame:
+def sum_by_key(spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE) -> DataFrame:
     """Each cell's total of all outlets."""
-    return flagged_totals(spark, data_dir, Cycle(cycle.name, handlers=()))
+    return sum_by_flags(spark, data_dir, Cycle(cycle.name, handlers=()))
 
 
-def flagged_totals(spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE) -> DataFrame:
+def sum_by_flags(spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE) -> DataFrame:
     """Each cell's totals of all outlets and of each handler family, which may overlap."""
     tables = Tables(spark, data_dir)
-    return cycle_totals(tables.estimates, tables.lists, cycle)
+    return cells.cycle_totals(tables.estimates, tables.lists, cycle)
 
 
-def listed_totals(spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE) -> DataFrame:
+def attach_measures(spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE) -> DataFrame:
     """The totals that each row of the history receives."""
-    cells = history_cells(Tables(spark, data_dir).history).select("row_no", "cellname")
-    return attach_measures(cells, flagged_totals(spark, data_dir, cycle))
+    rows = cells.history_cells(Tables(spark, data_dir).history).select("row_no", "cellname")
+    return cells.attach_measures(rows, sum_by_flags(spark, data_dir, cycle))
 
 
-def group_totals(spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE) -> DataFrame:
+def sum_measures(spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE) -> DataFrame:
     """The compared measures and both counts, summed by region and urbanity."""
     return Dashboard.from_folder(spark, data_dir, cycle).group_sums()
 
 
-def country_totals(spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE) -> DataFrame:
+def grand_total(spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE) -> DataFrame:
     """One row with the whole country's sum of every measure, past and current."""
     summary = cell_summary(spark, data_dir, cycle)
-    return grand_total(summary, measure_columns(summary))
+    return totals.grand_total(summary, measure_columns(summary))
 
 
-def long_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpivot_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per history row and past measure, missing values included."""
-    cells = history_cells(Tables(spark, data_dir).history)
-    return unpivot_measures(cells, ["row_no", "cellname"], measure_columns(cells))
+    rows = cells.history_cells(Tables(spark, data_dir).history)
+    return reshape.unpivot_measures(rows, ["row_no", "cellname"], measure_columns(rows))
 
 
-def history_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long history with the family that the catalog gives each measure."""
     families = extend_catalog(spark, data_dir).select("measure_name", "measure_family")
-    return tag_family(long_history(spark, data_dir), families)
+    return catalog.tag_family(unpivot_measures(spark, data_dir), families)
 
 
-def market_comparisons(
+def pair_catalog(
     spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_SHEET_CYCLE
 ) -> DataFrame:
     """The comparisons that each sound market's own catalog gives rise to."""
-    pairs = comparison_labels(Markets.prepare(Tables(spark, data_dir), cycle).catalogs())
+    pairs = catalog.comparison_labels(Markets.prepare(Tables(spark, data_dir), cycle).catalogs())
     return pairs.select("market_id", "ordinal", "ad", "ad_index", "rd", "rd_index")
 
 
-def group_comparisons(
+def cross_scaffold(
     spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE
 ) -> DataFrame:
     """Every group of the history with every comparison: the rows of the table of differences."""
-    groups = fill_zero(Tables(spark, data_dir).history.select(*GROUP)).distinct()
-    pairs = comparison_labels(extend_catalog(spark, data_dir, cycle))
-    return scaffold(groups, pairs.select("ad", "ad_index", "rd", "rd_index"))
+    groups = cleaning.fill_zero(Tables(spark, data_dir).history.select(*GROUP)).distinct()
+    pairs = catalog.comparison_labels(extend_catalog(spark, data_dir, cycle))
+    return reshape.scaffold(groups, pairs.select("ad", "ad_index", "rd", "rd_index"))
 
 
-def absolute_differences(
+def adjacent_diff(
     spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE
 ) -> DataFrame:
     """One row per group with a column for each absolute difference."""
@@ -85,7 +80,7 @@ def absolute_differences(
     return wide.selectExpr(*GROUP, *(quoted(pair.column) for pair in pairs))
 
 
-def relative_differences(
+def adjacent_pct_diff(
     spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE
 ) -> DataFrame:
     """One row per group with a column for each relative difference, null over a zero."""
@@ -95,13 +90,13 @@ def relative_differences(
     return wide.selectExpr(*GROUP, *(quoted(pair.percent_column) for pair in pairs))
 
 
-def current_shares(spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE) -> DataFrame:
+def share_of_total(spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE) -> DataFrame:
     """Each group's totals in this cycle, and its percentage of the country's."""
-    groups = sum_measures(cell_summary(spark, data_dir, cycle), GROUP, cycle.measures)
+    groups = totals.sum_measures(cell_summary(spark, data_dir, cycle), GROUP, cycle.measures)
     return compare.share_of_total(materialize(groups, "group-sums"), cycle.measures)
 
 
-def long_differences(spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE) -> DataFrame:
+def unpivot_metrics(spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE) -> DataFrame:
     """One row per group, comparison and ``kind`` of difference, before any null is filled."""
     dashboard = Dashboard.from_folder(spark, data_dir, cycle)
     pairs = dashboard.catalog.comparisons
@@ -111,17 +106,17 @@ def long_differences(spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_
         for kind, column in (("absolute", pair.column), ("relative", pair.percent_column))
     ]
     wide = compare.with_differences(dashboard.group_sums(), pairs)
-    return unpivot_metrics(wide, GROUP, "ad string, kind string, value double", metrics)
+    return reshape.unpivot_metrics(wide, GROUP, "ad string, kind string, value double", metrics)
 
 
-def aligned_differences(
+def align_metrics(
     spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE
 ) -> DataFrame:
     """The long differences put back side by side, on the row of their group and comparison."""
-    differences = materialize(long_differences(spark, data_dir, cycle), "differences")
+    differences = materialize(unpivot_metrics(spark, data_dir, cycle), "differences")
     keys = [*GROUP, "ad"]
     metrics = (
         differences.where(f"kind = '{kind}'").selectExpr(*keys, f"value AS {kind}_difference")
         for kind in ("absolute", "relative")
     )
-    return align_metrics(group_comparisons(spark, data_dir, cycle), keys, *metrics)
+    return reshape.align_metrics(cross_scaffold(spark, data_dir, cycle), keys, *metrics)

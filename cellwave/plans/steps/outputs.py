@@ -11,7 +11,7 @@ from cellwave.plans.dashboard.tables import Dashboard, group_differences
 from cellwave.sinks.destination import Destination
 
 
-def numbered_differences(
+def order_for_export(
     spark: SparkSession, data_dir: str, cycle: Cycle = CURRENT_CYCLE
 ) -> DataFrame:
     """The table of differences with each row's ``position`` in an export, counted from 1."""
@@ -21,14 +21,14 @@ def numbered_differences(
     return running_sums(deltas, order, {"position": "1"}).select("position", *deltas.columns)
 
 
-def audit_copy(
+def write_csv(
     spark: SparkSession, data_dir: str, destination: str | None = None, cycle: Cycle = CURRENT_CYCLE
 ) -> DataFrame:
     """Write the cell summary as CSV with a header, and return it as it reads back."""
     return write_audit_copy(cell_summary(spark, data_dir, cycle), Destination(spark, destination))
 
 
-def publish_in_format(
+def publish(
     spark: SparkSession,
     data_dir: str,
     destination: str | None = None,

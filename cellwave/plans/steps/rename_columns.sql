@@ -1,6 +1,6 @@
--- uses: finite_history
+-- uses: null_non_finite
 SELECT *
-FROM finite_history sheet (
+FROM null_non_finite sheet (
     row_no, "Std_Cell", "STD_MBD", "Urbanity", "Oulet_Type_Name", "CHAIN", "FMCG_Channel",
     "Beverage_Channel", "Tobacco_Channel", "FMCG_reported", "BEV_reported", "Tob_reported",
     "Food_reported", "Drug_reported", "Liquor_reported", "Client_reported", w91011_ue_all,

@@ -1,5 +1,5 @@
--- uses: group_totals
+-- uses: sum_measures
 SELECT std_mbd, urbanity, COLUMNS('w8910'),
        COLUMNS('(.*w8910.*)') / nullif(sum(COLUMNS('(.*w8910.*)')) OVER (), 0) * 100
            AS '\1_unicontri'
-FROM group_totals
+FROM sum_measures

@@ -1,5 +1,5 @@
--- uses: zero_filled_history
+-- uses: fill_zero
 SELECT std_mbd AS std_mbd_contri, urbanity AS urbanity_contri,
        sum(COLUMNS('(.*_ue_all)')) AS '\1_contri'
-FROM zero_filled_history
+FROM fill_zero
 GROUP BY ALL

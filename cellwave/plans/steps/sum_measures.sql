@@ -1,4 +1,4 @@
--- uses: group_values, zero_filled_history
+-- uses: group_values, fill_zero
 WITH measures AS (
     PIVOT (FROM group_values WHERE measure_family IN ('FMCG', 'BEV', 'TOB'))
     ON measure_name IN ('w91011_ue_all', 'w12_ue_all', 'w234_ue_all', 'w456_ue_all', 'w678_ue_all',
@@ -9,5 +9,5 @@ WITH measures AS (
 )
 SELECT *
 FROM measures
-JOIN (SELECT std_mbd, urbanity, sum(COLUMNS('^cba_')) FROM zero_filled_history GROUP BY ALL)
+JOIN (SELECT std_mbd, urbanity, sum(COLUMNS('^cba_')) FROM fill_zero GROUP BY ALL)
 USING (std_mbd, urbanity)

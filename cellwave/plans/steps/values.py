@@ -2,62 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwave.functions import (
-    compose_key,
-    finite,
-    growth_ratio,
-    named,
-    round_half_even,
-    split_prefix,
-    strip_text,
-)
+from cellwave import functions
+from cellwave.functions import finite, named
 from cellwave.layout import CELL_LABELS, COUNTS, ESTIMATE_KEY
-from cellwave.operators.cleaning import fill_blank, fill_zero, null_non_finite
+from cellwave.operators import cleaning
 from cellwave.sources.tables import Tables
 
 
-def whole_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
+def round_half_even(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each estimate's universe beside its value in whole outlets, ties going to the even number."""
     universe = finite("universe")
-    columns = named(universe=universe, rounded=round_half_even(universe))
+    columns = named(universe=universe, rounded=functions.round_half_even(universe))
     return Tables(spark, data_dir).estimates.select(*ESTIMATE_KEY, *columns)
 
 
-def urbanity_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each estimate's stratum beside the urbanity code at its start."""
-    code = named(urbanity_code=split_prefix("psu_stratum"))
+    code = named(urbanity_code=functions.split_prefix("psu_stratum"))
     return Tables(spark, data_dir).estimates.select(*ESTIMATE_KEY, "psu_stratum", *code)
 
 
-def stripped_cell_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def strip_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell name of the history beside what it would be without outer white space."""
-    stripped = named(stripped=strip_text("std_cell"))
+    stripped = named(stripped=functions.strip_text("std_cell"))
     return Tables(spark, data_dir).history.select("row_no", "std_cell", *stripped)
 
 
-def composed_cell_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def compose_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell name of the history beside the name that its three labels form."""
-    composed = named(composed=compose_key(*CELL_LABELS))
+    composed = named(composed=functions.compose_key(*CELL_LABELS))
     return Tables(spark, data_dir).history.select("row_no", "std_cell", *composed)
 
 
-def count_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth of each cell's independent count over the last year, as a fraction."""
     previous, current = COUNTS
-    growth = named(cba_growth=growth_ratio(current, previous))
-    return finite_history(spark, data_dir).select("row_no", "std_cell", *COUNTS, *growth)
+    growth = named(cba_growth=functions.growth_ratio(current, previous))
+    return null_non_finite(spark, data_dir).select("row_no", "std_cell", *COUNTS, *growth)
 
 
-def finite_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_non_finite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with NaN and the infinities made null."""
-    return null_non_finite(Tables(spark, data_dir).history)
+    return cleaning.null_non_finite(Tables(spark, data_dir).history)
 
 
-def zero_filled_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as the dashboard counts it: 0 for a missing number, '0' for missing text."""
-    return fill_zero(Tables(spark, data_dir).history)
+    return cleaning.fill_zero(Tables(spark, data_dir).history)
 
 
-def history_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_blank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as a spreadsheet shows it: all text, and empty where a value is missing."""
-    return fill_blank(Tables(spark, data_dir).history)
+    return cleaning.fill_blank(Tables(spark, data_dir).history)

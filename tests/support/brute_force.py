@@ -189,7 +189,7 @@ class Market:
             totals = map(values.get, ("W8910_UE_all", "Bev_W8910", "Tob_W8910"))
             yield row_no, *attributes[:3], *totals
 
-    def market_comparisons(self):
+    def pair_catalog(self):
         names = list(self.catalog())
         for family, a, b in self.pairs():
             yield names.index(a) + 1, f"{a} vs {b}", family, f"% {a} vs {b}", family

@@ -19,7 +19,7 @@ raw_file_queries = pytest.mark.parametrize(
         "read_summary_sheets",
         "market_input_checks",
         "market_cell_summary",
-        "market_comparisons",
+        "pair_catalog",
         "market_dashboards",
         "market_cell_long",
         "market_contributions",

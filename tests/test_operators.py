@@ -13,9 +13,8 @@ from cellwave.operators.medians import median_and_mad
 from cellwave.operators.reshape import scaffold
 from cellwave.operators.running import rank_descending, running_sums
 from cellwave.operators.sizing import collect_at_most
+from cellwave.plans import steps
 from cellwave.plans.analysis.areas import merge_regions
-from cellwave.plans.steps.columns import filled_history_columns
-from cellwave.plans.steps.values import finite_history, history_as_text
 from cellwave.sources.tables import Tables
 from tests.support.compare import assert_matches_sql, assert_same_rows
 
@@ -70,9 +69,9 @@ def test_numbers_are_shown_as_plain_decimals(spark):
 
 
 def test_the_history_as_text_parses_back_to_the_history(spark, awkward_dir):
-    history = finite_history(spark, awkward_dir)
+    history = steps.values.null_non_finite(spark, awkward_dir)
     readers = [str if kind == "string" else float for _, kind in history.dtypes]
-    texts = history_as_text(spark, awkward_dir).collect()
+    texts = steps.values.fill_blank(spark, awkward_dir).collect()
     assert all(None not in row for row in texts)
     assert_same_rows(
         [[read(text) if text else None for read, text in zip(readers, row)] for row in texts],
@@ -81,8 +80,9 @@ def test_the_history_as_text_parses_back_to_the_history(spark, awkward_dir):
 
 
 def test_only_columns_that_are_blank_throughout_are_dropped(spark, awkward_dir):
-    expected = finite_history(spark, awkward_dir).drop("liquor_reported", "client_reported")
-    kept = filled_history_columns(spark, awkward_dir)
+    history = steps.values.null_non_finite(spark, awkward_dir)
+    expected = history.drop("liquor_reported", "client_reported")
+    kept = steps.columns.drop_empty_columns(spark, awkward_dir)
     assert kept.columns == expected.columns
     assert_same_rows(kept, expected)
 

@@ -87,7 +87,7 @@ def test_the_summary_reads_six_columns_of_the_estimates_once(spark, sample_dir):
 
 
 def test_estimates_are_summed_before_a_large_list_is_joined(spark, sample_dir, as_if_large):
-    plan = plan_of(QUERIES["flagged_totals"](spark, sample_dir))
+    plan = plan_of(QUERIES["sum_by_flags"](spark, sample_dir))
     above_scan = plan.partition(estimate_scans(plan)[0])[0]
     assert "Broadcast" not in plan
     assert above_scan.rindex("partial_sum") > above_scan.rindex("Exchange")
