@@ -1,14 +1,14 @@
 """One page as tokens for the deduction of its host's template, and its article given a template."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from itertools import pairwise
 from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
-from cellwave.llm.markup import CONTAINERS, Block, Element, parse_page, read_attributes
+from cellwave.llm.markup import CONTAINERS, HEADINGS, Block, Element, parse_page, read_attributes
 
 # What marks an element as the furniture around an article: tags, ARIA roles, and words in names.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
@@ -34,7 +34,11 @@ _UNKNOWN_SLOT_SHARE = 0.05
 
 
 class Template(NamedTuple):
-    """The tokens of a host's fixed texts and menus, and each slot's share of its varying prose."""
+    """What a host's pages share, by token.
+
+    ``fixed`` holds its fixed texts and the slots that rotate through a few texts, as adverts do.
+    ``slots`` gives each container's share of the host's varying prose.
+    """
 
     fixed: frozenset[int] = frozenset()
     menus: frozenset[int] = frozenset()
@@ -46,7 +50,7 @@ class Layout:
 
     def __init__(self, source: str):
         page = parse_page(source)
-        self.elements, self.blocks = page.elements, page.blocks
+        self.elements, self.blocks = _with_plain_paragraphs(page.elements), page.blocks
         self.labels, self.roles, self.containers, self.articles = ["body"], [1], [0], [0]
         marked, self.siblings = [False], Counter()
         for number, element in enumerate(self.elements[1:], start=1):
@@ -81,7 +85,8 @@ class Layout:
             note(self._text_token(block), self.roles[at], "text", at, len(text), link_chars, own)
             prose[at] += own
         for at, (parent, tag, _) in enumerate(self.elements):
-            kind = "container" if self.containers[at] == at else "list" if tag == "ul" else "prose"
+            of_text = "heading" if tag in HEADINGS else "prose"
+            kind = "container" if self.containers[at] == at else of_text
             above = self.roles[parent] if at else 0
             note(self.roles[at], above, kind, at, self.chars[at], self.link_chars[at], prose[at])
         return found
@@ -93,26 +98,47 @@ class Layout:
             block
             for block in self.blocks
             if not (self.furniture[block.element] or menus[block.element])
-            and (self._text_token(block) not in template.fixed or self._is_own_headline(block))
+            and not self._is_fixed(block, template)
         ]
-        main_slots = [at for at, role in enumerate(self.roles) if template.slots.get(role, 0) > 0.8]
-        if not blocks:
-            return []
         headlines = [at for at, _, _ in blocks if self.elements[at].tag == "h1"]
-        if main_slots and not headlines and not any(self.chars[at] for at in main_slots):
+        usual = [at for at, role in enumerate(self.roles) if template.slots.get(role, 0) > 0.8]
+        if not blocks or (usual and not headlines and not self.chars[usual[0]]):
             return []
-        prose = Counter()
-        for at, text, link_chars in blocks:
-            prose[self.containers[at]] += len(text) - link_chars
+        slot = self._main_slot(blocks, headlines, template)
+        inside = self._extent(slot, headlines)
+        blocks = [block for block in blocks if inside[block.element]]
+        beyond = self._after_slot(slot, blocks, template)
+        return [text for at, text, _ in blocks if not beyond[at]]
+
+    def _main_slot(self, blocks: list[Block], headlines: list[int], template: Template) -> int:
+        """The parts under a headline compete as one slot. Each clue doubles a slot's prose."""
         headed = {self.containers[at] for at in headlines}
+        first_parts, prose, shares = {}, Counter(), defaultdict(dict)
+        for at, text, link_chars in blocks:
+            slot = part = self.containers[at]
+            if (parent := self.elements[part].parent) in headed and self._has_name(part):
+                slot = first_parts.setdefault((parent, self.labels[part]), part)
+            prose[slot] += len(text) - link_chars
+            shares[slot][part] = template.slots.get(self.roles[part], 0)
 
         def score(at: int) -> float:
-            clues = (self.articles[at] > 0) + 2 * (at in headed) + (self.elements[at][0] in headed)
-            share = _UNKNOWN_SLOT_SHARE + template.slots.get(self.roles[at], 0)
-            return prose[at] * share * 2**clues
+            below_headline = self.elements[at].parent in headed
+            clues = (self.articles[at] > 0) + 2 * (at in headed) + below_headline
+            return prose[at] * (_UNKNOWN_SLOT_SHARE + sum(shares[at].values())) * 2**clues
+
+        return max(prose, key=score)
 
-        inside = self._extent(max(prose, key=score), headlines)
-        return [text for at, text, _ in blocks if inside[at]]
+    def _after_slot(self, slot: int, blocks: list[Block], template: Template) -> list[bool]:
+        """Where the template resumes after the article with slots in slots, as comments are."""
+        own_label = self.labels[slot] if self._has_name(slot) else None
+        last = max(
+            at
+            for at, _, _ in blocks
+            if self.containers[at] == slot or self.labels[self.containers[at]] == own_label
+        )
+        nests = {self.containers[self.elements[self.containers[at]].parent] for at, _, _ in blocks}
+        roles = enumerate(self.roles)
+        return self._below([at > last and at in nests and r in template.slots for at, r in roles])
 
     def _extent(self, slot: int, headlines: list[int]) -> list[bool]:
         """The slot with its further parts, and the prose on the way up to its headline."""
@@ -152,8 +178,11 @@ class Layout:
         little_else = self.chars[at] - self.link_chars[at] < 40
         return at > 0 and groups and links and little_else and not self.articles[at]
 
-    def _is_own_headline(self, block: Block) -> bool:
-        return self.elements[block.element].tag == "h1" and self.articles[block.element] > 0
+    def _is_fixed(self, block: Block, template: Template) -> bool:
+        at = block.element
+        if self.elements[at].tag == "h1" and self.articles[at]:
+            return False
+        return bool(template.fixed & {self._text_token(block), self.roles[self.containers[at]]})
 
     def _without_wrappers(self, marked: list[bool]) -> list[bool]:
         """Some sites wrap the whole page in a form, or in an element named after its sidebar."""
@@ -191,6 +220,18 @@ class Layout:
         return totals
 
 
+def _with_plain_paragraphs(elements: list[Element]) -> list[Element]:
+    """Beside a headline, a bare div with nothing but text in it is a paragraph."""
+    parents = {element.parent for element in elements}
+    headed = {element.parent for element in elements if element.tag == "h1"} - {0}
+    return [
+        one._replace(tag="p")
+        if one.tag == "div" and one.parent in headed and not one.attributes and at not in parents
+        else one
+        for at, one in enumerate(elements)
+    ]
+
+
 def _describe(element: Element, in_article: bool) -> tuple[str, bool]:
     """An element's label, without numbers that vary by page, and whether it is furniture."""
     _, tag, written = element

@@ -68,9 +68,12 @@ class Page:
 
 
 def parse_page(source: str) -> Page:
-    """Read any text as HTML, in time that is linear in its length however it is nested."""
+    """Read any text as HTML, in time that is linear in its length however it is nested.
+
+    One line break is a space, and two in a row end a block.
+    """
     page, stack, open_tags = Page(), [("body", 0)], Counter()
-    pieces, link_chars, in_link, n_muted = [], 0, False, 0
+    pieces, link_chars, in_link, n_muted, last_tag = [], 0, False, 0, None
 
     def end_block() -> None:
         nonlocal link_chars
@@ -98,6 +101,8 @@ def parse_page(source: str) -> Page:
             if in_link := not slash and "href" in attributes.lower():
                 page.anchors.append(attributes)
         elif tag == "br":
+            if last_tag == "br" and not text.strip():
+                end_block()
             pieces.append(" ")
         elif slash or tag == "hr":
             if pieces and (tag in ("p", "hr") or tag in _BLOCKS and open_tags[tag]):
@@ -116,6 +121,7 @@ def parse_page(source: str) -> Page:
             stack.append((tag, stack[-1][1]))
             open_tags[tag] += 1
             n_muted += 1
+        last_tag = tag
     end_block()
     return page
 

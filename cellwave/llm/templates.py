@@ -67,9 +67,9 @@ def extract_main_text(pages: DataFrame, deduction: Deduction = Deduction()) -> D
     by_host = deduce_templates(pages, deduction).groupBy("host")
     templates = by_host.agg(
         *named(
-            fixed="collect_list(token) FILTER (WHERE kind = 'text')",
+            fixed="collect_list(token) FILTER (WHERE kind IN ('text', 'rotating'))",
             menus="collect_list(token) FILTER (WHERE kind = 'menu')",
-            slots="collect_list(struct(token, slot_share)) FILTER (WHERE slot_share > 0)",
+            slots="collect_list(struct(token, slot_share)) FILTER (WHERE kind = 'container')",
         )
     )
     joined = join_lookup(_with_host(pages), materialize(templates, "templates"), ["host"])
@@ -114,9 +114,12 @@ def _frequent_tokens(occurrences: DataFrame, deduction: Deduction) -> DataFrame:
             class_id="xxhash64(sum(CAST(xxhash64(page, count) AS DECIMAL(28))))",
         )
     )
-    repeated = totals.where(f"pages >= {deduction.min_pages} AND pages_differ")
+    repeated = materialize(totals.where("pages_differ"), "repeated-tokens")
+    texts = repeated.where("kind = 'text'").groupBy("host", *named(token="parent"))
     counted = join_lookup(repeated, materialize(sizes, "hosts"), ["host"], "inner")
-    return counted.where(f"pages >= {deduction.min_share} * host_pages")
+    least = f"greatest({deduction.min_pages}, {deduction.min_share} * host_pages)"
+    recurring = texts.agg(*named(recurring_prose="sum(prose)"))
+    return counted.where(f"pages >= {least}").join(recurring, ["host", "token"], "left").fillna(0)
 
 
 def _class_orders(occurrences: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -134,36 +137,50 @@ def _template(tokens: list[dict], deduction: Deduction) -> list[dict]:
     by_token = {token["token"]: token for token in tokens}
     outer = _nest_classes(by_token)
     parts = [token for token in tokens if token["class_id"] in outer]
-    texts = defaultdict(list)
-    for token in parts:
-        if token["kind"] == "text":
-            texts[token["parent"]].append(token)
+    fixed = _fixed_texts(parts, by_token, deduction)
 
-    fixed, varying = [], Counter()
+    def slot_of(token: dict) -> int:
+        while token["kind"] != "container":
+            token = by_token[token["parent"]]
+        return token["token"]
+
+    varying, new = Counter(), Counter()
     for element in (token for token in tokens if token["kind"] != "text"):
-        own = texts[element["token"]]
-        if 0 < (prose := sum(text["prose"] for text in own)) < element["prose"]:
-            beside_more = 2 * prose < element["prose"]
-            own = [t for t in own if beside_more and t["pages"] >= deduction.min_pages_in_slot]
-        fixed += own
-        slot = element
-        while slot["kind"] != "container":
-            slot = by_token[slot["parent"]]
-        varying[slot["token"]] += element["prose"] - sum(text["prose"] for text in own)
-    total = varying.total()
-    if total <= _MIN_VARYING_SHARE * (total + sum(text["prose"] for text in fixed)):
+        varying[slot_of(element)] += element["prose"]
+        new[slot_of(element)] += element["prose"] - element["recurring_prose"]
+    all_prose = varying.total()
+    for text in fixed:
+        varying[slot_of(text)] -= text["prose"]
+    if (total := varying.total()) <= _MIN_VARYING_SHARE * all_prose:
         return []
 
     elements = [token for token in parts if token["kind"] != "text"]
     for element in elements:
-        links = element["link_chars"] >= MENU_LINK_SHARE * element["chars"] > 0
-        little_else = element["chars"] - element["link_chars"] < _MIN_VARYING_SHARE * total
-        if links and little_else and element["kind"] != "prose":
-            element["kind"] = "menu"
-        element["slot_share"] = varying[element["token"]] / total
+        own, chars, link_chars = element["token"], element["chars"], element["link_chars"]
+        element["slot_share"] = varying[own] / total
+        little_else = chars - link_chars < _MIN_VARYING_SHARE * total
+        if link_chars >= MENU_LINK_SHARE * chars > 0 and little_else:
+            element["kind"] = "heading" if element["kind"] == "heading" else "menu"
+        elif new[own] < _MIN_VARYING_SHARE * varying[own] and new.total() > total / 2:
+            element["kind"] = "rotating"
     return [part | {"outer_class_id": outer[part["class_id"]]} for part in elements + fixed]
 
 
+def _fixed_texts(parts: list[dict], by_token: dict[int, dict], deduction: Deduction) -> list[dict]:
+    """The texts of valid classes, unless they are most of a slot, as among near copies."""
+    texts, fixed = defaultdict(list), []
+    for token in parts:
+        if token["kind"] == "text":
+            texts[token["parent"]].append(token)
+    for role, own in texts.items():
+        prose, all_prose = sum(text["prose"] for text in own), by_token[role]["prose"]
+        if prose in (0, all_prose):
+            fixed += own
+        elif 2 * prose < all_prose:
+            fixed += [text for text in own if text["pages"] >= deduction.min_pages_in_slot]
+    return fixed
+
+
 def _nest_classes(tokens: dict[int, dict]) -> dict[int, int | None]:
     """Each valid class with the one around it.
 

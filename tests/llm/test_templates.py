@@ -1,7 +1,9 @@
 """All pages here are made up for the tests."""
 
 import html
+import random
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -51,6 +53,46 @@ def test_the_template_tells_what_the_markup_does_not(spark, as_if_large):
     assert Layout(sources[5]).article(Template()) == [prose("about us", 300)]
 
 
+def styled_page(seed, naming, paragraphs, comments_inside):
+    """A page with the usual furniture in one of several styles of markup, and its article."""
+    chance = random.Random(seed)
+    tags = {"header": "header", "menu": "nav", "story": "article", "sidebar": "aside"}
+
+    def box(name, content):
+        if naming == "tags" and (tag := tags.get(name)):
+            return f"<{tag}>{content}</{tag}>"
+        attributes = {"neutral": f" class={name[::-1]}x", "none": ""}.get(naming, f" class={name}")
+        return f"<div{attributes}>{content}</div>"
+
+    def text(low, high):
+        return prose(chance.random(), chance.randint(low, high))
+
+    blocks = [text(3, 9), *(text(20, 120) for _ in range(chance.randint(2, 7)))]
+    body = [paragraphs.format(block) for block in blocks[1:]]
+    body.insert(1, box("advert", f"<p>{prose(chance.randrange(3), 12)}</p>"))
+    remarks = (f"<h4>{text(1, 2)}</h4><p>{text(5, 150)}</p>" for _ in range(chance.randint(0, 6)))
+    comments = box("comments", "<h3>Comments</h3>" + "".join(box("reply", r) for r in remarks))
+    story = box("story", f"<h1>{blocks[0]}</h1>{''.join(body)}{comments * comments_inside}")
+    teasers = "".join(f"<h3><a href=/x>{text(3, 6)}</a></h3><p>{text(10, 40)}" for _ in range(3))
+    page = (
+        box("notice", f"<p>{prose('cookies', 40)}</p><button>OK</button>")
+        + box("header", f"<p>{text(4, 8)}</p>{box('menu', MENU)}")
+        + box("page", story + comments * (not comments_inside) + box("sidebar", teasers))
+        + box("footer", f"<form><p>{text(5, 9)}</p></form><p>{text(10, 30)}</p>")
+    )
+    return page, "\n\n".join(blocks)
+
+
+def test_articles_are_found_in_every_style_of_markup(spark):
+    paragraphs = ("<p>{}</p>", "<div>{}</div>", "<div class=text>{}</div>", "{}<br> <br>")
+    styles = list(product(("tags", "classes", "neutral", "none"), paragraphs, (False, True)))
+    made = [styled_page(at, *styles[at % len(styles)]) for at in range(25 * len(styles))]
+    rows = [(at, f"//{at % len(styles)}.example", page) for at, (page, _) in enumerate(made)]
+    result = extract_main_text(pages(spark, rows)).collect()
+    wrong = [row.page_id % len(styles) for row in result if row.text != made[row.page_id][1]]
+    assert not {styles[style]: wrong.count(style) for style in wrong}
+
+
 def test_optional_parts_nest_and_parts_that_change_places_are_no_class(spark):
     def page(at):
         optional = "<section><h2>Offer</h2></section>" * (at % 2)
@@ -63,7 +105,7 @@ def test_optional_parts_nest_and_parts_that_change_places_are_no_class(spark):
         classes.setdefault((part.outer_class_id, part.class_id), []).append(part.kind)
     (_, root), (outer, optional) = sorted(classes, key=lambda ids: ids[0] is not None)
     assert sorted(classes[None, root]) == ["container", "container", "prose"]
-    assert outer == root and sorted(classes[root, optional]) == ["container", "prose", "text"]
+    assert outer == root and sorted(classes[root, optional]) == ["container", "heading", "text"]
 
 
 def test_odd_rows_and_hosts_of_copies(spark):
