@@ -84,7 +84,8 @@ def join_salted(
     if not hot:
         return join_on(rows, lookup, keys, how, match_nulls=match_nulls)
 
-    salts = F.broadcast(spark.createDataFrame(hot, "_bucket bigint, _salts int"))
+    values = ", ".join(f"({number}L, {n_salts})" for number, n_salts in hot)
+    salts = F.broadcast(spark.sql(f"VALUES {values}").toDF("_bucket", "_salts"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.select("*", *bucket).join(salts, "_bucket", "left")
