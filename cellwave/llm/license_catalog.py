@@ -1,10 +1,11 @@
-"""A starter catalog for licence scans: short licences in full, standard headers, and notices."""
+"""A starter catalog for licence scans: common licences, their standard headers, and notices."""
 
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwave.functions import literal, text_array
+from cellwave.llm.licenses import license_digests
 
 # Each licence's SPDX id, its category, and the names that notices give it.
 _LICENSES = {
@@ -20,9 +21,11 @@ _LICENSES = {
     "CC-BY-ND-4.0": ("restricted", "Creative Commons Attribution-NoDerivatives 4.0 International"),
     "CC-BY-SA-4.0": ("copyleft", "Creative Commons Attribution-ShareAlike 4.0 International"),
     "CC0-1.0": ("public_domain", "CC0", "CC0 1.0 Universal"),
+    "GFDL-1.3": ("copyleft", "GNU Free Documentation License, version 1.3"),
     "GPL-2.0": ("copyleft", "GNU General Public License, version 2", "GPLv2"),
     "GPL-3.0": ("copyleft", "GNU General Public License, version 3", "GPLv3"),
     "ISC": ("permissive",),
+    "LGPL-2.1": ("copyleft", "GNU Lesser General Public License, version 2.1", "LGPLv2.1"),
     "LGPL-3.0": ("copyleft", "GNU Lesser General Public License, version 3", "LGPLv3"),
     "LicenseRef-All-Rights-Reserved": ("proprietary",),
     "MIT": ("permissive",),
@@ -32,7 +35,24 @@ _SUBJECTS = ("", "This work is", "This file is", "This project is", "This softwa
 _VERBS = ("licensed", "released", "distributed", "available")
 _PHRASES = ("{}", "the {}", "the {} License", "a {} License")
 
-# The published wordings.
+# What license_digests gives for the long licences as published. A second entry is the same text
+# without the appendix that follows "END OF TERMS AND CONDITIONS".
+_LONG_TEXTS = (
+    ("Apache-2.0", "3f7cc0ed37dbe5392f5f4a28a0089d8870753125cce619a6054845f38a6bef30"),
+    ("Apache-2.0", "e5e77b16b9d4aba02c189d1cf1d1a0475b00468169429fec48924ecabdb77029"),
+    ("CC0-1.0", "c3f908b7b946de88b379a5ecaa0356b27517c676be199891b104ef23ace5850d"),
+    ("GFDL-1.3", "418eaff7dc11c9eb79032694c5c0f749ef90b660fa54858f4bf81c15f145b667"),
+    ("GPL-2.0", "d66a325b63a9ce4dce79664fe81fd5d5b64d44d01f6b1ecc69cd3395eb2a297c"),
+    ("GPL-2.0", "fd809f3a3e138e7517a795941a4f995db4c78ed173fb4694c31b0c4a731ed2ef"),
+    ("GPL-3.0", "894e8564582e0a7f4af52c4d53f41b480ad88d73871df8041dab7962b5d160b8"),
+    ("GPL-3.0", "3dbd1fb3cbdab580a0e25f50ea1bbd6ee5b1de0b33602cb26462bd7342b7c14a"),
+    ("LGPL-2.1", "ee9b76cea32c902fd70e3018c492245e78f05227ed5745dc8adecb658d5e792f"),
+    ("LGPL-2.1", "b5b7f0e53b5d0cb31166db6eec298f0b28e1ec7da63eea32aec6d5e74df8b516"),
+    ("LGPL-3.0", "3fd8c609ab9d50abd8cf8a51de58489cc08be69be96b0cae8e720ee4670ed12a"),
+    ("MPL-2.0", "22561ce577c1606f1056c97e416ae0260c4e45c6e8243477306f7b01129494fc"),
+)
+
+# The published wordings of short licences and of headers.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -122,14 +142,18 @@ WORDINGS = {
 
 
 def standard_catalog(spark: SparkSession) -> DataFrame:
-    """``license_id``, ``category`` and ``text``; a union with further texts extends it."""
-    rows = [
-        (license_id, category, [license_id, *names], WORDINGS.get(license_id))
-        for license_id, (category, *names) in _LICENSES.items()
-    ]
+    """``digest``, ``license_id`` and ``category``; a union with ``license_digests`` extends it."""
+    rows = ((digest, license_id, _LICENSES[license_id][0]) for license_id, digest in _LONG_TEXTS)
+    values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)
+    return license_digests(_short_texts(spark)).union(spark.sql(f"VALUES {values}"))
+
+
+def _short_texts(spark: SparkSession) -> DataFrame:
+    """Each wording with and without a title, and each name in the usual notices."""
     values = ", ".join(
-        f"({literal(license_id)}, {literal(category)}, {text_array(names)}, {literal(wording)})"
-        for license_id, category, names, wording in rows
+        f"({literal(license_id)}, {literal(category)}, {text_array([license_id, *names])}, "
+        f"{literal(WORDINGS.get(license_id))})"
+        for license_id, (category, *names) in _LICENSES.items()
     )
     forms = text_array(
         f"{subject} {verb} under {phrase}"

@@ -38,14 +38,15 @@ EQUIVALENTS = {
 _RESERVED = "allrightsreserved"
 _LINE_START = r"(?m)^[^\p{L}\p{N}\n(©]*+"
 _HOLDER = r"(?:copyright\b[\h:]*+(?:\(c\)|©|[0-9]{4}|[<\[{])|©|\(c\)\h*+(?:[0-9]{4}|copyright))"
-_COPYRIGHT_LINE = rf"{_HOLDER}.*?(?=all\h+rights\h+reserved|$)"
-_LIST_MARKER = r"(?:[0-9]{1,2}[.)]|[a-z]\)|\((?:[0-9]{1,2}|[a-z])\))(?=\h+\S)"
+_COPYRIGHT_LINE = rf"{_LINE_START}{_HOLDER}.*?(?=all\h+rights\h+reserved|$)"
+# A marker is dropped wherever it stands, because lines may have been wrapped anew.
+_LIST_MARKER = r"(?<!\S)(?:[0-9]{1,2}\.(?<!version\s[0-9]\.)|\(?(?:[0-9]{1,2}|[a-z])\))(?!\S)"
 
 
 def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each document: its canonical ``digest``, ``licenses``, ``category`` and ``matched``.
 
-    ``catalog`` has a ``license_id``, ``category`` and ``text`` for each known wording. If the whole
+    ``catalog`` has a ``digest``, ``license_id`` and ``category`` for each known wording. If a whole
     text is one of them, ``matched`` is 'text'. Otherwise it is 'part' if whole paragraphs or lines
     are, as with a notice under an article, and else null, like the category. The licences are
     sorted, and the category is the strictest of theirs; one that is not in ``CATEGORIES`` counts as
@@ -60,7 +61,8 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     parts = rf"array_remove(concat(split(canonical, '\n'), {paragraphs}), '')"
     digests = f"array_union(array(text_digest), transform({parts}, part -> {_digest('part')}))"
     units = texts.selectExpr("doc_id", "text_digest", f"explode({digests}) AS digest")
-    looked_up = join_lookup(units, materialize(license_digests(catalog), "licenses"), ["digest"])
+    known = catalog.select("digest", "license_id", "category").distinct()
+    looked_up = join_lookup(units, materialize(known, "licenses"), ["digest"])
     place = f"nullif(array_position({text_array(CATEGORIES)}, category), 0)"
     hit = f"struct(coalesce({place}, {len(CATEGORIES) + 1}) AS place, category, license_id)"
     hits = f"collect_set({hit}) FILTER (WHERE license_id IS NOT NULL"
@@ -81,18 +83,18 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def license_digests(catalog: DataFrame) -> DataFrame:
-    """The distinct ``digest``, ``license_id`` and ``category`` of the wordings that have words."""
-    named_texts = catalog.select("license_id", "category", "text").where("license_id IS NOT NULL")
-    worded = _with_canonical(named_texts).where(r"canonical RLIKE '[^\n]'")
-    return worded.select(*named(digest=_digest("canonical")), "license_id", "category").distinct()
+def license_digests(wordings: DataFrame) -> DataFrame:
+    """A catalog from rows of ``license_id``, ``category`` and ``text``, less the blank texts."""
+    canonical = _with_canonical(wordings.select("license_id", "category", "text"))
+    worded = canonical.where(r"canonical RLIKE '[^\n]'")
+    return worded.select(*named(digest=_digest("canonical")), "license_id", "category")
 
 
 def _with_canonical(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by ``canonical``: its letters, digits and line breaks, worked out once."""
     text = "lower(coalesce(text, ''))"
-    ignored = f"{_LINE_START}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})"
-    text = f"regexp_replace({text}, {literal(ignored)}, '')"
+    for ignored in (_COPYRIGHT_LINE, _LIST_MARKER):
+        text = f"regexp_replace({text}, {literal(ignored)}, '')"
     for spelling, standard in EQUIVALENTS.items():
         text = f"replace({text}, {literal(spelling)}, {literal(standard)})"
     owner = literal(r"copyright([^\p{L}\p{N}]+)owner")

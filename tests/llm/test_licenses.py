@@ -1,10 +1,12 @@
+import re
 import textwrap
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 
 from cellwave.llm.license_catalog import WORDINGS, standard_catalog
-from cellwave.llm.licenses import scan_licenses
+from cellwave.llm.licenses import license_digests, scan_licenses
 from cellwave.llm.queries import document_licenses
 from cellwave.llm.rows import read_table
 from tests.llm.support import (
@@ -16,6 +18,7 @@ from tests.llm.support import (
 )
 
 MIT, BSD = WORDINGS["MIT"], WORDINGS["BSD-3-Clause"]
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 # The holders are made up.
 CASES = {
     "as published": (MIT, ["MIT"], "permissive", "text"),
@@ -63,6 +66,19 @@ def test_only_the_wording_counts(scanned, case):
     assert scanned[case][2:] == CASES[case][1:]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.exists(), reason="this system keeps no licence texts")
+def test_long_licences_are_known_however_they_are_wrapped(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "MPL-1.1": None}
+    texts = [(SYSTEM_LICENSES / name).read_text() for name in files]
+    british = [text.replace("icense", "icence") for text in texts]
+    # A copyright line is dropped as a whole, so nothing may be joined to it.
+    line_to_join = re.compile(r"^(?! *Copyright)(.*[a-z,])\n", re.MULTILINE)
+    texts += [line_to_join.sub(r"\1 ", text) for text in british]
+    result = sorted(scan_licenses(documents(spark, texts), standard_catalog(spark)).collect())
+    found = [row.licenses[0] if row.matched == "text" else None for row in result]
+    assert found == [*files.values()] * 2
+
+
 def test_the_notices_of_the_sample_are_found(spark, larger_sample_dir, monkeypatch):
     notices = {
         "Released under the MIT License.": "MIT",
@@ -81,7 +97,8 @@ def test_the_notices_of_the_sample_are_found(spark, larger_sample_dir, monkeypat
 
 def test_an_own_catalog_repeated_rows_and_empty_tables(spark, as_if_large):
     entries = [("A", "odd", "Own terms"), ("B", "copyleft", "own, terms!"), ("C", None, "...")]
-    catalog = spark.createDataFrame(entries, "license_id string, category string, text string")
+    wordings = spark.createDataFrame(entries, "license_id string, category string, text string")
+    catalog = license_digests(wordings)
     docs = documents(spark, [(None, "OWN TERMS")] * 2)
     expected = (None, sha256(b"ownterms").hexdigest(), ["A", "B"], "odd", "text")
     assert scan_licenses(docs, catalog).collect() == [expected]
