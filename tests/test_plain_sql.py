@@ -20,6 +20,7 @@ def against_sql(spark, data_dir):
     return check
 
 
+@stated_queries
 def test_on_sample_data(spark, sample_dir, check_query):
     check_query(against_sql(spark, sample_dir))
 
