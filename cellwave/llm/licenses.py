@@ -61,15 +61,18 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     parts = rf"array_remove(concat(split(canonical, '\n'), {paragraphs}), '')"
     digests = f"array_union(array(text_digest), transform({parts}, part -> {_digest('part')}))"
     units = texts.selectExpr("doc_id", "text_digest", f"explode({digests}) AS digest")
-    known = catalog.select("digest", "license_id", "category").distinct()
-    looked_up = join_lookup(units, materialize(known, "licenses"), ["digest"])
+    units = units.select(
+        "doc_id", "text_digest", *named(key="unhex(digest)", is_whole="digest = text_digest")
+    )
+    known = catalog.select(*named(key="unhex(digest)"), "license_id", "category").distinct()
+    looked_up = join_lookup(units, materialize(known, "licenses"), ["key"])
     place = f"nullif(array_position({text_array(CATEGORIES)}, category), 0)"
     hit = f"struct(coalesce({place}, {len(CATEGORIES) + 1}) AS place, category, license_id)"
     hits = f"collect_set({hit}) FILTER (WHERE license_id IS NOT NULL"
     found = (
-        looked_up.where("digest = text_digest OR license_id IS NOT NULL")
+        looked_up.where("is_whole OR license_id IS NOT NULL")
         .groupBy("doc_id", "text_digest")
-        .agg(*named(whole=f"{hits} AND digest = text_digest)", parts=f"{hits})"))
+        .agg(*named(whole=f"{hits} AND is_whole)", parts=f"{hits})"))
         .select("*", *named(hits="if(size(whole) > 0, whole, parts)"))
     )
     return found.select(
