@@ -18,6 +18,8 @@ from cellwave.operators.joins import join_lookup, join_on
 from cellwave.operators.running import running_sums
 from cellwave.workspace import materialize
 
+_DRAWABLE = "doc_id IS NOT NULL AND n_tokens > 0"
+
 
 @dataclass(frozen=True)
 class Level:
@@ -82,35 +84,49 @@ def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     such as null and empty texts, are never drawn. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    uses = _count_uses(one_row_per_id(docs, "doc_id"), mixture)
-    draws = uses.selectExpr("*", "explode(sequence(0, n_uses - 1)) AS epoch")
+    sizes = _sizes(one_row_per_id(docs, "doc_id"), mixture)
+    draws = _draw(sizes, _quotas(sizes, mixture), mixture)
     lot = named(lot=_lot("epoch", mixture))
     return draws.select("doc_id", *_level_names(mixture), "epoch", *lot, "n_tokens", "leaf_budget")
 
 
 def mix_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The rows of ``docs`` with all their columns, once for each draw of ``draw_mixture``."""
+    """The rows of ``docs`` with all their columns, once for each draw of ``draw_mixture``.
+
+    A row's draws follow from its own lot and its leaf's quota, so no text is shuffled.
+    """
     docs = one_row_per_id(docs, "doc_id")
-    uses = materialize(_count_uses(docs, mixture).select("doc_id", "n_uses"), "uses")
-    drawn = join_lookup(pack(docs, doc_id="doc_id"), uses, ["doc_id"], "inner")
-    return unpack(drawn.selectExpr("row", "explode(sequence(1, n_uses))"))
+    quotas = _quotas(_sizes(docs, mixture), mixture)
+    return unpack(_draw(_placed(docs, mixture).where(_DRAWABLE), quotas, mixture))
 
 
-def _sizes(docs: DataFrame, mixture: Mixture) -> DataFrame:
+def _placed(docs: DataFrame, mixture: Mixture) -> DataFrame:
     nodes = {name: f"string({level.node})" for name, level in zip(mixture.path, mixture.levels)}
-    sizes = docs.select("doc_id", *named(nodes, n_tokens=f"bigint({mixture.tokens})"))
-    return materialize(sizes, "sizes").where("doc_id IS NOT NULL AND n_tokens > 0")
-
-
-def _count_uses(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Whole epochs need no order, so only each leaf's last, partial epoch is sorted."""
-    sizes = _sizes(docs, mixture)
-    budgeted = join_lookup(sizes, _budgets(sizes, mixture), mixture.path, "inner", match_nulls=True)
-    last = "int(leaf_budget DIV leaf_tokens)"
-    shuffled = budgeted.select("*", *named(last_lot=_lot(last, mixture)))
-    summed = running_sums(shuffled, ["last_lot", "doc_id"], {"reached": "n_tokens"}, mixture.path)
-    n_uses = f"{last} + int(reached - n_tokens < leaf_budget % leaf_tokens)"
-    return summed.select(*budgeted.columns, *named(n_uses=n_uses)).where("n_uses > 0")
+    return pack(docs, doc_id="doc_id", n_tokens=f"bigint({mixture.tokens})", **nodes)
+
+
+def _sizes(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    return materialize(_placed(docs, mixture).drop("row"), "sizes").where(_DRAWABLE)
+
+
+def _quotas(sizes: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each leaf's number of ``whole_epochs``, and the ``last_draw`` of the epoch after them."""
+    budgets = _budgets(sizes, mixture)
+    budgets = budgets.select("*", *named(whole_epochs="int(leaf_budget DIV leaf_tokens)"))
+    budgeted = join_lookup(sizes, budgets, mixture.path, "inner", match_nulls=True)
+    shuffled = budgeted.select("*", *named(lot=_lot("whole_epochs", mixture)))
+    summed = running_sums(shuffled, ["lot", "doc_id"], {"reached": "n_tokens"}, mixture.path)
+    needed = "reached - n_tokens < leaf_budget % leaf_tokens"
+    last_draw = named(last_draw=f"max(struct(lot, doc_id)) FILTER (WHERE {needed})")
+    leaves = summed.groupBy(*mixture.path, "leaf_budget", "whole_epochs")
+    return materialize(leaves.agg(*last_draw), "quotas")
+
+
+def _draw(placed: DataFrame, quotas: DataFrame, mixture: Mixture) -> DataFrame:
+    once_more = f"(struct({_lot('whole_epochs', mixture)} AS lot, doc_id) <= last_draw) IS TRUE"
+    epochs = f"slice(sequence(0, whole_epochs), 1, whole_epochs + int({once_more}))"
+    joined = join_lookup(placed, quotas, mixture.path, "inner", match_nulls=True)
+    return joined.selectExpr("*", f"explode({epochs}) AS epoch")
 
 
 def _budgets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
