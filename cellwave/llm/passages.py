@@ -37,6 +37,7 @@ from cellwave.llm.batches import (
 )
 from cellwave.llm.chaining import REACH, Match, WordReader, align_chain, chain_matches
 from cellwave.llm.rows import one_row_per_id, pack, unpack
+from cellwave.llm.sieve import join_few, sieve
 from cellwave.operators.joins import join_lookup
 from cellwave.workspace import materialize, release, short_lived_shuffles
 
@@ -164,7 +165,8 @@ def _chained_pairs(seeds: DataFrame, search: PassageSearch) -> DataFrame:
 
 def _with_words(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch blocks, not texts, so that a long document is not copied for each of its partners."""
-    blocks = texts.mapInArrow(_cut_into_blocks, "holder bigint, block int, words binary")
+    involved, _ = sieve(texts, pairs.selectExpr("explode(array(doc_id, source_id)) AS doc_id"))
+    blocks = involved.mapInArrow(_cut_into_blocks, "holder bigint, block int, words binary")
     wanted = pairs.selectExpr(*_PAIR, "inline(blocks)")
     fetched = join_lookup(wanted, blocks, ["holder", "block"], "inner").repartition(*_PAIR)
     words = fetched.groupBy(*_PAIR).agg(*named(blocks="collect_list(struct(holder, block, words))"))
@@ -176,7 +178,7 @@ def _cut_documents(docs: DataFrame, search: PassageSearch) -> DataFrame:
     passage = "struct(start, end, source_id, source_start, source_end, n_edits)"
     listed = named(passages=f"sort_array(collect_list({passage}))")
     repeats = materialize(_find_passages(docs, search).groupBy("doc_id").agg(*listed), "repeats")
-    joined = join_lookup(pack(docs, doc_id="bigint(doc_id)"), repeats, ["doc_id"])
+    joined = join_few(pack(docs, doc_id="bigint(doc_id)"), repeats)
 
     @F.arrow_udf("rest string, n_words bigint")
     def cut_texts(texts: pa.Array, passages: pa.Array) -> pa.Array:

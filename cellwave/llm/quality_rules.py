@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from cellwave.functions import literal, named, quoted, record
 from cellwave.llm.rows import WORDS, pack, unpack
+from cellwave.llm.sieve import join_few
 from cellwave.operators.joins import join_lookup
 from cellwave.workspace import materialize
 
@@ -183,7 +184,7 @@ def with_verdict(counts: DataFrame, cutoffs: DataFrame, control: RiskControl) ->
 def _labelled_good(rows: DataFrame, labels: DataFrame) -> DataFrame:
     verdicts = labels.groupBy("doc_id").agg(*named(good="bool_and(quality = 1)"))
     good = materialize(verdicts.where("good").select("doc_id"), "good-labels")
-    return join_lookup(rows, good, ["doc_id"], "inner")
+    return join_few(rows, good, "inner")
 
 
 def _cutoff(rule: Rule, control: RiskControl) -> str:

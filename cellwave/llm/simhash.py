@@ -18,6 +18,7 @@ from cellwave.functions import named
 from cellwave.llm.batches import Batches, group_borders, slices, whole_groups
 from cellwave.llm.groups import name_groups, unite
 from cellwave.llm.rows import one_row_per_id, pack, unpack
+from cellwave.llm.sieve import join_few
 from cellwave.operators.joins import join_lookup
 from cellwave.workspace import materialize
 
@@ -76,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     docs = one_row_per_id(docs, "doc_id")
     later = simhash_groups(docs, settings).where("doc_id <> component_id").select("doc_id")
     packed = pack(docs, doc_id="doc_id")
-    return unpack(join_lookup(packed, materialize(later, "duplicates"), ["doc_id"], "anti"))
+    return unpack(join_few(packed, materialize(later, "duplicates"), "anti"))
 
 
 def fingerprints(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:

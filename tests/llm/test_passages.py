@@ -107,7 +107,7 @@ def test_every_long_repeat_is_found_and_all_finds_are_real(spark, sample_dir, as
     assert len(covered) > 3000
 
 
-def test_removal_keeps_columns_and_drops_only_what_it_emptied(spark):
+def test_removal_keeps_columns_and_drops_only_what_it_emptied(spark, as_if_large):
     rows = [(1, PASSAGE), (1, PASSAGE), (2, PASSAGE), (None, PASSAGE), (3, ""), (4, None, None)]
     docs = with_clashing_columns(documents(spark, [*rows, (5, f"{PASSAGE} own words")]))
     result = remove_passages(docs)
