@@ -4,6 +4,8 @@ Unit vectors with a cosine of at least ``t`` are within a squared distance of ``
 rotated, to spread that distance evenly, and split into blocks; in at least one block a close pair
 then stays within the block's proportional share. Each block is range-joined on a grid, where a
 vector visits the cells that its share reaches, and the candidates are verified on whole vectors.
+
+The grid rules out a growing share of all pairs, but the work still grows far faster than the table.
 """
 
 import math
@@ -35,13 +37,13 @@ _DOUBLE_SLACK, _FLOAT_SLACK = 1e-9, 1e-5
 class SubspaceJoin:
     """Vectors link from ``min_cosine`` on. The other settings change the cost, not the result.
 
-    The grid grows with the table, so that a cell is home to about ``tile_rows`` vectors. A fuller
-    one is cut into tiles of that size, and a task holds two tiles at most.
+    The grid grows with the table, so that the vectors at home in a cell hold about ``tile_values``
+    numbers. A fuller cell is cut into tiles of that size, and a task holds two tiles at most.
     """
 
     min_cosine: float = 0.9
     block_size: int = 8
-    tile_rows: int = 2**14
+    tile_values: int = 2**21
     seed: int = 0
 
     def rotation(self, width: int) -> np.ndarray:
@@ -93,12 +95,13 @@ def embedding_groups(vectors: DataFrame, join: SubspaceJoin = SubspaceJoin()) ->
 
 def _range_join(distinct: DataFrame, join: SubspaceJoin) -> DataFrame:
     """Parts of each ``node``'s number of links, and a ``root`` that those links connect it to."""
-    n_cuts = max(0, math.ceil(math.log2(max(1, distinct.count()) / join.tile_rows)))
     vectors = distinct.select("*", *named(width="size(embedding)"))
+    n_values = vectors.selectExpr("sum(width)").first()[0] or 1
+    n_cuts = max(0, math.ceil(math.log2(n_values / join.tile_values)))
     cells = _visits(vectors, ["width"], join, n_cuts).groupBy(*_CELL)
     tiles = named(
-        home_tiles=f"ceil(count_if(at_home) / {join.tile_rows})",
-        guest_tiles=f"ceil(count_if(NOT at_home) / {join.tile_rows})",
+        home_tiles=f"ceil(count_if(at_home) * width / {join.tile_values})",
+        guest_tiles=f"ceil(count_if(NOT at_home) * width / {join.tile_values})",
     )
     inhabited = materialize(cells.agg(*tiles).where("home_tiles > 0"), "cells")
     lot = "xxhash64(node)"

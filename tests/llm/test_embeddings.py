@@ -13,7 +13,7 @@ def table(spark, rows):
 
 
 @pytest.mark.parametrize(
-    "width, join", [(64, SubspaceJoin()), (14, SubspaceJoin(block_size=4, tile_rows=25))]
+    "width, join", [(64, SubspaceJoin()), (14, SubspaceJoin(block_size=4, tile_values=25 * 14))]
 )
 def test_links_equal_a_comparison_of_all_pairs(spark, as_if_large, width, join):
     chance = np.random.default_rng(1)
