@@ -1,20 +1,24 @@
 """Byte-pair encoding and decoding, by merge rounds over many words at once.
 
 A task cuts its texts at spaces, splits each distinct piece into words, and encodes each distinct
-word once. The symbols of all those words lie in one flat array. Each round merges every word's
+word once. The symbols of thousands of words lie in one flat array. Each round merges every word's
 pair of the lowest rank, found by binary search over the sorted pair keys. Nothing is shuffled.
 """
 
+from array import array
+from itertools import batched, islice
+
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
 from pyspark.sql import DataFrame
 
 from cellwave.llm.batches import Batches, group_borders, group_numbers, slices, utf8_bytes
-from cellwave.llm.vocabulary import Vocabulary, pair_keys, word_splitter
+from cellwave.llm.vocabulary import Vocabulary, WordSplitter, pair_keys, word_splitter
 
-# Larger slices hold more repeats of each word, and take about ten times their size in memory.
-_SLICE_BYTES = 2**24
+# Larger slices hold more repeats of each word, and take some twenty times their size in memory.
+_SLICE_BYTES = 2**22
+_WORDS_AT_ONCE = 2**14
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -30,18 +34,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, decoded: bool = Fal
     def encode(batches: Batches) -> Batches:
         split = word_splitter(vocabulary)
         for large in slices(batches, "text", _SLICE_BYTES):
-            pieces, first_piece = _cut_at_spaces(large["text"])
-            numbers = {token: number for number, token in enumerate(vocabulary.special_ids)}
-            words, first_word = [], [0]
-            for piece in pieces.dictionary.to_pylist():
-                for word in split(piece.decode(errors="replace")):
-                    words.append(numbers.setdefault(word, len(numbers)))
-                first_word.append(len(words))
-            special = [[token_id] for token_id in vocabulary.special_ids.values()]
-            ordinary = merge_words(pa.array(list(numbers)[len(special) :], pa.binary()), vocabulary)
-            by_word = pa.concat_arrays([pa.array(special, ordinary.type), ordinary])
-            by_piece = _concatenate(by_word, pa.array(words, pa.int32()), first_word)
-            ids = _concatenate(by_piece, pieces.indices, first_piece)
+            ids = _encode_slice(large["text"], split, vocabulary)
             for part in slices([large.append_column("token_ids", ids)], "text"):
                 if decoded:
                     part = part.append_column("decoded", _spell(part["token_ids"], vocabulary))
@@ -69,7 +62,24 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return lists.mapInArrow(decode, "doc_id bigint, decoded string")
 
 
-def merge_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+def _encode_slice(texts: pa.Array, split: WordSplitter, vocabulary: Vocabulary) -> pa.ListArray:
+    pieces, first_piece = _cut_at_spaces(texts)
+    numbers = {token: number for number, token in enumerate(vocabulary.special_ids)}
+    words, first_word = array("i"), array("i", [0])
+    for at in range(0, len(pieces.dictionary), _WORDS_AT_ONCE):
+        for piece in pieces.dictionary[at : at + _WORDS_AT_ONCE].to_pylist():
+            for word in split(piece.decode(errors="replace")):
+                words.append(numbers.setdefault(word, len(numbers)))
+            first_word.append(len(words))
+    special = [[token_id] for token_id in vocabulary.special_ids.values()]
+    by_word = [pa.array(special, pa.list_(pa.int32()))]
+    for some in batched(islice(numbers, len(special), None), _WORDS_AT_ONCE):
+        by_word.append(_merge_words(pa.array(some, pa.binary()), vocabulary))
+    by_piece = _concatenate(pa.concat_arrays(by_word), np.asarray(words), np.asarray(first_word))
+    return _concatenate(by_piece, pieces.indices.to_numpy(), first_piece)
+
+
+def _merge_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each word, none of which may be empty."""
     content, borders = utf8_bytes(words)
     symbols = vocabulary.byte_ids[content]
@@ -130,7 +140,7 @@ def _cut_at_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return pieces.dictionary_encode(), np.searchsorted(offsets, borders)
 
 
-def _concatenate(lists: pa.ListArray, chosen: pa.Array, borders: np.ndarray) -> pa.ListArray:
+def _concatenate(lists: pa.ListArray, chosen: np.ndarray, borders: np.ndarray) -> pa.ListArray:
     """Join the ``chosen`` lists, group by group."""
     taken = lists.take(chosen)
     return pa.ListArray.from_arrays(taken.offsets.take(borders), taken.values)

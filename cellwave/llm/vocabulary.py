@@ -20,6 +20,8 @@ _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 # All versions of Unicode agree on the case and class of the Latin letters up to U+024F.
 _VERSION_DEPENDENT = re.compile(r"[^\x00-\u024f]")
 
+WordSplitter = Callable[[str], list[bytes | str]]
+
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
@@ -81,7 +83,7 @@ def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left.astype(np.int64) << 32) | right
 
 
-def word_splitter(vocabulary: Vocabulary) -> Callable[[str], list[bytes | str]]:
+def word_splitter(vocabulary: Vocabulary) -> WordSplitter:
     """A function from text to its normalised words, as bytes, and special tokens, as strings.
 
     Latin text is split here. Other text is split by the tokenizers package, which is several
