@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from cellwave.functions import literal, named, quoted, record
 from cellwave.llm.rows import WORDS, pack, unpack
-from cellwave.llm.sieve import join_few
+from cellwave.llm.sieve import sieve
 from cellwave.operators.joins import join_lookup
 from cellwave.workspace import materialize
 
@@ -81,18 +81,19 @@ def judge_documents(
     repeatedly but calibrate once, and a value on a cutoff is kept. Other columns are ignored, and
     an empty table gives an empty result.
     """
-    texts = docs.select("doc_id", "text", *named(stratum=quoted(control.stratum)))
-    counts = materialize(with_counts(texts).drop("text"), "text-counts")
-    judged = with_verdict(counts, calibrate(_labelled_good(counts, labels), control), control)
+    counts = _stored_counts(_texts(docs, control))
+    good = join_lookup(counts, _good_ids(labels), ["doc_id"], "inner")
+    judged = with_verdict(counts, calibrate(good, control), control)
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "stratum", "broken_rules")
 
 
 def fit_cutoffs(
     docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()
 ) -> DataFrame:
-    """The result of ``calibrate`` for a corpus, of which only the labelled texts are counted."""
-    texts = docs.select("doc_id", "text", *named(stratum=quoted(control.stratum)))
-    return calibrate(with_counts(_labelled_good(texts, labels)), control)
+    """The result of ``calibrate`` for a corpus. Labelled texts are counted where they lie."""
+    ids = _good_ids(labels)
+    labelled, _ = sieve(_texts(docs, control), ids)
+    return calibrate(join_lookup(_stored_counts(labelled), ids, ["doc_id"], "inner"), control)
 
 
 def drop_rejected(
@@ -181,10 +182,17 @@ def with_verdict(counts: DataFrame, cutoffs: DataFrame, control: RiskControl) ->
     )
 
 
-def _labelled_good(rows: DataFrame, labels: DataFrame) -> DataFrame:
+def _texts(docs: DataFrame, control: RiskControl) -> DataFrame:
+    return docs.select("doc_id", "text", *named(stratum=quoted(control.stratum)))
+
+
+def _stored_counts(texts: DataFrame) -> DataFrame:
+    return materialize(with_counts(texts).drop("text"), "text-counts")
+
+
+def _good_ids(labels: DataFrame) -> DataFrame:
     verdicts = labels.groupBy("doc_id").agg(*named(good="bool_and(quality = 1)"))
-    good = materialize(verdicts.where("good").select("doc_id"), "good-labels")
-    return join_few(rows, good, "inner")
+    return materialize(verdicts.where("good").select("doc_id"), "good-labels")
 
 
 def _cutoff(rule: Rule, control: RiskControl) -> str:
