@@ -165,7 +165,8 @@ def _chained_pairs(seeds: DataFrame, search: PassageSearch) -> DataFrame:
 
 def _with_words(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch blocks, not texts, so that a long document is not copied for each of its partners."""
-    involved, _ = sieve(texts, pairs.selectExpr("explode(array(doc_id, source_id)) AS doc_id"))
+    holders = pairs.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct()
+    involved, _ = sieve(texts, holders)
     blocks = involved.mapInArrow(_cut_into_blocks, "holder bigint, block int, words binary")
     wanted = pairs.selectExpr(*_PAIR, "inline(blocks)")
     fetched = join_lookup(wanted, blocks, ["holder", "block"], "inner").repartition(*_PAIR)
