@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -112,5 +112,12 @@ def _run_folder(spark: SparkSession, shared: str) -> str:
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    path_class, settings = _hadoop(spark)
+    path = path_class(location)
+    return path.getFileSystem(settings), path
+
+
+@functools.lru_cache(maxsize=16)
+def _hadoop(spark: SparkSession) -> tuple[JavaClass, JavaObject]:
+    """Looking these up takes longer than most operations on a file."""
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
