@@ -14,10 +14,14 @@ from cellwave.llm.rows import read_table
 from cellwave.llm.vocabulary import load_vocabulary
 from tests.llm.support import by_id, documents, prose, with_clashing_columns
 
-WORDS, BYTES = (
-    os.path.join(os.environ["TOKENIZER_DIR"], name)
-    for name in ("word_bpe_49k.json", "byte_bpe_50k.json")
-)
+FOLDER = os.environ.get("TOKENIZER_DIR")
+WORDS, BYTES = f"{FOLDER}/word_bpe_49k.json", f"{FOLDER}/byte_bpe_50k.json"
+
+
+@pytest.fixture(autouse=True)
+def vocabularies():
+    if not FOLDER:
+        pytest.fail("set TOKENIZER_DIR to the folder of the vocabularies", pytrace=False)
 
 
 def awkward_texts():
