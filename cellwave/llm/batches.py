@@ -1,16 +1,19 @@
 """Arrow batches inside a task: slices of bounded size, whole groups, and the words of texts."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_ROW = 64
 _BASE = 0x9E3779B97F4A7C15
 
@@ -23,6 +26,20 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
+def map_texts(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows with whole texts.
+
+    Spark's default batches of them are huge, and lie several times over outside the executor's
+    heap. So a session that has set no limit of its own is given one of 4 MB.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, "4m")
+    return rows.mapInArrow(function, schema)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Batches:
     """Cut batches into slices with about ``size`` bytes in ``column``. A row is never cut."""
     for batch in batches:

@@ -13,7 +13,14 @@ import pyarrow as pa
 from pyarrow import compute as pc
 from pyspark.sql import DataFrame
 
-from cellwave.llm.batches import Batches, group_borders, group_numbers, slices, utf8_bytes
+from cellwave.llm.batches import (
+    Batches,
+    group_borders,
+    group_numbers,
+    map_texts,
+    slices,
+    utf8_bytes,
+)
 from cellwave.llm.vocabulary import Vocabulary, WordSplitter, pair_keys, word_splitter
 
 # Larger slices hold more repeats of each word, and take some twenty times their size in memory.
@@ -42,7 +49,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, decoded: bool = Fal
 
     schema = "doc_id bigint, token_ids array<int>" + (", decoded string" if decoded else "")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    return texts.mapInArrow(encode, schema)
+    return map_texts(texts, encode, schema)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -30,6 +30,7 @@ from cellwave.llm.batches import (
     find_words,
     group_borders,
     group_numbers,
+    map_texts,
     slices,
     span_hashes,
     utf8_bytes,
@@ -131,7 +132,7 @@ def _find_passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
 def _shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The places of the seeds that occur more than once, which in most text are few."""
     schema = "doc_id bigint, start int, short_seed bigint, long_seed bigint"
-    seeds = materialize(texts.mapInArrow(partial(_pick_seeds, search=search), schema), "seeds")
+    seeds = materialize(map_texts(texts, partial(_pick_seeds, search=search), schema), "seeds")
     twice = seeds.groupBy("short_seed").count().where("count > 1").select("short_seed")
     repeated = materialize(twice, "repeated-seeds")
     shared = materialize(join_lookup(seeds, repeated, ["short_seed"], "inner"), "shared-seeds")
@@ -167,7 +168,7 @@ def _with_words(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch blocks, not texts, so that a long document is not copied for each of its partners."""
     holders = pairs.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct()
     involved, _ = sieve(texts, holders)
-    blocks = involved.mapInArrow(_cut_into_blocks, "holder bigint, block int, words binary")
+    blocks = map_texts(involved, _cut_into_blocks, "holder bigint, block int, words binary")
     wanted = pairs.selectExpr(*_PAIR, "inline(blocks)")
     fetched = join_lookup(wanted, blocks, ["holder", "block"], "inner").repartition(*_PAIR)
     words = fetched.groupBy(*_PAIR).agg(*named(blocks="collect_list(struct(holder, block, words))"))

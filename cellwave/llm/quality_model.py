@@ -21,6 +21,7 @@ from cellwave.llm.batches import (
     Words,
     find_words,
     group_numbers,
+    map_texts,
     slices,
     span_hashes,
     utf8_bytes,
@@ -110,9 +111,8 @@ def fit_quality_model(
 
     labelled = _inputs(docs, training).join(sample, "doc_id").groupBy("doc_id", "label")
     once = labelled.agg(*named(first="min(struct(text, metadata))"))
-    examples = once.select("doc_id", "label", "first.*").mapInArrow(
-        describe, "doc_id bigint, label double, columns array<int>, values array<float>"
-    )
+    schema = "doc_id bigint, label double, columns array<int>, values array<float>"
+    examples = map_texts(once.select("doc_id", "label", "first.*"), describe, schema)
     return _descend(examples.toArrow(), training)
 
 
@@ -129,7 +129,7 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
             logits, _ = model.logits(text_features(part, model.training))
             yield pa.record_batch({"doc_id": part["doc_id"], "score": _chance(logits)})
 
-    return _inputs(docs, model.training).mapInArrow(score, "doc_id bigint, score double")
+    return map_texts(_inputs(docs, model.training), score, "doc_id bigint, score double")
 
 
 def text_features(rows: pa.RecordBatch, training: Training) -> Features:

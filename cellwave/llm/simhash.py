@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from cellwave.functions import named
-from cellwave.llm.batches import Batches, group_borders, slices, whole_groups
+from cellwave.llm.batches import Batches, group_borders, map_texts, slices, whole_groups
 from cellwave.llm.groups import name_groups, unite
 from cellwave.llm.rows import one_row_per_id, pack, unpack
 from cellwave.llm.sieve import join_few
@@ -89,7 +89,7 @@ def fingerprints(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
             yield pa.record_batch({"doc_id": part["doc_id"], "fingerprint": np.array(found)})
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text")
-    return texts.mapInArrow(fingerprint_texts, "doc_id bigint, fingerprint bigint")
+    return map_texts(texts, fingerprint_texts, "doc_id bigint, fingerprint bigint")
 
 
 def link_fingerprints(distinct: DataFrame, settings: SimHash = SimHash()) -> DataFrame:

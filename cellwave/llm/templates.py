@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cellwave.functions import literal, named
 from cellwave.llm.articles import MENU_LINK_SHARE, Layout, Template
-from cellwave.llm.batches import Batches, slices
+from cellwave.llm.batches import Batches, map_texts, slices
 from cellwave.operators.joins import join_lookup
 from cellwave.workspace import materialize, release
 
@@ -73,7 +73,7 @@ def extract_main_text(pages: DataFrame, deduction: Deduction = Deduction()) -> D
         )
     )
     joined = join_lookup(_with_host(pages), materialize(templates, "templates"), ["host"])
-    texts = joined.mapInArrow(_extract, "page_id bigint, url string, text string")
+    texts = map_texts(joined, _extract, "page_id bigint, url string, text string")
     return texts.select("*", *named(n_chars="bigint(length(text))"))
 
 
@@ -84,7 +84,7 @@ def deduce_templates(pages: DataFrame, deduction: Deduction = Deduction()) -> Da
     ``kind``, and for a container the ``slot_share`` of the host's varying prose that it holds.
     """
     hosted = _with_host(pages).where("host IS NOT NULL").select("host", "html")
-    tokenised = hosted.mapInArrow(_tokenise, from_arrow_schema(_OCCURRENCE))
+    tokenised = map_texts(hosted, _tokenise, from_arrow_schema(_OCCURRENCE))
     occurrences = materialize(tokenised, "occurrences")
     tokens = materialize(_frequent_tokens(occurrences, deduction), "frequent-tokens")
     classes = materialize(_class_orders(occurrences, tokens), "classes")

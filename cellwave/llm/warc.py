@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cellwave.llm.batches import SLICE_BYTES, Batches
+from cellwave.llm.batches import SLICE_BYTES, Batches, map_texts
 from cellwave.llm.markup import parse_page, read_attributes
 from cellwave.llm.warc_format import (
     RECORD_END,
@@ -71,7 +71,7 @@ def derive_records(archives: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, _DERIVED)
 
     files = archives.selectExpr("string(archive) AS archive", "binary(content) AS content")
-    return files.mapInArrow(derive, from_arrow_schema(_DERIVED))
+    return map_texts(files, derive, from_arrow_schema(_DERIVED))
 
 
 def write_archives(derived: DataFrame, path: str, records_per_file: int = 50_000) -> None:
