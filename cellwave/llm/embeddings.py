@@ -6,12 +6,17 @@ then stays within the block's proportional share. Each block is range-joined on
 vector visits the cells that its share reaches, and the candidates are verified on whole vectors.
 
 The grid rules out a growing share of all pairs, but the work still grows far faster than the table.
+So the cells are joined in passes, each of which shuffles a few copies of the table at most, stores
+its links and frees its shuffle files.
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +28,11 @@ from cellwave.llm.batches import Batches
 from cellwave.llm.groups import name_groups, unite
 from cellwave.llm.rows import one_row_per_id
 from cellwave.operators.joins import join_lookup
-from cellwave.workspace import materialize
+from cellwave.operators.running import running_sums
+from cellwave.workspace import materialize, short_lived_shuffles
 
 _CELL = ["width", "block", "cell"]
+_TILES_PER_CORE = 8
 _VISITS_AT_ONCE = 2**16
 _DISTANCES_AT_ONCE = 2**20
 _PAIRS_AT_ONCE = 2**13
@@ -39,11 +46,13 @@ class SubspaceJoin:
 
     The grid grows with the table, so that the vectors at home in a cell hold about ``tile_values``
     numbers. A fuller cell is cut into tiles of that size, and a task holds two tiles at most.
+    A pass ends once it has shuffled ``copies_per_pass`` times the table and kept all cores busy.
     """
 
     min_cosine: float = 0.9
     block_size: int = 8
     tile_values: int = 2**21
+    copies_per_pass: int = 2
     seed: int = 0
 
     def rotation(self, width: int) -> np.ndarray:
@@ -57,6 +66,13 @@ class SubspaceJoin:
         return [(part, len(range(width)[part]) * per_dimension) for part in parts]
 
 
+class _Grid(NamedTuple):
+    """Each block has ``2 ** n_cuts`` cells, numbered on from those of the block before it."""
+
+    n_cuts: int
+    wanted: range = range(sys.maxsize)
+
+
 def embedding_groups(vectors: DataFrame, join: SubspaceJoin = SubspaceJoin()) -> DataFrame:
     """For each ``vec_id``: ``n_links``, ``component_id`` and ``kept``.
 
@@ -75,7 +91,7 @@ def embedding_groups(vectors: DataFrame, join: SubspaceJoin = SubspaceJoin()) ->
     copies = rows.where("digest IS NOT NULL").groupBy("digest", "embedding")
     distinct = materialize(copies.agg(*named(node="min(vec_id)", copies="count(*)")), "vectors")
 
-    found = materialize(_range_join(distinct.drop("digest"), join), "vector-links")
+    found = _range_join(distinct.drop("digest"), join)
     nodes = distinct.selectExpr("digest", "node", "node AS first_id", "copies")
     groups = name_groups(nodes, found.selectExpr("node AS a", "root AS b"))
     degrees = found.groupBy("node").agg(*named(n_linked="sum(n_linked)"))
@@ -95,28 +111,66 @@ def embedding_groups(vectors: DataFrame, join: SubspaceJoin = SubspaceJoin()) ->
 
 def _range_join(distinct: DataFrame, join: SubspaceJoin) -> DataFrame:
     """Parts of each ``node``'s number of links, and a ``root`` that those links connect it to."""
+    spark = distinct.sparkSession
     vectors = distinct.select("*", *named(width="size(embedding)"))
     n_values = vectors.selectExpr("sum(width)").first()[0] or 1
     n_cuts = max(0, math.ceil(math.log2(n_values / join.tile_values)))
-    cells = _visits(vectors, ["width"], join, n_cuts).groupBy(*_CELL)
+    all_cores = _TILES_PER_CORE * spark.sparkContext.defaultParallelism * join.tile_values
+    plan = _plan_passes(vectors, join, n_cuts, max(all_cores, join.copies_per_pass * n_values))
+    spans = plan.groupBy("pass_no").agg(*named(first="min(cell)", last="max(cell)"))
+    found = [spark.range(0).selectExpr("id AS node", "id AS root", "id AS n_linked")]
+    with short_lived_shuffles(spark):
+        for pass_no, first, last in spans.collect():
+            visits = _visits(vectors, vectors.columns, join, _Grid(n_cuts, range(first, last + 1)))
+            meetings = _meetings(visits, plan.where(f"pass_no = {pass_no}"))
+            found.append(materialize(_links(meetings, join), "vector-links"))
+    return reduce(DataFrame.union, found)
+
+
+def _plan_passes(
+    vectors: DataFrame, join: SubspaceJoin, n_cuts: int, pass_values: int
+) -> DataFrame:
+    """The cells of each pass, their numbers of tiles, and the home tiles whose turn it is.
+
+    A home tile meets itself and all later tiles of its cell. That takes less than two copies of
+    the table even in the fullest cell, whose home tiles are spread over several passes.
+    """
+    sizes = named(home="count_if(at_home) * width", guests="count_if(NOT at_home) * width")
+    cells = _visits(vectors, ["width"], join, _Grid(n_cuts)).groupBy(*_CELL).agg(*sizes)
     tiles = named(
-        home_tiles=f"ceil(count_if(at_home) * width / {join.tile_values})",
-        guest_tiles=f"ceil(count_if(NOT at_home) * width / {join.tile_values})",
+        home_tiles=f"ceil(home / {join.tile_values})",
+        guest_tiles=f"ceil(guests / {join.tile_values})",
     )
-    inhabited = materialize(cells.agg(*tiles).where("home_tiles > 0"), "cells")
+    shuffled = "ceil(home / home_tiles) * (2 * (home_tiles - host) + guest_tiles - 1) + guests"
+    hosts = (
+        cells.where("home > 0")
+        .select("*", *tiles)
+        .select("*", *named(host="explode(sequence(0L, home_tiles - 1))"))
+        .select("*", *named(shuffled=shuffled))
+    )
+    in_order = ["cell", "width", "host"]
+    summed = running_sums(materialize(hosts, "home-tiles"), in_order, {"reached": "shuffled"})
+    pass_no = named(pass_no=f"(reached - shuffled) DIV {pass_values}")
+    turns = summed.groupBy(*pass_no, *_CELL, "home_tiles", "guest_tiles")
+    return materialize(turns.agg(*named(first_host="min(host)", last_host="max(host)")), "passes")
+
+
+def _meetings(visits: DataFrame, turns: DataFrame) -> DataFrame:
+    """A copy of each visiting vector for every pair of tiles, ``host`` and ``guest``, it is in."""
     lot = "xxhash64(node)"
     own = f"if(at_home, pmod({lot}, home_tiles), home_tiles + pmod({lot}, guest_tiles))"
-    met = "explode(sequence(0L, home_tiles + if(at_home, guest_tiles, 0) - 1))"
-    meetings = (
-        join_lookup(_visits(vectors, vectors.columns, join, n_cuts), inhabited, _CELL, "inner")
-        .select("*", *named(own=own, met=met))
-        .select(
-            *_CELL,
-            *distinct.columns,
-            *named(host="least(own, met)", guest="greatest(own, met)", hosts="own <= met"),
-        )
+    last_met = "if(own <= last_host, home_tiles + guest_tiles - 1, last_host)"
+    pair = named(host="least(own, met)", guest="greatest(own, met)", hosts="own <= met")
+    return (
+        join_lookup(visits, turns, _CELL, "inner")
+        .select("*", *named(own=own))
+        .where("own >= first_host")
+        .select("*", *named(met=f"explode(sequence(first_host, {last_met}))"))
+        .select(*_CELL, "node", "copies", "embedding", *pair)
     )
 
+
+def _links(meetings: DataFrame, join: SubspaceJoin) -> DataFrame:
     def link_tiles(rows: pa.Table) -> pa.Table:
         return _link_tiles(rows, join)
 
@@ -124,19 +178,21 @@ def _range_join(distinct: DataFrame, join: SubspaceJoin) -> DataFrame:
     return pairs_of_tiles.applyInArrow(link_tiles, "node bigint, root bigint, n_linked bigint")
 
 
-def _visits(vectors: DataFrame, carried: list[str], join: SubspaceJoin, n_cuts: int) -> DataFrame:
-    """A row for each block and each cell that a vector lives in or visits."""
+def _visits(vectors: DataFrame, carried: list[str], join: SubspaceJoin, grid: _Grid) -> DataFrame:
+    """A row for each of the wanted cells that a vector lives in or visits."""
+    rows_at_once = max(1, _VISITS_AT_ONCE // min(2**grid.n_cuts, len(grid.wanted)))
+    wanted_blocks = slice(grid.wanted[0] >> grid.n_cuts, (grid.wanted[-1] >> grid.n_cuts) + 1)
 
     def place(batches: Batches) -> Batches:
-        rows_at_once = max(1, _VISITS_AT_ONCE >> n_cuts)
         for batch in batches:
             for width in pc.unique(batch["width"]).to_pylist():
                 alike = batch.filter(pc.equal(batch["width"], width))
-                points = _unit(_matrix(alike["embedding"], width)) @ join.rotation(width)
-                for block, (part, budget) in enumerate(join.blocks(width)):
+                units, rotation = _unit(_matrix(alike["embedding"], width)), join.rotation(width)
+                for block, (part, budget) in list(enumerate(join.blocks(width)))[wanted_blocks]:
+                    points = units @ rotation[:, part]
                     for at in range(0, len(alike), rows_at_once):
-                        some = points[at : at + rows_at_once, part]
-                        row, cell, at_home = _cells_in_reach(some, budget, n_cuts, width)
+                        some = points[at : at + rows_at_once]
+                        row, cell, at_home = _cells_in_reach(some, block, budget, grid, width)
                         where = {"block": np.full(len(row), block), "cell": cell}
                         own = {name: alike[name].take(at + row) for name in carried}
                         yield pa.record_batch(own | where | {"at_home": at_home})
@@ -146,19 +202,22 @@ def _visits(vectors: DataFrame, carried: list[str], join: SubspaceJoin, n_cuts:
 
 
 def _cells_in_reach(
-    points: np.ndarray, budget: float, n_cuts: int, width: int
+    points: np.ndarray, block: int, budget: float, grid: _Grid, width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each point's own cell and the later ones within its budget, so that a pair meets once."""
     row, spent = np.arange(len(points)), np.zeros(len(points))
-    home = cell = np.zeros(len(points), np.int64)
-    coordinate = NormalDist(sigma=width**-0.5)
-    for axis, values in enumerate(points.T[:n_cuts]):
-        n_bins = 2 ** len(range(axis, n_cuts, points.shape[1]))
+    home = cell = np.full(len(points), block, np.int64)
+    coordinate, cells_within = NormalDist(sigma=width**-0.5), 2**grid.n_cuts
+    for axis, values in enumerate(points.T[: grid.n_cuts]):
+        n_bins = 2 ** len(range(axis, grid.n_cuts, points.shape[1]))
+        cells_within //= n_bins
         inner = [coordinate.inv_cdf(k / n_bins) for k in range(1, n_bins)]
         nearest = np.clip(values[:, None], [-np.inf, *inner], [*inner, np.inf])
         total = spent[:, None] + ((nearest - values[:, None]) ** 2)[row]
-        visit, chosen = np.nonzero(total <= budget + _DOUBLE_SLACK)
-        row, cell, spent = row[visit], cell[visit] * n_bins + chosen, total[visit, chosen]
+        finer = cell[:, None] * n_bins + np.arange(n_bins)
+        first, last = grid.wanted[0] // cells_within, grid.wanted[-1] // cells_within
+        chosen = np.nonzero((total <= budget + _DOUBLE_SLACK) & (first <= finer) & (finer <= last))
+        row, cell, spent = row[chosen[0]], finer[chosen], total[chosen]
         home = home * n_bins + np.searchsorted(inner, values)
     later = cell >= home[row]
     return row[later], cell[later], (cell == home[row])[later]

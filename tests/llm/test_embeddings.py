@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from cellwave.llm import embeddings
 from cellwave.llm.embeddings import SubspaceJoin, embedding_groups
 from tests.llm.support import smallest_reachable, with_clashing_columns
 
@@ -30,6 +31,22 @@ def test_links_equal_a_comparison_of_all_pairs(spark, as_if_large, width, join):
     assert 100 < len(set(names.values())) < 350
 
 
+def test_a_crowded_cell_is_joined_in_passes_of_bounded_size(spark, monkeypatch):
+    link, shuffled = embeddings._links, []
+
+    def counted(meetings, join):
+        shuffled.append(meetings.count())
+        return link(meetings, join)
+
+    monkeypatch.setattr(embeddings, "_links", counted)
+    monkeypatch.setattr(embeddings, "_TILES_PER_CORE", 0)
+    crowd = 1 + np.random.default_rng(2).normal(0, 0.001, (300, 8))
+    join = SubspaceJoin(block_size=4, tile_values=75 * 8, copies_per_pass=2)
+    result = embedding_groups(table(spark, list(enumerate(crowd.tolist()))), join)
+    assert sorted(result.collect()) == [(at, 299, 0, at == 0) for at in range(300)]
+    assert max(shuffled) < (2 + 2) * 300 < sum(shuffled)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]]
     rows = list(enumerate(odd + odd))
