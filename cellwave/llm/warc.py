@@ -7,7 +7,9 @@ read record by record in the task that scans them, and nothing is shuffled.
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +18,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cellwave.llm.batches import SLICE_BYTES, Batches, map_texts
 from cellwave.llm.markup import parse_page, read_attributes
 from cellwave.llm.warc_format import (
+    RECORD_BREAK,
     RECORD_END,
     Message,
     digest_holds,
     digest_of,
     payload_of,
+    read_pieces,
     read_records,
     read_response,
     text_of,
@@ -43,7 +47,7 @@ _DERIVED = pa.schema(
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Each file under ``path`` as ``archive`` and ``content``. Spark reads up to 2 GB a file."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.selectExpr("path AS archive", "content")
+    return files.selectExpr("_metadata.file_path AS archive", "content")
 
 
 def derive_records(archives: DataFrame) -> DataFrame:
@@ -59,21 +63,31 @@ def derive_records(archives: DataFrame) -> DataFrame:
     """
 
     def derive(batches: Batches) -> Batches:
-        rows, size = [], 0
-        for name, content in (row for batch in batches for row in zip(*batch.columns)):
-            for position, record in enumerate(read_records(content.as_py() or b"")):
-                for row in _derivatives(record):
-                    rows.append(row | {"archive": name.as_py(), "position": position})
-                    size += len(row.get("record") or row["error"])
-                if size > SLICE_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _DERIVED)
-                    rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _DERIVED)
+        return _derive((name, read_records(content)) for name, content in _contents(batches))
 
     files = archives.selectExpr("string(archive) AS archive", "binary(content) AS content")
     return map_texts(files, derive, from_arrow_schema(_DERIVED))
 
 
+def derive_files(spark: SparkSession, path: str) -> DataFrame:
+    """``derive_records`` for the files under ``path``, of which gzipped ones may have any size.
+
+    Spark inflates a ``.gz`` file in one task and in order, and hands it over record by record.
+    If it cannot, the job fails with the file's name. Under ``spark.sql.files.ignoreCorruptFiles``
+    the records before the damage, if there are any, are derived and followed by an ``error``.
+    """
+
+    def derive(batches: Batches) -> Batches:
+        files = groupby(_contents(batches), itemgetter(0))
+        return _derive((name, read_pieces(map(itemgetter(1), rows))) for name, rows in files)
+
+    pieces = spark.read.text(
+        path, lineSep=RECORD_BREAK.decode(), pathGlobFilter="*.gz", recursiveFileLookup=True
+    ).selectExpr("_metadata.file_path", "binary(value) AS piece")
+    others = read_archives(spark, path).where("_metadata.file_name NOT LIKE '%.gz'")
+    return map_texts(pieces, derive, from_arrow_schema(_DERIVED)).union(derive_records(others))
+
+
 def write_archives(derived: DataFrame, path: str, records_per_file: int = 50_000) -> None:
     """Write the records as gzipped archives, in a folder for each ``warc_type`` under a new path.
 
@@ -85,6 +99,25 @@ def write_archives(derived: DataFrame, path: str, records_per_file: int = 50_000
     writer.text(path, compression="gzip", lineSep=RECORD_END.decode())
 
 
+def _contents(batches: Batches) -> Iterator[tuple[str | None, bytes]]:
+    for batch in batches:
+        for name, content in zip(*batch.columns):
+            yield name.as_py(), content.as_py() or b""
+
+
+def _derive(archives: Iterable[tuple[str | None, Iterator[Message | str]]]) -> Batches:
+    rows, size = [], 0
+    for name, records in archives:
+        for position, record in enumerate(records):
+            for row in _derivatives(record):
+                rows.append(row | {"archive": name, "position": position})
+                size += len(row.get("record") or row["error"])
+            if size > SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _DERIVED)
+                rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _DERIVED)
+
+
 def _derivatives(source: Message | str) -> Iterator[dict]:
     if isinstance(source, str):
         yield {"error": source}

@@ -7,10 +7,11 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO, NamedTuple
 
 RECORD_END = b"\r\n\r\n"
+RECORD_BREAK = RECORD_END + b"WARC/"
 _VERSION = re.compile(rb"WARC/[0-9]+\.[0-9]+\r?\n")
 _STATUS = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})\b")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
@@ -31,26 +32,36 @@ class Message(NamedTuple):
         return next((value for key, value in self.fields if key.lower() == name), None)
 
 
+class _Rejoined(io.RawIOBase):
+    """The pieces of an archive as one stream, which holds one of them at a time."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces = (RECORD_BREAK + piece if at else piece for at, piece in enumerate(pieces))
+        self._current = io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self._current.readinto(buffer)):
+            if (piece := next(self._pieces, None)) is None:
+                break
+            self._current = io.BytesIO(piece)
+        return size
+
+
 def read_records(archive: bytes) -> Iterator[Message | str]:
     """The records of a plain or gzipped archive, one at a time, or what is wrong with each.
 
     After damage, reading goes on at the next line that starts a record.
     """
     stream = io.BytesIO(archive)
-    if archive.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    lost = False
-    try:
-        for line in stream:
-            if _VERSION.fullmatch(line):
-                record = _read_record(stream)
-                lost = isinstance(record, str)
-                yield record
-            elif line.strip() and not lost:
-                lost = True
-                yield "there are bytes outside any record"
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield "the compressed data is damaged"
+    return _read_all(gzip.GzipFile(fileobj=stream) if archive.startswith(b"\x1f\x8b") else stream)
+
+
+def read_pieces(pieces: Iterable[bytes]) -> Iterator[Message | str]:
+    """``read_records`` for an archive that was cut at every ``RECORD_BREAK``, even in a body."""
+    return _read_all(io.BufferedReader(_Rejoined(pieces)))
 
 
 def write_record(fields: dict[str, str | None], block: bytes) -> bytes:
@@ -130,6 +141,25 @@ def _inflate(content: bytes, encoding: str) -> bytes:
     raise ValueError("the compressed body is damaged or too large")
 
 
+def _read_all(stream: BinaryIO) -> Iterator[Message | str]:
+    lost = end_missing = False
+    try:
+        for line in stream:
+            end_missing = False
+            if _VERSION.fullmatch(line):
+                record = _read_record(stream)
+                lost = isinstance(record, str)
+                end_missing = not lost
+                yield record
+            elif line.strip() and not lost:
+                lost = True
+                yield "there are bytes outside any record"
+        if end_missing:
+            yield "the archive is cut off"
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield "the compressed data is damaged"
+
+
 def _read_record(stream: BinaryIO) -> Message | str:
     fields = _read_fields(stream)
     length = Message(fields, b"").get("Content-Length") or ""

@@ -4,12 +4,15 @@ import gzip
 import hashlib
 import json
 from base64 import b32encode
+from collections import Counter
+from itertools import chain, islice, repeat
 
 import pytest
 
-from cellwave.llm.warc import derive_records, read_archives, write_archives
-from cellwave.llm.warc_format import read_records, read_response, text_of
+from cellwave.llm.warc import derive_files, derive_records, read_archives, write_archives
+from cellwave.llm.warc_format import RECORD_BREAK, read_pieces, read_records, read_response, text_of
 from tests.llm.support import prose, with_clashing_columns
+from tests.support.session import setting
 
 PAGE = "<title>Café</title><h1>Über</h1><script>x</script><p>a <a href='/b?c&amp;d'>link</a>"
 HTML = b"Content-Type: text/html\r\n"
@@ -123,3 +126,35 @@ def test_files_make_an_exact_round_trip(spark, tmp_path):
         written = [bytes(row.record) for row in records.collect() if row.warc_type == kind]
         assert b"".join(gzip.decompress(file.read_bytes()) for file in files) == b"".join(written)
         assert [len(list(read_records(file.read_bytes()))) for file in files] == [4, 4, 1]
+
+
+def test_streamed_files_give_the_records_of_whole_ones(spark, tmp_path):
+    bodies = [PAGE.encode(), record(8, b"a") + record(9, b"b"), bytes(range(256)) * 999, b""]
+    records = [
+        record(at, http(body), more=f"WARC-Payload-Digest: {sha1(body)}\r\n")
+        for at, body in enumerate(bodies)
+    ]
+    (tmp_path / "by record.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "at-once.warc.gz").write_bytes(gzip.compress(b"".join(records[::-1])))
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    with setting(spark, "spark.sql.files.openCostInBytes", "0"):
+        rows = derive_files(spark, str(tmp_path)).collect()
+    assert Counter(rows) == Counter(derive_records(read_archives(spark, str(tmp_path))).collect())
+    assert [row.source_intact for row in rows] == [True] * 24
+
+
+def test_an_endless_archive_is_read_piece_by_piece():
+    first, middle, _ = (record(1, b"block") * 3).split(RECORD_BREAK)
+    records = read_pieces(chain([first], repeat(middle)))
+    assert [found.body for found in islice(records, 5)] == [b"block"] * 5
+
+
+def test_a_streamed_file_that_is_cut_off_fails_or_is_reported(spark, tmp_path):
+    records = record(1, http(b"")), record(2, http(prose(0, 50_000).encode()))
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(map(gzip.compress, records))[:-99])
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        derive_files(spark, str(tmp_path)).collect()
+    with setting(spark, "spark.sql.files.ignoreCorruptFiles", "true"):
+        rows = derive_files(spark, str(tmp_path)).collect()
+    assert [row.error for row in rows] == [None, None, "the archive is cut off"]
