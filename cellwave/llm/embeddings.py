@@ -34,7 +34,8 @@ from cellwave.workspace import materialize, short_lived_shuffles
 _CELL = ["width", "block", "cell"]
 _TILES_PER_CORE = 8
 _VISITS_AT_ONCE = 2**16
-_DISTANCES_AT_ONCE = 2**20
+_POINTS_PER_BOX = 2**8
+_PARTNERS_AT_ONCE = 2**11
 _PAIRS_AT_ONCE = 2**13
 # Rounding may add candidates but never lose one.
 _DOUBLE_SLACK, _FLOAT_SLACK = 1e-9, 1e-5
@@ -249,23 +250,45 @@ def _link_tiles(rows: pa.Table, join: SubspaceJoin) -> pa.Table:
 def _pairs_within(
     points: np.ndarray, budget: float, hosts: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The hosts and guests, or without guests the hosts, that may be within the budget."""
-    squares, ones = np.vecdot(points, points), np.ones(len(points))
-    alone = hosts.all()
-    left, right = np.flatnonzero(hosts), np.flatnonzero(hosts if alone else ~hosts)
+    """The hosts and guests, or without guests the hosts, that may be within the budget.
+
+    The hosts are sorted into small boxes, and a box is compared only with the points in its reach.
+    """
+    squares, ones, limit = np.vecdot(points, points), np.ones(len(points)), budget + _FLOAT_SLACK
+    alone, boxes = hosts.all(), list(_boxes(points, np.flatnonzero(hosts)))
+    partners = np.concatenate(boxes) if alone else np.flatnonzero(~hosts)
+    axes = np.ascontiguousarray(points[partners].T, np.float32)
     # The product of these two is the matrix of squared distances.
-    by_row = np.column_stack([points, squares, ones])[left].astype(np.float32)
-    by_column = np.column_stack([-2 * points, ones, squares])[right].astype(np.float32)
-    strip = max(1, _DISTANCES_AT_ONCE // len(right))
-    for top in range(0, len(left), strip):
-        skip = top if alone else 0
-        close = by_row[top : top + strip] @ by_column[skip:].T <= budget + _FLOAT_SLACK
-        i, j = np.divmod(np.flatnonzero(close), close.shape[1])
-        i, j = left[top + i], right[skip + j]
+    by_row = np.column_stack([points, squares, ones]).astype(np.float32)
+    by_column = np.column_stack([-2 * points, ones, squares])[partners].astype(np.float32)
+    done = 0
+    for box in boxes:
+        rows, rest = by_row[box], axes[:, done:]
+        low, high = rows[:, :-2].min(axis=0)[:, None], rows[:, :-2].max(axis=0)[:, None]
+        outside = rest - np.clip(rest, low, high)
+        in_reach = done + np.flatnonzero(np.einsum("ij,ij->j", outside, outside) <= limit)
+        for first in range(0, len(in_reach), _PARTNERS_AT_ONCE):
+            some = in_reach[first : first + _PARTNERS_AT_ONCE]
+            i, j = np.divmod(np.flatnonzero(rows @ by_column[some].T <= limit), len(some))
+            if alone:
+                later = done + i < some[j]
+                i, j = i[later], j[later]
+            left, right = box[i], partners[some[j]]
+            for at in range(0, len(left), _PAIRS_AT_ONCE):
+                yield left[at : at + _PAIRS_AT_ONCE], right[at : at + _PAIRS_AT_ONCE]
         if alone:
-            i, j = i[i < j], j[i < j]
-        for at in range(0, len(i), _PAIRS_AT_ONCE):
-            yield i[at : at + _PAIRS_AT_ONCE], j[at : at + _PAIRS_AT_ONCE]
+            done += len(box)
+
+
+def _boxes(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Halve ``rows`` along the axis on which they vary most, until few are left in each part."""
+    if len(rows) <= _POINTS_PER_BOX:
+        yield rows
+        return
+    own = points[rows]
+    order = np.argpartition(own[:, own.var(axis=0).argmax()], len(rows) // 2)
+    for half in np.array_split(rows[order], 2):
+        yield from _boxes(points, half)
 
 
 def _matrix(embeddings: pa.ListArray, width: int) -> np.ndarray:

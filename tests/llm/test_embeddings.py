@@ -47,6 +47,20 @@ def test_a_crowded_cell_is_joined_in_passes_of_bounded_size(spark, monkeypatch):
     assert max(shuffled) < (2 + 2) * 300 < sum(shuffled)
 
 
+@pytest.mark.parametrize("n_hosts", [1500, 900, 1])
+def test_the_boxes_of_a_tile_give_every_close_pair_once(n_hosts):
+    points = np.random.default_rng(3).normal(0, 0.125, (1500, 4))
+    points[::3] = points[0]
+    hosts = np.arange(len(points)) < n_hosts
+    found = np.zeros((len(points), len(points)), int)
+    for left, right in embeddings._pairs_within(points, 0.025, hosts):
+        np.add.at(found, (np.minimum(left, right), np.maximum(left, right)), 1)
+    distances = ((points[:, None] - points) ** 2).sum(axis=2)
+    meet = np.triu(hosts[:, None] & (hosts.all() | ~hosts), 1)
+    assert (found[meet & (distances <= 0.025)] == 1).all()
+    assert not found[~meet | (distances > 0.0251)].any()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]]
     rows = list(enumerate(odd + odd))
