@@ -8,9 +8,11 @@ Chaining follows Abouelhoda and Ohlebusch, "Chaining algorithms for multiple gen
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import accumulate, islice, pairwise, takewhile
 from typing import NamedTuple
 
+import numpy as np
+
 # How far from a seed match words are aligned. Seeds are far closer than this in any real copy.
 REACH = 64
 _GAP_COST = 0.05
@@ -98,6 +100,52 @@ def align_chain(
             yield whole
 
 
+def align_anchors(
+    anchors: Sequence[Match], text: WordReader, source: WordReader, matched: int, similarity: float
+) -> list[Match]:
+    """The passages along the chains of ``anchors``, and through each anchor that these leave out.
+
+    Chains give up where edits crowd. Around such an anchor, every number of edits is tried.
+    """
+    found = []
+    for chain in chain_matches(anchors, overlap=min(anchor.length for anchor in anchors) - 1):
+        found += align_chain(chain, text, source, matched, similarity)
+    for anchor in sorted(anchors) + _slid_along_runs(anchors, text, source):
+        if any(passage.start <= anchor.start and anchor.end <= passage.end for passage in found):
+            continue
+        if text(anchor.start, anchor.end) == source(anchor.source_start, anchor.source_end):
+            found += _passage_through(anchor, text, source, matched, similarity)
+    return found
+
+
+def may_align(a: list[int], b: list[int], matched: int, similarity: float) -> bool:
+    """Whether two stretches could hold a passage through the word at ``REACH`` in both.
+
+    Each is trimmed where too many of its words are missing from the other. What is left needs a
+    common subsequence of ``matched`` words, which is counted with one bit for each word.
+    """
+
+    def trimmed(words: list[int], other: set[int]) -> list[int]:
+        gains = [(word in other) - similarity + 1e-9 for word in words]
+        left = list(accumulate(gains[REACH - 1 :: -1], initial=0))
+        right = list(accumulate(gains[REACH:], initial=0))
+        back, on = (
+            max(n for n, gain in enumerate(side) if gain + spare >= 0)
+            for side, spare in ((left, max(right)), (right, max(left)))
+        )
+        return words[REACH - back : REACH + on]
+
+    a, b = trimmed(a, set(b) - {0}), trimmed(b, set(a) - {0})
+    places = {}
+    for at, word in enumerate(filter(None, a)):
+        places[word] = places.get(word, 0) | 1 << at
+    unmatched = full = (1 << len(a)) - 1
+    for word in b:
+        taken = unmatched & places.get(word, 0)
+        unmatched = ((unmatched + taken) | (unmatched - taken)) & full
+    return len(a) - unmatched.bit_count() >= matched
+
+
 def edit_distance(a: Sequence[int], b: Sequence[int], limit: int) -> float:
     """The Levenshtein distance of two sequences, or infinity if it is over ``limit``."""
     for edits, front in enumerate(islice(_wavefronts(a, b), limit + 1)):
@@ -142,6 +190,57 @@ def _extend(core: Match, text: WordReader, source: WordReader, similarity: float
     return Match(start - back, end + on, *in_source, n_edits + edits_before + edits_after)
 
 
+def _slid_along_runs(anchors: Sequence[Match], text: WordReader, source: WordReader) -> list[Match]:
+    """Where an anchor joins two runs of one word: all their overlaps, the longest first."""
+
+    def run(read: WordReader, at: int, word: int) -> tuple[int, int]:
+        sides = read(at - 2 * REACH, at)[::-1], read(at, at + 2 * REACH)
+        back, on = (len(list(takewhile(word.__eq__, side))) for side in sides)
+        return at - back, at + on
+
+    runs, overlaps = set(), set()
+    for anchor in anchors:
+        if len(words := set(text(anchor.start, anchor.end))) == 1:
+            runs.add(run(text, anchor.start, *words) + run(source, anchor.source_start, *words))
+    for start, end, source_start, source_end in runs:
+        for shift in range(source_start - end + 1, source_end - start):
+            low, high = max(start, source_start - shift), min(end, source_end - shift)
+            overlaps.add(Match(low, high, low + shift, high + shift))
+    return sorted(overlaps, key=lambda match: (-match.length, match))
+
+
+def _passage_through(
+    anchor: Match, text: WordReader, source: WordReader, matched: int, similarity: float
+) -> Iterator[Match]:
+    """Of the passages that hold ``anchor``, the one that exceeds the similarity by most words."""
+    start, end, source_start, source_end, _ = anchor
+    far = 2 * REACH
+    limit = math.ceil((1 - similarity) * far)
+    before = text(start - far, start)[::-1], source(source_start - far, source_start)[::-1]
+    after = text(end, end + far), source(source_end, source_end + far)
+    left, right = _all_prefixes(*before, limit), _all_prefixes(*after, limit)
+    both = left[:, None] + right
+    length = anchor.length + both[..., :2].max(axis=2)
+    n_right = length - both[..., 2]
+    surplus = np.where(n_right >= matched, np.round(n_right - similarity * length, 9), -1)
+    if surplus.max() >= 0:
+        best = np.where(surplus == surplus.max(), length, 0).argmax()
+        back, source_back, edits_before = left[best // len(right)].tolist()
+        on, source_on, edits_after = right[best % len(right)].tolist()
+        in_source = (source_start - source_back, source_end + source_on)
+        yield Match(start - back, end + on, *in_source, edits_before + edits_after)
+
+
+def _all_prefixes(a: Sequence[int], b: Sequence[int], limit: int) -> np.ndarray:
+    """The lengths and edits of the prefixes that end in a matching word, and of the empty ones."""
+    ends = {(0, 0): 0}
+    for edits, front in enumerate(islice(_wavefronts(a, b), limit + 1)):
+        for diagonal, i in front.items():
+            if min(i, i - diagonal) > 0 and a[i - 1] == b[i - diagonal - 1]:
+                ends.setdefault((i, i - diagonal), edits)
+    return np.array([(*lengths, edits) for lengths, edits in ends.items()])
+
+
 def _best_prefixes(a: Sequence[int], b: Sequence[int], similarity: float) -> tuple[int, int, int]:
     """The lengths and edits of the prefixes that exceed the similarity by the most words."""
     best, best_surplus = (0, 0, 0), 0.0

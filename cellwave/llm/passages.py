@@ -7,12 +7,12 @@
 3. The matches of each pair of documents are chained, and only the words around the chains are
    fetched and aligned (see ``chaining``).
 
-The long seeds make the first place a sufficient partner. Any ``min_words`` words that also stand in
-an earlier document contain one, and the first document with that seed matches enough of them.
+That settles plain copies cheaply, but misses edited ones whose seeds are spoilt or first stand
+elsewhere. So for all words that are left, every shingle is then looked up in all earlier documents
+(see ``anchors``), and these matches are chained and aligned too.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cellwave.functions import named
+from cellwave.llm.anchors import Rule, find_anchors
 from cellwave.llm.batches import (
     Batches,
     find_words,
@@ -36,7 +37,7 @@ from cellwave.llm.batches import (
     utf8_bytes,
     whole_groups,
 )
-from cellwave.llm.chaining import REACH, Match, WordReader, align_chain, chain_matches
+from cellwave.llm.chaining import REACH, Match, WordReader, align_anchors, align_chain, chain_matches
 from cellwave.llm.rows import one_row_per_id, pack, unpack
 from cellwave.llm.sieve import join_few, sieve
 from cellwave.operators.joins import join_lookup
@@ -56,25 +57,18 @@ _PASSAGES = pa.schema([*_IDS, *((name, pa.int32()) for name in Match._fields)])
 
 
 @dataclass(frozen=True)
-class PassageSearch:
+class PassageSearch(Rule):
     """A passage is repeated if ``similarity`` of ``min_words`` or more words align with a source.
 
-    Seeds have ``seed_words`` words. Words are compared exactly.
+    The seeds for plain copies have ``seed_words`` words. Words are compared exactly.
     """
 
-    min_words: int = 50
-    similarity: float = 0.8
     seed_words: int = 5
 
     def __post_init__(self):
         if not 0 < self.seed_words <= self.matched_words <= self.min_words:
             raise ValueError("a seed must fit into the matching part of the shortest passage")
 
-    @property
-    def matched_words(self) -> int:
-        """The fewest matching words of a passage, and the length of the long seeds."""
-        return math.ceil(round(self.similarity * self.min_words, 9))
-
     @property
     def window(self) -> int:
         """Of so many shingles in a row one is a seed, so the shortest passage holds a long one."""
@@ -121,14 +115,42 @@ def _find_passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
         seeds = _shared_seeds(texts, search)
         pairs = _chained_pairs(seeds, search)
         release(seeds)
-        aligned = _with_words(pairs, texts).mapInArrow(
-            partial(_align, search=search), from_arrow_schema(_PASSAGES)
-        )
-        passages = materialize(aligned, "passages")
-        release(pairs)
+        plain = _aligned(pairs, texts, search, align_chain)
+        anchors = find_anchors(_hashed_texts(texts, plain), search)
+        pairs = _by_pair(anchors, _gather)
+        release(anchors)
+        edited = _aligned(pairs, texts, search, align_anchors)
+        passages = materialize(_outermost(plain.union(edited)), "passages")
+        release(plain, edited)
+    return passages
+
+
+def _aligned(
+    pairs: DataFrame, texts: DataFrame, search: PassageSearch, align: Callable
+) -> DataFrame:
+    aligned = _with_words(pairs, texts).mapInArrow(
+        partial(_align, search=search, align=align), from_arrow_schema(_PASSAGES)
+    )
+    passages = materialize(aligned, "passages")
+    release(pairs)
     return passages
 
 
+def _hashed_texts(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    spans = passages.groupBy("doc_id").agg(*named(known="collect_set(struct(start, end))"))
+    schema = "doc_id bigint, known array<struct<start: int, end: int>>, words binary"
+    return map_texts(join_few(texts, materialize(spans, "known-spans")), _pack_words, schema)
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Without the passages that lie within another from the same source."""
+    reached = """max(end) OVER (
+        PARTITION BY doc_id, source_id ORDER BY start, end DESC, n_edits, source_start, source_end
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    ranked = passages.select("*", *named(reached=reached))
+    return ranked.where("reached IS NULL OR reached < end").drop("reached")
+
+
 def _shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The places of the seeds that occur more than once, which in most text are few."""
     schema = "doc_id bigint, start int, short_seed bigint, long_seed bigint"
@@ -155,15 +177,17 @@ def _chained_pairs(seeds: DataFrame, search: PassageSearch) -> DataFrame:
         join_lookup(places, sources, ["seed"], "inner")
         .where("source_id < doc_id")
         .selectExpr(*_PAIR, "source_start - start AS shift", "start", "start + length AS end")
-        .repartition("doc_id")
-        .sortWithinPartitions(*_PAIR, "shift", "start")
     )
-    chained = matches.mapInArrow(partial(_chain, search=search), from_arrow_schema(_CHAINS))
-    pairs = materialize(chained, "chains")
+    pairs = _by_pair(matches, partial(_chain, search=search))
     release(sources)
     return pairs
 
 
+def _by_pair(matches: DataFrame, chain: Callable[[Batches], Batches]) -> DataFrame:
+    ordered = matches.repartition("doc_id").sortWithinPartitions(*_PAIR, "shift", "start")
+    return materialize(ordered.mapInArrow(chain, from_arrow_schema(_CHAINS)), "chains")
+
+
 def _with_words(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch blocks, not texts, so that a long document is not copied for each of its partners."""
     holders = pairs.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct()
@@ -201,6 +225,13 @@ def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(content, words.starts, words.ends), words.first
 
 
+def _pack_words(batches: Batches) -> Batches:
+    for part in slices(batches, "text"):
+        hashes, first = _hash_words(part["text"])
+        words = [hashes[start:end].astype("<u4").tobytes() for start, end in pairwise(first)]
+        yield part.select(["doc_id", "known"]).append_column("words", pa.array(words, pa.binary()))
+
+
 def _pick_seeds(batches: Batches, search: PassageSearch) -> Batches:
     short, long = search.seed_words, search.matched_words
     for part in slices(batches, "text"):
@@ -232,14 +263,27 @@ def _chain(batches: Batches, search: PassageSearch) -> Batches:
         for doc_id, source_id, matches in _merged_matches(batch, min_span):
             found = chain_matches(matches, overlap=search.seed_words - 1)
             if chains := [chain for chain in found if chain[-1].end - chain[0].start >= min_span]:
-                blocks = set()
-                for match in (match for chain in chains for match in chain):
-                    blocks.update(_blocks_around(doc_id, match.start, match.end))
-                    blocks.update(_blocks_around(source_id, match.source_start, match.source_end))
-                rows.append((doc_id, source_id, chains, sorted(blocks)))
+                rows.append(_pair_row(doc_id, source_id, chains, REACH))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_CHAINS)))
+
+
+def _gather(batches: Batches) -> Batches:
+    for batch in whole_groups(batches, "doc_id"):
+        rows = [
+            _pair_row(doc_id, source_id, [matches], 2 * REACH)
+            for doc_id, source_id, matches in _merged_matches(batch, min_span=0)
+        ]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_CHAINS)))
 
 
+def _pair_row(doc_id: int, source_id: int, chains: list[list[Match]], reach: int) -> tuple:
+    blocks = set()
+    for match in (match for chain in chains for match in chain):
+        blocks.update(_blocks_around(doc_id, match.start, match.end, reach))
+        blocks.update(_blocks_around(source_id, match.source_start, match.source_end, reach))
+    return doc_id, source_id, chains, sorted(blocks)
+
+
 def _merged_matches(batch: pa.RecordBatch, min_span: int) -> Iterator[tuple[int, int, list[Match]]]:
     """The matches of each pair that has some ``min_span`` apart, with touching ones made one."""
     doc_id, source_id, shift, start, end = (column.to_numpy() for column in batch.columns)
@@ -256,8 +300,8 @@ def _merged_matches(batch: pa.RecordBatch, min_span: int) -> Iterator[tuple[int,
         yield doc_id[low], source_id[low], [Match(*row) for row in matches[low:high].tolist()]
 
 
-def _blocks_around(holder: int, start: int, end: int) -> list[tuple[int, int]]:
-    first, last = max(0, start - REACH) // _BLOCK_WORDS, (end + REACH) // _BLOCK_WORDS
+def _blocks_around(holder: int, start: int, end: int, reach: int) -> list[tuple[int, int]]:
+    first, last = max(0, start - reach) // _BLOCK_WORDS, (end + reach) // _BLOCK_WORDS
     return [(holder, block) for block in range(first, last + 1)]
 
 
@@ -274,7 +318,7 @@ def _cut_into_blocks(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_struct_array(pa.array(rows, kind))
 
 
-def _align(batches: Batches, search: PassageSearch) -> Batches:
+def _align(batches: Batches, search: PassageSearch, align: Callable) -> Batches:
     for batch in batches:
         rows = []
         for pair in batch.to_struct_array():
@@ -282,7 +326,7 @@ def _align(batches: Batches, search: PassageSearch) -> Batches:
             readers = _word_reader(blocks, doc_id), _word_reader(blocks, source_id)
             for chain in chains:
                 matches = [Match(*match) for match in chain]
-                found = align_chain(matches, *readers, search.matched_words, search.similarity)
+                found = align(matches, *readers, search.matched_words, search.similarity)
                 rows += [(doc_id, source_id, *passage) for passage in found]
         yield pa.RecordBatch.from_struct_array(pa.array(sorted(set(rows)), pa.struct(_PASSAGES)))
 

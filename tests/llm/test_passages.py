@@ -107,6 +107,54 @@ def test_every_long_repeat_is_found_and_all_finds_are_real(spark, sample_dir, as
     assert len(covered) > 3000
 
 
+def with_edits(words, places, kinds):
+    """A copy in which the word at each place is changed, left out or given a new neighbour."""
+    words = list(words)
+    for at, kind in zip(places, kinds):
+        words[at] = {"change": f"new{at}", "drop": "", "add": f"new{at} {words[at]}"}[kind]
+    return " ".join(words).split()
+
+
+def test_runs_of_one_word_are_aligned_at_every_offset(spark):
+    def text(seed, n_repeats, tail):
+        return f"{prose(seed, 70)} {'so ' * n_repeats}{tail} {prose(f'end {seed}', 70)}"
+
+    texts = [text(0, 200, "a b c x d e f x g h i"), text(1, 34, "y b c y d e f y g h i")]
+    found = find_passages(documents(spark, [*texts, text(2, 39, "")])).collect()
+    assert found == [(1, 0, 70, 115, 236, 281, 3)]
+
+
+def test_every_edited_copy_within_the_rule_is_cut(spark, monkeypatch):
+    monkeypatch.setattr("cellwave.operators.sizing._SPLITS_PER_CORE", 0)
+    chance, texts, copies = random.Random(5), [], {}
+    for at in range(600):
+        words = prose(f"original {at}", chance.choice([50, 50, 55, 60, 75, 100])).split()
+        n_edits = len(words) * chance.choice([5, 10, 15, 20, 20, 30]) // 100
+        places = chance.sample(range(1, len(words) - 1), n_edits)
+        kinds = chance.choices(["change", "drop", "add"], k=len(words))
+        if at % 5 == 0:
+            places, kinds = range(2, len(words), 5), kinds[:1] * len(words)
+        elif at % 5 == 1:
+            places = range(20, 20 + n_edits)
+        copy = with_edits(words, places, kinds)
+        for own in (words, copy):
+            before, after = prose(f"before {len(texts)}", at % 90), prose(len(texts), at % 70)
+            texts.append(f"{before} {' '.join(own)} {after}")
+        if 5 * levenshtein(words, copy) <= max(len(words), len(copy)):
+            copies[len(texts) - 1] = range(at % 90, at % 90 + len(copy))
+    covered = set()
+    for found in find_passages(documents(spark, texts)).collect():
+        own = texts[found.doc_id].split()[found.start : found.end]
+        source = texts[found.source_id].split()[found.source_start : found.source_end]
+        length = max(len(own), len(source))
+        assert levenshtein(own, source) <= found.n_edits
+        assert 5 * (length - found.n_edits) >= 4 * max(50, length)
+        covered |= {(found.doc_id, at) for at in range(found.start, found.end)}
+    n_cut = {doc: sum((doc, at) in covered for at in span) for doc, span in copies.items()}
+    assert len(copies) > 450
+    assert sum(n < 40 for n in n_cut.values()) == 0
+
+
 def test_removal_keeps_columns_and_drops_only_what_it_emptied(spark, as_if_large):
     rows = [(1, PASSAGE), (1, PASSAGE), (2, PASSAGE), (None, PASSAGE), (3, ""), (4, None, None)]
     docs = with_clashing_columns(documents(spark, [*rows, (5, f"{PASSAGE} own words")]))
