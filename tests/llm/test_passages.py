@@ -155,6 +155,17 @@ def test_every_edited_copy_within_the_rule_is_cut(spark, monkeypatch):
     assert sum(n < 40 for n in n_cut.values()) == 0
 
 
+def test_edited_copies_are_cut_although_their_lines_first_stand_apart(spark):
+    halves = [prose(f"half {at}", 35) for at in range(2)]
+    lines = [prose(f"frequent line {at}", 10) for at in range(7)]
+    apart = [f"{prose(at, 30)}\n{lines[at % 7]}\n{prose(f'end {at}', 30)}" for at in range(700)]
+    wholes = [" ".join(halves), "\n".join(lines), "\n".join(lines[::-1])]
+    copies = [" ".join(with_edits(whole.split(), [35], ["change"])) for whole in wholes]
+    texts = halves + apart + wholes + copies
+    expected = [(at, at - 3, 0, 70, 0, 70, 1) for at in range(len(texts) - 3, len(texts))]
+    assert sorted(find_passages(documents(spark, texts)).collect()) == expected
+
+
 def test_removal_keeps_columns_and_drops_only_what_it_emptied(spark, as_if_large):
     rows = [(1, PASSAGE), (1, PASSAGE), (2, PASSAGE), (None, PASSAGE), (3, ""), (4, None, None)]
     docs = with_clashing_columns(documents(spark, [*rows, (5, f"{PASSAGE} own words")]))
