@@ -13,9 +13,15 @@ from cellwave.registry import QUERIES
 from cellwave.session import DEFAULTS
 from cellwave.sources.tables import Tables
 from cellwave.streaming import Pace, stream_distinct_estimates, stream_file_ingest
-from cellwave.streaming.distinct import estimate_digest
+from cellwave.streaming.distinct import DISTINCT, estimate_digest
 from cellwave.streaming.files import FileIngest
-from cellwave.streaming.runner import SCHEMAS, first_arrivals, read_stream, with_sightings
+from cellwave.streaming.runner import (
+    SCHEMAS,
+    first_arrivals,
+    read_stream,
+    start_stream,
+    with_sightings,
+)
 from cellwave.streaming.totals import CELL_TOTALS, keep_cell_totals
 from tests.support.brute_force import csv_records
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -169,6 +175,39 @@ def test_state_can_be_kept_in_rocksdb(spark, awkward_dir):
     assert_matches_sql(result, "stream_distinct_estimates", awkward_dir)
 
 
+def test_the_digests_lie_on_disk_in_partitions_that_follow_the_input(
+    spark, sample_dir, destination, monkeypatch
+):
+    n_bytes = Path(sample_dir, "outlet_estimates.parquet").stat().st_size
+    monkeypatch.setattr("cellwave.operators.sizing.MAX_BYTES_PER_TASK", n_bytes // 11 + 1)
+    session = spark.newSession()
+    before = session.conf.getAll
+    result = stream_distinct_estimates(session, sample_dir, destination.folder)
+    assert_matches_sql(result, "stream_distinct_estimates", sample_dir)
+    assert len(list(Path(destination.folder).glob("_progress/*/state/0/*/1.zip"))) == 11
+    assert session.conf.getAll == before
+
+
+def test_a_stream_that_began_with_whole_digests_on_the_heap_is_resumed(
+    spark, awkward_dir, tmp_path, destination
+):
+    folder = tmp_path / "outlet_estimates.parquet"
+    folder.mkdir()
+    rows = arrow_table("outlet_estimates", read_table(awkward_dir, "outlet_estimates"))
+    pq.write_table(rows, folder / "first.parquet")
+    estimates = read_stream(Tables(spark, str(tmp_path)), "outlet_estimates")
+
+    def store(batch, batch_id):
+        distinct = first_arrivals(batch).select(estimates.columns)
+        destination.appended(DISTINCT).append(distinct, batch_id)
+
+    sighted = with_sightings(estimates, estimate_digest(estimates, 256))
+    start_stream(sighted, DISTINCT, store, destination).awaitTermination()
+    pq.write_table(rows, folder / "again.parquet")
+    result = stream_distinct_estimates(spark, str(tmp_path), destination.folder)
+    assert_matches_sql(result, "stream_distinct_estimates", awkward_dir)
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, sample_dir, destination):
     tables, pace = Tables(spark, sample_dir), Pace(interval="200 milliseconds")
     estimates = read_stream(tables, "outlet_estimates", pace)
