@@ -8,6 +8,7 @@ import pytest
 from cellwave import FOOD, Cycle, Family, InputError
 from cellwave.plain_sql import sql_for
 from cellwave.plans import dashboard
+from cellwave.sinks.destination import Destination
 from cellwave.sinks.tables import SnapshotTable
 from tests.support import files
 from tests.support.compare import assert_same_rows, database
@@ -319,3 +320,21 @@ def test_the_audit_copy_keeps_text_untrimmed(spark, example, destination):
     header, records = read_tab(destination.tab("cell_summary_audit"))
     assert header == summary.columns
     assert [row[header.index("is_chain")] for row in records] == ["Y", "", "N", " N "]
+
+
+def test_many_cells_are_exported_in_order_without_sorting_their_values(
+    spark, sample_dir, tmp_path, monkeypatch, stored_plans
+):
+    board = dashboard.Dashboard.from_folder(spark, sample_dir).computed()
+
+    def records(folder):
+        tabs = dashboard.export_dashboard(board, Destination(spark, str(tmp_path / folder)))
+        parts = sorted(Path(tabs["cell_long"].path).glob("part-*.csv"))
+        return b"".join(part.read_bytes().partition(b"\n")[2] for part in parts)
+
+    expected = records("plain")
+    monkeypatch.setattr("cellwave.plans.dashboard.export._MIN_BYTES_PER_RANGE", 2**12)
+    stored_plans.clear()
+    assert records("by-measure") == expected != b""
+    (plan,) = (plan for plan in stored_plans if "measure_family" in plan)
+    assert "rangepartitioning(row_no" in plan and "array_position" not in plan
