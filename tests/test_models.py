@@ -1,6 +1,7 @@
 """The models against their defining properties, and against values they have not seen."""
 
 import math
+import re
 from itertools import product
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 from cellwave.functions import named
 from cellwave.layout import CELL_LABELS
+from cellwave.operators import sizing
 from cellwave.plain_sql import sql_for
 from cellwave.plans import models
 from cellwave.plans.analysis.sampling import judge_changes
@@ -189,6 +191,18 @@ def test_imputation_covers_every_pair_and_ignores_the_waves_own_values(spark, aw
     assert_same_rows(predict_wave(altered, 10).drop("observed"), result.drop("observed"))
 
 
+@pytest.mark.parametrize("query", [models.universe_imputation, models.completed_cell_totals])
+def test_larger_estimates_are_imputed_by_more_tasks(spark, sample_dir, monkeypatch, request, query):
+    expected, plans = query(spark, sample_dir).collect(), request.getfixturevalue("stored_plans")
+    n_bytes = sizing.estimated_bytes(Tables(spark, sample_dir).estimates)
+    monkeypatch.setattr(sizing, "MAX_BYTES_PER_TASK", n_bytes // 13 + 1)
+    plans.clear()
+    assert_same_rows(query(spark, sample_dir), expected)
+    assert set(re.findall(r"hashpartitioning\(psu.*?, (\d+)\)", "".join(plans))) == {"13"}
+    assert any("Window" in plan for plan in plans)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_completed_totals_apply_both_models_row_by_row(spark, awkward_dir):
     connection = database(awkward_dir)
     connection.register("flags", models.handler_flag_model(spark, awkward_dir).toArrow())
