@@ -166,6 +166,25 @@ def test_edited_copies_are_cut_although_their_lines_first_stand_apart(spark):
     assert sorted(find_passages(documents(spark, texts)).collect()) == expected
 
 
+def test_an_edited_passage_in_many_documents_is_not_listed_for_all_their_pairs(spark):
+    form = prose("form", 60).split()
+    texts = [
+        " ".join(f"own{doc}" if at % 10 == 4 else word for at, word in enumerate(form))
+        for doc in range(150)
+    ]
+    # The fixed parts come first on their own, so that no first place leads to the whole form.
+    parts = [" ".join(form[max(0, at) : at + 9]) for at in range(-5, 60, 10)]
+    rows = by_id(report_passages(documents(spark, parts + texts)))
+    assert [rows[at].n_removed_words for at in sorted(rows)] == [0] * 8 + [60] * 149
+    assert sum(len(row.passages) for row in rows.values()) == 149
+
+
+def test_a_short_match_beyond_crowded_edits_is_cut_with_its_passage(spark):
+    copy = with_edits(PASSAGE.split(), [*range(4, 10), *range(110, 116)], ["change"] * 12)
+    rows = by_id(report_passages(documents(spark, [PASSAGE, " ".join(copy)])))
+    assert (rows[1].n_removed_words, rows[1].text) == (120, "")
+
+
 def test_removal_keeps_columns_and_drops_only_what_it_emptied(spark, as_if_large):
     rows = [(1, PASSAGE), (1, PASSAGE), (2, PASSAGE), (None, PASSAGE), (3, ""), (4, None, None)]
     docs = with_clashing_columns(documents(spark, [*rows, (5, f"{PASSAGE} own words")]))
